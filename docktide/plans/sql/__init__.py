@@ -1,13 +1,16 @@
 """Plain DuckDB SQL for the queries, written for clarity rather than speed, to test them against.
 
-``<query>.sql`` reads the tables as views of the same names. It may also use the named steps in
-``steps/``, which ``statement`` puts in front of it as common table expressions.
+``<query>.sql`` reads the tables as views of the same names. It may use the shared steps in
+``steps/``, and may state its own version of one in a block from ``-- step: <name>`` to ``;``.
+``statement`` puts the steps in front of the query as common table expressions.
 """
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDER = files(__name__)
+_OWN_STEP = re.compile(r"-- step: (\w+)\n(.*?);\n+", re.DOTALL)
 
 
 def names() -> list[str]:
@@ -17,7 +20,13 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The self-contained SQL for a query."""
-    steps, body = _texts(_FOLDER / "steps"), _texts(_FOLDER)[name]
+    return with_steps(_texts(_FOLDER)[name])
+
+
+def with_steps(query: str) -> str:
+    """``query`` preceded by the steps that it uses, directly or through other steps."""
+    steps = _texts(_FOLDER / "steps") | dict(_OWN_STEP.findall(query))
+    body = _OWN_STEP.sub("", query)
     needed: dict[str, str] = {}
 
     def include_steps_of(text: str) -> None:
@@ -31,7 +40,7 @@ def statement(name: str) -> str:
     return f"WITH {prefix}\nSELECT * FROM (\n{body})" if needed else body
 
 
-def _texts(folder) -> dict[str, str]:
+def _texts(folder: Traversable) -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in folder.iterdir()
