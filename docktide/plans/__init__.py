@@ -3,3 +3,21 @@
 Those that store something do so in a new warehouse inside the cluster's shared folder, and return
 what they read back from it. To work on a lasting warehouse, call the jobs themselves.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of this package's modules."""
+    topics = (found.name for found in iter_modules(__path__) if not found.ispkg)
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
