@@ -2,16 +2,17 @@
 
 A run time such as ``2026-10-24T14:00:00+02:00`` means two things. Its *clock digits* (14:00) name
 the snapshot and its folder; its *instant* (12:00 UTC) decides which forecast hour it matches.
-Clock digits stay text throughout, because a detour through a timestamp would shift the hours that
-the session's own zone skips in spring. Text that isn't a readable time gives null, never an error.
+Neither passes through the session's zone, which would shift the hours that it skips in spring.
+Text that isn't a readable time gives null, never an error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Europe/Paris"
+HOURS_PER_DAY = 24
 HOUR_SECONDS = 3600
-DAY_SECONDS = 24 * HOUR_SECONDS
+DAY_SECONDS = HOURS_PER_DAY * HOUR_SECONDS
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -19,24 +20,8 @@ _SECONDS = r":[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _RUN_TIME = rf"\A{_DATE}(?:[T ]{_HOUR_MINUTE}(?:{_SECONDS})?(?:{_OFFSET})?)?\z"
 _FORECAST_LABEL = rf"\A{_DATE}T{_HOUR_MINUTE}\z"
-_CLOCK_THEN_OFFSET = r"\A(.{10}[T \d:.]*)(.*)"
 _ZERO_CLOCK = "0000-00-00T00:00:00.000000"
-
-
-def _clock(text: Column | str) -> Column:
-    """The clock digits, filled up to ``YYYY-MM-DDTHH:MM:SS.ffffff``."""
-    written = F.regexp_extract(text, _CLOCK_THEN_OFFSET, 1)
-    return F.overlay(F.lit(_ZERO_CLOCK), F.replace(written, F.lit(" "), F.lit("T")), 1)
-
-
-def _offset(text: Column | str) -> Column:
-    """The offset as ``±HH:MM``, or empty text if none is written."""
-    return F.replace(F.regexp_extract(text, _CLOCK_THEN_OFFSET, 2), F.lit("Z"), F.lit("+00:00"))
-
-
-def _matches_on_real_date(text: Column | str, pattern: str) -> Column:
-    day = F.when(F.rlike(text, F.lit(pattern)), F.substring(text, 1, 10).try_cast("date"))
-    return day.isNotNull()
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def is_readable(text: Column | str) -> Column:
@@ -51,35 +36,30 @@ def is_readable_label(label: Column | str) -> Column:
 
 def instant(text: Column | str, naive_zone: str = "UTC") -> Column:
     """The instant of a run time. Without an offset it is wall time in ``naive_zone``."""
-    zone = F.coalesce(F.nullif(_offset(text), F.lit("")), F.lit(f" {naive_zone}"))
-    zoned = F.concat(_clock(text), zone)
-    return F.when(F.rlike(text, F.lit(_RUN_TIME)), zoned.try_cast("timestamp"))
+    seconds = _seconds_as_if_utc(_written_clock(text))
+    moment = F.coalesce(
+        F.timestamp_seconds(seconds - _offset_minutes(text) * 60),
+        F.to_utc_timestamp(F.timestamp_seconds(seconds), naive_zone),
+    )
+    return F.when(F.rlike(text, F.lit(_RUN_TIME)), moment)
 
 
 def normalized(text: Column | str) -> Column:
     """A run time in its stored form: seconds always, a fraction unless zero, ``Z`` as +00:00."""
-    return F.when(
-        is_readable(text), F.concat(F.replace(_clock(text), F.lit(".000000")), _offset(text))
-    )
+    clock = F.replace(_full_clock(text), F.lit(".000000"))
+    offset = F.replace(F.right(text, _offset_length(text)), F.lit("Z"), F.lit("+00:00"))
+    return F.when(is_readable(text), F.concat(clock, offset))
 
 
 def stamp(text: Column | str) -> Column:
     """The clock digits as ``YYYYMMDDTHHMMSSZ``. The ``Z`` is added whatever the offset."""
-    digits = F.regexp_replace(F.substring(_clock(text), 1, 19), "[-:]", "")
-    return F.when(is_readable(text), F.concat(digits, F.lit("Z")))
+    whole_seconds = F.substring_index(_full_clock(text), ".", 1)
+    return F.when(is_readable(text), F.concat(F.translate(whole_seconds, "-:", ""), F.lit("Z")))
 
 
 def offset_minutes(text: Column | str) -> Column:
     """The signed offset of a run time, null if none is written."""
-    offset = _offset(text)
-    size = offset.substr(2, 2).try_cast("int") * 60 + offset.substr(5, 2).try_cast("int")
-    return F.when(is_readable(text), F.when(offset.startswith("-"), -size).otherwise(size))
-
-
-def utc_text(moment: Column | str) -> Column:
-    """An instant as a readable run time in UTC, without an offset."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
+    return F.when(is_readable(text), _offset_minutes(text))
 
 
 def label_hour(label: Column | str, zone: str = LOCAL_ZONE) -> Column:
@@ -88,10 +68,16 @@ def label_hour(label: Column | str, zone: str = LOCAL_ZONE) -> Column:
     When clocks go back an ambiguous label means the earlier instant; when they go forward a
     skipped label means one hour later.
     """
-    moment = F.concat(label, F.lit(f":00 {zone}")).try_cast("timestamp")
+    moment = F.to_utc_timestamp(F.timestamp_seconds(_seconds_as_if_utc(label)), zone)
     return F.when(F.rlike(label, F.lit(_FORECAST_LABEL)), floor_to_hour(moment))
 
 
+def wall_text(moment: Column | str, zone: str = "UTC") -> Column:
+    """An instant as a readable run time in the wall time of ``zone``, without an offset."""
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(_wall_time(moment, zone)), F.expr(_EPOCH))
+    return F.replace(wall.cast("string"), F.lit(" "), F.lit("T"))
+
+
 def hour_number(moment: Column | str) -> Column:
     """Whole hours since the epoch."""
     return F.floor(F.unix_seconds(moment) / HOUR_SECONDS)
@@ -112,18 +98,15 @@ def hours_after(hour: Column | str, hours: Column | int) -> Column:
     return hour_start(hour_number(hour) + hours)
 
 
-def _wall_seconds(moment: Column | str, zone: str) -> Column:
-    return F.unix_seconds(moment if zone == "UTC" else F.from_utc_timestamp(moment, zone))
-
-
 def date_in(moment: Column | str, zone: str) -> Column:
     """The calendar date of an instant in ``zone``."""
-    return F.date_from_unix_date(F.floor(_wall_seconds(moment, zone) / DAY_SECONDS).cast("int"))
+    days = F.floor(F.unix_seconds(_wall_time(moment, zone)) / DAY_SECONDS)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def hour_in(moment: Column | str, zone: str) -> Column:
     """The hour of day, 0 to 23, of an instant in ``zone``."""
-    return (F.pmod(_wall_seconds(moment, zone), DAY_SECONDS) / HOUR_SECONDS).cast("int")
+    return F.pmod(hour_number(_wall_time(moment, zone)), HOURS_PER_DAY).cast("int")
 
 
 def weekday_in(moment: Column | str, zone: str) -> Column:
@@ -134,3 +117,40 @@ def weekday_in(moment: Column | str, zone: str) -> Column:
 def is_weekend_in(moment: Column | str, zone: str) -> Column:
     """Whether an instant falls on a Saturday or Sunday in ``zone``."""
     return weekday_in(moment, zone) >= 6
+
+
+def _matches_on_real_date(text: Column | str, pattern: str) -> Column:
+    day = F.when(F.rlike(text, F.lit(pattern)), F.substring(text, 1, 10).try_cast("date"))
+    return day.isNotNull()
+
+
+def _offset_length(text: Column | str) -> Column:
+    # A bare date also has a hyphen in the sixth place from its end.
+    is_signed = F.substring(text, -6, 1).isin("+", "-") & (F.octet_length(text) > 10)
+    return F.when(F.endswith(text, F.lit("Z")), 1).when(is_signed, 6).otherwise(0)
+
+
+def _offset_minutes(text: Column | str) -> Column:
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    length = _offset_length(text)
+    return F.when(length == 6, sign * (hours * 60 + minutes)).when(length == 1, 0)
+
+
+def _written_clock(text: Column | str) -> Column:
+    return F.left(text, F.octet_length(text) - _offset_length(text))
+
+
+def _full_clock(text: Column | str) -> Column:
+    """The clock digits, filled up to ``YYYY-MM-DDTHH:MM:SS.ffffff``."""
+    return F.overlay(F.lit(_ZERO_CLOCK), F.replace(_written_clock(text), F.lit(" "), F.lit("T")), 1)
+
+
+def _seconds_as_if_utc(clock: Column | str) -> Column:
+    # A cast of text that names a zone looks that zone up in every row, at ten times the cost.
+    wall = (F.col(clock) if isinstance(clock, str) else clock).try_cast("timestamp_ntz")
+    return (wall - F.expr(_EPOCH)).cast("decimal(20, 6)")
+
+
+def _wall_time(moment: Column | str, zone: str) -> Column | str:
+    return moment if zone == "UTC" else F.from_utc_timestamp(moment, zone)

@@ -34,6 +34,16 @@ def hour_folders(stamp: Column | str) -> dict[str, Column]:
     }
 
 
+def clock_folders(run_time: Column | str) -> dict[str, Column]:
+    """The same for a run time that is known to be readable. A bare date means midnight."""
+    return {
+        "year": F.substring(run_time, 1, 4),
+        "month": F.substring(run_time, 6, 2),
+        "day": F.substring(run_time, 9, 2),
+        "hour": F.lpad(F.substring(run_time, 12, 2), 2, "0"),
+    }
+
+
 def folder_path(folders: Mapping[str, Column]) -> Column:
     """Folder values as ``name=value/name=value``, null if any is null."""
     parts = []

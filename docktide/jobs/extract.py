@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame
 
 from docktide.jobs.gates import set_responses_aside
-from docktide.operators.responses import (
-    documents_to_land,
-    landing_verdicts,
-    rejected_responses,
-    select_responses,
-)
+from docktide.operators.responses import documents_to_land, landing_verdicts, select_responses
 from docktide.session import checkpoint
 from docktide.sources.warehouse import Warehouse
 
@@ -27,8 +22,7 @@ def extract(
         selector: ``status``, ``info``, ``weather``, ``both`` (the two station feeds) or ``all``.
         strict: Fail before landing anything if a response is rejected.
     """
-    selected = select_responses(responses, selector)
-    verdicts = checkpoint(landing_verdicts(selected))
-    set_responses_aside(rejected_responses(selected, verdicts), warehouse, strict)
-    warehouse.raw.land(documents_to_land(selected, verdicts))
-    return verdicts
+    verdicts = checkpoint(landing_verdicts(select_responses(responses, selector)))
+    set_responses_aside(verdicts, warehouse, strict)
+    warehouse.raw.land(documents_to_land(verdicts))
+    return verdicts.select("response_id", "network_id", "kind", "object_key", "fault")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from docktide.operators.file_checks import faulty_files
-from docktide.operators.responses import faulty_responses
+from docktide.operators.responses import check_shapes, faulty_responses
 from docktide.sources.folder_table import FolderTable
 from docktide.sources.outputs import fail_on_faults, quarantine
 from docktide.sources.tables import Landed
@@ -12,11 +12,12 @@ from docktide.sources.warehouse import Warehouse
 
 def gate_responses(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> FolderTable:
     """Check the transport status and shape of feed responses; return the quarantine table."""
-    return set_responses_aside(faulty_responses(responses), warehouse, strict)
+    return set_responses_aside(check_shapes(responses), warehouse, strict)
 
 
-def set_responses_aside(faulty: DataFrame, warehouse: Warehouse, strict: bool) -> FolderTable:
-    """Keep responses that already carry a ``fault``, bodies included, once each."""
+def set_responses_aside(checked: DataFrame, warehouse: Warehouse, strict: bool) -> FolderTable:
+    """Keep the checked responses that have a ``fault``, bodies included, once each."""
+    faulty = faulty_responses(checked)
     if strict:
         fail_on_faults(faulty.select("response_id", "kind", "fault"), "faulty responses")
     return quarantine(faulty, warehouse.quarantine_path("responses"), ["response_id"], "fetched_at")

@@ -9,7 +9,7 @@ from docktide.jobs.transform import Transform
 from docktide.operators.runs import RUN_COLUMNS, pair_runs
 from docktide.operators.weather import weather_donors, with_donated_weather
 from docktide.session import checkpoint
-from docktide.sources.history import History, in_id_range
+from docktide.sources.history import History, in_id_ranges
 from docktide.sources.schemas import NETWORK_HOUR_KEY, SNAPSHOT_KEY
 from docktide.sources.tables import Landed
 
@@ -22,13 +22,13 @@ def replace_snapshots(landed: Landed, transform: Transform) -> DataFrame:
     history = transform.warehouse.history
     history.recover()
     runs = checkpoint(pair_runs(landed).where("complete").select(*RUN_COLUMNS))
-    stored = history.read().where(in_id_range(runs)).select(*SNAPSHOT_KEY, *HOUR_FOLDERS)
+    stored = history.read().where(in_id_ranges(runs)).select(*SNAPSHOT_KEY, *HOUR_FOLDERS)
     old_places = checkpoint(stored.distinct().join(runs, SNAPSHOT_KEY, "left_semi"))
     rows = checkpoint(transform.rows_of(runs.join(old_places, SNAPSHOT_KEY, "left_semi"), landed))
     replaced = rows.select(SNAPSHOT_KEY).distinct()
     # A refetched file may bear another time, which moves its snapshot to another folder.
     vacated = old_places.join(replaced, SNAPSHOT_KEY, "left_semi")
-    history.replace(rows, history.folders_of(vacated.unionByName(rows.select(vacated.columns))))
+    history.replace(rows, history.folders_of(vacated))
     return replaced
 
 
@@ -43,19 +43,20 @@ def repair_weather(history: History, max_age_hours: int = 3) -> None:
     repairs = checkpoint(gaps.join(weather_donors(stored, max_age_hours), NETWORK_HOUR_KEY))
     folders = history.folders_of(repairs)
     donors = repairs.drop(*HOUR_FOLDERS).dropDuplicates(NETWORK_HOUR_KEY)
-    history.rewrite(with_donated_weather(history.read(folders), donors), folders)
+    affected = stored.where(history.folder_name().isin(folders))
+    history.write(with_donated_weather(affected, donors), superseding=folders)
 
 
 def compact_days(history: History, first_day: date, last_day: date) -> None:
     """Rewrite a range of days in place into few files, keeping equal rows once."""
     history.recover()
     stored = history.read_days(first_day, last_day)
-    history.rewrite(stored.distinct(), history.folders_of(stored))
+    history.write(stored.distinct(), superseding=history.folders_of(stored))
 
 
 def compact_into(readings: DataFrame, history: History) -> None:
     """Write the distinct ``readings`` into few files of another history, leaving the source alone.
 
-    After a stop, a second start adds the snapshots that are still missing.
+    Snapshots that the other history holds already are skipped, so a second start adds nothing.
     """
     history.load(readings.distinct())

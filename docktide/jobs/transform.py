@@ -7,13 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from docktide.functions.paths import GIVEN_SCHEME, HADOOP_SCHEME
+from docktide.functions.paths import GIVEN_SCHEME, HADOOP_SCHEME, clock_folders
 from docktide.jobs.gates import gate_files
 from docktide.operators import runs as run_lists
 from docktide.operators.enrich import Matching, enrich_runs
 from docktide.session import checkpoint
 from docktide.sources.documents import read_named_files
-from docktide.sources.history import with_hour_folders
 from docktide.sources.outputs import fail_on_faults, publish
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY, TRANSFORM_CALLS
 from docktide.sources.tables import Landed
@@ -103,8 +102,8 @@ class Transform:
     def rows_of(self, runs: DataFrame, landed: Landed) -> DataFrame:
         """The rows that the history gets for ``runs``, with their folder values."""
         codes = builtin_codes(runs.sparkSession) if self.codes is None else self.codes
-        enriched = enrich_runs(runs, landed, codes, self.matching)
-        return with_hour_folders(enriched.select(READINGS.names))
+        enriched = enrich_runs(runs, run_lists.files_around(runs, landed), codes, self.matching)
+        return enriched.select(READINGS.names).withColumns(clock_folders("collected_at"))
 
     def store(self, runs: DataFrame, landed: Landed) -> None:
         if not runs.isEmpty():

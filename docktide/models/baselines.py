@@ -2,13 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktide.models.profiles import HOURS_PER_DAY
+from docktide.functions.clock import HOURS_PER_DAY, hour_start
 from docktide.operators.series import bikes_at
 from docktide.sources.schemas import STATION_KEY
 
+_SMOOTHED = """network_id bigint, station_id bigint, hour_count bigint, last bigint,
+               level double, upcoming double, missed double"""
+
 
 def naive_errors(series: DataFrame, cutoff: datetime) -> DataFrame:
     """Per network, the errors from ``cutoff`` on of repeating the last hour, day or hourly mean."""
@@ -39,39 +43,30 @@ def seasonal_smoothing(
 ) -> DataFrame:
     """Run exponential smoothing with an additive daily season through each station's values.
 
-    Every step needs the one before, so a station's values are folded in order. There is at most
-    one per hour, which keeps a year of one station below 9,000 small elements.
+    Every step needs the one before, so a station's values go through one loop. There is at most
+    one per hour, which keeps a year of one station below 9,000 numbers.
     """
 
-    def learn(state: Column, value: Column) -> Column:
-        hour_of_day = value["hour_of_day"]
-        error = value["bikes"] - (state["level"] + state["season"][hour_of_day])
-        season = F.transform(
-            state["season"],
-            lambda term, hour: F.when(hour == hour_of_day, term + season_rate * error).otherwise(term),
-        )
-        return _state(state["level"] + level_rate * error, season, state["errors"] + F.abs(error))
+    def smooth(station: pa.Table) -> pa.Table:
+        values = sorted(zip(*(station[name].to_numpy().tolist() for name in ("hour", "bikes"))))
+        level, season, missed = float(values[0][1]), [0.0] * HOURS_PER_DAY, 0.0
+        for hour, bikes in values[1:]:
+            error = bikes - (level + season[hour % HOURS_PER_DAY])
+            level += level_rate * error
+            season[hour % HOURS_PER_DAY] += season_rate * error
+            missed += abs(error)
+        last = values[-1][0]
+        upcoming = season[(last + 1) % HOURS_PER_DAY]
+        state = {"hour_count": len(values), "last": last, "level": level, "upcoming": upcoming}
+        key = {name: station[name][0].as_py() for name in STATION_KEY}
+        return pa.Table.from_pylist([key | state | {"missed": missed}])
 
-    value = F.struct("hour", F.pmod("hour", HOURS_PER_DAY).cast("int").alias("hour_of_day"), "bikes")
-    stations = series.groupBy(STATION_KEY).agg(
-        F.count("*").alias("hour_count"),
-        F.max("hour_match").alias("last_hour"),
-        F.pmod(F.max("hour") + 1, HOURS_PER_DAY).alias("next_hour_of_day"),
-        F.sort_array(F.collect_list(value)).alias("values"),
-    )
-    # Starting at the first value makes the first step's error 0, so that step changes nothing.
-    start = _state(
-        F.expr("double(values[0].bikes)"), F.array_repeat(F.lit(0.0), HOURS_PER_DAY), F.lit(0.0)
-    )
-    return stations.withColumn("final", F.aggregate("values", start, learn)).selectExpr(
+    stations = series.select(*STATION_KEY, "hour", "bikes").groupBy(STATION_KEY)
+    return stations.applyInArrow(smooth, _SMOOTHED).select(
         *STATION_KEY,
         "hour_count",
-        "last_hour",
-        "final.level",
-        "final.level + final.season[next_hour_of_day] AS next_forecast",
-        "try_divide(final.errors, hour_count - 1) AS mae",
+        hour_start(F.col("last")).alias("last_hour"),
+        "level",
+        F.expr("level + upcoming AS next_forecast"),
+        F.expr("try_divide(missed, hour_count - 1) AS mae"),
     )
-
-
-def _state(level: Column, season: Column, errors: Column) -> Column:
-    return F.struct(level.alias("level"), season.alias("season"), errors.alias("errors"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
+from docktide.functions.clock import HOURS_PER_DAY
 from docktide.functions.measures import has_occupancy, occupancy
-from docktide.models.profiles import HOURS_PER_DAY
 from docktide.session import checkpoint
 from docktide.sources.schemas import STATION_KEY
 

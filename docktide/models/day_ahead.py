@@ -6,48 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.models.profiles import PROFILE_KEY, fit_profiles, slot_of, usual
-from docktide.session import checkpoint
+from docktide.models.profiles import fit_profiles, slot_of, with_usual_values
 from docktide.sources.schemas import STATION_KEY
 
 
 def forecast_hours_from(
-    timeline: DataFrame, cutoff: datetime, hours: int = 24, memory: float = 0.5
+    series: DataFrame, cutoff: datetime, hours: int = 24, memory: float = 0.5
 ) -> DataFrame:
     """``predicted_bikes`` and ``station_mean`` per station, for ``hours`` hours from ``cutoff``.
 
     A station is expected to have its usual bikes, plus what is left of its last deviation from
     them: a share of ``memory`` lasts from one hour to the next. No row from ``cutoff`` on is used.
     """
-    past = timeline.where(F.col("hour_match") < cutoff)
-    profiles = checkpoint(
-        fit_profiles(past).select(
-            *PROFILE_KEY,
-            usual("bikes").alias("usual_bikes"),
-            F.expr("of_station.bikes_sum / of_station.bikes_count AS station_mean"),
-        )
-    )
-    last_seen = past.groupBy(STATION_KEY).agg(
+    past = series.where(F.col("hour_match") < cutoff)
+    profiles = fit_profiles(past.withColumn("slot", slot_of("hour_match")), ["bikes"])
+    stations = past.groupBy(STATION_KEY).agg(
+        F.avg("bikes").alias("station_mean"),
         F.max("hour_match").alias("last_hour"),
-        F.max_by("slot", "hour_match").alias("slot"),
-        F.max_by("bikes", "hour_match").alias("bikes"),
+        F.max_by("bikes", "hour_match").alias("last_bikes"),
     )
-    deviations = last_seen.join(profiles, PROFILE_KEY).selectExpr(
-        *STATION_KEY,
-        "last_hour",
-        "bikes - usual_bikes AS deviation",
-        f"explode(sequence(0, {hours - 1})) AS step",
+    deviations = _with_usual_bikes(stations.join(profiles, STATION_KEY), "last_hour").withColumn(
+        "deviation", F.expr("last_bikes - usual_bikes")
     )
-    targets = deviations.withColumn("hour_match", clock.hours_after(F.lit(cutoff), F.col("step")))
+    steps = deviations.withColumn("step", F.expr(f"explode(sequence(0, {hours - 1}))"))
+    targets = steps.withColumn("hour_match", clock.hours_after(F.lit(cutoff), F.col("step")))
     age = clock.hour_number("hour_match") - clock.hour_number("last_hour")
     expected = F.col("usual_bikes") + F.col("deviation") * F.pow(memory, age)
-    return (
-        targets.withColumn("slot", slot_of("hour_match"))
-        .join(profiles, PROFILE_KEY)
-        .select(
-            *STATION_KEY,
-            "hour_match",
-            "station_mean",
-            F.greatest(expected, F.lit(0.0)).alias("predicted_bikes"),
-        )
+    return _with_usual_bikes(targets, "hour_match").select(
+        *STATION_KEY,
+        "hour_match",
+        "station_mean",
+        F.greatest(expected, F.lit(0.0)).alias("predicted_bikes"),
     )
+
+
+def _with_usual_bikes(profiled: DataFrame, hour: str) -> DataFrame:
+    return with_usual_values(profiled.withColumn("slot", slot_of(hour)), ["bikes"])

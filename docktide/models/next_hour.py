@@ -4,25 +4,25 @@ What is particular to a station lives in its profile, a table that is joined and
 One regression over all stations weighs the profile against the latest count and the weather.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.functions.measures import is_wet
-from docktide.models.profiles import fit_profiles, station_timeline, with_usual_values
-from docktide.operators.weather import hourly_conditions
-from docktide.session import checkpoint
+from docktide.models.profiles import fit_profiles, slot_of, with_usual_values
+from docktide.models.regression import NormalEquations, fit_logistic, linear_score
+from docktide.operators.series import bikes_at, station_hours
+from docktide.operators.weather import conditions
+from docktide.session import checkpoint, materialize
 from docktide.sources.filesystem import Location
 from docktide.sources.outputs import latest_version, new_version
-from docktide.sources.schemas import NETWORK_HOUR_KEY
+from docktide.sources.schemas import STATION_KEY
+
+MEASURES = ("bikes", "change", "empty")
 
 # Features as SQL over a case and its usual values. One that can't be computed counts as 0, so that
 # an unknown station is forecast to stay as it is.
@@ -48,29 +48,22 @@ RISK_FEATURES = {
 ORDINARY_JUMP = 25
 
 
-def bikes_regression(features: Mapping[str, str] = BIKE_FEATURES) -> Pipeline:
-    """Least squares on the change in bikes, solved in one pass from the normal equations."""
-    regression = LinearRegression(
-        labelCol="change", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-4
+def station_timeline(readings: DataFrame) -> DataFrame:
+    """Per station and hour, a case with its ``MEASURES``; computed once for the passes to come."""
+    timeline = station_hours(readings, *conditions()).withColumns(
+        {
+            "slot": slot_of("hour_match"),
+            "previous_bikes": bikes_at(-1),
+            "earlier_bikes": bikes_at(-2),
+        }
     )
-    return Pipeline(stages=[_assembler(features), regression])
-
-
-def stockout_classifier() -> Pipeline:
-    """Logistic regression on running empty."""
-    classifier = LogisticRegression(labelCol="empty", family="binomial", regParam=1e-4, tol=1e-4)
-    return Pipeline(stages=[_assembler(RISK_FEATURES), classifier])
-
-
-def weather_timeline(readings: DataFrame) -> DataFrame:
-    """The station timeline with each hour's weather, computed once for the passes that follow."""
-    conditions = hourly_conditions(readings)
-    return checkpoint(station_timeline(readings).join(conditions, NETWORK_HOUR_KEY, "left"))
+    outcomes = {"change": F.expr("bikes - previous_bikes"), "empty": F.expr("int(bikes = 0)")}
+    return materialize(timeline.drop("hour")).withColumns(outcomes)
 
 
 def with_features(cases: DataFrame, profiles: DataFrame, training: bool = False) -> DataFrame:
     """Add all features. Of a case's own hour they use only the calendar and the weather."""
-    conditions = {
+    weather = {
         "wet": is_wet().cast("int"),
         "warmth": F.expr("if(abs(temperature) <= 60, (temperature - 10) / 10, NULL)"),
     }
@@ -78,75 +71,75 @@ def with_features(cases: DataFrame, profiles: DataFrame, training: bool = False)
         name: F.expr(f"coalesce(double({feature}), 0)")
         for name, feature in (BIKE_FEATURES | RISK_FEATURES).items()
     }
-    described = with_usual_values(cases, profiles, leave_own_out=training)
-    return described.withColumns(conditions).withColumns(features)
+    profiled = cases.join(profiles, STATION_KEY, "left")
+    described = with_usual_values(profiled, MEASURES, leave_own_out=training)
+    return described.withColumns(weather).withColumns(features)
 
 
-@contextmanager
-def training_rows(cases: DataFrame, profiles: DataFrame) -> Iterator[DataFrame]:
-    """The features, labels and weights of ``cases``, cached while models are fitted on them."""
-    size = F.greatest(F.lit(ORDINARY_JUMP), *map(F.abs, ["change", *BIKE_FEATURES]))
-    rows = with_features(cases.where("change IS NOT NULL"), profiles, training=True).select(
-        *BIKE_FEATURES, *RISK_FEATURES, "change", "empty", ((ORDINARY_JUMP / size) ** 2).alias("weight")
-    )
-    # Two featureless rows, one of each outcome, keep a history without any case trainable.
-    prior = cases.sparkSession.range(2, numPartitions=1).selectExpr("id AS empty", "1e-3 AS weight")
-    rows = rows.unionByName(prior, allowMissingColumns=True).fillna(0).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def change_equations(timeline: DataFrame, profiles: DataFrame) -> NormalEquations:
+    """The regression of each hour's change in bikes, given the profiles of the same timeline."""
+    rows = with_features(timeline.where("change IS NOT NULL"), profiles, training=True)
+    jump = F.greatest(F.lit(ORDINARY_JUMP), *map(F.abs, ["change", *BIKE_FEATURES]))
+    weighted = rows.withColumn("weight", (ORDINARY_JUMP / jump) * (ORDINARY_JUMP / jump))
+    return NormalEquations.of(weighted, list(BIKE_FEATURES), "change", "weight")
 
 
-def predicted_bikes() -> Column:
-    """The bikes that a regression's ``prediction`` of the change amounts to."""
-    return F.expr("greatest(previous_bikes + prediction, 0D)")
+def predicted_bikes(weights: Mapping[str, float]) -> Column:
+    """The bikes that the predicted change leads to, in a row that has the features."""
+    return F.greatest(F.col("previous_bikes") + linear_score(weights), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class NextHourModel:
-    """Station profiles and a fitted pipeline.
+    """Station profiles, and a weight per feature.
 
     A *case* names a station and the ``slot`` of the hour to forecast, with ``previous_bikes`` and,
     null where unknown, ``earlier_bikes``, ``temperature`` and ``weather_code``.
     """
 
     profiles: DataFrame
-    pipeline: PipelineModel
+    weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, timeline: DataFrame, estimator: Pipeline, cases: str = "true") -> "NextHourModel":
-        """Take profiles from all of ``timeline``, and fit on its rows that satisfy ``cases``."""
-        profiles = checkpoint(fit_profiles(timeline))
-        with training_rows(timeline.where(cases), profiles) as rows:
-            return cls(profiles, estimator.fit(rows))
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "NextHourModel":
+    def load(cls, spark: SparkSession, root: str) -> Self:
         """The model most recently saved under ``root``."""
-        version = latest_version(spark, root)
-        pipeline = PipelineModel.read().session(spark).load(f"{version}/pipeline")
-        return cls(spark.read.parquet(f"{version}/profiles"), pipeline)
+        version = Location(spark, latest_version(spark, root))
+        weights = json.loads("".join((version / "weights.json").read_lines()))
+        return cls(spark.read.parquet((version / "profiles").path), weights)
 
     def save(self, root: str) -> None:
         """Save a new version under ``root``. It becomes the latest only once it is complete."""
-        version = new_version(root)
-        self.profiles.write.parquet(f"{version}/profiles")
-        self.pipeline.save(f"{version}/pipeline")
-        Location(self.profiles.sparkSession, f"{version}/_SUCCESS").write_lines([])
+        version = Location(self.profiles.sparkSession, new_version(root))
+        self.profiles.write.parquet((version / "profiles").path)
+        (version / "weights.json").write_lines([json.dumps(self.weights, indent=2)])
+        (version / "_SUCCESS").write_lines([])
+
+    def _with_score(self, cases: DataFrame, score: Column) -> DataFrame:
+        return with_features(cases, self.profiles).select(*cases.columns, score)
+
 
-    def predict_bikes(self, cases: DataFrame) -> DataFrame:
-        """Add ``predicted_bikes``. The pipeline must come from ``bikes_regression``."""
-        return self._scored(cases, predicted_bikes().alias("predicted_bikes"))
+class BikesModel(NextHourModel):
+    """Least squares on the change in bikes."""
 
-    def predict_risk(self, cases: DataFrame) -> DataFrame:
-        """Add ``risk``. The pipeline must come from ``stockout_classifier``."""
-        return self._scored(cases, vector_to_array(F.col("probability"))[1].alias("risk"))
+    @classmethod
+    def fit(cls, timeline: DataFrame, features: Sequence[str] = tuple(BIKE_FEATURES)) -> Self:
+        profiles = checkpoint(fit_profiles(timeline, MEASURES))
+        return cls(profiles, change_equations(timeline, profiles).solve(features))
+
+    def predict(self, cases: DataFrame) -> DataFrame:
+        """Add ``predicted_bikes``."""
+        return self._with_score(cases, predicted_bikes(self.weights).alias("predicted_bikes"))
 
-    def _scored(self, cases: DataFrame, score: Column) -> DataFrame:
-        scored = self.pipeline.transform(with_features(cases, self.profiles))
-        return scored.select(*cases.columns, score)
 
+class StockoutModel(NextHourModel):
+    """Logistic regression on running empty, for stations that had a bike an hour before."""
 
-def _assembler(features: Mapping[str, str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="features")
+    @classmethod
+    def fit(cls, timeline: DataFrame) -> Self:
+        profiles = checkpoint(fit_profiles(timeline, MEASURES))
+        rows = with_features(timeline.where("previous_bikes > 0"), profiles, training=True)
+        return cls(profiles, fit_logistic(rows, list(RISK_FEATURES), "empty"))
+
+    def predict(self, cases: DataFrame) -> DataFrame:
+        """Add ``risk``, a probability."""
+        return self._with_score(cases, (1 / (1 + F.exp(-linear_score(self.weights)))).alias("risk"))

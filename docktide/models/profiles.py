@@ -5,18 +5,16 @@ mean. Profiles keep sums and counts rather than means, so that a training row ca
 value out again and the models don't learn to trust a mean that contains the answer.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.operators.series import bikes_at, station_hours
+from docktide.functions.clock import HOURS_PER_DAY
 from docktide.sources.schemas import STATION_KEY
 
-HOURS_PER_DAY = 24
 SLOTS = 2 * HOURS_PER_DAY
-PROFILE_KEY = [*STATION_KEY, "slot"]
-
-MEASURES = ("bikes", "change", "empty")
 
 # How many observations the broader mean counts for.
 STATION_WEIGHT = 0.3
@@ -28,64 +26,46 @@ def slot_of(hour: Column | str) -> Column:
     return clock.hour_in(hour, clock.LOCAL_ZONE) + weekend * HOURS_PER_DAY
 
 
-def station_timeline(readings: DataFrame) -> DataFrame:
-    """Per station and hour: its slot, the ``MEASURES``, and its bikes one and two hours before."""
-    return station_hours(readings).select(
-        *STATION_KEY,
-        "hour_match",
-        slot_of("hour_match").alias("slot"),
-        "bikes",
-        (F.col("bikes") - bikes_at(-1)).alias("change"),
-        F.expr("int(bikes = 0) AS empty"),
-        bikes_at(-1).alias("previous_bikes"),
-        bikes_at(-2).alias("earlier_bikes"),
-    )
-
-
-def fit_profiles(timeline: DataFrame) -> DataFrame:
-    """All 48 slots of each station, with the totals of the slot, its twin and the whole station.
-
-    A slot's twin is the same hour on the other kind of day.
-    """
-    sums = {f"{name}_sum": F.sum(F.col(name).cast("double")) for name in MEASURES}
-    totals = {**sums, **{f"{name}_count": F.count(name) for name in MEASURES}}
-    per_slot = timeline.groupBy(PROFILE_KEY).agg(
+def fit_profiles(series: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per station, with the totals of the ``measures`` overall and by ``slot``."""
+    sums = {f"{name}_sum": F.sum(F.col(name).cast("double")) for name in measures}
+    totals = sums | {f"{name}_count": F.count(name) for name in measures}
+    per_slot = series.groupBy(*STATION_KEY, "slot").agg(
         F.struct(*(total.alias(name) for name, total in totals.items())).alias("totals")
     )
-    per_station = per_slot.groupBy(STATION_KEY).agg(
+    return per_slot.groupBy(STATION_KEY).agg(
         F.expr("map_from_entries(collect_list((slot, totals))) AS slots"),
         F.struct(*(F.sum(f"totals.{name}").alias(name) for name in totals)).alias("of_station"),
     )
-    return per_station.withColumn("slot", F.expr(f"explode(sequence(0, {SLOTS - 1}))")).selectExpr(
-        *PROFILE_KEY,
-        "slots[slot] AS of_slot",
-        f"slots[(slot + {HOURS_PER_DAY}) % {SLOTS}] AS of_twin",
-        "of_station",
-    )
 
 
-def usual(measure: str, leave_own_out: bool = False) -> Column:
-    """A measure's usual value in a row joined to its profile, null for an unknown station."""
+def with_usual_values(
+    profiled: DataFrame, measures: Sequence[str], leave_own_out: bool = False
+) -> DataFrame:
+    """Add ``usual_<measure>`` to rows that have a ``slot`` and are joined to their profile.
+
+    The values are null for a station without a profile.
+    """
+    totals = {
+        "of_slot": F.expr("slots[slot]"),
+        "of_other_days": F.expr(f"slots[(slot + {HOURS_PER_DAY}) % {SLOTS}]"),
+    }
+    usual = {f"usual_{name}": _usual(name, leave_own_out) for name in measures}
+    return profiled.withColumns(totals).withColumns(usual).drop(*totals)
+
+
+def _usual(measure: str, leave_own_out: bool) -> Column:
     own = measure if leave_own_out else "double(NULL)"
 
-    def total(part: str, own_part: str, *levels: str) -> str:
+    def total(part: str, own_part: str, levels: Sequence[str]) -> str:
         summed = " + ".join(f"coalesce({level}.{measure}_{part}, 0)" for level in levels)
         return f"({summed} - {own_part})"
 
-    def mean(levels: tuple[str, ...], prior: str, weight: float) -> str:
-        values = total("sum", f"coalesce({own}, 0)", *levels)
-        count = total("count", f"int({own} IS NOT NULL)", *levels)
+    def mean(levels: Sequence[str], prior: str, weight: float) -> str:
+        values = total("sum", f"coalesce({own}, 0)", levels)
+        count = total("count", f"int({own} IS NOT NULL)", levels)
         return f"try_divide({values} + {weight}D * {prior}, {count} + {weight}D)"
 
-    overall = mean(("of_station",), "0", 0)
-    at_this_hour = mean(("of_slot", "of_twin"), overall, STATION_WEIGHT)
-    return F.expr(mean(("of_slot",), at_this_hour, HOUR_WEIGHT))
-
-
-def with_usual_values(
-    cases: DataFrame, profiles: DataFrame, leave_own_out: bool = False
-) -> DataFrame:
-    """Add ``usual_<measure>`` for each case's station and slot."""
-    return cases.join(profiles, PROFILE_KEY, "left").select(
-        *cases.columns, *(usual(name, leave_own_out).alias(f"usual_{name}") for name in MEASURES)
-    )
+    overall = mean(["of_station"], "0", 0)
+    at_this_hour = mean(["of_slot", "of_other_days"], overall, STATION_WEIGHT)
+    return F.expr(mean(["of_slot"], at_this_hour, HOUR_WEIGHT))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from docktide.functions import geo
 from docktide.functions.measures import has_occupancy, places
 from docktide.models.day_ahead import forecast_hours_from
-from docktide.models.profiles import station_timeline
 from docktide.operators.ordering import greatest_per_key
 from docktide.operators.proximity import station_positions
+from docktide.operators.series import station_hours
 from docktide.session import checkpoint
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import union_all
@@ -45,7 +45,7 @@ def forecast_imbalances(readings: DataFrame, now: datetime, policy: Policy) -> D
         {"places": places(), "open": F.expr("is_installed = 1 AND is_renting = 1")}
     )
     latest = greatest_per_key(state, STATION_KEY, ["hour_match", "snapshot_id", "places", "open"])
-    forecast = forecast_hours_from(station_timeline(known), now, policy.lead_hours + 1)
+    forecast = forecast_hours_from(station_hours(known), now, policy.lead_hours + 1)
     due = forecast.where(F.col("hour_match") == now + timedelta(hours=policy.lead_hours))
 
     room, bikes = F.col("places"), F.least("predicted_bikes", "places")
@@ -120,7 +120,8 @@ def _match_within(stations: DataFrame, group: Sequence[str]) -> DataFrame:
 def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     """The stations that are still out of balance once ``moves`` are made."""
     ends = "stack(2, giver.station_id, -bikes, taker.station_id, bikes) AS (station_id, gain)"
-    gains = moves.selectExpr("network_id", ends).groupBy(STATION_KEY).agg(F.sum("gain").alias("gain"))
+    changes = moves.selectExpr("network_id", ends)
+    gains = changes.groupBy(STATION_KEY).agg(F.sum("gain").alias("gain"))
     return (
         stations.join(gains, STATION_KEY, "left")
         .withColumn("surplus", F.expr("surplus + coalesce(gain, 0)"))

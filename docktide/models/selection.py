@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.models import next_hour
-from docktide.models.next_hour import PROFILE_FEATURES, TREND_FEATURES, WEATHER_FEATURES
+from docktide.models.next_hour import MEASURES, PROFILE_FEATURES, TREND_FEATURES, WEATHER_FEATURES
 from docktide.models.profiles import fit_profiles
 from docktide.session import checkpoint
 from docktide.sources.tables import union_all
 
 CANDIDATES = {
-    "trend": TREND_FEATURES,
-    "profile": PROFILE_FEATURES,
-    "profile_trend": PROFILE_FEATURES | TREND_FEATURES,
-    "profile_weather": PROFILE_FEATURES | WEATHER_FEATURES,
-    "profile_trend_weather": PROFILE_FEATURES | TREND_FEATURES | WEATHER_FEATURES,
+    "trend": [*TREND_FEATURES],
+    "profile": [*PROFILE_FEATURES],
+    "profile_trend": [*PROFILE_FEATURES, *TREND_FEATURES],
+    "profile_weather": [*PROFILE_FEATURES, *WEATHER_FEATURES],
+    "profile_trend_weather": [*PROFILE_FEATURES, *TREND_FEATURES, *WEATHER_FEATURES],
 }
 
 
@@ -34,15 +34,16 @@ def backtest(timeline: DataFrame, cutoff: datetime, horizon: timedelta) -> DataF
     hour = F.col("hour_match")
     past = timeline.where(hour < cutoff)
     held_out = timeline.where((hour >= cutoff) & (hour < cutoff + horizon) & F.isnotnull("change"))
-    profiles = checkpoint(fit_profiles(past))
-    scored = next_hour.with_features(held_out, profiles)
-    with next_hour.training_rows(past, profiles) as rows:
-        for name, features in CANDIDATES.items():
-            predicted = next_hour.bikes_regression(features).fit(rows).transform(scored)
-            error = next_hour.predicted_bikes() - F.col("bikes")
-            scored = predicted.select(*scored.columns, error.alias(f"error_{name}"))
-    errors = scored.select("change", *(F.col(f"error_{name}").alias(name) for name in CANDIDATES))
-    with_weather = [name for name, used in CANDIDATES.items() if used.keys() & WEATHER_FEATURES]
+    profiles = checkpoint(fit_profiles(past, MEASURES))
+    equations = next_hour.change_equations(past, profiles)
+    errors = next_hour.with_features(held_out, profiles).select(
+        "change",
+        *(
+            (next_hour.predicted_bikes(equations.solve(features)) - F.col("bikes")).alias(name)
+            for name, features in CANDIDATES.items()
+        ),
+    )
+    with_weather = [name for name, used in CANDIDATES.items() if WEATHER_FEATURES.keys() & used]
     return (
         errors.unpivot("change", list(CANDIDATES), "model", "error")
         .groupBy("model")
@@ -64,6 +65,7 @@ def select_model(
 
     Returns the score of each candidate and cut-off, with the candidate's ``overall_mae`` and
     whether it was ``selected``. The default folds cover each hour of the day equally often.
+    If nothing can be tested there are no scores, and the model saved before stays the latest.
     """
     end = end_of(timeline)
     tests = [backtest(timeline, end - fold * horizon, horizon) for fold in range(1, folds + 1)]
@@ -72,8 +74,6 @@ def select_model(
         F.expr("sum(mae * case_count) / sum(case_count) AS overall_mae")
     )
     leader = overall.orderBy("overall_mae", "model").first()
-    if leader is None:
-        raise ValueError("No station has two consecutive hours in the period to be tested")
-    estimator = next_hour.bikes_regression(CANDIDATES[leader.model])
-    next_hour.NextHourModel.fit(timeline, estimator).save(model_root)
+    if leader is not None:
+        next_hour.BikesModel.fit(timeline, CANDIDATES[leader.model]).save(model_root)
     return scores.join(overall, "model").withColumn("selected", F.col("model") == leader.model)

@@ -22,7 +22,8 @@ def weather_coefficients(hourly_turnover: DataFrame) -> DataFrame:
 
     groups = (
         hours.withColumn("wet", is_wet())
-        .withColumns({"mean_x": case_mean("temperature * stations"), "mean_y": case_mean("turnover")})
+        .withColumn("mean_x", case_mean("temperature * stations"))
+        .withColumn("mean_y", case_mean("turnover"))
         .groupBy("network_id", "wet", "mean_x", "mean_y")
         .agg(
             F.sum("stations").alias("cases"),

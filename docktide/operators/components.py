@@ -9,7 +9,7 @@ no task ever holds a whole component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.session import checkpoint
+from docktide.session import materialize
 from docktide.sources.schemas import STATION_KEY
 
 
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = pairs.union(pairs.select("network_id", "other_id", "station_id"))
     merges = []
     while not merges or not edges.isEmpty():
-        merge = checkpoint(_merge_targets(edges, seed=len(merges)))
+        merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges = checkpoint(_contracted(edges, merge))
+        edges = materialize(_contracted(edges, merge))
 
     labels = merges.pop()
     for merge in reversed(merges):

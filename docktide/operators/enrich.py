@@ -2,6 +2,9 @@
 
 Any number of runs is enriched at once. All joins are keyed by file, so runs never affect each
 other and a large network spreads over as many tasks as it has files and stations.
+
+Documents shrink some fiftyfold in Parquet, so Spark would take them for small enough to broadcast
+when they are not. The join hints here rule that out.
 """
 
 from dataclasses import dataclass
@@ -13,6 +16,7 @@ from docktide.functions import clock
 from docktide.operators import flatten
 from docktide.operators.ordering import greatest_per_key
 from docktide.operators.runs import RUN_COLUMNS, pair_runs
+from docktide.session import checkpoint
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
 from docktide.sources.tables import Landed
 
@@ -36,7 +40,8 @@ class Matching:
 
 def enrich_landed(landed: Landed, codes: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Enrich every run whose three kinds have landed, from the latest write of each."""
-    return enrich_runs(pair_runs(landed).where("complete"), landed, codes, matching)
+    runs = checkpoint(pair_runs(landed).where("complete").select(*RUN_COLUMNS))
+    return enrich_runs(runs, landed, codes, matching)
 
 
 def enrich_runs(
@@ -52,16 +57,16 @@ def enrich_runs(
     timed = timed.where(clock.is_readable("collected_at"))
 
     # Weather is the same for a whole run, so it is attached before the stations multiply the rows.
-    forecasts = _forecasts(_files_of(runs, landed, "weather"), matching)
-    with_weather = flatten.with_weather_description(
-        timed.join(forecasts, ["weather_file_id", "hour_match"], "left"), codes
+    forecasts = flatten.with_forecast_of_hour(
+        _with_document(timed, landed, "weather", "hourly"),
+        matching.weather_zone,
+        only_last=not matching.fan_out,
     )
-
-    lists = landed.status.select(F.col("file_id").alias("status_file_id"), "data")
+    with_weather = flatten.with_weather_description(forecasts, codes)
     readings = flatten.status_entries(
-        with_weather.join(lists, "status_file_id"), with_weather.columns
+        _with_document(with_weather, landed, "status", "data"), with_weather.columns
     )
-    descriptions = _descriptions(_files_of(runs, landed, "info"), matching)
+    descriptions = _descriptions(runs, landed.info, matching).hint("merge")
     described = readings.join(descriptions, ["info_file_id", "station_id"], "left")
     return described.select(
         *READINGS.names, "position", F.isnotnull("info_position").alias("has_station")
@@ -83,21 +88,16 @@ def join_coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _files_of(runs: DataFrame, landed: Landed, kind: str) -> DataFrame:
+def _with_document(runs: DataFrame, landed: Landed, kind: str, part: str) -> DataFrame:
     file_id = f"{kind}_file_id"
-    files = getattr(landed, kind).withColumnRenamed("file_id", file_id)
-    return files.join(runs.select(file_id), file_id, "left_semi")
-
-
-def _forecasts(files: DataFrame, matching: Matching) -> DataFrame:
-    hours = flatten.forecast_hours(files, ["weather_file_id"], matching.weather_zone)
-    if not matching.fan_out:
-        hours = greatest_per_key(hours, ["weather_file_id", "hour_match"], ["position"])
-    return hours.drop("position")
+    documents = getattr(landed, kind).select(F.col("file_id").alias(file_id), part)
+    return runs.hint("shuffle_hash").join(documents, file_id)
 
 
-def _descriptions(files: DataFrame, matching: Matching) -> DataFrame:
-    entries = flatten.info_entries(files, ["info_file_id"])
+def _descriptions(runs: DataFrame, info: DataFrame, matching: Matching) -> DataFrame:
+    files = info.withColumnRenamed("file_id", "info_file_id")
+    wanted = files.join(runs.hint("shuffle_hash"), "info_file_id", "left_semi")
+    entries = flatten.info_entries(wanted, ["info_file_id"])
     if not matching.fan_out:
         entries = greatest_per_key(entries, ["info_file_id", "station_id"], ["position"])
     return entries.withColumnRenamed("position", "info_position")

@@ -1,6 +1,6 @@
 """How the feeds behave: failed fetches, drifting fields and frozen content."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
@@ -75,9 +75,11 @@ def frozen_stretches(status: DataFrame, min_snapshots: int = 3) -> DataFrame:
 
     Each list is reduced to a SHA-256 of its sorted, distinct entries before anything is shuffled.
     """
-    entries = F.transform(
-        STATIONS, lambda entry: F.array_join(F.array(*map(entry.getField, STATUS_ENTRY.names)), ",", "")
-    )
+
+    def as_text(entry: Column) -> Column:
+        return F.array_join(F.array(*map(entry.getField, STATUS_ENTRY.names)), ",", "")
+
+    entries = F.transform(STATIONS, as_text)
     content = F.sha2(F.array_join(F.sort_array(F.array_distinct(entries)), ";"), 256)
     digests = status.select(
         "file_id", "network_id", "path", F.when(entry_count() > 0, content).alias("content")

@@ -51,7 +51,7 @@ def _forecast_fault() -> Column:
 def duplicate_keys(info: DataFrame, weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Station ids and forecast hours that occur more than once in a file and so multiply rows."""
     hours = F.transform("hourly.time", lambda label: clock.label_hour(label, zone))
-    hour_text = F.replace(F.left(clock.utc_text("key"), F.lit(13)), F.lit(" "), F.lit("T"))
+    hour_text = F.substring(clock.wall_text("key"), 1, len("YYYY-MM-DDTHH"))
     return _repeats(info, "info", F.col(STATION_IDS), F.col("key").cast("string")).unionByName(
         _repeats(weather, "weather", hours, hour_text)
     )
@@ -86,7 +86,7 @@ def one_sided_stations(status: DataFrame, info: DataFrame) -> DataFrame:
         F.array_except("described", "reporting"),
     )
     return (
-        reporting.join(described, SNAPSHOT_KEY)
+        reporting.join(described.hint("merge"), SNAPSHOT_KEY)
         .select(*SNAPSHOT_KEY, F.explode(sides).alias("side", "station_ids"))
         .withColumn("station_id", F.explode("station_ids"))
         .groupBy(*STATION_KEY, "side")

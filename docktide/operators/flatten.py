@@ -20,6 +20,13 @@ STATUS_COLUMNS = {
     "is_returning": "is_returning",
 }
 
+# The weather columns of a reading, and the forecast lists that they come from.
+FORECAST_COLUMNS = {
+    "weather_time": "time",
+    "temperature": "temperature_2m",
+    "weather_code": "weather_code",
+}
+
 DESCRIPTION_COLUMNS = ("capacity", "lat", "lon", "name")
 
 
@@ -41,15 +48,37 @@ def forecast_hours(
 
     Shorter lists are padded with nulls. A forecast that lacks a list gives no rows.
     """
-    positions = _elements(
-        snapshots,
-        keep,
-        F.arrays_zip("hourly.time", "hourly.temperature_2m", "hourly.weather_code"),
-        ["time AS weather_time", "temperature_2m AS temperature", "weather_code"],
-    )
+    fields = [f"{field} AS {column}" for column, field in FORECAST_COLUMNS.items()]
+    positions = _elements(snapshots, keep, _forecast_positions(), fields)
     return positions.withColumn("hour_match", clock.label_hour("weather_time", zone))
 
 
+def with_forecast_of_hour(rows: DataFrame, zone: str, only_last: bool = False) -> DataFrame:
+    """Replace each row's ``hourly`` lists by the position that is labelled with its ``hour_match``.
+
+    A row is repeated if several positions are, unless ``only_last``, and gets nulls if none is.
+    """
+    # Labels sort like their times, so only those close to the hour need to be parsed.
+    bounded = rows.withColumns(
+        {
+            "_from": clock.wall_text(clock.hours_after("hour_match", -1), zone),
+            "_to": clock.wall_text(clock.hours_after("hour_match", 2), zone),
+        }
+    )
+
+    def is_of_hour(position: Column) -> Column:
+        is_close = position["time"].between(F.col("_from"), F.col("_to"))
+        return F.when(is_close, clock.label_hour(position["time"], zone) == F.col("hour_match"))
+
+    matches = F.filter(_forecast_positions(), is_of_hour)
+    if only_last:
+        matches = F.array(F.try_element_at(matches, F.lit(-1)))
+    return bounded.withColumn("_match", F.explode_outer(matches)).select(
+        *(column for column in rows.columns if column != "hourly"),
+        *(F.col("_match")[field].alias(column) for column, field in FORECAST_COLUMNS.items()),
+    )
+
+
 def with_weather_description(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the description of each row's ``weather_code``, null if the lookup lacks it.
 
@@ -58,6 +87,10 @@ def with_weather_description(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.join(codes, "weather_code", "left").select(*rows.columns, "weather_description")
 
 
+def _forecast_positions() -> Column:
+    return F.arrays_zip(*(f"hourly.{field}" for field in FORECAST_COLUMNS.values()))
+
+
 def _elements(
     rows: DataFrame, keep: Sequence[str], elements: Column, fields: Sequence[str]
 ) -> DataFrame:

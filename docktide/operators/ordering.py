@@ -35,7 +35,7 @@ def with_greatest_before(
 
     blocked = rows.withColumn("_block", block)
     per_block = blocked.groupBy(*key, "_block").agg(F.max(value).alias(value))
-    # Each block gets one extra row with what came before it. Lacking an order, that row sorts first.
+    # Each block gets an extra row with what came before it. Lacking an order, that row sorts first.
     carried = per_block.withColumn(value, so_far(Window.partitionBy(*key).orderBy("_block")))
     return (
         blocked.unionByName(carried, allowMissingColumns=True)

@@ -17,7 +17,7 @@ from docktide.functions.geo import AXES, CELL
 from docktide.functions.measures import has_position
 from docktide.operators.components import connected_components
 from docktide.operators.series import station_hours
-from docktide.session import checkpoint
+from docktide.session import as_lookup, checkpoint, materialize
 from docktide.sources.schemas import NETWORK_HOUR_KEY, STATION_KEY
 from docktide.sources.tables import union_all
 
@@ -91,7 +91,8 @@ class StationGrid:
             promising = bounded.where(F.col("near_m") <= F.col("bound_m") + _SLACK_M)
             return promising.withColumn("settled", F.lit(False))
 
-        placed = (rows.join(self.positions, STATION_KEY) for rows in (origins, targets))
+        positions = as_lookup(self.positions)
+        placed = (rows.join(positions, STATION_KEY) for rows in (origins, targets))
         closest = F.min(F.struct("distance_m", "other")).alias("closest")
         found = self._search(*placed, scope, judge)
         return found.groupBy(origin).agg(closest).select(*origin, "closest.*")
@@ -110,7 +111,8 @@ class StationGrid:
         cube = [*scope, *CELL]
         result = [*scope, "station_id", "lat", "lon", "other", "stations"]
         details = [name for name in targets.columns if name not in (*scope, "station_id")]
-        targets = targets.withColumns({**geo.cartesian(), "other": F.struct("station_id", *details)})
+        other = F.struct("station_id", *details)
+        targets = targets.withColumns({**geo.cartesian(), "other": other})
         lowest_cube = geo.grid_cell(self._side_m(0), shift_m=-self._side_m(0) / 2)
         probes = _eight_cubes(origins.withColumns(geo.cartesian()).withColumns(lowest_cube), 1)
 
@@ -125,7 +127,8 @@ class StationGrid:
             boxes = _with_box_distances(probes.join(_bounding_boxes(targets, cube), cube))
             judged = checkpoint(judge(boxes.where(F.col("near_m") <= self.radius_m + _SLACK_M)))
             found.append(judged.where("settled OR one_spot"))
-            probes = _eight_cubes(judged.where("NOT (settled OR one_spot)").select(probes.columns), 2)
+            unsettled = judged.where("NOT (settled OR one_spot)")
+            probes = _eight_cubes(unsettled.select(probes.columns), 2)
 
         placed = targets.withColumns(geo.grid_cell(self._side_m(len(self._crowded_by_level))))
         found.append(probes.join(placed.select(*cube, "other", F.lit(1).alias("stations")), cube))
@@ -170,8 +173,8 @@ def _with_box_distances(probed_boxes: DataFrame) -> DataFrame:
 def nearest_bikes(readings: DataFrame, radius_m: float = WALKING_DISTANCE_M) -> DataFrame:
     """For each hour in which a station was empty, the closest station in reach that had a bike."""
     grid = StationGrid(station_positions(readings), radius_m)
-    series = checkpoint(station_hours(readings).drop("hour"))
-    empty = series.where("bikes = 0").drop("bikes")
+    series = materialize(station_hours(readings).drop("hour"))
+    empty = series.where("bikes = 0").select(*STATION_KEY, "hour_match")
     nearest = grid.nearest(empty, series.where("bikes > 0"), NETWORK_HOUR_KEY)
     return empty.join(nearest, empty.columns, "left").selectExpr(
         *empty.columns,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock, paths
 from docktide.functions.strict_json import JsonValue, parse_json
-from docktide.sources.schemas import KINDS
+from docktide.operators.ordering import greatest_per_key
+from docktide.sources.schemas import FEED_RESPONSES, KINDS
 
 STATION_KINDS = ("status", "info")
 
@@ -82,18 +83,12 @@ def check_shapes(responses: DataFrame) -> DataFrame:
     return parsed.select(*responses.columns, item_count.alias("item_count"), fault.alias("fault"))
 
 
-def faulty_responses(responses: DataFrame) -> DataFrame:
-    """Each response that breaks a transport or shape rule, once, with its ``fault``."""
-    faulty = check_shapes(responses).where("fault IS NOT NULL")
-    return faulty.drop("item_count").dropDuplicates(["response_id"])
-
-
 def landing_verdicts(responses: DataFrame) -> DataFrame:
-    """One narrow row per response: its ``fault``, or else the ``object_key`` it asks for.
+    """Add each response's ``fault``, and the ``collected_at`` and ``object_key`` it asks for.
 
     A run's time is its logical date, or the time of the fetch in UTC if it was given none.
     """
-    run_time = F.coalesce("logical_date", clock.utc_text("fetched_at"))
+    run_time = F.coalesce("logical_date", clock.wall_text("fetched_at"))
     timed = check_shapes(responses).withColumn("run_time", run_time)
     stamped = timed.withColumns(
         {"collected_at": clock.normalized("run_time"), "stamp": clock.stamp("run_time")}
@@ -103,36 +98,26 @@ def landing_verdicts(responses: DataFrame) -> DataFrame:
         "fault",
         F.when(F.isnull("stamp"), "bad_logical_date"),
     )
-    return stamped.select(
-        "response_id",
-        "network_id",
-        "kind",
-        "collected_at",
-        "item_count",
-        paths.object_key("kind", "stamp").alias("object_key"),
-        fault.alias("fault"),
-    ).distinct()
+    verdict = {"object_key": paths.object_key("kind", "stamp"), "fault": fault}
+    return stamped.withColumns(verdict).drop("run_time", "stamp")
 
 
-def rejected_responses(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each response that can't be landed, once, with its ``fault``."""
-    faults = verdicts.where("fault IS NOT NULL").select("response_id", "fault")
-    return responses.join(faults, "response_id").dropDuplicates(["response_id"])
+def faulty_responses(checked: DataFrame) -> DataFrame:
+    """Each checked response that has a ``fault``, once."""
+    faulty = checked.where("fault IS NOT NULL").select(*FEED_RESPONSES.names, "fault")
+    return faulty.distinct()
 
 
-def documents_to_land(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
+def documents_to_land(verdicts: DataFrame) -> DataFrame:
     """Per network and object key, the latest accepted response as single-line JSON text."""
-    winners = (
-        verdicts.where("fault IS NULL")
-        .groupBy("network_id", "object_key")
-        .agg(F.max(F.struct("response_id", "collected_at", "item_count")).alias("winner"))
-        .select("object_key", "winner.*")
-    )
-    chosen = responses.join(winners, "response_id").dropDuplicates(["response_id"])
+    accepted = verdicts.where("fault IS NULL")
+    winners = greatest_per_key(accepted, ["network_id", "object_key"], ["response_id"])
     # In valid JSON a raw line break or tab can only stand between tokens.
-    payload = F.trim(F.regexp_replace("body", r"[\r\n\t]", " "))
-    document = F.when(F.col("kind") == "weather", payload).otherwise(envelope(payload))
-    return chosen.select(
+    payload = F.col("body")
+    for character in "\r\n\t":
+        payload = F.replace(payload, F.lit(character), F.lit(" "))
+    document = F.when(F.col("kind") == "weather", F.trim(payload)).otherwise(envelope(payload))
+    return winners.select(
         "network_id", "object_key", "response_id", "fetched_at", "kind", document.alias("document")
     )
 

@@ -45,6 +45,16 @@ def within_days(landed: Landed, first_day: date, last_day: date) -> Landed:
     return Landed(*(snapshots.where(in_range) for snapshots in landed))
 
 
+def files_around(runs: DataFrame, landed: Landed) -> Landed:
+    """Per kind, the files from the least to the greatest id that ``runs`` name.
+
+    Ids rise with time and the range reaches Parquet, so an hour's runs don't read a year's files.
+    """
+    bounds = runs.agg(*(F.array(F.min(name), F.max(name)) for name in FILE_IDS)).first()
+    ranges = (F.col("file_id").between(least, greatest) for least, greatest in bounds)
+    return Landed(*(files.where(in_range) for files, in_range in zip(landed, ranges)))
+
+
 def file_index(landed: Landed) -> DataFrame:
     """All stamped writes without their documents, by ``kind``; status ones with their run time."""
     narrow = [

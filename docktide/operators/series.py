@@ -13,16 +13,18 @@ from docktide.operators.weather import hourly_conditions
 from docktide.sources.schemas import NETWORK_HOUR_KEY, STATION_KEY
 
 
-def station_hours(readings: DataFrame) -> DataFrame:
+def station_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """Per station and hour its ``bikes``: the largest valid count of its latest snapshot.
 
     ``hour`` numbers ``hour_match``, so that windows can step by hours rather than rows.
+    Any further ``aggregates`` are taken over the hour's rows with a valid count.
     """
     latest = F.max(F.struct("snapshot_id", "num_bikes_available"))
     return (
         readings.where("station_id IS NOT NULL AND num_bikes_available >= 0")
-        .groupBy(*STATION_KEY, "hour_match")
-        .agg(latest["num_bikes_available"].alias("bikes"))
+        # This aggregate sorts by its keys, and the history is already nearly in hour order.
+        .groupBy("hour_match", *STATION_KEY)
+        .agg(latest["num_bikes_available"].alias("bikes"), *aggregates)
         .withColumn("hour", clock.hour_number("hour_match"))
     )
 
@@ -34,10 +36,15 @@ def by_station_hour() -> WindowSpec:
 def bikes_at(offset: int) -> Column:
     """The station's bikes exactly ``offset`` hours from this row's, null if that hour has none."""
     window = by_station_hour()
-    if abs(offset) == 1:
-        is_adjacent = F.lead("hour", offset).over(window) == F.col("hour") + offset
-        return F.when(is_adjacent, F.lead("bikes", offset).over(window))
-    return F.max("bikes").over(window.rangeBetween(offset, offset))
+    if abs(offset) > 2:
+        return F.max("bikes").over(window.rangeBetween(offset, offset))
+
+    # A close hour is in one of the neighbouring rows, and looking there is cheaper than a frame.
+    def in_row(step: int) -> Column:
+        is_that_hour = F.lead("hour", step).over(window) == F.col("hour") + offset
+        return F.when(is_that_hour, F.lead("bikes", step).over(window))
+
+    return F.coalesce(*map(in_row, range(1, offset + 1) if offset > 0 else range(offset, 0)))
 
 
 def hourly_changes(series: DataFrame) -> DataFrame:
@@ -91,16 +98,26 @@ def daily_flows(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
 
 def typical_hours(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Per station, its typical bikes by local hour of day, on weekdays and at weekends."""
-    return series.groupBy(
-        *STATION_KEY,
-        clock.is_weekend_in("hour_match", zone).alias("weekend"),
+    # A group gains one value a day, so its list is short, and far cheaper than Spark's median.
+    groups = series.groupBy(
         clock.hour_in("hour_match", zone).alias("local_hour"),
+        clock.is_weekend_in("hour_match", zone).alias("weekend"),
+        *STATION_KEY,
     ).agg(
         F.count("*").alias("hour_count"),
         F.avg("bikes").alias("mean_bikes"),
-        F.median("bikes").alias("median_bikes"),
+        F.expr("sort_array(collect_list(double(bikes))) AS ordered"),
         F.expr("avg(int(bikes = 0)) AS empty_share"),
     )
+    return groups.selectExpr(
+        *STATION_KEY,
+        "weekend",
+        "local_hour",
+        "hour_count",
+        "mean_bikes",
+        "(ordered[(hour_count - 1) DIV 2] + ordered[hour_count DIV 2]) / 2 AS median_bikes",
+        "empty_share",
+    )
 
 
 def hourly_turnover(readings: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The weather as a time series: newest forecasts, their revisions, and repair of gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.measures import finite
 from docktide.operators.flatten import FILE_COLUMNS, forecast_hours, with_weather_description
 from docktide.operators.ordering import greatest_per_key
+from docktide.session import materialize
 from docktide.sources.schemas import NETWORK_HOUR_KEY
 
 # In the order in which they break ties between donors.
@@ -40,9 +41,9 @@ def newest_forecasts(
 def revisions_by_lead(weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """How far the earlier forecasts of an hour lay from its last one, by hours of lead."""
     positions = forecast_hours(weather, [*FILE_COLUMNS, "landed_at"], zone)
-    usable = positions.where(
-        finite("temperature").isNotNull() & clock.is_readable_label("weather_time")
-    )
+    # Both sides of the join below start from here, and each label should be parsed only once.
+    parsed = materialize(positions.where(finite("temperature").isNotNull()).drop("weather_time"))
+    usable = parsed.where("hour_match IS NOT NULL")
     finals = greatest_per_key(usable, NETWORK_HOUR_KEY, ["file_id", "position"]).select(
         *NETWORK_HOUR_KEY, F.struct("file_id", "temperature", "weather_code").alias("final")
     )
@@ -50,7 +51,7 @@ def revisions_by_lead(weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataF
     ahead = usable.withColumn("lead_hours", lead).where("lead_hours >= 0")
     return (
         greatest_per_key(ahead, ["file_id", "hour_match"], ["position"])
-        .join(finals, NETWORK_HOUR_KEY)
+        .join(finals.hint("shuffle_hash"), NETWORK_HOUR_KEY)
         .where("file_id != final.file_id")
         .groupBy("lead_hours")
         .agg(
@@ -61,12 +62,17 @@ def revisions_by_lead(weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataF
     )
 
 
-def hourly_conditions(readings: DataFrame) -> DataFrame:
-    """Per network and hour, the largest finite ``temperature`` and ``weather_code`` stored."""
-    return readings.groupBy(NETWORK_HOUR_KEY).agg(
+def conditions() -> list[Column]:
+    """Aggregates over readings: their largest finite ``temperature`` and ``weather_code``."""
+    return [
         F.max(finite("temperature")).alias("temperature"),
         F.max("weather_code").alias("weather_code"),
-    )
+    ]
+
+
+def hourly_conditions(readings: DataFrame) -> DataFrame:
+    """The ``conditions`` per network and hour."""
+    return readings.groupBy(NETWORK_HOUR_KEY).agg(*conditions())
 
 
 def weather_donors(readings: DataFrame, max_age_hours: int) -> DataFrame:

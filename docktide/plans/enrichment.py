@@ -10,7 +10,13 @@ from docktide.jobs.transform import Transform
 from docktide.operators.enrich import Matching, enrich_landed, join_coverage
 from docktide.operators.stations import with_latest_description
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
-from docktide.sources.tables import read_codes, read_landed, read_readings, read_table
+from docktide.sources.tables import (
+    read_codes,
+    read_landed,
+    read_readings,
+    read_responses,
+    read_table,
+)
 from docktide.sources.warehouse import Warehouse
 
 
@@ -26,7 +32,7 @@ def hourly_extract_and_transform(spark: SparkSession, data_dir: str) -> DataFram
     """Land all three feeds as JSON and transform the complete runs; return the stored rows."""
     warehouse = Warehouse.scratch(spark)
     transform = Transform(warehouse, read_codes(spark, data_dir))
-    run_hourly(read_table(spark, data_dir, "feed_responses"), transform)
+    run_hourly(read_responses(spark, data_dir), transform)
     return warehouse.history.readings()
 
 

@@ -6,7 +6,7 @@ from docktide.jobs.extract import extract
 from docktide.jobs.gates import gate_responses
 from docktide.operators import feed_health
 from docktide.operators.responses import document_inventory, select_responses
-from docktide.sources.tables import read_table
+from docktide.sources.tables import read_responses
 from docktide.sources.warehouse import Warehouse
 
 
@@ -38,20 +38,20 @@ def weather_payload_faults(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the station feeds really send."""
-    return feed_health.station_field_types(read_table(spark, data_dir, "feed_responses"))
+    return feed_health.station_field_types(read_responses(spark, data_dir))
 
 
 def feed_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed fetches per feed and day, and how many a later attempt made up for."""
-    return feed_health.daily_reliability(read_table(spark, data_dir, "feed_responses"))
+    return feed_health.daily_reliability(read_responses(spark, data_dir))
 
 
 def _land(spark: SparkSession, data_dir: str, selector: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    extract(read_table(spark, data_dir, "feed_responses"), warehouse, selector)
+    extract(read_responses(spark, data_dir), warehouse, selector)
     return document_inventory(warehouse.raw.read())
 
 
 def _quarantine(spark: SparkSession, data_dir: str, selector: str, strict: bool) -> DataFrame:
-    responses = select_responses(read_table(spark, data_dir, "feed_responses"), selector)
+    responses = select_responses(read_responses(spark, data_dir), selector)
     return gate_responses(responses, Warehouse.scratch(spark), strict).read()

@@ -5,11 +5,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.models import baselines, clustering, day_ahead, next_hour, rebalancing, selection
-from docktide.models.next_hour import NextHourModel
-from docktide.models.profiles import station_timeline
+from docktide.models import baselines, clustering, day_ahead, rebalancing, selection
+from docktide.models.next_hour import BikesModel, StockoutModel, station_timeline
 from docktide.operators import series
-from docktide.session import checkpoint
+from docktide.session import materialize
 from docktide.sources.outputs import publish
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import read_readings
@@ -43,12 +42,12 @@ def forecast_bikes_next_hour(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Train and save the next-hour model, then forecast the held-out hours with the saved one."""
-    timeline = next_hour.weather_timeline(read_readings(spark, data_dir))
+    timeline = station_timeline(read_readings(spark, data_dir))
     is_past = F.col("hour_match") < cutoff
     model_root = Warehouse.scratch(spark).model_path("next_hour")
-    NextHourModel.fit(timeline.where(is_past), next_hour.bikes_regression()).save(model_root)
+    BikesModel.fit(timeline.where(is_past)).save(model_root)
     cases = timeline.where(~is_past & F.isnotnull("previous_bikes"))
-    forecasts = NextHourModel.load(spark, model_root).predict_bikes(cases)
+    forecasts = BikesModel.load(spark, model_root).predict(cases)
     return forecasts.selectExpr(
         *STATION_HOUR, "previous_bikes", "bikes AS actual_bikes", "predicted_bikes"
     )
@@ -58,10 +57,10 @@ def predict_stockout_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """The chance, in each held-out hour, that a station which had bikes has run empty."""
-    timeline = next_hour.weather_timeline(read_readings(spark, data_dir))
-    is_past, had_bikes = F.col("hour_match") < cutoff, "previous_bikes > 0"
-    model = NextHourModel.fit(timeline.where(is_past), next_hour.stockout_classifier(), had_bikes)
-    risks = model.predict_risk(timeline.where(~is_past).where(had_bikes))
+    timeline = station_timeline(read_readings(spark, data_dir))
+    is_past = F.col("hour_match") < cutoff
+    model = StockoutModel.fit(timeline.where(is_past))
+    risks = model.predict(timeline.where(~is_past).where("previous_bikes > 0"))
     return risks.selectExpr(*STATION_HOUR, "previous_bikes", "bikes = 0 AS ran_empty", "risk")
 
 
@@ -69,12 +68,12 @@ def forecast_bikes_day_ahead(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Publish every station's forecast for the 24 hours from the cut-off, beside the actuals."""
-    timeline = checkpoint(station_timeline(read_readings(spark, data_dir)))
+    values = materialize(series.station_hours(read_readings(spark, data_dir)).drop("hour"))
     forecasts = publish(
-        day_ahead.forecast_hours_from(timeline, cutoff),
+        day_ahead.forecast_hours_from(values, cutoff),
         Warehouse.scratch(spark).table_path("day_ahead_forecasts"),
     )
-    actuals = timeline.where(F.col("hour_match") >= cutoff)
+    actuals = values.where(F.col("hour_match") >= cutoff)
     return forecasts.join(actuals, STATION_HOUR, "left").selectExpr(
         *STATION_HOUR, "bikes AS actual_bikes", "station_mean", "predicted_bikes"
     )
@@ -82,7 +81,7 @@ def forecast_bikes_day_ahead(
 
 def select_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest next-hour models with and without weather, save the best, and return the scores."""
-    timeline = next_hour.weather_timeline(read_readings(spark, data_dir))
+    timeline = station_timeline(read_readings(spark, data_dir))
     return selection.select_model(timeline, Warehouse.scratch(spark).model_path("next_hour"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docktide.jobs.gates import gate_files
 from docktide.operators import feed_health, file_checks, flatten, runs
-from docktide.sources.tables import read_codes, read_landed, read_readings, read_table
+from docktide.sources.tables import read_codes, read_landed, read_readings, read_table, spread
 from docktide.sources.warehouse import Warehouse
 
 
@@ -27,10 +27,10 @@ def flatten_station_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_forecast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per hour of every forecast write, with its true UTC hour."""
-    hours = flatten.forecast_hours(read_table(spark, data_dir, "weather_snapshots")).select(
-        "file_id", "position", "network_id", "weather_time", "hour_match", "temperature", "weather_code"
-    )
-    return flatten.with_weather_description(hours, read_codes(spark, data_dir))
+    hours = flatten.forecast_hours(read_table(spark, data_dir, "weather_snapshots"))
+    values = ("weather_time", "hour_match", "temperature", "weather_code")
+    ordered = hours.select("file_id", "position", "network_id", *values)
+    return flatten.with_weather_description(ordered, read_codes(spark, data_dir))
 
 
 def snapshot_ids_and_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def unmatched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated station ids and forecast hours within a file, which multiply enriched rows."""
     landed = read_landed(spark, data_dir)
-    return file_checks.duplicate_keys(landed.info, landed.weather)
+    return file_checks.duplicate_keys(landed.info, spread(landed.weather))
 
 
 def frozen_status_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a status feed served the same content under new stamps."""
-    return feed_health.frozen_stretches(read_table(spark, data_dir, "status_snapshots"))
+    return feed_health.frozen_stretches(spread(read_table(spark, data_dir, "status_snapshots")))

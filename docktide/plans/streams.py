@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.jobs.transform import Transform
-from docktide.models import next_hour
 from docktide.operators.responses import document_inventory
 from docktide.sources.schemas import NETWORK_HOUR_KEY, SNAPSHOT_KEY, STATION_KEY
 from docktide.sources.tables import read_codes, read_readings, stream_landed, stream_table
@@ -58,10 +57,6 @@ def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, then forecast the next hour for each entry of arriving status files."""
     warehouse = Warehouse.scratch(spark)
-    model_root = warehouse.model_path("live_next_hour")
-    # A status file brings neither the weather nor the hour before, so the model does without.
-    estimator = next_hour.bikes_regression(next_hour.PROFILE_FEATURES)
-    timeline = next_hour.weather_timeline(read_readings(spark, data_dir))
-    next_hour.NextHourModel.fit(timeline, estimator).save(model_root)
+    scoring.train_live_model(read_readings(spark, data_dir), warehouse)
     status = stream_table(spark, data_dir, "status_snapshots")
-    return scoring.score_arrivals(status, model_root, warehouse).read().drop("day")
+    return scoring.score_arrivals(status, warehouse).read().drop("day")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docktide.jobs.current_state import merge_hourly_weather
 from docktide.models.sensitivity import weather_coefficients
 from docktide.operators import series, weather
-from docktide.sources.tables import read_codes, read_readings, read_table
+from docktide.sources.tables import read_codes, read_readings, read_table, spread
 from docktide.sources.warehouse import Warehouse
 from docktide.sources.weather_codes import builtin_codes
 
@@ -18,14 +18,14 @@ def label_weather_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping forecasts into a table of the newest value per network and hour."""
-    forecasts = read_table(spark, data_dir, "weather_snapshots")
+    forecasts = spread(read_table(spark, data_dir, "weather_snapshots"))
     table = merge_hourly_weather(forecasts, read_codes(spark, data_dir), Warehouse.scratch(spark))
     return table.read().drop("day")
 
 
 def forecast_revisions_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weather forecasts are still revised, by hours of lead."""
-    return weather.revisions_by_lead(read_table(spark, data_dir, "weather_snapshots"))
+    return weather.revisions_by_lead(spread(read_table(spark, data_dir, "weather_snapshots")))
 
 
 def turnover_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

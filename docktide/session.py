@@ -3,15 +3,25 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Some tens of megabytes, for rows of a few numbers.
+BROADCAST_ROWS = 500_000
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Readings and documents shrink some fiftyfold in Parquet. By default a task would get too many
+    # of them, and a table would pass for small enough to broadcast when it is not.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -50,9 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name() -> str:
+    """An unused folder name that sorts after the earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/docktide/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/docktide/{purpose}-{unique_name()}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -61,3 +76,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as Parquet.
+
+    Later passes read only the columns they need, and Spark plans with the real size. A checkpoint
+    keeps the estimate, which joins multiply until, in a loop, computing it takes longest of all.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Narrow, stored rows as the small side of joins: broadcast if they are few, else shuffled."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")

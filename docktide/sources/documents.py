@@ -37,7 +37,7 @@ def read_file_tree(
 def read_named_files(
     spark: SparkSession, kind: str, network_paths: Iterable[tuple[int, str]]
 ) -> DataFrame:
-    """The documents at ``(network_id, path)``, under the paths as given. Absent ones give no row."""
+    """The documents at ``(network_id, path)``, under those paths. Absent ones give no row."""
     located = [(network, path, Location(spark, path)) for network, path in set(network_paths)]
     found = [(network, path, place.uri()) for network, path, place in located if place.exists()]
     if not found:

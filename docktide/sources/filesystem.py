@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
 
+import copy
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -9,16 +10,24 @@ class Location:
     """A path on a Hadoop file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = path.rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._at(self._new_path(self._path, name))
 
+    @property
+    def path(self) -> str:
+        return self._path.toString()
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
     def parent(self) -> "Location":
-        return Location(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent())
 
     def uri(self) -> str:
         """The full, escaped address, as a file scan reports it in ``_metadata.file_path``."""
@@ -30,18 +39,17 @@ class Location:
     def find(self, pattern: str) -> list["Location"]:
         """The paths below this one that match a glob pattern, in text order."""
         matches = self._system.globStatus((self / pattern)._path) or []
-        paths = sorted(match.getPath().toString() for match in matches)
-        return [Location(self._spark, path) for path in paths]
+        return [self._at(match.getPath()) for match in matches]
 
     def write_lines(self, lines: Iterable[str]) -> None:
         """Write a small text file, which appears whole or not at all."""
-        draft = Location(self._spark, f"{self.path}.draft")
+        draft = self.parent / f"{self.name}.draft"
         stream = self._system.create(draft._path)
         try:
             stream.write("".join(f"{line}\n" for line in lines).encode())
         finally:
             stream.close()
-        draft.rename(self._path.getName())
+        draft.move_to(self)
 
     def read_lines(self) -> list[str]:
         stream = self._system.open(self._path)
@@ -50,11 +58,24 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, name: str) -> None:
-        """Give the file another name in the same folder."""
-        if not self._system.rename(self._path, (self.parent() / name)._path):
-            raise OSError(f"Could not rename {self.path} to {name}")
+    def move_to(self, target: "Location") -> None:
+        """Move a file, or merge a folder into another. Nothing at the target is overwritten.
+
+        A move that stopped midway is finished by calling this again.
+        """
+        if not target.exists():
+            self._system.mkdirs(target.parent._path)
+            if not self._system.rename(self._path, target._path):
+                raise OSError(f"Could not move {self.path} to {target.path}")
+        elif self._system.isDirectory(self._path):
+            for child in self.find("*"):
+                child.move_to(target / child.name)
 
     def remove(self) -> None:
         """Remove a folder. Only for one that the caller has just made under a unique name."""
         self._system.delete(self._path, True)
+
+    def _at(self, hadoop_path) -> "Location":
+        other = copy.copy(self)
+        other._path = hadoop_path
+        return other

@@ -1,15 +1,13 @@
 """Restart-safe appends and updates of plain partitioned files, for one writer at a time."""
 
-import random
-import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docktide.functions.paths import folder_path
-from docktide.session import checkpoint
+from docktide.session import checkpoint, unique_name
 from docktide.sources.filesystem import Location
 from docktide.sources.tables import empty_table
 
@@ -17,12 +15,12 @@ from docktide.sources.tables import empty_table
 class FolderTable:
     """A table in ``name=value`` folders that any Spark job can read from its root.
 
-    ``key`` names the unit that is stored, skipped or replaced as a whole, such as a snapshot. A
-    write puts all of a key's rows in a folder into one file. Files appear whole or not at all, so
-    after a stop a key is either complete or absent, and appending what is absent finishes the job.
+    ``key`` names the unit that is stored, skipped or replaced as a whole, such as a snapshot.
 
-    Updates overwrite only the folders they touch. Their new content is staged under the root
-    first, so that an overwrite which was cut short can be completed by ``recover``.
+    A plain append or overwrite that stops while it commits leaves half of its files in place, and
+    a restart would take half a snapshot for a stored one. So every change is written in full under
+    ``_staged`` and only then moved in, which ``recover`` can finish. Folders that a change
+    supersedes are kept under ``_superseded``; stored data is never deleted.
     """
 
     file_format = "parquet"
@@ -47,99 +45,88 @@ class FolderTable:
         A root or folder that doesn't exist holds no rows. Any other failure is raised, because
         taking it for an empty table would store everything a second time.
         """
-        paths = []
-        if self.root.exists():
-            wanted = [self.root] if folders is None else [self.root / name for name in folders]
-            paths = [location.path for location in wanted if location.exists()]
+        wanted = [self.root] if folders is None else [self.root / name for name in folders]
+        paths = [location.path for location in wanted if location.exists()]
         if not paths:
             return self._from_files(empty_table(self.spark, self.schema))
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
         return self._from_files(reader.format(self.file_format).load(paths))
 
+    def folder_name(self) -> Column:
+        """A row's folder, relative to the root. A filter on it skips the other folders' files."""
+        return folder_path({column: F.col(column) for column in self.folder_columns})
+
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The names of the folders that ``rows`` belong in."""
-        name = folder_path({column: F.col(column) for column in self.folder_columns})
-        names = rows.select(self.folder_columns).distinct().select(name)
+        names = rows.select(self.folder_columns).distinct().select(self.folder_name())
         return sorted(row[0] for row in names.collect())
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that ``rows`` belong in."""
+        """For the table's writer: all that is stored in the folders that ``rows`` belong in."""
+        self.recover()
         return self.read(self.folders_of(rows) if self.root.exists() else [])
 
     def append(self, rows: DataFrame) -> None:
-        # Hadoop commits all finished tasks of an application attempt. Under the default number
-        # that would include those left behind by a write that was killed.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(self._arranged(rows))
-        writer.option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").save(self.root.path)
+        self.recover()
+        self.write(rows, superseding=[])
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't in their folder yet."""
-        place = self.folder_columns + self.key
-        stored = self.read_beside(rows).select(place).distinct()
-        self.append(rows.join(stored, place, "left_anti"))
+        if self.root.exists():
+            rows = checkpoint(rows)
+            place = self.key + self.folder_columns
+            rows = rows.join(self.read_beside(rows).select(place).distinct(), place, "left_anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Insert new keys, and replace those whose stored ``version`` columns sort lower.
 
         ``rows`` holds each key once, and a key always belongs in the same folder. Since equal and
-        older versions are ignored, merges may come in any order and more than once.
+        older versions are ignored, merges may come in any order and more than once. Only folders
+        in which a key is replaced are written anew.
         """
         if not self.root.exists():
             self.append(rows)
             return
-        self.recover()
         rows = checkpoint(rows)
         stored = self.read_beside(rows).select(*self.key, F.struct(*version).alias("_stored"))
         is_new = F.col("_stored").isNull()
         compared = rows.join(stored, self.key, "left")
         winners = checkpoint(compared.where(is_new | (F.struct(*version) > F.col("_stored"))))
-        inserts, updates = winners.where(is_new), winners.where(~is_new)
-        if not updates.isEmpty():
-            self.replace(updates.drop("_stored"), self.folders_of(updates))
-        if not inserts.isEmpty():
-            self.append(inserts.drop("_stored"))
+        self.replace(winners.drop("_stored"), self.folders_of(winners.where(~is_new)))
 
     def replace(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        """Within ``folders``, put ``rows`` in the place of the stored rows with the same keys."""
+        """Add ``rows``, in the place of the rows with the same keys that ``folders`` hold."""
         others = self.read(folders).join(rows.select(self.key).distinct(), self.key, "left_anti")
-        self.rewrite(others.unionByName(rows, allowMissingColumns=True), folders)
-
-    def rewrite(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        """Make ``rows``, which may be read from this very table, the content of ``folders``."""
-        if not folders:
-            return
-        stage = self.root / f"_staged/{uuid.uuid4().hex}"
-        rows.write.parquet((stage / "rows").path)
-        (stage / "folders").write_lines(folders)
-        self._overwrite_from(stage)
+        self.write(others.unionByName(rows, allowMissingColumns=True), superseding=folders)
+
+    def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
+        """Add ``rows``, which may be read from this table, in the place of some whole folders."""
+        stage = self.root / f"_staged/{unique_name()}"
+        # Rebalancing gives a small folder one file and spreads a crowded one over many tasks.
+        # The sort makes Parquet's statistics on the key selective.
+        arranged = rows.hint("rebalance", *self.folder_columns)
+        files = self._to_files(arranged.sortWithinPartitions(*self.folder_columns, *self.key))
+        files.write.partitionBy(self.folder_columns).save((stage / "rows").path, self.file_format)
+        (stage / "written").write_lines(superseding)
+        self._move_in(stage)
         stage.remove()
 
     def recover(self) -> None:
-        """Complete any rewrite that stopped midway. Writers call this before they read."""
-        for folder_list in self.root.find("_staged/*/folders"):
-            self._overwrite_from(folder_list.parent())
-
-    def _overwrite_from(self, stage: Location) -> None:
-        rows = self.spark.read.parquet((stage / "rows").path)
-        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.root.path)
-        # A dynamic overwrite passes over the folders for which it has no row.
-        for emptied in set((stage / "folders").read_lines()) - set(self.folders_of(rows)):
-            nothing = self._to_files(rows.limit(0)).drop(*self.folder_columns)
-            nothing.write.save((self.root / emptied).path, self.file_format, "overwrite")
-        (stage / "folders").rename("folders_done")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Ranges spread a crowded folder over many tasks and give a small one a single file,
-        # without ever splitting a key. The sort makes Parquet's statistics on the key selective.
-        order = self.folder_columns + self.key
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._to_files(rows).write.format(self.file_format)
-        return writer.partitionBy(self.folder_columns).option("maxRecordsPerFile", 0)
+        """Finish a change that stopped after it was written. Writers call this before they read."""
+        for marker in self.root.find("_staged/*/written"):
+            self._move_in(marker.parent)
+
+    def _move_in(self, stage: Location) -> None:
+        if not (stage / "cleared").exists():
+            for folder in (stage / "written").read_lines():
+                if (old := self.root / folder).exists():
+                    old.move_to(self.root / f"_superseded/{stage.name}/{folder}")
+            # From here on the folders hold new files, which a second attempt must leave in place.
+            (stage / "cleared").write_lines([])
+        for new in stage.find("rows/*=*"):
+            new.move_to(self.root / new.name)
+        (stage / "written").move_to(stage / "finished")
 
     def _to_files(self, rows: DataFrame) -> DataFrame:
         return rows.select([name for name in self.schema.names if name in rows.columns])

@@ -1,12 +1,14 @@
 """The processed history: enriched readings as Parquet in year, month, day and hour folders."""
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.functions.paths import HOUR_FOLDERS, hour_folders
+from docktide.functions.paths import HOUR_FOLDERS, clock_folders, stamp_day
 from docktide.sources import schemas
 from docktide.sources.folder_table import FolderTable
 from docktide.sources.schemas import SNAPSHOT_KEY
@@ -17,13 +19,15 @@ HISTORY = schemas.struct(
     schemas.READINGS, donor_hour=schemas.INSTANT, **dict.fromkeys(HOUR_FOLDERS, schemas.TEXT)
 )
 
+# Beyond this many days of candidates, a single range covers them all.
+MAX_ID_RANGES = 64
+
 
 def with_hour_folders(readings: DataFrame) -> DataFrame:
     """Add the folder values: the clock digits of ``collected_at``, else the reading's UTC hour."""
     readable = F.when(clock.is_readable("collected_at"), F.col("collected_at"))
-    timed = readings.withColumn("_time", F.coalesce(readable, clock.utc_text("hour_match")))
-    stamped = timed.withColumn("_stamp", clock.stamp("_time"))
-    return stamped.withColumns(hour_folders("_stamp")).drop("_time", "_stamp")
+    timed = readings.withColumn("_time", F.coalesce(readable, clock.wall_text("hour_match")))
+    return timed.withColumns(clock_folders("_time")).drop("_time")
 
 
 def day_folders(first_day: date, last_day: date) -> list[str]:
@@ -51,8 +55,7 @@ class History(FolderTable):
         return self.read(day_folders(first_day, last_day))
 
     def load(self, readings: DataFrame) -> None:
-        """Copy readings into their hour folders, continuing where a stopped copy ended."""
-        self.recover()
+        """Copy readings into their hour folders, except the snapshots that are there already."""
         self.append_missing(with_hour_folders(readings))
 
     def is_new(self) -> bool:
@@ -64,14 +67,31 @@ class History(FolderTable):
         keys = self.read().select(SNAPSHOT_KEY)
         if self.archive is not None:
             keys = keys.unionByName(self.archive.select(SNAPSHOT_KEY))
-        return keys.where(in_id_range(candidates)).distinct()
+        return keys.where(in_id_ranges(candidates)).distinct()
 
 
-def in_id_range(candidates: DataFrame) -> Column:
-    """A filter for the rows from the least to the greatest ``snapshot_id`` of ``candidates``.
+def in_id_ranges(candidates: DataFrame) -> Column:
+    """A filter that keeps at least the rows whose ``snapshot_id`` occurs in ``candidates``.
 
-    A stamp needn't agree with its folder, so folders can't be ruled out by name. This range is
+    A stamp needn't agree with its folder, so folders can't be ruled out by name. Ranges of ids are
     pushed down to Parquet instead, and the files of other hours are dismissed by their footers.
+    There is a range per day, so that one run stuck for months doesn't bring in all since then.
+    """
+    bounds = F.min("snapshot_id"), F.max("snapshot_id")
+    ranges = candidates.groupBy(stamp_day("snapshot_id")).agg(*bounds).take(MAX_ID_RANGES + 1)
+    if len(ranges) > MAX_ID_RANGES:
+        ranges = candidates.agg(*bounds).collect()
+    filters = (F.col("snapshot_id").between(least, greatest) for *_, least, greatest in ranges)
+    return reduce(or_, filters, F.lit(False))
+
+
+def read_single_network_history(spark: SparkSession, root: str, network_id: int) -> DataFrame:
+    """The readings of a history that has no ``network_id`` and calls the forecast label ``hour``.
+
+    Its folders are deliberately not read as columns, since ``hour=`` would overwrite that label.
     """
-    least, greatest = candidates.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-    return F.col("snapshot_id").between(least, greatest)
+    names = {"weather_time": "hour"}
+    stored = schemas.struct(**{names.get(f.name, f.name): f.dataType for f in schemas.READINGS})
+    rows = spark.read.schema(stored).option("recursiveFileLookup", True).parquet(root)
+    readings = rows.toDF(*schemas.READINGS.names)
+    return readings.withColumn("network_id", F.lit(network_id).cast("bigint"))

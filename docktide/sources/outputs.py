@@ -1,13 +1,11 @@
 """Outputs beside the stores: published tables and reports, and quarantined input."""
 
-import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.functions import clock
-from docktide.session import checkpoint
+from docktide.session import unique_name
 from docktide.sources.filesystem import Location
 from docktide.sources.folder_table import FolderTable
 
@@ -18,7 +16,7 @@ class FaultyInput(Exception):
 
 def new_version(root: str) -> str:
     """An unused folder under ``root`` that sorts after the earlier ones."""
-    return f"{root}/version={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{root}/version={unique_name()}"
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
@@ -26,7 +24,7 @@ def latest_version(spark: SparkSession, root: str) -> str:
     markers = Location(spark, root).find("version=*/_SUCCESS")
     if not markers:
         raise FileNotFoundError(f"Nothing has been published under {root}")
-    return markers[-1].parent().path
+    return markers[-1].parent.path
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:
@@ -52,7 +50,7 @@ def fail_on_faults(faulty: DataFrame, subject: str) -> None:
 
 def quarantine(faulty: DataFrame, root: str, key: Sequence[str], arrival: str) -> FolderTable:
     """Keep each faulty row once, in folders by its UTC day of ``arrival``."""
-    dated = checkpoint(faulty.withColumn("day", clock.date_in(arrival, "UTC")))
+    dated = faulty.withColumn("day", clock.date_in(arrival, "UTC"))
     table = FolderTable(faulty.sparkSession, root, dated.schema, ["day"], key)
     table.append_missing(dated)
     return table

@@ -44,6 +44,10 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "processed_readings")
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "feed_responses"))
+
+
 def read_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_codes")
 
@@ -58,6 +62,15 @@ def stream_landed(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     )
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits for that. A large scan stays as it is.
+
+    This is for costly rows: a few megabytes of Parquet can hold a minute of JSON parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -9,9 +9,9 @@ from docktide.jobs.transform import Transform
 from docktide.operators.responses import select_responses
 from docktide.operators.runs import RUN_COLUMNS, pair_runs, stamped
 from docktide.session import checkpoint
-from docktide.sources.history import in_id_range
+from docktide.sources.history import in_id_ranges
 from docktide.sources.schemas import DOCUMENTS, FILE_WRITE, SNAPSHOT_KEY
-from docktide.sources.tables import Landed, union_all
+from docktide.sources.tables import Landed, spread, union_all
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.runner import drain
 
@@ -21,7 +21,7 @@ def land_responses(responses: DataFrame, warehouse: Warehouse, selector: str = "
     drain(
         select_responses(responses, selector),
         warehouse.stream_path(f"land_{selector}"),
-        lambda batch, _: extract(batch, warehouse, selector),
+        lambda batch, _: extract(spread(batch), warehouse, selector),
     )
 
 
@@ -39,7 +39,7 @@ def enrich_arrivals(arriving: Landed, transform: Transform) -> None:
         touched = checkpoint(batch.select(*SNAPSHOT_KEY, "day").distinct())
         arrived.append_missing(batch)
         every_kind = touched.withColumn("kind", F.explode(F.lit(list(DOCUMENTS))))
-        landed = _by_kind(arrived.read_beside(every_kind).where(in_id_range(touched)))
+        landed = _by_kind(arrived.read_beside(every_kind).where(in_id_ranges(touched)))
         completed = pair_runs(landed, first_writes=True).where("complete")
         runs = completed.join(touched, SNAPSHOT_KEY, "left_semi").select(*RUN_COLUMNS)
         transform.store(transform.unstored(runs), landed)

@@ -71,7 +71,8 @@ def total_hourly_status(status: DataFrame, warehouse: Warehouse) -> FolderTable:
     def take(batch: DataFrame, batch_id: int) -> None:
         first_writes = batch.groupBy(SEEN_PATHS.names).agg(F.min("file").alias("file"))
         new = checkpoint(first_writes.join(seen.read_beside(batch), seen.key, "left_anti"))
-        counted = new.select("network_id", "file.*").where("hour_match IS NOT NULL AND entry_count > 0")
+        files = new.select("network_id", "file.*")
+        counted = files.where("hour_match IS NOT NULL AND entry_count > 0")
         updated = (
             with_stored_state(with_utc_day(counted), totals)
             .groupBy(*NETWORK_HOUR_KEY, "day")

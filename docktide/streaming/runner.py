@@ -23,8 +23,8 @@ def drain(stream: DataFrame, progress_path: str, take: Callable[[DataFrame, int]
 
 def with_stored_state(changes: DataFrame, state: FolderTable) -> DataFrame:
     """``changes`` and the stored rows of the keys they touch, which alone have a ``batch_id``."""
-    state.recover()
-    touched = state.read_beside(changes).join(changes.select(state.key).distinct(), state.key, "semi")
+    keys = changes.select(state.key).distinct()
+    touched = state.read_beside(changes).join(keys, state.key, "left_semi")
     return changes.unionByName(touched, allowMissingColumns=True)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.models.next_hour import NextHourModel
+from docktide.models.next_hour import PROFILE_FEATURES, BikesModel, station_timeline
 from docktide.models.profiles import slot_of
 from docktide.operators.stations import observed_entries
 from docktide.sources import schemas
@@ -13,6 +13,8 @@ from docktide.sources.schemas import DATE, DOUBLE, INSTANT, INT, LONG
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.runner import drain
 
+LIVE_MODEL = "live_next_hour"
+
 FORECAST = schemas.struct(
     file_id=LONG,
     position=INT,
@@ -24,7 +26,13 @@ FORECAST = schemas.struct(
 )
 
 
-def score_files(status: DataFrame, model: NextHourModel) -> DataFrame:
+def train_live_model(readings: DataFrame, warehouse: Warehouse) -> None:
+    """Save a model that does without the weather and the hour before, as a status file must."""
+    model = BikesModel.fit(station_timeline(readings), list(PROFILE_FEATURES))
+    model.save(warehouse.model_path(LIVE_MODEL))
+
+
+def score_files(status: DataFrame, model: BikesModel) -> DataFrame:
     """A forecast for every usable status entry, from the model and the entry's own file alone."""
     target_hour = clock.hours_after("observed_at", 1)
     unknown = F.lit(None).cast("double")
@@ -36,13 +44,13 @@ def score_files(status: DataFrame, model: NextHourModel) -> DataFrame:
             **dict.fromkeys(("earlier_bikes", "temperature", "weather_code"), unknown),
         }
     )
-    scored = model.predict_bikes(cases).withColumnRenamed("previous_bikes", "bikes")
+    scored = model.predict(cases).withColumnRenamed("previous_bikes", "bikes")
     return scored.select(FORECAST.names)
 
 
-def score_arrivals(status: DataFrame, model_root: str, warehouse: Warehouse) -> FolderTable:
+def score_arrivals(status: DataFrame, warehouse: Warehouse) -> FolderTable:
     """Append the forecasts of each arriving file, once, using the latest saved model."""
-    model = NextHourModel.load(warehouse.spark, model_root)
+    model = BikesModel.load(warehouse.spark, warehouse.model_path(LIVE_MODEL))
     stored = schemas.struct(FORECAST, day=DATE)
     forecasts = warehouse.table("live_forecasts", stored, ["day"], ["file_id"])
 
