@@ -19,6 +19,8 @@ from docktide.sources.tables import Landed
 from docktide.sources.warehouse import Warehouse
 from docktide.sources.weather_codes import builtin_codes
 
+CALL_REPORT = ("call_id", *SNAPSHOT_KEY, "outcome", "failure")
+
 
 class Call(NamedTuple):
     """The three JSON files of one run. ``s3://`` and ``s3a://`` paths are both accepted."""
@@ -71,15 +73,19 @@ class Transform:
 
     def calls(self, calls: DataFrame, landed: Landed) -> DataFrame:
         """Run calls that each name three paths; return the report of every call's outcome."""
+        decided = self.decide(calls, landed)
+        report = decided.select(*CALL_REPORT)
+        if self.strict:
+            fail_on_faults(report.where("outcome = 'failed'"), "calls that fail")
+        self.store(decided.where("outcome = 'written'"), landed)
+        return publish(report, self.warehouse.report_path("calls"))
+
+    def decide(self, calls: DataFrame, landed: Landed) -> DataFrame:
+        """Each call as a run, with the ``outcome`` that it would have. No reading is stored."""
         history = self.warehouse.history
         history.recover()
         resolved = checkpoint(run_lists.resolve_calls(calls, landed))
-        if self.strict:
-            fail_on_faults(resolved.where("failure IS NOT NULL"), "calls that fail")
-        decided = checkpoint(run_lists.decide_calls(resolved, history.stored_snapshots(resolved)))
-        self.store(decided.where("outcome = 'written'"), landed)
-        outcomes = decided.select("call_id", *SNAPSHOT_KEY, "outcome", "failure")
-        return publish(outcomes, self.warehouse.report_path("calls"))
+        return checkpoint(run_lists.decide_calls(resolved, history.stored_snapshots(resolved)))
 
     def files(self, calls: Sequence[Call]) -> DataFrame:
         """Like ``calls``, reading the named JSON files. Calls are numbered from 1 as listed."""

@@ -74,6 +74,27 @@ def daily_service(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFram
     )
 
 
+def unusable_docks(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
+    """The stations and local days with docks that were reported as neither taken nor free."""
+    counted = readings.where(
+        "station_id IS NOT NULL AND is_installed = 1 AND capacity > 0"
+        " AND num_bikes_available >= 0 AND num_docks_available >= 0"
+    )
+    missing = "greatest(greatest(capacity - num_bikes_available, 0) - num_docks_available, 0)"
+    return (
+        counted.withColumn("missing", F.expr(missing))
+        .groupBy(*STATION_KEY, clock.date_in("hour_match", zone).alias("day"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.max("capacity").alias("capacity"),
+            F.min("missing").alias("least_unusable"),
+            F.max("missing").alias("most_unusable"),
+            F.expr("sum(double(missing)) / sum(double(capacity)) AS unusable_share"),
+        )
+        .where("most_unusable > 0")
+    )
+
+
 def emptiest_stations(readings: DataFrame, top: int = 10) -> DataFrame:
     """Each network's ``top`` stations by the hours in which they were renting but had no bike."""
     counts = (

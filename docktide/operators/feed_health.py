@@ -1,4 +1,4 @@
-"""How the feeds behave: failed fetches, drifting fields and frozen content."""
+"""How the feeds behave: failed fetches, late files, drifting fields and frozen content."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,28 @@ def daily_reliability(responses: DataFrame) -> DataFrame:
     )
 
 
+def daily_landing_delays(status: DataFrame, late_minutes: int = 120) -> DataFrame:
+    """Per network and UTC day of the run, how long status files took to land for the first time.
+
+    A scheduled run starts an hour after its logical time, so by default a file is late once the
+    next run is due.
+    """
+    first_writes = status.groupBy(
+        "network_id", "path", clock.instant("metadata.collected_at").alias("run_at")
+    ).agg(F.min_by("landed_at", "file_id").alias("landed_at"))
+    minutes = (F.unix_micros("landed_at") - F.unix_micros("run_at")) / 60e6
+    return (
+        first_writes.where("run_at IS NOT NULL")
+        .groupBy("network_id", clock.date_in("run_at", "UTC").alias("day"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(minutes > late_minutes).alias("late_files"),
+            F.avg(minutes).alias("mean_minutes"),
+            F.max(minutes).alias("longest_minutes"),
+        )
+    )
+
+
 def station_field_types(responses: DataFrame) -> DataFrame:
     """Every field and JSON type that station entries were sent with: how often, where and when."""
     answered = of_kinds(responses, STATION_KINDS).where(F.col("http_status") < FIRST_HTTP_ERROR)

@@ -82,6 +82,50 @@ def empty_episodes(series: DataFrame) -> DataFrame:
     )
 
 
+def motionless_stretches(series: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Unbroken stretches of ``min_hours`` or more in which a station kept the same bikes, not 0."""
+    marked = series.withColumn("moved", ~bikes_at(-1).eqNullSafe(F.col("bikes")))
+    return (
+        marked.withColumn("stretch", F.count_if("moved").over(by_station_hour()))
+        .groupBy(*STATION_KEY, "stretch")
+        .agg(
+            F.min("hour_match").alias("first_hour"),
+            F.max("hour_match").alias("last_hour"),
+            F.count("*").alias("hour_count"),
+            F.max("bikes").alias("bikes"),
+        )
+        .where((F.col("hour_count") >= min_hours) & (F.col("bikes") > 0))
+        .drop("stretch")
+    )
+
+
+def lost_pickups(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
+    """Per station that ran empty, the pickups it had and an estimate of those that it missed.
+
+    An hour that began empty is credited with the station's mean pickups in the hours that began
+    with bikes, at the same local hour and on the same kind of day. ``unknown_hours`` have none to
+    compare with and add nothing, so the estimate errs on the low side.
+    """
+    slots = (
+        hourly_changes(series)
+        .groupBy(
+            *STATION_KEY, clock.hour_in("hour_match", zone), clock.is_weekend_in("hour_match", zone)
+        )
+        .agg(
+            F.expr("count_if(previous_bikes = 0) AS empty"),
+            F.expr("count_if(previous_bikes > 0) AS stocked"),
+            F.expr("sum(double(greatest(-change, 0))) AS taken"),
+        )
+    )
+    stations = slots.groupBy(STATION_KEY).agg(
+        F.sum("empty").alias("empty_hours"),
+        F.expr("sum(if(stocked = 0, empty, 0)) AS unknown_hours"),
+        F.sum("taken").alias("pickups"),
+        F.expr("sum(if(stocked = 0, 0, empty * taken / stocked)) AS lost_pickups"),
+    )
+    return stations.where("empty_hours > 0")
+
+
 def daily_flows(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Per station and local day, the returns and pickups that its hourly changes imply."""
     return (
@@ -136,7 +180,7 @@ def hourly_turnover(readings: DataFrame) -> DataFrame:
 
 def turnover_per_weather(readings: DataFrame, codes: DataFrame, band_degrees: int = 5) -> DataFrame:
     """Mean turnover and share of empty stations by kind of weather and band of temperature."""
-    band = F.floor(F.col("temperature") / band_degrees) * band_degrees
+    band = F.try_multiply(F.floor(F.col("temperature") / band_degrees), F.lit(band_degrees))
     return (
         with_weather_description(hourly_turnover(readings), codes)
         .groupBy("weather_description", band.alias("temperature_band"))

@@ -58,3 +58,18 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily pickups and returns, estimated from hour-to-hour changes."""
     return series.daily_flows(series.station_hours(read_readings(spark, data_dir)))
+
+
+def unusable_docks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Docks per station and day that held no usable bike and weren't free, for the repair crews."""
+    return availability.unusable_docks(read_readings(spark, data_dir))
+
+
+def stuck_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose bikes didn't move for 12 hours or more, as with broken bikes or terminals."""
+    return series.motionless_stretches(series.station_hours(read_readings(spark, data_dir)))
+
+
+def estimate_lost_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that each station missed by standing empty, which ranks where more bikes pay."""
+    return series.lost_pickups(series.station_hours(read_readings(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktide.functions.paths import HOUR_FOLDERS
 from docktide.jobs.hourly import run_hourly
-from docktide.jobs.transform import Transform
+from docktide.jobs.transform import CALL_REPORT, Transform
 from docktide.operators.enrich import Matching, enrich_landed, join_coverage
 from docktide.operators.stations import with_latest_description
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
@@ -47,6 +47,13 @@ def transform_given_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*READINGS.names, "call_id")
 
 
+def transform_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the calls: which would be written, which skipped, and why the others fail."""
+    calls = read_table(spark, data_dir, "transform_calls")
+    warehouse = Warehouse.scratch(spark, archive=read_readings(spark, data_dir))
+    return Transform(warehouse).decide(calls, read_landed(spark, data_dir)).select(*CALL_REPORT)
+
+
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,

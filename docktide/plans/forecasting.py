@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.models import baselines, clustering, day_ahead, rebalancing, selection
+from docktide.models import baselines, clustering, day_ahead, intervals, rebalancing, selection
 from docktide.models.next_hour import BikesModel, StockoutModel, station_timeline
 from docktide.operators import series
 from docktide.session import materialize
@@ -53,6 +53,16 @@ def forecast_bikes_next_hour(
     )
 
 
+def forecast_next_hour_intervals(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Next-hour forecasts with a range that holds the true number of bikes four times in five."""
+    timeline = station_timeline(read_readings(spark, data_dir))
+    return intervals.forecast_with_intervals(timeline, cutoff).selectExpr(
+        *STATION_HOUR, "bikes AS actual_bikes", "predicted_bikes", "low_bikes", "high_bikes"
+    )
+
+
 def predict_stockout_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:

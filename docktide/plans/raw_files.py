@@ -71,3 +71,8 @@ def duplicate_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_status_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a status feed served the same content under new stamps."""
     return feed_health.frozen_stretches(spread(read_table(spark, data_dir, "status_snapshots")))
+
+
+def landing_delays_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long status files took to land, per network and day."""
+    return feed_health.daily_landing_delays(read_table(spark, data_dir, "status_snapshots"))

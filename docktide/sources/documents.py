@@ -24,16 +24,46 @@ def parse_documents(writes: DataFrame, kind: str) -> DataFrame:
 def read_file_tree(
     spark: SparkSession, store: str, network_id: int, streaming: bool = False
 ) -> Landed:
-    """One network's files under ``<store>/raw/<kind>``, each holding a single document."""
+    """One network's files under ``<store>/raw/<kind>``, each holding a single document.
+
+    A kind of which nothing has landed yet may lack its folder.
+    """
 
     def read_kind(kind: str) -> DataFrame:
+        if not streaming and not Location(spark, f"{store}/raw/{kind}").exists():
+            return empty_table(spark, schemas.SNAPSHOTS[kind])
         reader = spark.readStream if streaming else spark.read
-        texts = reader.text(f"{store}/raw/{kind}", wholetext=True, recursiveFileLookup=True)
+        # Unlike a path, a pattern may match nothing when a stream starts.
+        texts = reader.text(f"{store}/raw/{{{kind}}}", wholetext=True, recursiveFileLookup=True)
         return parse_documents(_as_writes(texts).withColumn("network_id", _long(network_id)), kind)
 
+    if not Location(spark, f"{store}/raw").exists():
+        raise FileNotFoundError(f"There is no folder named raw in {store}")
     return Landed.of(read_kind)
 
 
+def read_payload(
+    spark: SparkSession, path: str, kind: str, network_id: int, logical_date: str | None = None
+) -> DataFrame:
+    """A downloaded file as one feed response, fetched when the file was written.
+
+    That time is also the response's id, so a later download of a run replaces an earlier one.
+    """
+    # A scan skips an empty file. The aggregate still gives it a row, which the gate then rejects.
+    download = _as_writes(spark.read.text(path, wholetext=True)).agg(
+        F.max("value").alias("body"),
+        F.coalesce(F.max("landed_at"), F.current_timestamp()).alias("fetched_at"),
+    )
+    given = {
+        "response_id": F.unix_micros("fetched_at"),
+        "network_id": _long(network_id),
+        "kind": F.lit(kind),
+        "logical_date": F.lit(logical_date).cast("string"),
+        "http_status": F.lit(200),
+    }
+    return download.withColumns(given).select(schemas.FEED_RESPONSES.names)
+
+
 def read_named_files(
     spark: SparkSession, kind: str, network_paths: Iterable[tuple[int, str]]
 ) -> DataFrame:

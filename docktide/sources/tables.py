@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from docktide.sources import schemas
+from docktide.sources.filesystem import Location
+
+HISTORY_FOLDER = "processed"
 
 
 class Landed(NamedTuple):
@@ -41,7 +44,11 @@ def stream_table(
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "processed_readings")
+    """The processed readings of a data folder, or the history of a warehouse given in its place."""
+    history = Location(spark, f"{data_dir}/{HISTORY_FOLDER}")
+    if not history.exists():
+        return read_table(spark, data_dir, "processed_readings")
+    return spark.read.schema(schemas.READINGS).parquet(history.path).select(schemas.READINGS.names)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from docktide.session import scratch_folder
 from docktide.sources.folder_table import FolderTable
 from docktide.sources.history import History
 from docktide.sources.raw_store import RawStore
+from docktide.sources.tables import HISTORY_FOLDER
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Warehouse:
 
     @property
     def history(self) -> History:
-        return History(self.spark, f"{self.root}/processed", self.archive)
+        return History(self.spark, f"{self.root}/{HISTORY_FOLDER}", self.archive)
 
     def table(
         self, name: str, schema: T.StructType, folder_columns: Sequence[str], key: Sequence[str]

@@ -15,6 +15,7 @@ from docktide.sources import schemas
 from docktide.sources.folder_table import FolderTable
 from docktide.sources.schemas import (
     DATE,
+    DOUBLE,
     INSTANT,
     INT,
     KINDS,
@@ -29,12 +30,13 @@ from docktide.sources.tables import Landed
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.runner import drain, save_state, with_stored_state
 
-TOTALS = ("file_count", "entry_count", "empty_entries", "total_bikes")
+# Bikes are summed as doubles, so that an absurd count can't overflow and stop the stream.
+TOTALS = {"file_count": LONG, "entry_count": LONG, "empty_entries": LONG, "total_bikes": DOUBLE}
 
 SEEN_PATHS = schemas.struct(network_id=LONG, path=TEXT, stamp_day=TEXT)
 
 HOURLY_TOTALS = schemas.struct(
-    network_id=LONG, hour_match=INSTANT, **dict.fromkeys(TOTALS, LONG), batch_id=LONG, day=DATE
+    network_id=LONG, hour_match=INSTANT, **TOTALS, batch_id=LONG, day=DATE
 )
 
 STATION_WATCH = schemas.struct(
@@ -94,7 +96,7 @@ def _file_totals(status: DataFrame) -> DataFrame:
         F.lit(1).alias("file_count"),
         entry_count().alias("entry_count"),
         F.expr(f"size(filter({bikes}, count -> count = 0)) AS empty_entries"),
-        F.expr(f"aggregate({bikes}, 0L, (sum, count) -> sum + greatest(count, 0)) AS total_bikes"),
+        F.expr(f"aggregate({bikes}, 0D, (sum, count) -> sum + greatest(count, 0)) AS total_bikes"),
     )
     day = F.coalesce(stamp_day(path_stamp("path")), F.lit("none"))
     return status.select("network_id", "path", day.alias("stamp_day"), summary.alias("file"))
