@@ -12,12 +12,8 @@ from docktide.plans import sql
 from docktide.sources.schemas import TABLES
 
 
-def run_sql(data_dir: str, query: str) -> pa.Table:
-    """Run DuckDB SQL, which may use the shared steps, over a data folder."""
-    return run_statement(data_dir, sql.with_steps(query))
-
-
 def run_statement(data_dir: str, statement: str) -> pa.Table:
+    """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:

@@ -4,29 +4,35 @@ import pytest
 
 from docktide.session import build_session
 from docktide.sources.warehouse import Warehouse
+from tests import messy
 
 pytest.register_assert_rewrite("tests.comparing")
 
-
-@pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    return build_session("local[*]", settings)
+TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "3",
+    # No result may depend on the session's zone. This one has summer time and a half-hour offset.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def spark():
+    return build_session("local[4]", TEST_SETTINGS)
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root):
-    return f"{data_root}/sf0.001"
+def sample_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root):
-    return f"{data_root}/sf0.01"
+def messy_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("messy")
+    messy.deliver(messy.tables(), folder)
+    return str(folder)
 
 
 @pytest.fixture
