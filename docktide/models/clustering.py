@@ -47,8 +47,11 @@ def cluster_rhythms(rhythms: DataFrame, clusters: int = 4, starts: int = 3) -> D
 
 
 def _assign(rhythms: DataFrame, clusters: int, starts: int) -> DataFrame:
-    if rhythms.isEmpty():
-        return rhythms.withColumn("cluster", F.lit(0))
+    # k-means fails when it can't find enough starting points. Then each rhythm is its own cluster.
+    few = [row.rhythm for row in rhythms.select("rhythm").distinct().take(clusters + 1)]
+    if len(few) <= clusters:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("rhythm"))
+        return rhythms.withColumn("cluster", (place - 1).cast("int"))
     points = rhythms.withColumn("features", array_to_vector("rhythm"))
     models = [
         KMeans(k=clusters, seed=seed, initSteps=clusters, predictionCol="cluster").fit(points)

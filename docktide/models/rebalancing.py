@@ -18,16 +18,20 @@ from docktide.session import checkpoint
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import union_all
 
+STATION_SHIFT = [*STATION_KEY, "target_hour"]
+
 
 @dataclass(frozen=True)
 class Policy:
     """When a station needs a van, as shares of its places, and how far a van may go.
 
-    A station forecast to be within ``alarm`` of full or empty in ``lead_hours`` is brought back to
-    within ``margin`` of it. One that has been silent for ``silence`` is left out.
+    Vans work in ``shifts`` of ``shift_hours``. A station forecast to be within ``alarm`` of full or
+    empty at the end of a shift is brought back to within ``margin`` of it. One that has been silent
+    for ``silence`` is left out. Shifts are planned apart, since riders undo a move within hours.
     """
 
-    lead_hours: int = 8
+    shifts: int = 4
+    shift_hours: int = 6
     alarm: float = 0.15
     margin: float = 0.3
     max_distance_m: float = 3000.0
@@ -35,9 +39,9 @@ class Policy:
 
 
 def forecast_imbalances(readings: DataFrame, now: datetime, policy: Policy) -> DataFrame:
-    """The stations in service that need a van, with their position and ``surplus`` of bikes.
+    """Per ``target_hour``, the stations in service that need a van, with their ``surplus``.
 
-    A shortage is a negative surplus.
+    A shortage of bikes is a negative surplus.
     """
     known = readings.where(F.col("hour_match") < now)
     recent = known.where((F.col("hour_match") >= now - policy.silence) & has_occupancy())
@@ -45,8 +49,11 @@ def forecast_imbalances(readings: DataFrame, now: datetime, policy: Policy) -> D
         {"places": places(), "open": F.expr("is_installed = 1 AND is_renting = 1")}
     )
     latest = greatest_per_key(state, STATION_KEY, ["hour_match", "snapshot_id", "places", "open"])
-    forecast = forecast_hours_from(station_hours(known), now, policy.lead_hours + 1)
-    due = forecast.where(F.col("hour_match") == now + timedelta(hours=policy.lead_hours))
+    ends = [shift * policy.shift_hours for shift in range(1, policy.shifts + 1)]
+    forecast = forecast_hours_from(station_hours(known), now, ends[-1] + 1)
+    due = forecast.withColumnRenamed("hour_match", "target_hour").where(
+        F.col("target_hour").isin([now + timedelta(hours=end) for end in ends])
+    )
 
     room, bikes = F.col("places"), F.least("predicted_bikes", "places")
     surplus = F.when(
@@ -57,7 +64,7 @@ def forecast_imbalances(readings: DataFrame, now: datetime, policy: Policy) -> D
         .withColumn("surplus", surplus)
         .where("surplus != 0")
         .join(station_positions(known), STATION_KEY)
-        .select(*STATION_KEY, "lat", "lon", "predicted_bikes", "surplus")
+        .select(*STATION_SHIFT, "lat", "lon", "predicted_bikes", "surplus")
     )
 
 
@@ -75,7 +82,7 @@ def match_moves(imbalances: DataFrame, max_distance_m: float, lot_size: int = 10
     for side_m, shift_m in passes:
         if planned:
             remaining = checkpoint(_after(remaining, planned[-1]))
-        cube = ["network_id", *geo.CELL]
+        cube = ["network_id", "target_hour", *geo.CELL]
         placed = remaining.withColumns(geo.grid_cell(side_m, shift_m))
         # A crowded cube is dealt into lots, each with a fair share of givers and takers.
         crowded = placed.groupBy(cube).agg(F.ceil(F.count("*") / lot_size).alias("lots"))
@@ -84,6 +91,7 @@ def match_moves(imbalances: DataFrame, max_distance_m: float, lot_size: int = 10
         planned.append(checkpoint(_match_within(lots, [*cube, "lot"])))
     return union_all(planned).select(
         "network_id",
+        "target_hour",
         F.col("giver.station_id").alias("from_station_id"),
         F.col("taker.station_id").alias("to_station_id"),
         "bikes",
@@ -111,6 +119,7 @@ def _match_within(stations: DataFrame, group: Sequence[str]) -> DataFrame:
     station = F.struct("station_id", "lat", "lon", "predicted_bikes")
     return lined_up.select(
         "network_id",
+        "target_hour",
         F.last(F.when(gives, station), ignorenulls=True).over(backwards).alias("giver"),
         F.last(F.when(~gives, station), ignorenulls=True).over(backwards).alias("taker"),
         (F.col("end") - F.lead("end", default=0).over(backwards)).alias("bikes"),
@@ -120,10 +129,10 @@ def _match_within(stations: DataFrame, group: Sequence[str]) -> DataFrame:
 def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     """The stations that are still out of balance once ``moves`` are made."""
     ends = "stack(2, giver.station_id, -bikes, taker.station_id, bikes) AS (station_id, gain)"
-    changes = moves.selectExpr("network_id", ends)
-    gains = changes.groupBy(STATION_KEY).agg(F.sum("gain").alias("gain"))
+    changes = moves.selectExpr("network_id", "target_hour", ends)
+    gains = changes.groupBy(STATION_SHIFT).agg(F.sum("gain").alias("gain"))
     return (
-        stations.join(gains, STATION_KEY, "left")
+        stations.join(gains, STATION_SHIFT, "left")
         .withColumn("surplus", F.expr("surplus + coalesce(gain, 0)"))
         .where("surplus != 0")
         .drop("gain")

@@ -1,6 +1,6 @@
 """Forecasts of availability, from features and baselines to plans for the vans."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,9 +103,7 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_rebalancing_moves(
     spark: SparkSession, data_dir: str, policy: rebalancing.Policy = rebalancing.Policy()
 ) -> DataFrame:
-    """Moves from stations about to fill up to nearby ones about to run empty, due by an hour."""
+    """For each shift of the coming day, moves from stations about to fill up to emptying ones."""
     readings = read_readings(spark, data_dir)
-    now = selection.end_of(readings)
-    imbalances = rebalancing.forecast_imbalances(readings, now, policy)
-    moves = rebalancing.match_moves(imbalances, policy.max_distance_m)
-    return moves.withColumn("target_hour", F.lit(now + timedelta(hours=policy.lead_hours)))
+    imbalances = rebalancing.forecast_imbalances(readings, selection.end_of(readings), policy)
+    return rebalancing.match_moves(imbalances, policy.max_distance_m)

@@ -7,7 +7,7 @@ and both changes of the clocks.
 import json
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
-from math import inf, nan
+from math import ceil, inf, nan
 from pathlib import Path
 from random import Random
 
@@ -68,12 +68,15 @@ def tables(seed: int = 1) -> dict[str, pa.Table]:
 
 
 def deliver(data: dict[str, pa.Table], folder: Path, part: int = 0, parts: int = 1) -> None:
-    """Add one of ``parts`` consecutive slices of each table to a data folder, as a new file."""
+    """Add one of ``parts`` consecutive slices of each table to a data folder, as a new file.
+
+    The lookup doesn't grow, and comes whole with the first part.
+    """
     for name, rows in data.items():
-        table_folder = folder / f"{name}.parquet"
-        table_folder.mkdir(parents=True, exist_ok=True)
-        start, end = (len(rows) * cut // parts for cut in (part, part + 1))
-        pq.write_table(rows[start:end], table_folder / f"part-{part}.parquet")
+        size = len(rows) if name == "weather_codes" else ceil(len(rows) / parts)
+        file = folder / f"{name}.parquet" / f"part-{part}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.slice(part * size, size), file)
 
 
 def _moment(random: Random, hours: list[datetime]) -> datetime:
