@@ -20,6 +20,13 @@ _SOURCE_TYPES = {
     T.StringType(): ("STRING",),
 }
 
+_READER_OPTIONS = {
+    "columnNameOfCorruptRecord": "_mistyped",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_SPELLED_OUT_VALUE = r"(?m)^(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*|\"-?Infinity\")$)"
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -70,6 +77,27 @@ def parse_json(rows: DataFrame, text: Column) -> tuple[DataFrame, JsonValue]:
     return rows.withColumn("_json", F.explode_outer(intact)), JsonValue(F.col("_json"), "$[0]")
 
 
+def with_typed_json(rows: DataFrame, text: Column, declared: T.StructType) -> DataFrame:
+    """Add the ``declared`` fields of the object with which ``text`` starts, as ``JsonValue.read``.
+
+    Spark's own reader is several times faster than that, and gives the same for a document in
+    which every value has its declared type. Only the other documents are read a second time.
+    """
+    with_text = T.StructType([*declared, T.StructField("_mistyped", T.StringType())])
+    quick = rows.select("*", F.inline(F.array(F.from_json(text, with_text, _READER_OPTIONS))))
+    # That reader doesn't report a mistyped value where text is declared, but spells it out.
+    texts = F.concat_ws("\n", *_text_paths(declared))
+    doubtful = F.coalesce("_mistyped", F.when(texts.rlike(_SPELLED_OUT_VALUE), text))
+    parsed, document = parse_json(quick.withColumn("_doubtful", doubtful), F.col("_doubtful"))
+    fields = (
+        F.when(F.isnull("_doubtful"), F.col(field.name))
+        .otherwise(document[field.name].read(field.dataType))
+        .alias(field.name)
+        for field in declared
+    )
+    return parsed.select(*rows.columns, *fields)
+
+
 def json_type(variant: Column) -> Column:
     """The JSON name of a variant's type; ``integer`` has no fraction or exponent written."""
     # Variant type names and their JSON counterparts.
@@ -101,6 +129,14 @@ def _type_name(variant: Column) -> Column:
     return F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)
 
 
+def _text_paths(declared: T.DataType, *path: str) -> list[str]:
+    if isinstance(declared, T.StructType):
+        return [p for field in declared for p in _text_paths(field.dataType, *path, field.name)]
+    if isinstance(declared, T.ArrayType):
+        return _text_paths(declared.elementType, *path)
+    return [".".join(path)] if declared == T.StringType() else []
+
+
 def _with_variant_leaves(declared: T.DataType) -> T.DataType:
     if isinstance(declared, T.StructType):
         return T.StructType(

@@ -13,12 +13,13 @@ from docktide.operators import runs as run_lists
 from docktide.operators.enrich import Matching, enrich_runs
 from docktide.session import checkpoint
 from docktide.sources.documents import read_named_files
-from docktide.sources.outputs import fail_on_faults, publish
+from docktide.sources.outputs import fail_on_faults, publish, read_published
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY, TRANSFORM_CALLS
 from docktide.sources.tables import Landed
 from docktide.sources.warehouse import Warehouse
 from docktide.sources.weather_codes import builtin_codes
 
+HELD_RUNS = "held_runs"
 CALL_REPORT = ("call_id", *SNAPSHOT_KEY, "outcome", "failure")
 
 
@@ -62,10 +63,10 @@ class Transform:
         runs = self.unstored(paired)
         if self.strict:
             fail_on_faults(runs.where("reason = 'bad_time'"), "runs with an unreadable time")
-        gate_files(landed, self.warehouse)
+        gate_files(run_lists.files_around(self._not_held_before(runs), landed), self.warehouse)
         self.store(runs.where("reason IS NULL"), landed)
         held = runs.where("reason IS NOT NULL").withColumn("missing", run_lists.missing_kinds())
-        return publish(held, self.warehouse.report_path("held_runs"))
+        return publish(held, self.warehouse.report_path(HELD_RUNS))
 
     def backfill(self, landed: Landed, first_day: date, last_day: date) -> DataFrame:
         """Like ``landed_runs``, for the runs stamped from ``first_day`` to ``last_day``."""
@@ -114,3 +115,11 @@ class Transform:
     def store(self, runs: DataFrame, landed: Landed) -> None:
         if not runs.isEmpty():
             self.warehouse.history.append(self.rows_of(runs, landed))
+
+    def _not_held_before(self, runs: DataFrame) -> DataFrame:
+        """Leave out the runs that the last start held with the same files, and so has checked."""
+        try:
+            held = read_published(runs.sparkSession, self.warehouse.report_path(HELD_RUNS))
+        except FileNotFoundError:
+            return runs
+        return runs.subtract(held.select(runs.columns))

@@ -73,7 +73,7 @@ def select_model(
     overall = scores.groupBy("model").agg(
         F.expr("sum(mae * case_count) / sum(case_count) AS overall_mae")
     )
-    leader = overall.orderBy("overall_mae", "model").first()
-    if leader is not None:
-        next_hour.BikesModel.fit(timeline, CANDIDATES[leader.model]).save(model_root)
-    return scores.join(overall, "model").withColumn("selected", F.col("model") == leader.model)
+    best = [row.model for row in overall.orderBy("overall_mae", "model").take(1)]
+    if best:
+        next_hour.BikesModel.fit(timeline, CANDIDATES[best[0]]).save(model_root)
+    return scores.join(overall, "model").withColumn("selected", F.col("model").isin(best))

@@ -30,7 +30,8 @@ def station_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def by_station_hour() -> WindowSpec:
-    return Window.partitionBy(STATION_KEY).orderBy("hour")
+    # Spark sorts fastest when the first column tells most rows apart.
+    return Window.partitionBy("station_id", "network_id").orderBy("hour")
 
 
 def bikes_at(offset: int) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.functions.strict_json import parse_json
+from docktide.functions.strict_json import with_typed_json
 from docktide.sources import schemas
 from docktide.sources.filesystem import Location
 from docktide.sources.tables import Landed, empty_table
@@ -13,12 +13,8 @@ from docktide.sources.tables import Landed, empty_table
 
 def parse_documents(writes: DataFrame, kind: str) -> DataFrame:
     """Type the JSON text in ``value``. Text that isn't JSON gives a row with a null document."""
-    parsed, document = parse_json(writes, F.col("value"))
-    parts = [
-        document[field.name].read(field.dataType).alias(field.name)
-        for field in schemas.DOCUMENTS[kind]
-    ]
-    return parsed.select(*schemas.FILE_WRITE.names, *parts)
+    typed = with_typed_json(writes, F.col("value"), schemas.DOCUMENTS[kind])
+    return typed.select(schemas.SNAPSHOTS[kind].names)
 
 
 def read_file_tree(

@@ -11,6 +11,9 @@ from docktide.session import checkpoint, unique_name
 from docktide.sources.filesystem import Location
 from docktide.sources.tables import empty_table
 
+# The names that Spark doesn't pass over when it lists a folder.
+_VISIBLE = "[!_.]*"
+
 
 class FolderTable:
     """A table in ``name=value`` folders that any Spark job can read from its root.
@@ -42,12 +45,12 @@ class FolderTable:
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only ``folders`` without listing the others.
 
-        A root or folder that doesn't exist holds no rows. Any other failure is raised, because
+        A missing or empty root or folder holds no rows. Any other failure is raised, because
         taking it for an empty table would store everything a second time.
         """
         wanted = [self.root] if folders is None else [self.root / name for name in folders]
         paths = [location.path for location in wanted if location.exists()]
-        if not paths:
+        if not paths or not self.root.find(_VISIBLE):
             return self._from_files(empty_table(self.spark, self.schema))
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
         return self._from_files(reader.format(self.file_format).load(paths))

@@ -70,6 +70,11 @@ def test_only_a_later_sound_response_replaces_a_document(spark, warehouse):
     ]
 
 
+def test_a_store_in_which_nothing_has_landed_can_be_read(spark, warehouse):
+    extract(b.responses(spark, [b.response(1, "status", http_status=503)]), warehouse)
+    assert warehouse.raw.read().collect() == []
+
+
 def test_strict_gates_fail_before_storing_anything(spark, warehouse):
     logged = b.responses(spark, [b.response(1, "status"), b.response(2, "info", body="{}")])
     for job in (extract, gate_responses):

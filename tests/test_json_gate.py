@@ -6,10 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.functions.strict_json import parse_json
+from docktide.functions.strict_json import parse_json, with_typed_json
 from docktide.operators.feed_health import station_field_types
 from docktide.operators.responses import check_shapes
-from docktide.sources.schemas import INFO_ENTRY
+from docktide.sources.schemas import DOCUMENTS, INFO_ENTRY
 from tests.builders import response, responses, table
 
 # HOLDER and ITEMS stand for the two keys that lead to a feed's list.
@@ -97,6 +97,34 @@ def test_a_mistyped_value_nulls_only_itself(spark):
     assert {text: tuple(values) for text, *values in typed.drop("lon").collect()} == entries
 
 
+@pytest.mark.parametrize(
+    "kind, template",
+    [
+        ("info", '{"metadata": <{}>, "data": {"data": {"stations": <[<{}>, {"lon": 2}]>}}}'),
+        ("info", '{"data": {"data": {"stations": [{"capacity": <1>, "lat": <1>, "name": <"">}]}}}'),
+        ("weather", '{"hourly": {"time": [<"a">, "b"], "temperature_2m": [<1>, 2], "time": <[]>}}'),
+        ("weather", '{"hourly": {"time": [<"a">, "b"], "weather_code": [<1>, 2]}, "other": <1>}'),
+    ],
+)
+def test_the_quick_reader_agrees_with_the_strict_one(spark, kind, template):
+    """Each value in angle brackets is replaced in turn by values of every other sort."""
+    values = ["null", "true", "7", "-0", "1.5", "1.0", "1e2", "1e999", "9" * 30, "NaN", "'a'"]
+    values += ['""', '"7"', '"NaN"', '"a\\n7"', "[]", "[1]", '["a"]', "{}", '{"lat": 1}']
+    texts = [
+        re.sub("[<>]", "", template[: place.start()] + value + template[place.end() :])
+        for pattern in ("<[^<>]*>", r"<\[<.*\]>")
+        for place in re.finditer(pattern, template)
+        for value in values
+    ]
+    declared = DOCUMENTS[kind]
+    rows = table(spark, "text string", [(text,) for text in texts + values])
+    both, root = parse_json(with_typed_json(rows, F.col("text"), declared), F.col("text"))
+    quick = F.struct(*declared.names)
+    strict = F.struct(*(root[field.name].read(field.dataType) for field in declared))
+    for text, quickly_read, strictly_read in both.select("text", quick, strict).collect():
+        assert quickly_read == strictly_read, text
+
+
 def test_drift_tells_integers_by_how_they_are_written(spark):
     numbers = ["1", "-0", "9" * 45, "1.0", "1e2", f'"{"9" * 45}"']
     entries = ", ".join(f'{{"a.b": null, "a.b": {number}}}' for number in numbers)

@@ -121,6 +121,12 @@ def test_the_best_candidate_is_saved(spark, sample_data, tmp_path):
     assert list(saved.weights) == selection.CANDIDATES[best.model.iloc[0]]
 
 
+def test_no_model_is_saved_if_none_can_be_tested(spark, tmp_path):
+    timeline = station_timeline(b.readings(spark, [b.reading()]))
+    assert selection.select_model(timeline, str(tmp_path), folds=1).isEmpty()
+    assert not any(tmp_path.iterdir())
+
+
 def test_clusters_explain_the_rhythms(spark, sample_data):
     rows = pd.read_parquet(f"{sample_data}/processed_readings.parquet")
     bikes, docks = rows.num_bikes_available, rows.num_docks_available
