@@ -25,7 +25,7 @@ from docktide.sources import documents, tables
 from docktide.sources.history import read_single_network_history
 from docktide.sources.outputs import FaultyInput
 from docktide.sources.schemas import KINDS, WEATHER_CODES
-from docktide.sources.warehouse import Warehouse
+from docktide.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from docktide.sources.weather_codes import builtin_codes
 from docktide.streaming import ingestion, monitors, scoring
 
@@ -132,7 +132,10 @@ def train(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a ready-made query; write its result as Parquet, or show its schema and first rows."""
-    result = catalog()[options.name](_session(options), options.data)
+    spark = _session(options)
+    if options.warehouse:
+        spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
+    result = catalog()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -198,6 +201,7 @@ def build_parser() -> ArgumentParser:
 
     options = add("query", query, _data_option)
     options.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="see 'list'")
+    options.add_argument("--warehouse", help="where to keep the tables and models that it stores")
     options.add_argument("--output", help="a folder that doesn't exist yet")
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

@@ -1,6 +1,9 @@
 """Forecasts that need no training: the bar for every model."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain, groupby, islice, starmap
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -8,10 +11,13 @@ from pyspark.sql import functions as F
 
 from docktide.functions.clock import HOURS_PER_DAY, hour_start
 from docktide.operators.series import bikes_at
-from docktide.sources.schemas import STATION_KEY
+from docktide.sources import schemas
+from docktide.sources.schemas import DOUBLE, LONG, STATION_KEY
 
-_SMOOTHED = """network_id bigint, station_id bigint, hour_count bigint, last bigint,
-               level double, upcoming double, missed double"""
+_SMOOTHED = schemas.struct(
+    **dict.fromkeys([*STATION_KEY, "hour_count", "last"], LONG),
+    **dict.fromkeys(["level", "upcoming", "missed"], DOUBLE),
+)
 
 
 def naive_errors(series: DataFrame, cutoff: datetime) -> DataFrame:
@@ -43,26 +49,31 @@ def seasonal_smoothing(
 ) -> DataFrame:
     """Run exponential smoothing with an additive daily season through each station's values.
 
-    Every step needs the one before, so a station's values go through one loop. There is at most
-    one per hour, which keeps a year of one station below 9,000 numbers.
+    Every step needs the one before, so Spark sorts each station's hourly values and a loop goes
+    through them. It keeps only the level and the 24 terms, however long the history is.
     """
 
-    def smooth(station: pa.Table) -> pa.Table:
-        values = sorted(zip(*(station[name].to_numpy().tolist() for name in ("hour", "bikes"))))
-        level, season, missed = float(values[0][1]), [0.0] * HOURS_PER_DAY, 0.0
-        for hour, bikes in values[1:]:
+    def smooth(values: Iterator[tuple[int, ...]]) -> tuple:
+        network_id, station_id, hour, bikes = next(values)
+        level, season, count, missed = float(bikes), [0.0] * HOURS_PER_DAY, 1, 0.0
+        for _, _, hour, bikes in values:
             error = bikes - (level + season[hour % HOURS_PER_DAY])
             level += level_rate * error
             season[hour % HOURS_PER_DAY] += season_rate * error
-            missed += abs(error)
-        last = values[-1][0]
-        upcoming = season[(last + 1) % HOURS_PER_DAY]
-        state = {"hour_count": len(values), "last": last, "level": level, "upcoming": upcoming}
-        key = {name: station[name][0].as_py() for name in STATION_KEY}
-        return pa.Table.from_pylist([key | state | {"missed": missed}])
+            count, missed = count + 1, missed + abs(error)
+        upcoming = season[(hour + 1) % HOURS_PER_DAY]
+        return network_id, station_id, count, hour, level, upcoming, missed
 
-    stations = series.select(*STATION_KEY, "hour", "bikes").groupBy(STATION_KEY)
-    return stations.applyInArrow(smooth, _SMOOTHED).select(
+    def smooth_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy().tolist() for column in batch.columns] for batch in batches)
+        rows = chain.from_iterable(starmap(zip, columns))
+        states = (smooth(values) for _, values in groupby(rows, itemgetter(0, 1)))
+        while some := list(islice(states, 10_000)):
+            yield pa.record_batch(list(zip(*some)), names=_SMOOTHED.names)
+
+    hourly = series.select(*STATION_KEY, "hour", "bikes").repartition(*STATION_KEY)
+    in_order = hourly.sortWithinPartitions("station_id", "network_id", "hour")
+    return in_order.mapInArrow(smooth_all, _SMOOTHED).select(
         *STATION_KEY,
         "hour_count",
         hour_start(F.col("last")).alias("last_hour"),

@@ -12,9 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docktide.functions import clock
 from docktide.functions.measures import is_wet
 from docktide.models.profiles import fit_profiles, slot_of, with_usual_values
 from docktide.models.regression import NormalEquations, fit_logistic, linear_score
+from docktide.operators.ordering import greatest_per_key
 from docktide.operators.series import bikes_at, station_hours
 from docktide.operators.weather import conditions
 from docktide.session import checkpoint, materialize
@@ -61,6 +63,20 @@ def station_timeline(readings: DataFrame) -> DataFrame:
     return materialize(timeline.drop("hour")).withColumns(outcomes)
 
 
+def coming_hour_cases(timeline: DataFrame) -> DataFrame:
+    """Per station, the case for the hour after its last one, in which the weather carries on."""
+    coming = clock.hours_after("hour_match", 1)
+    return greatest_per_key(timeline, STATION_KEY, ["hour_match"]).select(
+        *STATION_KEY,
+        coming.alias("target_hour"),
+        slot_of(coming).alias("slot"),
+        F.col("previous_bikes").alias("earlier_bikes"),
+        F.col("bikes").alias("previous_bikes"),
+        "temperature",
+        "weather_code",
+    )
+
+
 def with_features(cases: DataFrame, profiles: DataFrame, training: bool = False) -> DataFrame:
     """Add all features. Of a case's own hour they use only the calendar and the weather."""
     weather = {

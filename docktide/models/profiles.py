@@ -20,6 +20,9 @@ SLOTS = 2 * HOURS_PER_DAY
 STATION_WEIGHT = 0.3
 HOUR_WEIGHT = 1.0
 
+# No station holds this many bikes. A larger value is a feed error and would swamp every mean.
+ABSURD_BIKES = 500
+
 
 def slot_of(hour: Column | str) -> Column:
     weekend = clock.is_weekend_in(hour, clock.LOCAL_ZONE).cast("int")
@@ -28,8 +31,8 @@ def slot_of(hour: Column | str) -> Column:
 
 def fit_profiles(series: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per station, with the totals of the ``measures`` overall and by ``slot``."""
-    sums = {f"{name}_sum": F.sum(F.col(name).cast("double")) for name in measures}
-    totals = sums | {f"{name}_count": F.count(name) for name in measures}
+    sums = {f"{name}_sum": F.expr(f"sum({_plausible(name)})") for name in measures}
+    totals = sums | {f"{name}_count": F.expr(f"count({_plausible(name)})") for name in measures}
     per_slot = series.groupBy(*STATION_KEY, "slot").agg(
         F.struct(*(total.alias(name) for name, total in totals.items())).alias("totals")
     )
@@ -54,8 +57,12 @@ def with_usual_values(
     return profiled.withColumns(totals).withColumns(usual).drop(*totals)
 
 
+def _plausible(measure: str) -> str:
+    return f"if(abs({measure}) < {ABSURD_BIKES}, double({measure}), NULL)"
+
+
 def _usual(measure: str, leave_own_out: bool) -> Column:
-    own = measure if leave_own_out else "double(NULL)"
+    own = _plausible(measure) if leave_own_out else "double(NULL)"
 
     def total(part: str, own_part: str, levels: Sequence[str]) -> str:
         summed = " + ".join(f"coalesce({level}.{measure}_{part}, 0)" for level in levels)

@@ -114,9 +114,9 @@ def newest_landed_readings(status: DataFrame) -> DataFrame:
 
 def newest_stored_readings(readings: DataFrame) -> DataFrame:
     """Each station's latest reading in the history; ties go to most bikes, then most docks."""
-    timed = readings.where("station_id IS NOT NULL").select(
-        *STATION_KEY, clock.instant("collected_at").alias("observed_at"), *COUNT_COLUMNS
-    )
+    # A station has few distinct counts, so this leaves little to sort.
+    counts = readings.where("station_id IS NOT NULL").groupBy(*STATION_KEY, *COUNT_COLUMNS)
+    timed = counts.agg(F.max(clock.instant("collected_at")).alias("observed_at"))
     newest = greatest_per_key(timed, STATION_KEY, ["observed_at", *COUNT_COLUMNS])
     return newest.where("observed_at IS NOT NULL").select(
         "*",

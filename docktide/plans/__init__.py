@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
 
-Those that store something do so in a new warehouse inside the cluster's shared folder, and return
-what they read back from it. To work on a lasting warehouse, call the jobs themselves.
+Those that store something return what they read back. They store it in the warehouse that the
+setting ``spark.docktide.warehouse`` names, or else in a new one inside the cluster's shared folder.
 """
 
 import inspect

@@ -31,7 +31,7 @@ def map_cell_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated renting stations per network and day, with totals from stored daily sketches."""
     sketches = availability.daily_station_sketches(read_readings(spark, data_dir))
-    stored = publish(sketches, Warehouse.scratch(spark).table_path("station_sketches"))
+    stored = publish(sketches, Warehouse.of(spark).table_path("station_sketches"))
     return availability.active_station_totals(stored)
 
 

@@ -22,7 +22,7 @@ from docktide.sources.warehouse import Warehouse
 
 def enrich_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store every landed run's readings with station and weather; return the stored rows."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     transform = Transform(warehouse, read_codes(spark, data_dir), strict=strict)
     transform.landed_runs(read_landed(spark, data_dir))
     return warehouse.history.readings()
@@ -30,7 +30,7 @@ def enrich_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 def hourly_extract_and_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all three feeds as JSON and transform the complete runs; return the stored rows."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     transform = Transform(warehouse, read_codes(spark, data_dir))
     run_hourly(read_responses(spark, data_dir), transform)
     return warehouse.history.readings()
@@ -38,7 +38,7 @@ def hourly_extract_and_transform(spark: SparkSession, data_dir: str) -> DataFram
 
 def transform_given_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the calls that name three paths each; return the rows written, with their call."""
-    warehouse = Warehouse.scratch(spark, archive=read_readings(spark, data_dir))
+    warehouse = Warehouse.of(spark, archive=read_readings(spark, data_dir))
     outcomes = Transform(warehouse, read_codes(spark, data_dir)).calls(
         read_table(spark, data_dir, "transform_calls"), read_landed(spark, data_dir)
     )
@@ -50,7 +50,7 @@ def transform_given_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the calls: which would be written, which skipped, and why the others fail."""
     calls = read_table(spark, data_dir, "transform_calls")
-    warehouse = Warehouse.scratch(spark, archive=read_readings(spark, data_dir))
+    warehouse = Warehouse.of(spark, archive=read_readings(spark, data_dir))
     return Transform(warehouse).decide(calls, read_landed(spark, data_dir)).select(*CALL_REPORT)
 
 
@@ -61,7 +61,7 @@ def backfill_date_range(
     last_day: date = date(2026, 10, 24),
 ) -> DataFrame:
     """Catch up the runs of a range of days; return the rows appended, with their folders."""
-    warehouse = Warehouse.scratch(spark, archive=read_readings(spark, data_dir))
+    warehouse = Warehouse.of(spark, archive=read_readings(spark, data_dir))
     transform = Transform(warehouse, read_codes(spark, data_dir))
     transform.backfill(read_landed(spark, data_dir), first_day, last_day)
     return warehouse.history.read().select(*READINGS.names, *HOUR_FOLDERS)

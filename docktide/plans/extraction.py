@@ -47,11 +47,11 @@ def feed_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _land(spark: SparkSession, data_dir: str, selector: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     extract(read_responses(spark, data_dir), warehouse, selector)
-    return document_inventory(warehouse.raw.read())
+    return document_inventory(select_responses(warehouse.raw.read(), selector))
 
 
 def _quarantine(spark: SparkSession, data_dir: str, selector: str, strict: bool) -> DataFrame:
     responses = select_responses(read_responses(spark, data_dir), selector)
-    return gate_responses(responses, Warehouse.scratch(spark), strict).read()
+    return select_responses(gate_responses(responses, Warehouse.of(spark), strict).read(), selector)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.models import baselines, clustering, day_ahead, intervals, rebalancing, selection
-from docktide.models.next_hour import BikesModel, StockoutModel, station_timeline
+from docktide.models.next_hour import BikesModel, StockoutModel, coming_hour_cases, station_timeline
 from docktide.operators import series
 from docktide.session import materialize
 from docktide.sources.outputs import publish
@@ -17,13 +17,15 @@ from docktide.sources.warehouse import Warehouse
 # Models learn from the hours before the cut-off and are judged on those from then on.
 CUTOFF = datetime(2026, 10, 23, tzinfo=UTC)
 
+NEXT_HOUR_MODEL = "next_hour"
+
 STATION_HOUR = [*STATION_KEY, "hour_match"]
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the training table: past bikes, calendar, weather and the next hour's bikes."""
     features = series.lagged_features(read_readings(spark, data_dir))
-    return publish(features, Warehouse.scratch(spark).table_path("forecast_features"))
+    return publish(features, Warehouse.of(spark).table_path("forecast_features"))
 
 
 def baseline_forecast_errors(
@@ -44,7 +46,7 @@ def forecast_bikes_next_hour(
     """Train and save the next-hour model, then forecast the held-out hours with the saved one."""
     timeline = station_timeline(read_readings(spark, data_dir))
     is_past = F.col("hour_match") < cutoff
-    model_root = Warehouse.scratch(spark).model_path("next_hour")
+    model_root = Warehouse.of(spark).model_path(NEXT_HOUR_MODEL)
     BikesModel.fit(timeline.where(is_past)).save(model_root)
     cases = timeline.where(~is_past & F.isnotnull("previous_bikes"))
     forecasts = BikesModel.load(spark, model_root).predict(cases)
@@ -81,7 +83,7 @@ def forecast_bikes_day_ahead(
     values = materialize(series.station_hours(read_readings(spark, data_dir)).drop("hour"))
     forecasts = publish(
         day_ahead.forecast_hours_from(values, cutoff),
-        Warehouse.scratch(spark).table_path("day_ahead_forecasts"),
+        Warehouse.of(spark).table_path("day_ahead_forecasts"),
     )
     actuals = values.where(F.col("hour_match") >= cutoff)
     return forecasts.join(actuals, STATION_HOUR, "left").selectExpr(
@@ -92,7 +94,24 @@ def forecast_bikes_day_ahead(
 def select_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest next-hour models with and without weather, save the best, and return the scores."""
     timeline = station_timeline(read_readings(spark, data_dir))
-    return selection.select_model(timeline, Warehouse.scratch(spark).model_path("next_hour"))
+    return selection.select_model(timeline, Warehouse.of(spark).model_path(NEXT_HOUR_MODEL))
+
+
+def forecast_coming_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each station's bikes an hour after its last reading, by the latest saved model.
+
+    A warehouse that has no model yet gets one, trained on the whole history.
+    """
+    timeline, warehouse = station_timeline(read_readings(spark, data_dir)), Warehouse.of(spark)
+    try:
+        model = BikesModel.load(spark, warehouse.model_path(NEXT_HOUR_MODEL))
+    except FileNotFoundError:
+        model = BikesModel.fit(timeline)
+        model.save(warehouse.model_path(NEXT_HOUR_MODEL))
+    forecasts = model.predict(coming_hour_cases(timeline)).selectExpr(
+        *STATION_KEY, "target_hour", "previous_bikes AS bikes", "predicted_bikes"
+    )
+    return publish(forecasts, warehouse.table_path("coming_hour_forecasts"))
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def scan_processed_day(
     spark: SparkSession, data_dir: str, day: date = date(2026, 10, 22)
 ) -> DataFrame:
     """Store the history in hour folders and read one day back, with its folder values."""
-    history = Warehouse.scratch(spark).history
+    history = Warehouse.of(spark).history
     history.load(read_readings(spark, data_dir).where(clock.is_readable("collected_at")))
     return history.read_days(day, day).select(*READINGS.names, *HOUR_FOLDERS)
 
@@ -89,7 +89,7 @@ def repair_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history into few files without repeated rows; compare per network and day."""
     readings = read_readings(spark, data_dir)
-    compacted = Warehouse.scratch(spark).history
+    compacted = Warehouse.of(spark).history
     maintenance.compact_into(readings, compacted)
     before = history_checks.with_utc_day(readings).groupBy(NETWORK_DAY_KEY).count()
     after = history_checks.daily_totals(compacted.readings())
@@ -103,6 +103,6 @@ def compact_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_of(readings: DataFrame) -> Warehouse:
-    warehouse = Warehouse.scratch(readings.sparkSession)
+    warehouse = Warehouse.of(readings.sparkSession)
     warehouse.history.load(readings)
     return warehouse

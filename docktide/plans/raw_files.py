@@ -52,7 +52,7 @@ def unprocessed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_file_faults(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine the files that would silently lose or spoil rows; name each one's fault."""
-    quarantined = gate_files(read_landed(spark, data_dir), Warehouse.scratch(spark), strict)
+    quarantined = gate_files(read_landed(spark, data_dir), Warehouse.of(spark), strict)
     return quarantined.read().select("kind", "file_id", "network_id", "path", "fault")
 
 

@@ -6,22 +6,22 @@ from docktide.jobs.current_state import merge_station_status, seed_station_statu
 from docktide.operators import proximity, stations
 from docktide.sources.outputs import publish
 from docktide.sources.schemas import STATION_KEY
-from docktide.sources.tables import read_readings, read_table
+from docktide.sources.tables import read_readings, read_table, spread
 from docktide.sources.warehouse import Warehouse
 
 
 def upsert_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading, after merging landed files into the history's last state."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     seed_station_status(read_readings(spark, data_dir), warehouse)
-    table = merge_station_status(read_table(spark, data_dir, "status_snapshots"), warehouse)
+    table = merge_station_status(spread(read_table(spark, data_dir, "status_snapshots")), warehouse)
     return table.read().select(*STATION_KEY, "observed_at", *stations.COUNT_COLUMNS, "source")
 
 
 def station_info_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the versions of each station's description, with their ranges of validity."""
     versions = stations.description_versions(read_table(spark, data_dir, "info_snapshots"))
-    return publish(versions, Warehouse.scratch(spark).table_path("station_versions"))
+    return publish(versions, Warehouse.of(spark).table_path("station_versions"))
 
 
 def station_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:

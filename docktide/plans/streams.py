@@ -12,7 +12,7 @@ from docktide.streaming import ingestion, monitors, scoring
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all three feeds as responses arrive; list the stored documents."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     ingestion.land_responses(stream_table(spark, data_dir, "feed_responses"), warehouse)
     return document_inventory(warehouse.raw.read()).select(
         "network_id", "object_key", "response_id", "kind", "item_count"
@@ -21,7 +21,7 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform each run as soon as its three kinds have arrived; return the stored rows."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     transform = Transform(warehouse, read_codes(spark, data_dir))
     ingestion.enrich_arrivals(stream_landed(spark, data_dir), transform)
     return warehouse.history.readings()
@@ -30,7 +30,7 @@ def stream_enrich_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of bikes per network and hour, in which a rewritten file counts once."""
     status = stream_table(spark, data_dir, "status_snapshots")
-    totals = monitors.total_hourly_status(status, Warehouse.scratch(spark))
+    totals = monitors.total_hourly_status(status, Warehouse.of(spark))
     return totals.read().selectExpr(
         *NETWORK_HOUR_KEY,
         "file_count",
@@ -43,20 +43,20 @@ def stream_hourly_status_totals(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_empty_station_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's live count of bikes, and since when it has been empty."""
     status = stream_table(spark, data_dir, "status_snapshots")
-    watch = monitors.watch_empty_stations(status, Warehouse.scratch(spark))
+    watch = monitors.watch_empty_stations(status, Warehouse.of(spark))
     return watch.read().select(*STATION_KEY, "observed_at", "bikes", "empty_since", "stale_count")
 
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that weren't complete within an hour, by when the next one is due."""
-    runs = monitors.watch_run_arrivals(stream_landed(spark, data_dir), Warehouse.scratch(spark))
+    runs = monitors.watch_run_arrivals(stream_landed(spark, data_dir), Warehouse.of(spark))
     flagged = runs.read().where("overdue_kinds IS NOT NULL")
     return flagged.select(*SNAPSHOT_KEY, "first_landed_at", "overdue_kinds", "completed_at")
 
 
 def stream_score_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, then forecast the next hour for each entry of arriving status files."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     scoring.train_live_model(read_readings(spark, data_dir), warehouse)
     status = stream_table(spark, data_dir, "status_snapshots")
     return scoring.score_arrivals(status, warehouse).read().drop("day")

@@ -19,7 +19,7 @@ def label_weather_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping forecasts into a table of the newest value per network and hour."""
     forecasts = spread(read_table(spark, data_dir, "weather_snapshots"))
-    table = merge_hourly_weather(forecasts, read_codes(spark, data_dir), Warehouse.scratch(spark))
+    table = merge_hourly_weather(forecasts, read_codes(spark, data_dir), Warehouse.of(spark))
     return table.read().drop("day")
 
 

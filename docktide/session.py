@@ -13,33 +13,39 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Some tens of megabytes, for rows of a few numbers.
 BROADCAST_ROWS = 500_000
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site costs several calls to the JVM per column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Readings and documents shrink some fiftyfold in Parquet. By default a task would get too many
     # of them, and a table would pass for small enough to broadcast when it is not.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.fileCompressionFactor": "4",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site costs several JVM round trips per column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to the jobs. Object-store connectors belong to the deployment."""
+    """Start a session suited to the jobs. The deployment's SQL settings win over the defaults."""
     builder = SparkSession.builder.appName("docktide")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, given.get(name, value))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docktide.functions.paths import folder_path
-from docktide.session import checkpoint, unique_name
+from docktide.session import checkpoint, materialize, unique_name
 from docktide.sources.filesystem import Location
 from docktide.sources.tables import empty_table
 
@@ -76,7 +76,7 @@ class FolderTable:
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't in their folder yet."""
         if self.root.exists():
-            rows = checkpoint(rows)
+            rows = materialize(rows)
             place = self.key + self.folder_columns
             rows = rows.join(self.read_beside(rows).select(place).distinct(), place, "left_anti")
         self.append(rows)

@@ -12,6 +12,8 @@ from docktide.sources.history import History
 from docktide.sources.raw_store import RawStore
 from docktide.sources.tables import HISTORY_FOLDER
 
+WAREHOUSE_SETTING = "spark.docktide.warehouse"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -25,9 +27,10 @@ class Warehouse:
     archive: DataFrame | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, archive: DataFrame | None = None) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), archive)
+    def of(cls, spark: SparkSession, archive: DataFrame | None = None) -> "Warehouse":
+        """The warehouse that the session's settings name, else a new one in the shared folder."""
+        root = spark.conf.get(WAREHOUSE_SETTING, None) or scratch_folder(spark, "warehouse")
+        return cls(spark, root, archive)
 
     @property
     def raw(self) -> RawStore:

@@ -26,7 +26,7 @@ from docktide.sources.schemas import (
     STATIONS,
     TEXT,
 )
-from docktide.sources.tables import Landed
+from docktide.sources.tables import Landed, spread
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.runner import drain, save_state, with_stored_state
 
@@ -112,7 +112,7 @@ def watch_empty_stations(status: DataFrame, warehouse: Warehouse) -> FolderTable
 
     def take(batch: DataFrame, batch_id: int) -> None:
         readings = checkpoint(
-            observed_entries(batch)
+            observed_entries(spread(batch))
             .where("num_bikes_available >= 0")
             .groupBy(*STATION_KEY, "file_id", "observed_at", network_shard().alias("shard"))
             .agg(F.max_by("num_bikes_available", "position").alias("bikes"))

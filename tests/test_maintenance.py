@@ -5,9 +5,12 @@ from pathlib import Path
 from docktide.jobs import current_state, maintenance
 from docktide.jobs.transform import Transform
 from docktide.operators.weather import WEATHER_COLUMNS
+from docktide.plans.history import preview_processed_rows
 from docktide.sources.history import with_hour_folders
+from docktide.sources.schemas import READINGS
 from docktide.sources.tables import read_codes, read_landed, read_readings
 from tests import builders as b
+from tests import messy
 from tests.builders import HOUR, NOON, STAMP
 from tests.comparing import assert_matches_sql, rows_of
 from tests.crashes import stop_at_move
@@ -86,3 +89,10 @@ def test_station_status_merges_in_any_order_and_twice(spark, messy_data, warehou
     merged = current_state.merge_station_status(status, warehouse).read()
     shown = merged.drop("file_id", "position", "shard")
     assert_matches_sql(shown, "upsert_station_status", messy_data)
+
+
+def test_a_preview_shows_stored_rows_uncut(spark, tmp_path):
+    stored = b.arrow_table(READINGS, [b.reading(None), b.reading(1, name=" long\n" * 500)] * 6)
+    messy.deliver({"processed_readings": stored}, tmp_path)
+    assert preview_processed_rows(spark, str(tmp_path)).count() == 10
+    assert rows_of(preview_processed_rows(spark, str(tmp_path), rows=99)) == rows_of(stored)

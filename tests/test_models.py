@@ -9,12 +9,46 @@ from docktide.models import clustering, day_ahead, selection
 from docktide.models.next_hour import BikesModel, StockoutModel, station_timeline
 from docktide.models.regression import NormalEquations
 from docktide.plans import catalog
-from docktide.plans.forecasting import CUTOFF
+from docktide.plans.forecasting import CUTOFF, NEXT_HOUR_MODEL
+from docktide.sources.schemas import READINGS
 from docktide.sources.tables import read_readings
+from docktide.sources.warehouse import WAREHOUSE_SETTING
 from tests import builders as b
+from tests import messy
 from tests.builders import HOUR
 from tests.comparing import assert_same_rows, rows_of
 
+# Most hours have one snapshot, a few none or two.
+SNAPSHOTS = [0, 2, *[1] * 18]
+
+
+@pytest.fixture(scope="module")
+def commuter_data(tmp_path_factory):
+    """Six made-up days of stations that peak at four times of day, with odd rows among them."""
+    random = np.random.default_rng(4)
+    rows = [
+        b.reading(station, CUTOFF + hour * HOUR, int(np.clip(bikes, 0, 20)))
+        for station in range(40)
+        for hour in range(-120, 24)
+        for bikes in random.normal(commuter_bikes(station, hour), 1.5, random.choice(SNAPSHOTS))
+    ]
+    odd = [{"station_id": None}, {"num_bikes_available": None}, {"num_bikes_available": -1}]
+    odd += [{"num_bikes_available": 10**15}, {"temperature": np.nan}, {"weather_code": None}]
+    rows += [b.reading(n, CUTOFF - 30 * HOUR) | changes for n, changes in enumerate(odd)]
+    rows += [b.reading(99, CUTOFF + hour * HOUR) for hour in range(3)]
+    folder = tmp_path_factory.mktemp("commuters")
+    messy.deliver({"processed_readings": b.arrow_table(READINGS, rows)}, folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["commuter_data", "sample_data"])
+def history(request):
+    return request.getfixturevalue(request.param)
+
+
+def commuter_bikes(station, hour):
+    return 10 + 11 * np.cos((hour - station % 4 * 6) * np.pi / 12)
+
 
 def run(spark, name, folder) -> pd.DataFrame:
     return catalog()[name](spark, folder).toArrow().to_pandas()
@@ -40,33 +74,47 @@ def test_normal_equations_give_weighted_least_squares_for_any_subset(spark):
     )
 
 
-def test_next_hour_beats_expecting_no_change(spark, sample_data):
-    rows = run(spark, "forecast_bikes_next_hour", sample_data)
+def test_next_hour_beats_expecting_no_change(spark, history):
+    rows = run(spark, "forecast_bikes_next_hour", history)
     actual = rows.actual_bikes
     assert mae(rows.predicted_bikes, actual) < 0.9 * mae(rows.previous_bikes, actual)
     assert rows.hour_match.min() == CUTOFF
 
 
-def test_intervals_hold_four_values_in_five(spark, sample_data):
-    rows = run(spark, "forecast_next_hour_intervals", sample_data)
+def test_intervals_hold_four_values_in_five(spark, history):
+    rows = run(spark, "forecast_next_hour_intervals", history)
     assert (rows.low_bikes >= 0).all()
     assert 0.72 < rows.actual_bikes.between(rows.low_bikes, rows.high_bikes).mean() < 0.88
 
 
-def test_day_ahead_beats_the_station_mean(spark, sample_data):
-    rows = run(spark, "forecast_bikes_day_ahead", sample_data)
-    actual = rows.actual_bikes
-    assert mae(rows.predicted_bikes, actual) < 0.6 * mae(rows.station_mean, actual)
+def test_day_ahead_beats_the_station_mean(spark, history):
+    rows = run(spark, "forecast_bikes_day_ahead", history)
+    # A mean that contains an absurd count would be too easy to beat.
+    actual, sane_mean = rows.actual_bikes, rows.station_mean[rows.station_mean < 100]
+    assert mae(rows.predicted_bikes, actual) < 0.6 * mae(sane_mean, actual)
     assert set(rows.groupby(["network_id", "station_id"]).hour_match.nunique()) == {24}
 
 
-def test_stockout_risk_ranks_well_and_is_calibrated(spark, sample_data):
-    rows = run(spark, "predict_stockout_risk", sample_data)
+def test_stockout_risk_ranks_well_and_is_calibrated(spark, history):
+    rows = run(spark, "predict_stockout_risk", history)
     of_empty, of_others = (rows.risk[rows.ran_empty == empty].values for empty in (True, False))
     assert np.greater.outer(of_empty, of_others).mean() > 0.9
     assert rows.risk.mean() == pytest.approx(rows.ran_empty.mean(), abs=0.02)
 
 
+def test_the_coming_hour_is_forecast_by_the_latest_model(spark, commuter_data, warehouse, set_conf):
+    set_conf(WAREHOUSE_SETTING, warehouse.root)
+    rows = run(spark, "forecast_coming_hour", commuter_data).query("station_id < 40")
+    expected = commuter_bikes(rows.station_id, (rows.target_hour - CUTOFF) / HOUR).clip(0, 20)
+    assert len(rows) == 40
+    assert mae(rows.predicted_bikes, expected) < 0.6 * mae(rows.bikes, expected)
+
+    root = warehouse.model_path(NEXT_HOUR_MODEL)
+    BikesModel(BikesModel.load(spark, root).profiles, weights={}).save(root)
+    rows = run(spark, "forecast_coming_hour", commuter_data)
+    assert (rows.predicted_bikes == rows.bikes).all()
+
+
 def test_live_forecasts_beat_any_constant(spark, sample_data):
     rows = run(spark, "stream_score_next_hour", sample_data)
     observed = rows.groupby(["network_id", "station_id", rows.target_hour - HOUR]).bikes.mean()
@@ -127,15 +175,15 @@ def test_no_model_is_saved_if_none_can_be_tested(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
-def test_clusters_explain_the_rhythms(spark, sample_data):
-    rows = pd.read_parquet(f"{sample_data}/processed_readings.parquet")
+def test_clusters_explain_the_rhythms(spark, history):
+    rows = pd.read_parquet(f"{history}/processed_readings.parquet")
     bikes, docks = rows.num_bikes_available, rows.num_docks_available
     hour = pd.to_datetime(rows.hour_match, utc=True).dt.tz_convert("Europe/Paris").dt.hour
     occupancy = (bikes / (bikes + docks))[(bikes >= 0) & (docks >= 0)]
     means = occupancy.groupby([rows.network_id, rows.station_id, hour]).mean().unstack().dropna()
     rhythms = means.sub(means.mean(axis=1), axis=0)
 
-    found = run(spark, "cluster_station_profiles", sample_data)
+    found = run(spark, "cluster_station_profiles", history)
     found = found.sort_values(["network_id", "station_id"])
     centres = rhythms.groupby(found.cluster.values).transform("mean")
     assert set(found.cluster) == {0, 1, 2, 3}

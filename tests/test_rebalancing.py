@@ -5,7 +5,10 @@ import pandas as pd
 import pytest
 
 from docktide.models.rebalancing import Policy, forecast_imbalances, match_moves
+from docktide.plans.forecasting import plan_rebalancing_moves
+from docktide.sources.schemas import READINGS
 from tests import builders as b
+from tests import messy
 from tests.builders import HOUR, NOON
 from tests.comparing import rows_of
 
@@ -13,11 +16,24 @@ IMBALANCES = """network_id bigint, station_id bigint, target_hour timestamp,
                 lat double, lon double, predicted_bikes double, surplus bigint"""
 
 
-def test_only_open_stations_near_a_limit_need_a_van(spark):
-    def steady(station_id, bikes, silent_hours=0, **changes):
-        ages = range(silent_hours + 1, silent_hours + 30)
-        return [b.reading(station_id, NOON - age * HOUR, bikes, **changes) for age in ages]
+def steady(station_id, bikes, silent_hours=0, **changes) -> list[dict]:
+    ages = range(silent_hours + 1, silent_hours + 30)
+    return [b.reading(station_id, NOON - age * HOUR, bikes, **changes) for age in ages]
+
 
+def test_bikes_go_only_between_open_stations_near_a_limit_and_each_other(spark, tmp_path):
+    rows = steady(1, 20) + steady(2, 0, lat=48.851) + steady(3, 10) + steady(None, 0)
+    rows += steady(4, 0, is_renting=0) + steady(5, 20, silent_hours=48)
+    rows += steady(6, 20, lat=49.0) + steady(7, 0, lat=49.1) + steady(8, 0, lat=None)
+    messy.deliver({"processed_readings": b.arrow_table(READINGS, rows)}, tmp_path)
+    moves = plan_rebalancing_moves(spark, str(tmp_path), Policy(shifts=2, margin=0.33))
+    assert rows_of(moves.select("target_hour", "from_station_id", "to_station_id", "bikes")) == [
+        (NOON + 6 * HOUR, 1, 2, 6),
+        (NOON + 12 * HOUR, 1, 2, 6),
+    ]
+
+
+def test_only_open_stations_near_a_limit_need_a_van(spark):
     rows = steady(1, 20) + steady(2, 0) + steady(3, 10)
     rows += steady(4, 0, is_renting=0) + steady(5, 20, silent_hours=48)
     imbalances = forecast_imbalances(b.readings(spark, rows), NOON, Policy(shifts=1, margin=0.33))

@@ -7,7 +7,7 @@ from docktide.models.next_hour import BikesModel
 from docktide.plans import catalog
 from docktide.sources.documents import read_file_tree
 from docktide.sources.tables import read_landed, read_readings, stream_table
-from docktide.sources.warehouse import Warehouse
+from docktide.sources.warehouse import WAREHOUSE_SETTING
 from docktide.streaming import ingestion, monitors, scoring
 from tests import builders as b
 from tests import messy
@@ -39,8 +39,8 @@ def start_with_stops(start, data_folder):
         "stream_overdue_runs",
     ],
 )
-def test_restarts_change_nothing(spark, warehouse, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+def test_restarts_change_nothing(spark, warehouse, tmp_path, set_conf, name):
+    set_conf(WAREHOUSE_SETTING, warehouse.root)
     result = start_with_stops(lambda: catalog()[name](spark, str(tmp_path)), tmp_path)
     assert_matches_sql(result, name, str(tmp_path))
 
