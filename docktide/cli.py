@@ -1,7 +1,7 @@
 """Bike-share snapshots, from raw feed responses to forecasts, on Apache Spark.
 
 Every command can be started again after a stop, or twice, without harm. The exit status is 1 if
-input was refused, so that a scheduler retries.
+input was refused or is missing, so that a scheduler retries.
 """
 
 import sys
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     try:
         options.command(options)
-    except FaultyInput as refusal:
+    except (FaultyInput, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -1,6 +1,6 @@
 """Choosing the next-hour model by backtests over rolling cut-offs."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docktide.models import next_hour
 from docktide.models.next_hour import MEASURES, PROFILE_FEATURES, TREND_FEATURES, WEATHER_FEATURES
 from docktide.models.profiles import fit_profiles
+from docktide.operators.history_checks import end_of
 from docktide.session import checkpoint
 from docktide.sources.tables import union_all
 
@@ -20,12 +21,6 @@ CANDIDATES = {
 }
 
 
-def end_of(rows: DataFrame) -> datetime:
-    """The hour after the last ``hour_match``. For no rows at all, any time will do."""
-    last = rows.agg(F.unix_seconds(F.max("hour_match"))).first()[0]
-    return datetime.fromtimestamp(last or 0, UTC) + timedelta(hours=1)
-
-
 def backtest(timeline: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Fit every candidate on the hours before ``cutoff`` and score it on the ``horizon`` after.
 

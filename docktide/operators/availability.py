@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.measures import finite, has_occupancy, has_position, occupancy, places
-from docktide.operators.history_checks import NETWORK_DAY_KEY, with_utc_day
+from docktide.operators.history_checks import with_utc_day
 from docktide.operators.ordering import greatest_per_key
-from docktide.sources.schemas import NETWORK_HOUR_KEY, STATION_KEY
+from docktide.sources.schemas import NETWORK_DAY_KEY, NETWORK_HOUR_KEY, STATION_KEY
 
 # 2**14 registers: a standard error of 0.8 %, in at most 8 KB per stored summary.
 SKETCH_PRECISION = 14

@@ -1,13 +1,13 @@
 """Looking at the stored history before anything is built on it."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.measures import has_position
-from docktide.sources.schemas import NETWORK_HOUR_KEY, SNAPSHOT_KEY
-
-NETWORK_DAY_KEY = ["network_id", "day"]
+from docktide.sources.schemas import NETWORK_DAY_KEY, NETWORK_HOUR_KEY, SNAPSHOT_KEY
 
 IMPLAUSIBLE = {
     "no_station_id": "station_id IS NULL",
@@ -26,6 +26,12 @@ def with_utc_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("day", clock.date_in("hour_match", "UTC"))
 
 
+def end_of(readings: DataFrame) -> datetime:
+    """The hour after the last ``hour_match``. For no rows at all, any time will do."""
+    last = readings.agg(F.unix_seconds(F.max("hour_match"))).first()[0]
+    return datetime.fromtimestamp(last or 0, UTC) + timedelta(hours=1)
+
+
 def implausible_counts(readings: DataFrame) -> DataFrame:
     """Per network and UTC day, the rows with missing or impossible values, and the surplus ones."""
     rules = {name: F.expr(rule) for name, rule in IMPLAUSIBLE.items()}

@@ -9,6 +9,7 @@ from docktide.jobs.hourly import run_hourly
 from docktide.jobs.transform import CALL_REPORT, Transform
 from docktide.operators.enrich import Matching, enrich_landed, join_coverage
 from docktide.operators.stations import with_latest_description
+from docktide.session import as_lookup
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
 from docktide.sources.tables import (
     read_codes,
@@ -42,7 +43,7 @@ def transform_given_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = Transform(warehouse, read_codes(spark, data_dir)).calls(
         read_table(spark, data_dir, "transform_calls"), read_landed(spark, data_dir)
     )
-    writers = outcomes.where("outcome = 'written'")
+    writers = as_lookup(outcomes.where("outcome = 'written'"))
     written = warehouse.history.readings().join(writers, SNAPSHOT_KEY)
     return written.select(*READINGS.names, "call_id")
 

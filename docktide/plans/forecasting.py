@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docktide.models import baselines, clustering, day_ahead, intervals, rebalancing, selection
 from docktide.models.next_hour import BikesModel, StockoutModel, coming_hour_cases, station_timeline
 from docktide.operators import series
+from docktide.operators.history_checks import end_of
 from docktide.session import materialize
 from docktide.sources.outputs import publish
 from docktide.sources.schemas import STATION_KEY
@@ -124,5 +125,5 @@ def plan_rebalancing_moves(
 ) -> DataFrame:
     """For each shift of the coming day, moves from stations about to fill up to emptying ones."""
     readings = read_readings(spark, data_dir)
-    imbalances = rebalancing.forecast_imbalances(readings, selection.end_of(readings), policy)
+    imbalances = rebalancing.forecast_imbalances(readings, end_of(readings), policy)
     return rebalancing.match_moves(imbalances, policy.max_distance_m)

@@ -11,8 +11,8 @@ from docktide.functions.paths import HOUR_FOLDERS
 from docktide.jobs import maintenance
 from docktide.jobs.transform import Transform
 from docktide.operators import history_checks
-from docktide.operators.history_checks import NETWORK_DAY_KEY, snapshot_totals
-from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
+from docktide.operators.history_checks import snapshot_totals
+from docktide.sources.schemas import NETWORK_DAY_KEY, READINGS, SNAPSHOT_KEY
 from docktide.sources.tables import read_codes, read_landed, read_readings
 from docktide.sources.warehouse import Warehouse
 

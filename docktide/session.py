@@ -13,6 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Some tens of megabytes, for rows of a few numbers.
 BROADCAST_ROWS = 500_000
 
+# Spark merges shuffle partitions that turn out small, but seldom splits those that turn out large.
+CLUSTER_SHUFFLE_PARTITIONS = 2000
+
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several calls to the JVM per column expression.
@@ -43,10 +46,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for name, value in SQL_DEFAULTS.items():
-        spark.conf.set(name, given.get(name, value))
-    spark.sparkContext.setLogLevel("ERROR")
+    context = spark.sparkContext
+    partitions = context.defaultParallelism if _is_local(spark) else CLUSTER_SHUFFLE_PARTITIONS
+    for name, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        spark.conf.set(name, context.getConf().get(name, value))
+    context.setLogLevel("ERROR")
     return spark
 
 
@@ -60,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docktide-"))
     return context.getCheckpointDir()
@@ -98,3 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def as_lookup(stored: DataFrame) -> DataFrame:
     """Narrow, stored rows as the small side of joins: broadcast if they are few, else shuffled."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

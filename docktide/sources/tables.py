@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its Parquet files, oldest first."""
+    """A table as a stream of its Parquet files, oldest first. It needn't have any yet."""
+    if not Location(spark, data_dir).exists():
+        raise FileNotFoundError(f"The data folder {data_dir} doesn't exist")
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

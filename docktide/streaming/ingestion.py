@@ -8,9 +8,9 @@ from docktide.jobs.extract import extract
 from docktide.jobs.transform import Transform
 from docktide.operators.responses import select_responses
 from docktide.operators.runs import RUN_COLUMNS, pair_runs, stamped
-from docktide.session import checkpoint
+from docktide.session import as_lookup, checkpoint, materialize
 from docktide.sources.history import in_id_ranges
-from docktide.sources.schemas import DOCUMENTS, FILE_WRITE, SNAPSHOT_KEY
+from docktide.sources.schemas import DOCUMENTS, FILE_WRITE, KINDS, SNAPSHOT_KEY
 from docktide.sources.tables import Landed, spread, union_all
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.runner import drain
@@ -28,22 +28,27 @@ def land_responses(responses: DataFrame, warehouse: Warehouse, selector: str = "
 def enrich_arrivals(arriving: Landed, transform: Transform) -> None:
     """Store each run once all three kinds have arrived, from the first write of each kind.
 
-    Arrivals are first added to a table by kind and day. That table holds a run for as long as it is
-    incomplete, and afterwards keeps later writes from being taken for first ones.
+    Arrivals are noted in a table by kind and day. It holds the documents of incomplete runs, and of
+    the others just enough to keep a later write from being taken for the first.
     """
     warehouse = transform.warehouse
     arrivals = _as_one_table(arriving)
     arrived = warehouse.table("arrived_files", arrivals.schema, ["kind", "day"], SNAPSHOT_KEY)
 
     def take(batch: DataFrame, _: int) -> None:
-        touched = checkpoint(batch.select(*SNAPSHOT_KEY, "day").distinct())
-        arrived.append_missing(batch)
-        every_kind = touched.withColumn("kind", F.explode(F.lit(list(DOCUMENTS))))
-        landed = _by_kind(arrived.read_beside(every_kind).where(in_id_ranges(touched)))
-        completed = pair_runs(landed, first_writes=True).where("complete")
-        runs = completed.join(touched, SNAPSHOT_KEY, "left_semi").select(*RUN_COLUMNS)
+        new = materialize(batch)
+        every_kind = new.select("day").distinct().withColumn("kind", F.explode(F.lit(list(KINDS))))
+        earlier = arrived.read_beside(every_kind).where(in_id_ranges(new))
+        landed = _by_kind(earlier.unionByName(new))
+        complete = pair_runs(landed, first_writes=True).where("complete").select(*RUN_COLUMNS)
+        runs = checkpoint(complete.join(new, SNAPSHOT_KEY, "left_semi"))
         transform.store(transform.unstored(runs), landed)
 
+        # Last, so that no document is let go before its run is stored.
+        done = as_lookup(runs.select(*SNAPSHOT_KEY, F.lit(True).alias("done")))
+        if_held = {kind: F.when(F.isnull("done"), F.col(kind)) for kind in KINDS}
+        arrived.append_missing(new.join(done, SNAPSHOT_KEY, "left").withColumns(if_held))
+
     drain(arrivals, warehouse.stream_path("enrich_arrivals"), take)
 
 

@@ -10,8 +10,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 TEST_SETTINGS = {
     "spark.driver.memory": "4g",
-    # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Tests run the same tiny jobs many times over. These let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     # No result may depend on the session's zone. This one has summer time and a half-hour offset.
     "spark.sql.session.timeZone": "America/St_Johns",

@@ -34,6 +34,11 @@ def test_unknown_selectors_and_missing_paths_are_refused(docktide, words):
         docktide(*words)
 
 
+@pytest.mark.parametrize("source", ["--data", "--store"])
+def test_a_stream_on_a_mistyped_folder_fails(docktide, tmp_path, source):
+    assert docktide("stream", "runs", source, tmp_path / "mistyped") == 1
+
+
 def test_a_downloaded_payload_lands_unless_it_is_faulty(docktide, warehouse, tmp_path, capsys):
     download = tmp_path / "download.json"
     download.touch()
