@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import HOURS_PER_DAY, hour_start
+from docktide.operators.hourly_values import STATION_ORDER
 from docktide.operators.series import bikes_at
 from docktide.sources import schemas
 from docktide.sources.schemas import DOUBLE, LONG, STATION_KEY
@@ -23,7 +24,7 @@ _SMOOTHED = schemas.struct(
 def naive_errors(series: DataFrame, cutoff: datetime) -> DataFrame:
     """Per network, the errors from ``cutoff`` on of repeating the last hour, day or hourly mean."""
     is_past = F.col("hour_match") < cutoff
-    same_hour_of_day = Window.partitionBy(*STATION_KEY, F.pmod("hour", HOURS_PER_DAY))
+    same_hour_of_day = Window.partitionBy(*STATION_ORDER, F.pmod("hour", HOURS_PER_DAY))
     predictions = {
         "last_hour": bikes_at(-1),
         "last_day": bikes_at(-HOURS_PER_DAY),
@@ -71,8 +72,8 @@ def seasonal_smoothing(
         while some := list(islice(states, 10_000)):
             yield pa.record_batch(list(zip(*some)), names=_SMOOTHED.names)
 
-    hourly = series.select(*STATION_KEY, "hour", "bikes").repartition(*STATION_KEY)
-    in_order = hourly.sortWithinPartitions("station_id", "network_id", "hour")
+    hourly = series.select(*STATION_KEY, "hour", "bikes").repartition(*STATION_ORDER)
+    in_order = hourly.sortWithinPartitions(*STATION_ORDER, "hour")
     return in_order.mapInArrow(smooth_all, _SMOOTHED).select(
         *STATION_KEY,
         "hour_count",

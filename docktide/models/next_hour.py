@@ -16,8 +16,9 @@ from docktide.functions import clock
 from docktide.functions.measures import is_wet
 from docktide.models.profiles import fit_profiles, slot_of, with_usual_values
 from docktide.models.regression import NormalEquations, fit_logistic, linear_score
+from docktide.operators.hourly_values import station_hours
 from docktide.operators.ordering import greatest_per_key
-from docktide.operators.series import bikes_at, station_hours
+from docktide.operators.series import bikes_at
 from docktide.operators.weather import conditions
 from docktide.session import checkpoint, materialize
 from docktide.sources.filesystem import Location
@@ -52,7 +53,7 @@ ORDINARY_JUMP = 25
 
 def station_timeline(readings: DataFrame) -> DataFrame:
     """Per station and hour, a case with its ``MEASURES``; computed once for the passes to come."""
-    timeline = station_hours(readings, *conditions()).withColumns(
+    timeline = station_hours(readings, **conditions()).withColumns(
         {
             "slot": slot_of("hour_match"),
             "previous_bikes": bikes_at(-1),

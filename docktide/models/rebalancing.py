@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from docktide.functions import geo
 from docktide.functions.measures import has_occupancy, places
 from docktide.models.day_ahead import forecast_hours_from
+from docktide.operators.hourly_values import station_hours
 from docktide.operators.ordering import greatest_per_key
 from docktide.operators.proximity import station_positions
-from docktide.operators.series import station_hours
 from docktide.session import checkpoint
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import union_all

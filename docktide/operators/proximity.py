@@ -16,7 +16,7 @@ from docktide.functions import geo
 from docktide.functions.geo import AXES, CELL
 from docktide.functions.measures import has_position
 from docktide.operators.components import connected_components
-from docktide.operators.series import station_hours
+from docktide.operators.hourly_values import station_hours
 from docktide.session import as_lookup, checkpoint, materialize
 from docktide.sources.schemas import NETWORK_HOUR_KEY, STATION_KEY
 from docktide.sources.tables import union_all

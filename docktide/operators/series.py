@@ -1,7 +1,7 @@
-"""Each station's bikes as an hourly series, and what follows from one hour to the next.
+"""What follows from a station's bikes from one hour to the next.
 
-``station_hours`` reduces the history to one value per station and hour, before the shuffle as far
-as it can. However often a station is polled, the windows here then see at most one row per hour.
+A *series* is a result of ``station_hours``. However often a station is polled, the windows here
+therefore see at most one row per hour.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,29 +9,13 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.operators.flatten import with_weather_description
+from docktide.operators.hourly_values import STATION_ORDER, station_hours
 from docktide.operators.weather import hourly_conditions
 from docktide.sources.schemas import NETWORK_HOUR_KEY, STATION_KEY
 
 
-def station_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per station and hour its ``bikes``: the largest valid count of its latest snapshot.
-
-    ``hour`` numbers ``hour_match``, so that windows can step by hours rather than rows.
-    Any further ``aggregates`` are taken over the hour's rows with a valid count.
-    """
-    latest = F.max(F.struct("snapshot_id", "num_bikes_available"))
-    return (
-        readings.where("station_id IS NOT NULL AND num_bikes_available >= 0")
-        # This aggregate sorts by its keys, and the history is already nearly in hour order.
-        .groupBy("hour_match", *STATION_KEY)
-        .agg(latest["num_bikes_available"].alias("bikes"), *aggregates)
-        .withColumn("hour", clock.hour_number("hour_match"))
-    )
-
-
 def by_station_hour() -> WindowSpec:
-    # Spark sorts fastest when the first column tells most rows apart.
-    return Window.partitionBy("station_id", "network_id").orderBy("hour")
+    return Window.partitionBy(STATION_ORDER).orderBy("hour")
 
 
 def bikes_at(offset: int) -> Column:
@@ -143,25 +127,24 @@ def daily_flows(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
 
 def typical_hours(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Per station, its typical bikes by local hour of day, on weekdays and at weekends."""
-    # A group gains one value a day, so its list is short, and far cheaper than Spark's median.
-    groups = series.groupBy(
-        clock.hour_in("hour_match", zone).alias("local_hour"),
-        clock.is_weekend_in("hour_match", zone).alias("weekend"),
-        *STATION_KEY,
-    ).agg(
-        F.count("*").alias("hour_count"),
-        F.avg("bikes").alias("mean_bikes"),
-        F.expr("sort_array(collect_list(double(bikes))) AS ordered"),
-        F.expr("avg(int(bikes = 0)) AS empty_share"),
-    )
-    return groups.selectExpr(
-        *STATION_KEY,
-        "weekend",
-        "local_hour",
-        "hour_count",
-        "mean_bikes",
-        "(ordered[(hour_count - 1) DIV 2] + ordered[hour_count DIV 2]) / 2 AS median_bikes",
-        "empty_share",
+    slot = {
+        "weekend": clock.is_weekend_in("hour_match", zone),
+        "local_hour": clock.hour_in("hour_match", zone),
+    }
+    # Spark's median builds a hash map per group, which for small groups costs more than a sort.
+    ascending = Window.partitionBy(*STATION_ORDER, *slot).orderBy("bikes")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_middle = F.abs(2 * F.row_number().over(ascending) - F.count("*").over(whole) - 1) <= 1
+    return (
+        series.withColumns(slot)
+        .withColumn("is_middle", is_middle)
+        .groupBy(*STATION_KEY, *slot)
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.avg("bikes").alias("mean_bikes"),
+            F.expr("avg(bikes) FILTER (WHERE is_middle) AS median_bikes"),
+            F.expr("avg(int(bikes = 0)) AS empty_share"),
+        )
     )
 
 

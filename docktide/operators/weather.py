@@ -62,17 +62,15 @@ def revisions_by_lead(weather: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataF
     )
 
 
-def conditions() -> list[Column]:
-    """Aggregates over readings: their largest finite ``temperature`` and ``weather_code``."""
-    return [
-        F.max(finite("temperature")).alias("temperature"),
-        F.max("weather_code").alias("weather_code"),
-    ]
+def conditions() -> dict[str, Column]:
+    """A reading's ``temperature``, if that is finite, and its ``weather_code``."""
+    return {"temperature": finite("temperature"), "weather_code": F.col("weather_code")}
 
 
 def hourly_conditions(readings: DataFrame) -> DataFrame:
-    """The ``conditions`` per network and hour."""
-    return readings.groupBy(NETWORK_HOUR_KEY).agg(*conditions())
+    """Per network and hour, the largest value stored of each of the ``conditions``."""
+    largest = (F.max(value).alias(name) for name, value in conditions().items())
+    return readings.groupBy(NETWORK_HOUR_KEY).agg(*largest)
 
 
 def weather_donors(readings: DataFrame, max_age_hours: int) -> DataFrame:

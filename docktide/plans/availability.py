@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators import availability, series
+from docktide.operators.hourly_values import station_hours
 from docktide.sources.outputs import publish
 from docktide.sources.tables import read_readings
 from docktide.sources.warehouse import Warehouse
@@ -42,22 +43,22 @@ def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly series of bikes per station, with gaps of up to three hours bridged."""
-    return series.bridge_gaps(series.station_hours(read_readings(spark, data_dir)))
+    return series.bridge_gaps(station_hours(read_readings(spark, data_dir)))
 
 
 def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical bikes by local hour, on weekdays and at weekends."""
-    return series.typical_hours(series.station_hours(read_readings(spark, data_dir)))
+    return series.typical_hours(station_hours(read_readings(spark, data_dir)))
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stretch of hours in which a station had no bike."""
-    return series.empty_episodes(series.station_hours(read_readings(spark, data_dir)))
+    return series.empty_episodes(station_hours(read_readings(spark, data_dir)))
 
 
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily pickups and returns, estimated from hour-to-hour changes."""
-    return series.daily_flows(series.station_hours(read_readings(spark, data_dir)))
+    return series.daily_flows(station_hours(read_readings(spark, data_dir)))
 
 
 def unusable_docks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,9 @@ def unusable_docks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose bikes didn't move for 12 hours or more, as with broken bikes or terminals."""
-    return series.motionless_stretches(series.station_hours(read_readings(spark, data_dir)))
+    return series.motionless_stretches(station_hours(read_readings(spark, data_dir)))
 
 
 def estimate_lost_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that each station missed by standing empty, which ranks where more bikes pay."""
-    return series.lost_pickups(series.station_hours(read_readings(spark, data_dir)))
+    return series.lost_pickups(station_hours(read_readings(spark, data_dir)))

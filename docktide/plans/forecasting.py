@@ -9,7 +9,7 @@ from docktide.models import baselines, clustering, day_ahead, intervals, rebalan
 from docktide.models.next_hour import BikesModel, StockoutModel, coming_hour_cases, station_timeline
 from docktide.operators import series
 from docktide.operators.history_checks import end_of
-from docktide.session import materialize
+from docktide.operators.hourly_values import station_hours
 from docktide.sources.outputs import publish
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import read_readings
@@ -33,12 +33,12 @@ def baseline_forecast_errors(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """The errors of three naive forecasts per network, which any model must beat."""
-    return baselines.naive_errors(series.station_hours(read_readings(spark, data_dir)), cutoff)
+    return baselines.naive_errors(station_hours(read_readings(spark, data_dir)), cutoff)
 
 
 def smooth_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's running forecast and its error, by smoothing with a daily season."""
-    return baselines.seasonal_smoothing(series.station_hours(read_readings(spark, data_dir)))
+    return baselines.seasonal_smoothing(station_hours(read_readings(spark, data_dir)))
 
 
 def forecast_bikes_next_hour(
@@ -81,12 +81,12 @@ def forecast_bikes_day_ahead(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Publish every station's forecast for the 24 hours from the cut-off, beside the actuals."""
-    values = materialize(series.station_hours(read_readings(spark, data_dir)).drop("hour"))
+    readings, is_past = read_readings(spark, data_dir), F.col("hour_match") < cutoff
     forecasts = publish(
-        day_ahead.forecast_hours_from(values, cutoff),
+        day_ahead.forecast_hours_from(station_hours(readings.where(is_past)), cutoff),
         Warehouse.of(spark).table_path("day_ahead_forecasts"),
     )
-    actuals = values.where(F.col("hour_match") >= cutoff)
+    actuals = station_hours(readings.where(~is_past))
     return forecasts.join(actuals, STATION_HOUR, "left").selectExpr(
         *STATION_HOUR, "bikes AS actual_bikes", "station_mean", "predicted_bikes"
     )
