@@ -1,7 +1,7 @@
 """Strict RFC 8259 reading of JSON text on Spark's variant type.
 
 The gates must tell an absent key from a null one and a list from a string that looks like a list,
-and one mistyped number must not null its neighbours. ``from_json`` can do neither.
+and one mistyped element must not null its whole list. ``from_json`` can do neither.
 """
 
 from dataclasses import dataclass

@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps over any number of networks and runs. They store nothing."""
+"""DataFrame-to-DataFrame steps over any number of networks and runs. They change no store."""

@@ -93,8 +93,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as Parquet.
 
-    Later passes read only the columns they need, and Spark plans with the real size. A checkpoint
-    keeps the estimate, which joins multiply until, in a loop, computing it takes longest of all.
+    Use it for many rows, since later passes read only the columns they need, and in loops, since
+    Spark then plans with the files' size rather than an estimate that grows with every join.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)

@@ -12,7 +12,7 @@ from docktide.sources.tables import Landed, empty_table
 
 
 def parse_documents(writes: DataFrame, kind: str) -> DataFrame:
-    """Type the JSON text in ``value``. Text that isn't JSON gives a row with a null document."""
+    """Type the JSON text in ``value``. Unreadable text gives a row with a null document."""
     typed = with_typed_json(writes, F.col("value"), schemas.DOCUMENTS[kind])
     return typed.select(schemas.SNAPSHOTS[kind].names)
 

@@ -39,7 +39,7 @@ def enrich_arrivals(arriving: Landed, transform: Transform) -> None:
         new = materialize(batch)
         every_kind = new.select("day").distinct().withColumn("kind", F.explode(F.lit(list(KINDS))))
         earlier = arrived.read_beside(every_kind).where(in_id_ranges(new))
-        landed = _by_kind(earlier.unionByName(new))
+        landed = _by_kind(earlier.join(new, ["kind", "file_id"], "left_anti").unionByName(new))
         complete = pair_runs(landed, first_writes=True).where("complete").select(*RUN_COLUMNS)
         runs = checkpoint(complete.join(new, SNAPSHOT_KEY, "left_semi"))
         transform.store(transform.unstored(runs), landed)
