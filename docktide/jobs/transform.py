@@ -54,8 +54,8 @@ class Transform:
     def landed_runs(self, landed: Landed) -> DataFrame:
         """Store every run of ``landed`` that is new and ready; return the report of held runs.
 
-        Faulty files are reported, but their usable rows are kept. A run that lacks a kind or has
-        no readable time is held, and is picked up by a later start once that is mended.
+        Faulty files are reported, but their usable rows are kept. A run that lacks a kind, a
+        readable time or any station is held, and is picked up by a later start once that is mended.
         """
         paired = run_lists.pair_runs(landed).select(
             *run_lists.RUN_COLUMNS, run_lists.hold_reason().alias("reason")

@@ -51,17 +51,19 @@ RISK_FEATURES = {
 ORDINARY_JUMP = 25
 
 
-def station_timeline(readings: DataFrame) -> DataFrame:
+def station_timeline(readings: DataFrame, with_weather: bool = True) -> DataFrame:
     """Per station and hour, a case with its ``MEASURES``; computed once for the passes to come."""
-    timeline = station_hours(readings, **conditions()).withColumns(
+    weather = conditions() if with_weather else {}
+    timeline = station_hours(readings, **weather).withColumns(
         {
             "slot": slot_of("hour_match"),
             "previous_bikes": bikes_at(-1),
             "earlier_bikes": bikes_at(-2),
         }
     )
+    unknown = {name: F.lit(None).cast("double") for name in conditions() if name not in weather}
     outcomes = {"change": F.expr("bikes - previous_bikes"), "empty": F.expr("int(bikes = 0)")}
-    return materialize(timeline.drop("hour")).withColumns(outcomes)
+    return materialize(timeline.drop("hour")).withColumns(unknown | outcomes)
 
 
 def coming_hour_cases(timeline: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from docktide.sources.tables import Landed, union_all
 
 FILE_IDS = tuple(f"{kind}_file_id" for kind in KINDS)
 ARRIVALS = tuple(f"{kind}_landed_at" for kind in KINDS)
+STATUS_FACTS = ("collected_at", "entry_count")
 RUN_COLUMNS = (*SNAPSHOT_KEY, "collected_at", *FILE_IDS)
 
 
@@ -56,14 +57,15 @@ def files_around(runs: DataFrame, landed: Landed) -> Landed:
 
 
 def file_index(landed: Landed) -> DataFrame:
-    """All stamped writes without their documents, by ``kind``; status ones with their run time."""
+    """All stamped writes without their documents, by ``kind``; status ones with time and size."""
+    status_facts = ["metadata.collected_at", entry_count().alias("entry_count")]
     narrow = [
         stamped(snapshots).select(
             F.lit(kind).alias("kind"),
             *SNAPSHOT_KEY,
             "file_id",
             "landed_at",
-            *(["metadata.collected_at"] if kind == "status" else []),
+            *(status_facts if kind == "status" else []),
         )
         for kind, snapshots in landed.by_kind()
     ]
@@ -88,7 +90,7 @@ def pair_runs(landed: Landed, first_writes: bool = False) -> DataFrame:
         .agg(
             *(pick(_of_kind(kind, "file_id")).alias(f"{kind}_file_id") for kind in KINDS),
             *first_arrivals(),
-            pick_by("collected_at", _of_kind("status", "file_id")).alias("collected_at"),
+            *(pick_by(name, _of_kind("status", "file_id")).alias(name) for name in STATUS_FACTS),
             F.count("*").alias("write_count"),
         )
     )
@@ -104,9 +106,11 @@ def missing_kinds() -> Column:
 
 
 def hold_reason() -> Column:
-    """Why a paired run can't be transformed: ``incomplete``, ``bad_time``, or null if it can."""
-    return F.when(~F.col("complete"), "incomplete").when(
-        ~clock.is_readable("collected_at"), "bad_time"
+    """Why a paired run would give no rows, or null if it gives some."""
+    return (
+        F.when(~F.col("complete"), "incomplete")
+        .when(~clock.is_readable("collected_at"), "bad_time")
+        .when(F.col("entry_count") == 0, "no_stations")
     )
 
 

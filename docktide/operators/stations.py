@@ -9,6 +9,7 @@ from docktide.operators.file_checks import station_rosters
 from docktide.operators.flatten import DESCRIPTION_COLUMNS, info_entries, status_entries
 from docktide.operators.ordering import greatest_per_key, unchanged_stretches, with_greatest_before
 from docktide.operators.runs import latest_writes
+from docktide.session import as_lookup, checkpoint
 from docktide.sources.schemas import SNAPSHOT_KEY, STATION_KEY
 
 COUNT_COLUMNS = ("num_bikes_available", "num_docks_available")
@@ -114,9 +115,16 @@ def newest_landed_readings(status: DataFrame) -> DataFrame:
 
 def newest_stored_readings(readings: DataFrame) -> DataFrame:
     """Each station's latest reading in the history; ties go to most bikes, then most docks."""
+    # All readings of a snapshot share one time, so each distinct text is parsed only once.
+    texts = readings.select("collected_at").distinct()
+    times = as_lookup(checkpoint(texts.withColumn("instant", clock.instant("collected_at"))))
     # A station has few distinct counts, so this leaves little to sort.
-    counts = readings.where("station_id IS NOT NULL").groupBy(*STATION_KEY, *COUNT_COLUMNS)
-    timed = counts.agg(F.max(clock.instant("collected_at")).alias("observed_at"))
+    timed = (
+        readings.where("station_id IS NOT NULL")
+        .join(times, "collected_at")
+        .groupBy(*STATION_KEY, *COUNT_COLUMNS)
+        .agg(F.max("instant").alias("observed_at"))
+    )
     newest = greatest_per_key(timed, STATION_KEY, ["observed_at", *COUNT_COLUMNS])
     return newest.where("observed_at IS NOT NULL").select(
         "*",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.functions.paths import HOUR_FOLDERS
+from docktide.functions.paths import HOUR_FOLDERS, clock_folders
 from docktide.jobs import maintenance
 from docktide.jobs.transform import Transform
 from docktide.operators import history_checks
@@ -31,7 +31,8 @@ def scan_processed_day(
 ) -> DataFrame:
     """Store the history in hour folders and read one day back, with its folder values."""
     history = Warehouse.of(spark).history
-    history.load(read_readings(spark, data_dir).where(clock.is_readable("collected_at")))
+    readable = read_readings(spark, data_dir).where(clock.is_readable("collected_at"))
+    history.append_missing(readable.withColumns(clock_folders("collected_at")))
     return history.read_days(day, day).select(*READINGS.names, *HOUR_FOLDERS)
 
 

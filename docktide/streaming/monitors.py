@@ -8,7 +8,7 @@ from docktide.functions.paths import path_stamp, stamp_day
 from docktide.jobs.current_state import network_shard
 from docktide.operators.history_checks import with_utc_day
 from docktide.operators.ordering import with_greatest_before
-from docktide.operators.runs import ARRIVALS, entry_count, file_index, first_arrivals
+from docktide.operators.runs import ARRIVALS, STATUS_FACTS, entry_count, file_index, first_arrivals
 from docktide.operators.stations import observed_entries
 from docktide.session import checkpoint
 from docktide.sources import schemas
@@ -181,5 +181,5 @@ def watch_run_arrivals(
         )
         save_state(earliest.withColumns(verdict), runs, batch_id)
 
-    drain(file_index(arriving).drop("collected_at"), warehouse.stream_path("run_arrivals"), take)
+    drain(file_index(arriving).drop(*STATUS_FACTS), warehouse.stream_path("run_arrivals"), take)
     return runs

@@ -10,6 +10,7 @@ from docktide.operators.stations import observed_entries
 from docktide.sources import schemas
 from docktide.sources.folder_table import FolderTable
 from docktide.sources.schemas import DATE, DOUBLE, INSTANT, INT, LONG
+from docktide.sources.tables import spread
 from docktide.sources.warehouse import Warehouse
 from docktide.streaming.runner import drain
 
@@ -28,7 +29,7 @@ FORECAST = schemas.struct(
 
 def train_live_model(readings: DataFrame, warehouse: Warehouse) -> None:
     """Save a model that does without the weather and the hour before, as a status file must."""
-    model = BikesModel.fit(station_timeline(readings), list(PROFILE_FEATURES))
+    model = BikesModel.fit(station_timeline(readings, with_weather=False), list(PROFILE_FEATURES))
     model.save(warehouse.model_path(LIVE_MODEL))
 
 
@@ -55,7 +56,7 @@ def score_arrivals(status: DataFrame, warehouse: Warehouse) -> FolderTable:
     forecasts = warehouse.table("live_forecasts", stored, ["day"], ["file_id"])
 
     def take(batch: DataFrame, _: int) -> None:
-        scored = score_files(batch, model)
+        scored = score_files(spread(batch), model)
         forecasts.append_missing(scored.withColumn("day", clock.date_in("target_hour", "UTC")))
 
     drain(status, warehouse.stream_path("live_forecasts"), take)

@@ -1,6 +1,7 @@
 """The commands, as a scheduler would call them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == catalog().keys()
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in listed if f"`{name}`" not in documented] == []
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from docktide.functions.paths import HOUR_FOLDERS
+from docktide.jobs import transform as transform_job
 from docktide.jobs.transform import Call, Transform
 from docktide.sources import history
 from docktide.sources.documents import read_file_tree
@@ -61,6 +62,20 @@ def test_faulty_runs_are_held_and_faulty_files_reported(spark, warehouse):
     assert rows_of(reported.select("fault")) == [("bad_time",), ("null_station_id",)]
 
 
+def test_a_run_without_stations_is_left_alone_until_it_is_refetched(spark, warehouse, monkeypatch):
+    writes = [b.status([], file_id=1), *b.run()[1:]]
+    Transform(warehouse).landed_runs(b.landed(spark, writes))
+
+    checked = []
+    monkeypatch.setattr(transform_job, "gate_files", lambda files, _: checked.extend(files))
+    held = Transform(warehouse).landed_runs(b.landed(spark, writes))
+    assert rows_of(held.select("reason")) == [("no_stations",)]
+    assert [files.count() for files in checked] == [0, 0, 0]
+
+    assert Transform(warehouse).landed_runs(b.landed(spark, writes + b.run()[:1])).isEmpty()
+    assert bikes_by_snapshot(warehouse) == [(1, STAMP, 10)]
+
+
 def test_backfill_goes_by_the_stamp_and_folders_by_the_clock_digits(spark, warehouse, tmp_path):
     local_time = b.status([b.status_entry(1)], collected_at="2026-08-19T08:00:00-04:00")
     writes = [*b.run(NOON - DAY), local_time, *b.run()[1:], *b.run(NOON + DAY)]
