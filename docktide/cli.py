@@ -19,8 +19,9 @@ from docktide.jobs.hourly import run_hourly
 from docktide.jobs.transform import Call, Transform
 from docktide.operators.enrich import Matching
 from docktide.operators.responses import SELECTORS
+from docktide.operators.runs import within_days
 from docktide.plans import catalog
-from docktide.session import build_session
+from docktide.session import build_session, materialize
 from docktide.sources import documents, tables
 from docktide.sources.history import read_single_network_history
 from docktide.sources.outputs import FaultyInput
@@ -75,9 +76,11 @@ def transform_files(options: Namespace) -> None:
 
 def backfill(options: Namespace) -> None:
     """Transform the landed runs that the history lacks, optionally within a range of days."""
-    transform = _transform(options, options.strict)
-    held = transform.backfill(_landed(options), options.first_day, options.last_day)
-    _show_counts(held, "reason", "missing")
+    landed, days = _landed(options), (options.first_day, options.last_day)
+    if options.store:
+        # The transform makes several passes, and JSON should be parsed in only one.
+        landed = tables.Landed(*map(materialize, within_days(landed, *days)))
+    _show_counts(_transform(options, options.strict).backfill(landed, *days), "reason", "missing")
 
 
 def stream(options: Namespace) -> None:

@@ -17,7 +17,7 @@ from docktide.sources.tables import Landed, union_all
 
 FILE_IDS = tuple(f"{kind}_file_id" for kind in KINDS)
 ARRIVALS = tuple(f"{kind}_landed_at" for kind in KINDS)
-STATUS_FACTS = ("collected_at", "entry_count")
+STATUS_FACTS = ("path", "collected_at", "entry_count")
 RUN_COLUMNS = (*SNAPSHOT_KEY, "collected_at", *FILE_IDS)
 
 
@@ -57,8 +57,8 @@ def files_around(runs: DataFrame, landed: Landed) -> Landed:
 
 
 def file_index(landed: Landed) -> DataFrame:
-    """All stamped writes without their documents, by ``kind``; status ones with time and size."""
-    status_facts = ["metadata.collected_at", entry_count().alias("entry_count")]
+    """Stamped writes without their documents, by ``kind``; status ones with ``STATUS_FACTS``."""
+    status_facts = ["path", "metadata.collected_at", entry_count().alias("entry_count")]
     narrow = [
         stamped(snapshots).select(
             F.lit(kind).alias("kind"),
@@ -117,13 +117,8 @@ def hold_reason() -> Column:
 def backlog(landed: Landed, readings: DataFrame) -> DataFrame:
     """The status snapshots that ``readings`` lacks, and whether their other two files are there."""
     runs = pair_runs(landed).join(readings.select(SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "anti")
-    files = landed.status.select(
-        F.col("file_id").alias("status_file_id"),
-        F.col("path").alias("status_path"),
-        entry_count().alias("entry_count"),
-    )
-    return runs.join(files, "status_file_id").select(
-        *SNAPSHOT_KEY, "status_path", "entry_count", F.col("complete").alias("ready")
+    return runs.where("status_file_id IS NOT NULL").selectExpr(
+        *SNAPSHOT_KEY, "path AS status_path", "entry_count", "complete AS ready"
     )
 
 

@@ -54,6 +54,14 @@ def test_a_downloaded_payload_lands_unless_it_is_faulty(docktide, warehouse, tmp
     assert rows_of(warehouse.raw.read().select("object_key")) == [(b.key_of("status", NOON),)]
 
 
+def test_a_tree_of_json_files_is_backfilled_from_a_day_on(docktide, warehouse, tmp_path):
+    b.save_as_files(tmp_path, b.run(NOON - 24 * b.HOUR) + b.run())
+    options = ["--store", tmp_path, "--network-id=9", "--weather-zone=UTC"]
+    assert docktide("backfill", "--first-day=2026-08-19", *options) == 0
+    stored = warehouse.history.readings().select("network_id", "snapshot_id", "temperature")
+    assert rows_of(stored) == [(9, b.STAMP, 12.0)] * 2
+
+
 def test_an_imported_history_is_continued_and_queried(spark, docktide, warehouse, tmp_path, capsys):
     reading = b.readings(spark, [b.reading()])
     old_form = reading.drop("network_id").withColumnRenamed("weather_time", "hour")
