@@ -1,13 +1,21 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from importlib import resources
+from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docktide.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Some tens of megabytes, for rows of a few numbers.
@@ -39,6 +47,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_contexts_with_library = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -96,9 +106,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Use it for many rows, since later passes read only the columns they need, and in loops, since
     Spark then plans with the files' size rather than an estimate that grows with every join.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``materialize``, whose tables are removed when the block ends."""
+    folder = Location(spark, scratch_folder(spark, "workspace"))
+    try:
+        yield lambda rows: _written(rows, (folder / unique_name()).path)
+    finally:
+        folder.remove()
 
 
 def as_lookup(stored: DataFrame) -> DataFrame:
@@ -106,5 +124,32 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, also on executors that lack it."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, source in _modules(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    target = Location(spark, f"{scratch_folder(spark, 'library')}.zip")
+    target.write_bytes(packed.getvalue())
+    spark.sparkContext.addPyFile(target.uri())
+    _contexts_with_library.add(spark.sparkContext)
+
+
+def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
+    for child in folder.iterdir():
+        if child.is_dir():
+            yield from _modules(child, f"{name}/{child.name}")
+        elif child.name.endswith(".py"):
+            yield f"{name}/{child.name}", child.read_bytes()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -42,11 +42,14 @@ class Location:
         return [self._at(match.getPath()) for match in matches]
 
     def write_lines(self, lines: Iterable[str]) -> None:
-        """Write a small text file, which appears whole or not at all."""
+        self.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, which appears whole or not at all."""
         draft = self.parent / f"{self.name}.draft"
         stream = self._system.create(draft._path)
         try:
-            stream.write("".join(f"{line}\n" for line in lines).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
