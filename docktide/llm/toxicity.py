@@ -33,7 +33,7 @@ _LEAST_TOXIC_TEXTS = 2
 # A sentence without cues is held close to these log odds, or any long text would add up to toxic.
 _HARMLESS, _HOLD = -14.0, 10.0
 # With these penalties, a cue isn't worth its weight if it only explains one wrong label.
-_LASSO, _RIDGE = 0.2, 0.005
+_LASSO, _RIDGE = 0.35, 0.005
 
 
 class Sentences:
