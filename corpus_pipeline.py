@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docktide.llm.decontamination import drop_contaminated
 from docktide.llm.near_duplicates import drop_near_duplicates
-from docktide.llm.queries import GOOD_QUALITY, fit_quality, read, tokenize
+from docktide.llm.queries import GOOD_QUALITY, fit_quality, read
 from docktide.llm.repeated_passages import drop_repeated_passages
 from docktide.llm.tokenization import Tokenizer
 from docktide.session import materialize, workspace
@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, null for a null text, and whether they decode to its text."""
-    return tokenize(docs, Tokenizer.load())
+    return Tokenizer.load().tokenize(docs)
 
 
 STAGES = [

@@ -26,7 +26,7 @@ _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN = -1
 _UNKNOWN_PENALTY = 10.0
-_CACHED_LOOKUPS = 1 << 18
+_CACHED_LOOKUPS = 1 << 17
 
 
 class PieceModel:

@@ -63,7 +63,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return tokenize(read(spark, data_dir, "documents"), Tokenizer.load())
+    return Tokenizer.load().tokenize(read(spark, data_dir, "documents"))
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +85,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel.fit(training.join(good, "doc_id", "left_semi"), training)
 
 
-def tokenize(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``. A null text stays null."""
-    encoded = documents.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).alias("n_tokens"),
-        tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
-
-
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 

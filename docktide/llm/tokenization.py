@@ -5,6 +5,7 @@ order, and puts the texts' ids together from those of their words.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -12,15 +13,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from docktide.llm.piece_model import WORD_MARK, PieceModel
 from docktide.llm.texts import array_function, as_strings, slices
+from docktide.session import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+TOKENIZED = "doc_id bigint, token_ids array<int>, n_tokens int, round_trip boolean"
 
-# The more text shares a trie, the fewer of its words are new. This much needs about 100 MB.
-TRIE_BYTES = 6_000_000
+# The more text shares a trie, the fewer of its words are new. This much needs about 70 MB.
+TRIE_BYTES = 4_000_000
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -50,6 +53,30 @@ class Tokenizer:
         """
         return array_function(self._decode, "string")(ids)
 
+    def tokenize(self, documents: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text.
+
+        A null text has null ids and no tokens. Repeated rows stay repeated.
+        """
+        ship_library(documents.sparkSession)
+        texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+        return texts.mapInArrow(self._tokenize, TOKENIZED)
+
+    def _tokenize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], TRIE_BYTES):
+                texts = batch["text"][rows]
+                ids = _encoded(_parsed(self.model_file), texts)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][rows],
+                        "token_ids": ids,
+                        "n_tokens": pc.list_value_length(ids).fill_null(0),
+                        "round_trip": pc.equal(self._decode(ids), texts).fill_null(True),
+                    }
+                )
+                pa.default_memory_pool().release_unused()
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         model = _parsed(self.model_file)
         return pa.concat_arrays([_encoded(model, texts[rows]) for rows in slices(texts, TRIE_BYTES)])

@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from docktide.llm.piece_model import PieceModel
-from docktide.llm.queries import read, tokenize
+from docktide.llm.queries import read
 from docktide.llm.tokenization import Tokenizer
 from tests import builders
 from tests.llm import prose
@@ -27,7 +27,7 @@ def test_ids_equal_the_package_s_and_decode_to_the_text(spark, sample_data, toke
     texts = [row.text for row in read(spark, sample_data, "documents").collect()]
     texts += ["".join(random.choices("ab  the.\né世🦩", k=40)) for _ in range(300)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose.text(1, 50_000), "".join(prose.words(2, 20_000))]
-    found = sorted(tokenize(prose.documents(spark, enumerate(texts)), tokenizer).collect())
+    found = sorted(tokenizer.tokenize(prose.documents(spark, enumerate(texts))).collect())
     package = SentencePieceProcessor(model_proto=tokenizer.model_file)
     assert [row.token_ids for row in found] == package.encode(texts)
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in found)
@@ -57,9 +57,9 @@ def test_each_node_of_the_trie_is_scored_once(tokenizer):
 
 def test_nulls_word_marks_and_empty_tables(spark, tokenizer):
     rows = prose.with_clashing_columns(prose.documents(spark, [(None, None), (1, "a▁b")]))
-    found = tokenize(rows, tokenizer).select("doc_id", "n_tokens", "round_trip")
+    found = tokenizer.tokenize(rows).select("doc_id", "n_tokens", "round_trip")
     assert prose.unordered(found) == [(1, 2, False), (None, 0, True)]
-    assert tokenize(prose.documents(spark, []), tokenizer).isEmpty()
+    assert tokenizer.tokenize(prose.documents(spark, [])).isEmpty()
 
 
 def test_decoding_skips_what_is_no_text(spark, tokenizer):
