@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.models.profiles import ABSURD_BIKES, fit_profiles, slot_of, with_usual_values
+from docktide.models.profiles import fit_profiles, slot_of, with_usual_values
 from docktide.sources.schemas import STATION_KEY
 
 
@@ -26,7 +26,7 @@ def forecast_hours_from(
         F.max_by("bikes", "hour_match").alias("last_bikes"),
     )
     deviations = _with_usual_bikes(stations.join(profiles, STATION_KEY), "last_hour").withColumn(
-        "deviation", F.expr(f"if(last_bikes < {ABSURD_BIKES}, last_bikes - usual_bikes, 0)")
+        "deviation", F.expr("least(last_bikes, ceiling) - usual_bikes")
     )
     steps = deviations.withColumn("step", F.expr(f"explode(sequence(0, {hours - 1}))"))
     targets = steps.withColumn("hour_match", clock.hours_after(F.lit(cutoff), F.col("step")))

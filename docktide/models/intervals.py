@@ -2,11 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.models.next_hour import BikesModel
+from docktide.session import materialize
+from docktide.sources.schemas import STATION_KEY
+
+# An hour of day with fewer calibration cases than this takes the factor of all hours.
+ENOUGH_CASES = 30
 
 
 def forecast_with_intervals(
@@ -18,22 +23,43 @@ def forecast_with_intervals(
     """Forecast the hours from ``cutoff`` on, with ``low_bikes`` and ``high_bikes`` around each.
 
     This is split conformal prediction. The ``calibration`` period before the cut-off is kept from
-    training, and the error that a share of ``coverage`` of its cases stayed within becomes the
-    margin. Each local hour has its own, since rush hours are harder to foresee than nights. The
-    bounds are null for an hour of day of which that period has no case.
+    training, and errors are measured in units of each station's own *spread*, its usual error in
+    training. The multiple of that within which a share of ``coverage`` of the period's cases stayed
+    gives the margin. Each local hour has its own, since rush hours are harder to foresee than
+    nights. A new station's spread is the square root of its bikes, so every forecast gets a range.
     """
-    hour = F.col("hour_match")
-    model = BikesModel.fit(timeline.where(hour < cutoff - calibration))
-    unseen = timeline.where((hour >= cutoff - calibration) & F.isnotnull("previous_bikes"))
-    local_hour = clock.hour_in(hour, clock.LOCAL_ZONE)
-    forecasts = model.predict(unseen).withColumn("local_hour", local_hour)
-    margin = F.percentile_approx(F.expr("abs(predicted_bikes - bikes)"), coverage)
-    margins = forecasts.where(hour < cutoff).groupBy("local_hour").agg(margin.alias("margin"))
-    # There are at most 24 margins.
-    bounded = forecasts.where(hour >= cutoff).join(F.broadcast(margins), "local_hour", "left")
-    return bounded.selectExpr(
+    hour, training_end = F.col("hour_match"), cutoff - calibration
+    model = BikesModel.fit(timeline.where(hour < training_end))
+    forecasts = materialize(model.predict(timeline.where("previous_bikes IS NOT NULL")))
+    error = F.expr("abs(predicted_bikes - bikes)")
+    spreads = (
+        forecasts.where(hour < training_end)
+        .groupBy(STATION_KEY)
+        .agg(F.percentile_approx(error, coverage).alias("spread"))
+    )
+    # Counts are whole numbers, so even a perfect model is off by a fraction of a bike.
+    spread = F.coalesce("spread", F.sqrt("previous_bikes")) + 0.25
+    unseen = (
+        forecasts.where(hour >= training_end)
+        .join(spreads, STATION_KEY, "left")
+        .withColumns({"spread": spread, "local_hour": clock.hour_in(hour, clock.LOCAL_ZONE)})
+    )
+    factors = _hourly_factors(unseen.where(hour < cutoff), error / F.col("spread"), coverage)
+    margin = F.col("spread") * F.lit(factors)[F.col("local_hour")]
+    return unseen.where(hour >= cutoff).select(
         *timeline.columns,
         "predicted_bikes",
-        "predicted_bikes - if(margin > predicted_bikes, predicted_bikes, margin) AS low_bikes",
-        "predicted_bikes + margin AS high_bikes",
+        F.greatest(F.col("predicted_bikes") - margin, F.lit(0.0)).alias("low_bikes"),
+        (F.col("predicted_bikes") + margin).alias("high_bikes"),
     )
+
+
+def _hourly_factors(cases: DataFrame, error: Column, coverage: float) -> list[float]:
+    """The quantile of ``error`` for each of the 24 local hours; 1 if there are no cases at all."""
+    quantiles = cases.rollup("local_hour").agg(F.percentile_approx(error, coverage), F.count("*"))
+    found = {
+        local_hour: factor
+        for local_hour, factor, count in quantiles.collect()
+        if local_hour is None or count >= ENOUGH_CASES
+    }
+    return [found.get(local_hour, found.get(None, 1.0)) for local_hour in range(clock.HOURS_PER_DAY)]

@@ -9,14 +9,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
-from docktide.functions.measures import is_wet
+from docktide.functions.measures import finite, is_wet
 from docktide.models.profiles import fit_profiles, slot_of, with_usual_values
 from docktide.models.regression import NormalEquations, fit_logistic, linear_score
-from docktide.operators.hourly_values import station_hours
+from docktide.operators.hourly_values import STATION_ORDER, station_hours, with_valid_count
 from docktide.operators.ordering import greatest_per_key
 from docktide.operators.series import bikes_at
 from docktide.operators.weather import conditions
@@ -46,10 +46,6 @@ RISK_FEATURES = {
     "is_warm": "warmth",
 }
 
-# Jumps beyond this many bikes are mostly vans or feed errors. Their weight in training shrinks so
-# that no single row, however absurd, can bend the fit.
-ORDINARY_JUMP = 25
-
 
 def station_timeline(readings: DataFrame, with_weather: bool = True) -> DataFrame:
     """Per station and hour, a case with its ``MEASURES``; computed once for the passes to come."""
@@ -66,14 +62,20 @@ def station_timeline(readings: DataFrame, with_weather: bool = True) -> DataFram
     return materialize(timeline.drop("hour")).withColumns(unknown | outcomes)
 
 
-def coming_hour_cases(timeline: DataFrame) -> DataFrame:
-    """Per station, the case for the hour after its last one, in which the weather carries on."""
+def coming_hour_cases(readings: DataFrame) -> DataFrame:
+    """Per station, the case for the hour after its last one, in which the weather carries on.
+
+    Each task keeps only the stations' last two hours, so the history is scanned but not shuffled.
+    """
+    recency = F.dense_rank().over(Window.partitionBy(STATION_ORDER).orderBy(F.desc("hour_match")))
+    recent = with_valid_count(readings).withColumn("recency", recency).where("recency <= 2")
+    hours = station_hours(recent, **conditions()).withColumn("earlier_bikes", bikes_at(-1))
     coming = clock.hours_after("hour_match", 1)
-    return greatest_per_key(timeline, STATION_KEY, ["hour_match"]).select(
+    return greatest_per_key(hours, STATION_KEY, ["hour"]).select(
         *STATION_KEY,
         coming.alias("target_hour"),
         slot_of(coming).alias("slot"),
-        F.col("previous_bikes").alias("earlier_bikes"),
+        "earlier_bikes",
         F.col("bikes").alias("previous_bikes"),
         "temperature",
         "weather_code",
@@ -84,7 +86,7 @@ def with_features(cases: DataFrame, profiles: DataFrame, training: bool = False)
     """Add all features. Of a case's own hour they use only the calendar and the weather."""
     weather = {
         "wet": is_wet().cast("int"),
-        "warmth": F.expr("if(abs(temperature) <= 60, (temperature - 10) / 10, NULL)"),
+        "warmth": 2 * F.tanh((finite("temperature") - 10) / 20),
     }
     features = {
         name: F.expr(f"coalesce(double({feature}), 0)")
@@ -96,10 +98,15 @@ def with_features(cases: DataFrame, profiles: DataFrame, training: bool = False)
 
 
 def change_equations(timeline: DataFrame, profiles: DataFrame) -> NormalEquations:
-    """The regression of each hour's change in bikes, given the profiles of the same timeline."""
+    """The regression of each hour's change in bikes, given the profiles of the same timeline.
+
+    A jump by more bikes than the station ordinarily holds is likely a feed error. Its weight
+    shrinks, so that no single row, however absurd, can bend the fit.
+    """
     rows = with_features(timeline.where("change IS NOT NULL"), profiles, training=True)
-    jump = F.greatest(F.lit(ORDINARY_JUMP), *map(F.abs, ["change", *BIKE_FEATURES]))
-    weighted = rows.withColumn("weight", (ORDINARY_JUMP / jump) * (ORDINARY_JUMP / jump))
+    ordinary = F.col("ceiling") / 2
+    jump = F.greatest(ordinary, *map(F.abs, ["change", *BIKE_FEATURES]))
+    weighted = rows.withColumn("weight", F.pow(ordinary / jump, 2))
     return NormalEquations.of(weighted, list(BIKE_FEATURES), "change", "weight")
 
 

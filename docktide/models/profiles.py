@@ -3,15 +3,19 @@
 A slot with few observations leans on the same hour of all days, and that on the station's overall
 mean. Profiles keep sums and counts rather than means, so that a training row can take its own
 value out again and the models don't learn to trust a mean that contains the answer.
+
+Every row counts. So that a feed error can't swamp a mean, a value enters it as no more than its
+station's own ``ceiling``: twice the count that the station exceeds in one hour out of fifty.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.clock import HOURS_PER_DAY
+from docktide.operators.hourly_values import STATION_ORDER
 from docktide.sources.schemas import STATION_KEY
 
 SLOTS = 2 * HOURS_PER_DAY
@@ -20,8 +24,8 @@ SLOTS = 2 * HOURS_PER_DAY
 STATION_WEIGHT = 0.3
 HOUR_WEIGHT = 1.0
 
-# No station holds this many bikes. A larger value is a feed error and would swamp every mean.
-ABSURD_BIKES = 500
+# Above 23/24, so that a peak in one hour of each day is still ordinary.
+ORDINARY_SHARE = 0.98
 
 
 def slot_of(hour: Column | str) -> Column:
@@ -30,13 +34,19 @@ def slot_of(hour: Column | str) -> Column:
 
 
 def fit_profiles(series: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per station, with the totals of the ``measures`` overall and by ``slot``."""
-    sums = {f"{name}_sum": F.expr(f"sum({_plausible(name)})") for name in measures}
-    totals = sums | {f"{name}_count": F.expr(f"count({_plausible(name)})") for name in measures}
-    per_slot = series.groupBy(*STATION_KEY, "slot").agg(
+    """Per station its ``ceiling``, and the totals of the ``measures`` overall and by ``slot``."""
+    station = Window.partitionBy(STATION_ORDER)
+    is_ordinary = F.percent_rank().over(station.orderBy("bikes", "hour_match")) <= ORDINARY_SHARE
+    bounded = series.withColumn("ordinary", F.when(is_ordinary, F.col("bikes"))).withColumn(
+        "ceiling", 2.0 * F.max("ordinary").over(station) + 1
+    )
+    sums = {f"{name}_sum": F.expr(f"sum({_bounded(name)})") for name in measures}
+    totals = sums | {f"{name}_count": F.count(name) for name in measures}
+    per_slot = bounded.groupBy(*STATION_KEY, "ceiling", "slot").agg(
         F.struct(*(total.alias(name) for name, total in totals.items())).alias("totals")
     )
     return per_slot.groupBy(STATION_KEY).agg(
+        F.max("ceiling").alias("ceiling"),
         F.expr("map_from_entries(collect_list((slot, totals))) AS slots"),
         F.struct(*(F.sum(f"totals.{name}").alias(name) for name in totals)).alias("of_station"),
     )
@@ -57,12 +67,12 @@ def with_usual_values(
     return profiled.withColumns(totals).withColumns(usual).drop(*totals)
 
 
-def _plausible(measure: str) -> str:
-    return f"if(abs({measure}) < {ABSURD_BIKES}, double({measure}), NULL)"
+def _bounded(measure: str) -> str:
+    return f"(sign({measure}) * least(abs(double({measure})), ceiling))"
 
 
 def _usual(measure: str, leave_own_out: bool) -> Column:
-    own = _plausible(measure) if leave_own_out else "double(NULL)"
+    own = _bounded(measure) if leave_own_out else "double(NULL)"
 
     def total(part: str, own_part: str, levels: Sequence[str]) -> str:
         summed = " + ".join(f"coalesce({level}.{measure}_{part}, 0)" for level in levels)

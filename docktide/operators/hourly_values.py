@@ -1,11 +1,4 @@
-"""The history reduced to one value per station and hour, where most reports and models start.
-
-The rule is one aggregate, ``_latest_by_sorting``. But Spark can only compute the maximum of a text
-by sorting, and a station polled once an hour leaves that aggregate nothing to combine before its
-shuffle. So if the data allows, ``_latest_by_packing`` gives the same rows in half the time.
-"""
-
-from collections.abc import Sequence
+"""The history reduced to one value per station and hour, where most reports and models start."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +9,9 @@ from docktide.sources.schemas import STATION_KEY
 # The station key for sorting, which is fastest when its first column tells most rows apart.
 STATION_ORDER = ["station_id", "network_id"]
 
-BLOCK_HOURS = 16
-PACKED_COUNTS = 2**16
 
-_STAMP = r"\A\d{8}T\d{6}Z\z"
-_STAMP_AS_NUMBER = "bigint(left(snapshot_id, 8)) * 1000000 + bigint(substr(snapshot_id, 10, 6))"
+def with_valid_count(readings: DataFrame) -> DataFrame:
+    return readings.where("station_id IS NOT NULL AND num_bikes_available >= 0")
 
 
 def station_hours(readings: DataFrame, **measures: Column) -> DataFrame:
@@ -29,51 +20,15 @@ def station_hours(readings: DataFrame, **measures: Column) -> DataFrame:
     ``hour`` numbers ``hour_match``, so that windows can step by hours rather than rows. Of any
     further ``measures`` the largest among the hour's rows with a valid count is kept.
     """
-    valid = readings.where("station_id IS NOT NULL AND num_bikes_available >= 0").withColumns(
-        {"hour": clock.hour_number("hour_match"), "bikes": F.col("num_bikes_available"), **measures}
+    hour = clock.hour_number("hour_match")
+    latest = F.max(F.struct("snapshot_id", "num_bikes_available"))
+    # Spark takes the maximum of a text by sorting. With a hash in front, it compares one number.
+    hours = with_valid_count(readings).groupBy(
+        F.hash(*STATION_KEY, hour), *STATION_KEY, hour.alias("hour")
     )
-    latest = _latest_by_packing if _can_be_packed(valid) else _latest_by_sorting
-    hour_match = clock.hour_start(F.col("hour")).alias("hour_match")
-    return latest(valid, [*measures]).select(*STATION_KEY, hour_match, "hour", "bikes", *measures)
-
-
-def _latest_by_sorting(valid: DataFrame, measures: Sequence[str]) -> DataFrame:
-    bikes = F.max(F.struct("snapshot_id", "bikes"))["bikes"].alias("bikes")
-    return valid.groupBy("hour", *STATION_KEY).agg(bikes, *(F.max(m).alias(m) for m in measures))
-
-
-def _can_be_packed(valid: DataFrame) -> bool:
-    largest = valid.groupBy("snapshot_id").agg(F.max("bikes").alias("bikes"))
-    fits = F.col("snapshot_id").rlike(_STAMP) & (F.col("bikes") < PACKED_COUNTS)
-    return largest.where(~fits).isEmpty()
-
-
-def _latest_by_packing(valid: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Stamp and count share one number, and a block of hours shares one row in the shuffles."""
-    packed = valid.selectExpr(
-        *STATION_KEY,
-        f"floor(hour / {BLOCK_HOURS}) AS block",
-        f"pmod(hour, {BLOCK_HOURS}) AS place",
-        f"({_STAMP_AS_NUMBER}) * {PACKED_COUNTS} + bikes AS packed",
-        *measures,
-    )
-
-    def by_place(name: str) -> Column:
-        largest = (f"max({name}) FILTER (WHERE place = {place})" for place in range(BLOCK_HOURS))
-        return F.expr(f"array({', '.join(largest)}) AS {name}")
-
-    return (
-        packed.groupBy(*STATION_KEY, "block")
-        .agg(*map(by_place, ["packed", *measures]))
-        # What follows nearly always goes by station, and this is the cheapest moment to arrange it.
-        .repartition(*STATION_ORDER)
-        .sortWithinPartitions(*STATION_ORDER, "block")
-        .select(*STATION_KEY, "block", *measures, F.posexplode("packed").alias("place", "value"))
-        .where("value IS NOT NULL")
-        .selectExpr(
-            *STATION_KEY,
-            f"block * {BLOCK_HOURS} + place AS hour",
-            f"value % {PACKED_COUNTS} AS bikes",
-            *(f"{name}[place] AS {name}" for name in measures),
-        )
+    values = hours.agg(
+        latest["num_bikes_available"].alias("bikes"),
+        *(F.max(measure).alias(name) for name, measure in measures.items()),
     )
+    hour_match = clock.hour_start(F.col("hour")).alias("hour_match")
+    return values.select(*STATION_KEY, hour_match, "hour", "bikes", *measures)

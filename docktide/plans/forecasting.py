@@ -18,7 +18,9 @@ from docktide.sources.warehouse import Warehouse
 # Models learn from the hours before the cut-off and are judged on those from then on.
 CUTOFF = datetime(2026, 10, 23, tzinfo=UTC)
 
+# The model that is served, and the one that is trained only up to the cut-off in order to judge it.
 NEXT_HOUR_MODEL = "next_hour"
+EVALUATED_MODEL = "next_hour_evaluation"
 
 STATION_HOUR = [*STATION_KEY, "hour_match"]
 
@@ -47,7 +49,7 @@ def forecast_bikes_next_hour(
     """Train and save the next-hour model, then forecast the held-out hours with the saved one."""
     timeline = station_timeline(read_readings(spark, data_dir))
     is_past = F.col("hour_match") < cutoff
-    model_root = Warehouse.of(spark).model_path(NEXT_HOUR_MODEL)
+    model_root = Warehouse.of(spark).model_path(EVALUATED_MODEL)
     BikesModel.fit(timeline.where(is_past)).save(model_root)
     cases = timeline.where(~is_past & F.isnotnull("previous_bikes"))
     forecasts = BikesModel.load(spark, model_root).predict(cases)
@@ -103,13 +105,13 @@ def forecast_coming_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A warehouse that has no model yet gets one, trained on the whole history.
     """
-    timeline, warehouse = station_timeline(read_readings(spark, data_dir)), Warehouse.of(spark)
+    readings, warehouse = read_readings(spark, data_dir), Warehouse.of(spark)
     try:
         model = BikesModel.load(spark, warehouse.model_path(NEXT_HOUR_MODEL))
     except FileNotFoundError:
-        model = BikesModel.fit(timeline)
+        model = BikesModel.fit(station_timeline(readings))
         model.save(warehouse.model_path(NEXT_HOUR_MODEL))
-    forecasts = model.predict(coming_hour_cases(timeline)).selectExpr(
+    forecasts = model.predict(coming_hour_cases(readings)).selectExpr(
         *STATION_KEY, "target_hour", "previous_bikes AS bikes", "predicted_bikes"
     )
     return publish(forecasts, warehouse.table_path("coming_hour_forecasts"))

@@ -1,4 +1,4 @@
-"""Both ways of finding a station's hourly value follow the same rule."""
+"""A station's hourly value follows one rule, whatever the ids and counts look like."""
 
 from datetime import UTC, datetime
 from random import Random
@@ -6,21 +6,21 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.operators.hourly_values import PACKED_COUNTS, station_hours
+from docktide.operators.hourly_values import station_hours
 from tests import builders as b
 from tests.builders import HOUR
 from tests.comparing import rows_of
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 STAMPS = ["00000000T000000Z", "20261024T235959Z", "20261025T000000Z", "99999999T999999Z"]
-COUNTS = [None, -1, 0, 1, 30, PACKED_COUNTS - 1]
+COUNTS = [None, -1, 0, 1, 30, 2**16 - 1]
 
 
 @pytest.mark.parametrize(
     "ids, counts",
     [
         (STAMPS, COUNTS),
-        (STAMPS, [*COUNTS, PACKED_COUNTS]),
+        (STAMPS, [*COUNTS, 2**16]),
         ([*STAMPS, "20261025T000000Z\n"], COUNTS),
         ([*STAMPS, "", "manual"], [*COUNTS, 2**63 - 1]),
     ],
@@ -51,3 +51,8 @@ def test_the_largest_valid_count_of_the_latest_snapshot_wins(spark, ids, counts)
     ]
     values = station_hours(b.readings(spark, rows), size=F.col("capacity"))
     assert rows_of(values.select("station_id", "hour_match", "bikes", "size")) == sorted(expected)
+
+
+def test_building_the_plan_reads_no_row(spark):
+    unreadable = F.raise_error("A row was read").cast("string")
+    assert station_hours(b.readings(spark, [b.reading()]).withColumn("snapshot_id", unreadable)).columns

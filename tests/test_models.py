@@ -41,6 +41,24 @@ def commuter_data(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def sized_data(tmp_path_factory):
+    """Made-up networks named after their stations' mean bikes, with an absurd row and an outage."""
+    random = np.random.default_rng(5)
+    rows = [
+        b.reading(station, CUTOFF + hour * HOUR, max(0, round(size * level / 12)), network_id=size)
+        for size in (20, 100, 500, 5000)
+        for station in range(24)
+        for hour in range(-192, 24)
+        if not -12 <= hour < -6
+        for level in [random.normal(2 + commuter_bikes(station, hour), 1)]
+    ]
+    rows += [b.reading(0, CUTOFF - 50 * HOUR, 10**12, network_id=size) for size in (20, 500, 5000)]
+    folder = tmp_path_factory.mktemp("sizes")
+    messy.deliver({"processed_readings": b.arrow_table(READINGS, rows)}, folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["commuter_data", "sample_data"])
 def history(request):
     return request.getfixturevalue(request.param)
@@ -95,6 +113,21 @@ def test_day_ahead_beats_the_station_mean(spark, history):
     assert set(rows.groupby(["network_id", "station_id"]).hour_match.nunique()) == {24}
 
 
+def test_stations_of_every_size_are_forecast_well(spark, sized_data):
+    for size, rows in run(spark, "forecast_bikes_day_ahead", sized_data).groupby("network_id"):
+        assert mae(rows.predicted_bikes, rows.actual_bikes) < 0.2 * mae(size, rows.actual_bikes)
+    for _, rows in run(spark, "forecast_bikes_next_hour", sized_data).groupby("network_id"):
+        actual = rows.actual_bikes
+        assert mae(rows.predicted_bikes, actual) < 0.6 * mae(rows.previous_bikes, actual)
+
+
+def test_intervals_fit_every_size_of_station_despite_an_outage(spark, sized_data):
+    rows = run(spark, "forecast_next_hour_intervals", sized_data)
+    assert rows.notna().all(axis=None)
+    held = rows.actual_bikes.between(rows.low_bikes, rows.high_bikes).groupby(rows.network_id).mean()
+    assert held.tolist() == pytest.approx([0.8] * 4, abs=0.08)
+
+
 def test_stockout_risk_ranks_well_and_is_calibrated(spark, history):
     rows = run(spark, "predict_stockout_risk", history)
     of_empty, of_others = (rows.risk[rows.ran_empty == empty].values for empty in (True, False))
@@ -111,6 +144,7 @@ def test_the_coming_hour_is_forecast_by_the_latest_model(spark, commuter_data, w
 
     root = warehouse.model_path(NEXT_HOUR_MODEL)
     BikesModel(BikesModel.load(spark, root).profiles, weights={}).save(root)
+    run(spark, "forecast_bikes_next_hour", commuter_data)
     rows = run(spark, "forecast_coming_hour", commuter_data)
     assert (rows.predicted_bikes == rows.bikes).all()
 
