@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from math import sqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import geo
@@ -13,11 +13,12 @@ from docktide.functions.measures import has_occupancy, places
 from docktide.models.day_ahead import forecast_hours_from
 from docktide.operators.hourly_values import station_hours
 from docktide.operators.ordering import greatest_per_key
-from docktide.operators.proximity import station_positions
-from docktide.session import checkpoint
+from docktide.operators.proximity import StationGrid, station_positions
+from docktide.session import checkpoint, materialize
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import union_all
 
+SHIFT = ["network_id", "target_hour"]
 STATION_SHIFT = [*STATION_KEY, "target_hour"]
 
 
@@ -68,47 +69,71 @@ def forecast_imbalances(readings: DataFrame, now: datetime, policy: Policy) -> D
     )
 
 
-def match_moves(imbalances: DataFrame, max_distance_m: float, lot_size: int = 10_000) -> DataFrame:
-    """Pair surpluses with shortages, close ones first, so that no station overshoots its surplus.
+def match_moves(imbalances: DataFrame, max_distance_m: float) -> DataFrame:
+    """Pair surpluses with shortages, close ones first, until none that are left lie within reach.
 
-    Bikes are matched within small cubes, and what is left within ever larger ones, the last of
-    which have ``max_distance_m`` as their diagonal. These are also tried shifted, for stations that
-    a border kept apart. The work is a sort per pass; pairs of stations are never enumerated.
+    Bikes are first matched within ever larger cubes, the last of which have ``max_distance_m`` as
+    their diagonal. Then, over and over, each giver that is left joins the cube of its nearest taker.
+    No station overshoots its surplus, and the pairs of a crowded place are never enumerated.
     """
     widest = max_distance_m / sqrt(3)
-    passes = [(widest / 4, 0), (widest / 2, 0), *((widest, widest * n / 3) for n in range(3))]
     remaining = checkpoint(imbalances.withColumns(geo.cartesian()))
     planned = []
-    for side_m, shift_m in passes:
-        if planned:
-            remaining = checkpoint(_after(remaining, planned[-1]))
-        cube = ["network_id", "target_hour", *geo.CELL]
-        placed = remaining.withColumns(geo.grid_cell(side_m, shift_m))
-        # A crowded cube is dealt into lots, each with a fair share of givers and takers.
-        crowded = placed.groupBy(cube).agg(F.ceil(F.count("*") / lot_size).alias("lots"))
-        dealt = placed.join(crowded.where("lots > 1"), cube, "left")
-        lots = dealt.withColumn("lot", F.pmod(F.xxhash64("station_id"), "lots"))
-        planned.append(checkpoint(_match_within(lots, [*cube, "lot"])))
+
+    def plan(placed: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        moves = _match_within(placed, [*SHIFT, *geo.CELL], order)
+        distance = geo.great_circle_m("giver.lat", "giver.lon", "taker.lat", "taker.lon")
+        feasible = moves.withColumn("distance_m", distance).where(distance <= max_distance_m)
+        planned.append(materialize(feasible))
+        return materialize(_after(placed.select(remaining.columns), planned[-1]))
+
+    for side_m in (widest / 4, widest / 2, widest):
+        remaining = plan(remaining.withColumns(geo.grid_cell(side_m)), [])
+    positions = remaining.select(*STATION_KEY, "lat", "lon").distinct()
+    grid = StationGrid(positions, max_distance_m, crowd=512)
+    while not (offers := materialize(_offers(remaining, grid))).isEmpty():
+        # A cube's closest pair comes first on both sides, so every pass settles a station there.
+        order = [F.asc_nulls_last("distance_m"), "taker_id"]
+        remaining = plan(_beside_takers(remaining, offers, widest), order)
     return union_all(planned).select(
-        "network_id",
-        "target_hour",
+        *SHIFT,
         F.col("giver.station_id").alias("from_station_id"),
         F.col("taker.station_id").alias("to_station_id"),
         "bikes",
-        geo.great_circle_m("giver.lat", "giver.lon", "taker.lat", "taker.lon").alias("distance_m"),
+        "distance_m",
         F.col("giver.predicted_bikes").alias("from_predicted_bikes"),
         F.col("taker.predicted_bikes").alias("to_predicted_bikes"),
     )
 
 
-def _match_within(stations: DataFrame, group: Sequence[str]) -> DataFrame:
+def _offers(stations: DataFrame, grid: StationGrid) -> DataFrame:
+    """Each giver that has a taker in reach, with the nearest one's ``taker_id`` and distance."""
+    givers, takers = (stations.where(f"surplus {sign} 0").select(STATION_SHIFT) for sign in "><")
+    nearest = grid.nearest(givers, takers, SHIFT)
+    return nearest.selectExpr(*STATION_SHIFT, "other.station_id AS taker_id", "distance_m")
+
+
+def _beside_takers(stations: DataFrame, offers: DataFrame, side_m: float) -> DataFrame:
+    """Takers in their cubes, with their closest offer, and the offering givers in the same cubes."""
+    taker = [*SHIFT, "taker_id"]
+    takers = stations.where("surplus < 0").withColumns(
+        {**geo.grid_cell(side_m), "taker_id": F.col("station_id")}
+    )
+    closest = offers.groupBy(taker).agg(F.min("distance_m").alias("distance_m"))
+    givers = stations.join(offers, STATION_SHIFT).join(takers.select(*taker, *geo.CELL), taker)
+    return takers.join(closest, taker, "left").unionByName(givers)
+
+
+def _match_within(
+    stations: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Line up a group's spare bikes, and its missing ones, and hand the n-th to the n-th.
 
     Each station ends at some count on its side's line. Between two consecutive ends of either
     side, all bikes go from the next giver that ends to the next taker that ends.
     """
     gives = F.col("surplus") > 0
-    side = Window.partitionBy(*group).orderBy("lon", "lat", "station_id")
+    side = Window.partitionBy(*group).orderBy(*order, "lon", "lat", "station_id")
     lined_up = stations.withColumn(
         "end",
         F.when(gives, F.sum(F.expr("greatest(surplus, 0)")).over(side)).otherwise(

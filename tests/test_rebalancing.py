@@ -1,4 +1,4 @@
-"""Planned moves are short, needed at both ends, and leave little undone."""
+"""Planned moves are short, needed at both ends, and leave nothing undone within reach."""
 
 import numpy as np
 import pandas as pd
@@ -44,26 +44,37 @@ def test_only_open_stations_near_a_limit_need_a_van(spark):
     ]
 
 
-@pytest.mark.parametrize("lot_size", [10_000, 15])
-def test_moves_respect_distance_and_surplus(spark, lot_size):
+@pytest.mark.parametrize("spread", [0.01, 0.1])
+def test_moves_respect_distance_and_surplus_and_leave_no_pair_in_reach(spark, spread):
     random = np.random.default_rng(2)
     stations = pd.DataFrame(
         {
             "network_id": np.arange(600) % 2,
             "station_id": np.arange(600),
             "target_hour": NOON,
-            "lat": random.normal(48.85, 0.01, 600),
-            "lon": random.normal(2.35, 0.01, 600),
+            "lat": random.normal(48.85, spread, 600),
+            "lon": random.normal(2.35, spread, 600),
             "surplus": random.choice([-7, -3, -1, 1, 2, 8], 600),
         }
     )
     imbalances = b.table(spark, IMBALANCES, stations.to_dict("records"))
-    moves = match_moves(imbalances, 2000, lot_size).toArrow().to_pandas()
+    moves = match_moves(imbalances, 2000).toArrow().to_pandas()
 
     assert (moves.bikes > 0).all() and (moves.distance_m <= 2000).all()
     for end, sign in (("from_station_id", 1), ("to_station_id", -1)):
         assert (moves[end] % 2 == moves.network_id).all()
         moved = moves.groupby(end).bikes.sum()
         assert (moved <= sign * stations.surplus[moved.index]).all()
-    sides = stations.surplus.abs().groupby([stations.network_id, stations.surplus > 0]).sum()
-    assert moves.bikes.sum() > 0.75 * sides.unstack().min(axis=1).sum()
+
+    given, taken = (moves.groupby(end).bikes.sum() for end in ("from_station_id", "to_station_id"))
+    left = stations.surplus.sub(given, fill_value=0).add(taken, fill_value=0)
+    pairs = stations[left > 0].merge(stations[left < 0], on="network_id")
+    north, east = pairs.lat_x - pairs.lat_y, pairs.lon_x - pairs.lon_y
+    metres = 111_195 * np.hypot(north, east * np.cos(np.radians(pairs.lat_x - north / 2)))
+    assert (metres > 1999).all()
+
+
+def test_two_crowded_places_trade_all_their_bikes(spark):
+    rows = [(1, n, NOON, 48.85 + 0.02 * (n % 2), 2.35, 0.0, 3 - 6 * (n % 2)) for n in range(2000)]
+    moves = match_moves(b.table(spark, IMBALANCES, rows), 3000)
+    assert rows_of(moves.selectExpr("count(*)", "sum(bikes)")) == [(1000, 3000)]
