@@ -16,6 +16,11 @@ def is_wet(weather_code: str = "weather_code") -> Column:
     return F.col(weather_code).between(*WET_CODES)
 
 
+def is_closed() -> Column:
+    """Whether the station isn't reported as installed and renting. Never null."""
+    return F.expr("(is_installed = 1 AND is_renting = 1) IS NOT TRUE")
+
+
 def has_position() -> Column:
     """Whether ``lat`` and ``lon`` are on the globe and not the (0, 0) placeholder. Never null."""
     return F.expr("(abs(lat) <= 90 AND abs(lon) <= 180 AND (lat != 0 OR lon != 0)) IS TRUE")

@@ -1,24 +1,14 @@
 """Forecasts that need no training: the bar for every model."""
 
-from collections.abc import Iterator
 from datetime import datetime
-from itertools import chain, groupby, islice, starmap
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import HOURS_PER_DAY, hour_start
 from docktide.operators.hourly_values import STATION_ORDER
 from docktide.operators.series import bikes_at
-from docktide.sources import schemas
-from docktide.sources.schemas import DOUBLE, LONG, STATION_KEY
-
-_SMOOTHED = schemas.struct(
-    **dict.fromkeys([*STATION_KEY, "hour_count", "last"], LONG),
-    **dict.fromkeys(["level", "upcoming", "missed"], DOUBLE),
-)
+from docktide.sources.schemas import STATION_KEY
 
 
 def naive_errors(series: DataFrame, cutoff: datetime) -> DataFrame:
@@ -50,35 +40,33 @@ def seasonal_smoothing(
 ) -> DataFrame:
     """Run exponential smoothing with an additive daily season through each station's values.
 
-    Every step needs the one before, so Spark sorts each station's hourly values and a loop goes
-    through them. It keeps only the level and the 24 terms, however long the history is.
+    Every step needs the one before, so a station's values, at most one per hour, are folded in order.
     """
 
-    def smooth(values: Iterator[tuple[int, ...]]) -> tuple:
-        network_id, station_id, hour, bikes = next(values)
-        level, season, count, missed = float(bikes), [0.0] * HOURS_PER_DAY, 1, 0.0
-        for _, _, hour, bikes in values:
-            error = bikes - (level + season[hour % HOURS_PER_DAY])
-            level += level_rate * error
-            season[hour % HOURS_PER_DAY] += season_rate * error
-            count, missed = count + 1, missed + abs(error)
-        upcoming = season[(hour + 1) % HOURS_PER_DAY]
-        return network_id, station_id, count, hour, level, upcoming, missed
+    def state_of(level: Column, season: Column, missed: Column) -> Column:
+        return F.struct(level.alias("level"), season.alias("season"), missed.alias("missed"))
 
-    def smooth_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([column.to_numpy().tolist() for column in batch.columns] for batch in batches)
-        rows = chain.from_iterable(starmap(zip, columns))
-        states = (smooth(values) for _, values in groupby(rows, itemgetter(0, 1)))
-        while some := list(islice(states, 10_000)):
-            yield pa.record_batch(list(zip(*some)), names=_SMOOTHED.names)
+    def step(state: Column, value: Column) -> Column:
+        place, season = F.pmod(value["hour"], HOURS_PER_DAY).cast("int"), state["season"]
+        error = value["bikes"] - (state["level"] + season[place])
+        before, after = F.slice(season, 1, place), F.slice(season, place + 2, HOURS_PER_DAY)
+        terms = F.concat(before, F.array(season[place] + season_rate * error), after)
+        return state_of(state["level"] + level_rate * error, terms, state["missed"] + F.abs(error))
 
-    hourly = series.select(*STATION_KEY, "hour", "bikes").repartition(*STATION_ORDER)
-    in_order = hourly.sortWithinPartitions(*STATION_ORDER, "hour")
-    return in_order.mapInArrow(smooth_all, _SMOOTHED).select(
+    # The level starts at the first value, whose own step therefore changes nothing.
+    start = state_of(
+        F.expr("double(hours[0].bikes)"), F.array_repeat(F.lit(0.0), HOURS_PER_DAY), F.lit(0.0)
+    )
+    stations = series.groupBy(STATION_KEY).agg(
+        F.count("*").alias("hour_count"),
+        F.max("hour").alias("last"),
+        F.sort_array(F.collect_list(F.struct("hour", "bikes"))).alias("hours"),
+    )
+    return stations.withColumn("state", F.aggregate("hours", start, step)).select(
         *STATION_KEY,
         "hour_count",
         hour_start(F.col("last")).alias("last_hour"),
-        "level",
-        F.expr("level + upcoming AS next_forecast"),
-        F.expr("try_divide(missed, hour_count - 1) AS mae"),
+        "state.level",
+        F.expr(f"state.level + state.season[pmod(last + 1, {HOURS_PER_DAY})] AS next_forecast"),
+        F.expr("try_divide(state.missed, hour_count - 1) AS mae"),
     )

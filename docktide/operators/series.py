@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
+from docktide.functions.measures import is_closed, places
 from docktide.operators.flatten import with_weather_description
 from docktide.operators.hourly_values import STATION_ORDER, station_hours
 from docktide.operators.weather import hourly_conditions
@@ -67,8 +68,12 @@ def empty_episodes(series: DataFrame) -> DataFrame:
     )
 
 
-def motionless_stretches(series: DataFrame, min_hours: int = 12) -> DataFrame:
-    """Unbroken stretches of ``min_hours`` or more in which a station kept the same bikes, not 0."""
+def motionless_stretches(readings: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Unbroken stretches of ``min_hours`` or more in which a station kept the same bikes, not 0.
+
+    ``closed_hours`` tells a station that was closed from one that was open but stuck.
+    """
+    series = station_hours(readings, closed=is_closed())
     marked = series.withColumn("moved", ~bikes_at(-1).eqNullSafe(F.col("bikes")))
     return (
         marked.withColumn("stretch", F.count_if("moved").over(by_station_hour()))
@@ -78,33 +83,50 @@ def motionless_stretches(series: DataFrame, min_hours: int = 12) -> DataFrame:
             F.max("hour_match").alias("last_hour"),
             F.count("*").alias("hour_count"),
             F.max("bikes").alias("bikes"),
+            F.count_if("closed").alias("closed_hours"),
         )
         .where((F.col("hour_count") >= min_hours) & (F.col("bikes") > 0))
         .drop("stretch")
     )
 
 
-def lost_pickups(series: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
-    """Per station that ran empty, the pickups it had and an estimate of those that it missed.
+def lost_pickups(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
+    """Per station that ran empty while open, its pickups and an estimate of those that it missed.
 
     An hour that began empty is credited with the station's mean pickups in the hours that began
     with bikes, at the same local hour and on the same kind of day. ``unknown_hours`` have none to
     compare with and add nothing, so the estimate errs on the low side.
+
+    Two kinds of hour are only counted: ``closed_hours`` began or ended closed, and
+    ``implausible_hours`` with more bikes than the station's capacity or, where that is unknown,
+    than twice its median places.
     """
+    series = station_hours(readings, closed=is_closed(), capacity=F.col("capacity"), places=places())
+    usual_places = F.median("places").over(Window.partitionBy(STATION_ORDER))
+    room = F.when(F.col("capacity") > 0, F.col("capacity")).otherwise(2 * usual_places)
+    flagged = series.withColumn("implausible", (F.col("bikes") > room).eqNullSafe(True))
+    at_either_end = {
+        flag: F.col(flag) | F.lag(flag).over(by_station_hour()) for flag in ("closed", "implausible")
+    }
     slots = (
-        hourly_changes(series)
+        hourly_changes(flagged.withColumns(at_either_end))
+        .withColumn("counts", F.expr("NOT (closed OR implausible)"))
         .groupBy(
             *STATION_KEY, clock.hour_in("hour_match", zone), clock.is_weekend_in("hour_match", zone)
         )
         .agg(
-            F.expr("count_if(previous_bikes = 0) AS empty"),
-            F.expr("count_if(previous_bikes > 0) AS stocked"),
-            F.expr("sum(double(greatest(-change, 0))) AS taken"),
+            F.expr("count_if(counts AND previous_bikes = 0) AS empty"),
+            F.expr("count_if(counts AND previous_bikes > 0) AS stocked"),
+            F.expr("sum(if(counts, double(greatest(-change, 0)), 0)) AS taken"),
+            F.expr("count_if(closed) AS closed"),
+            F.expr("count_if(implausible AND NOT closed) AS implausible"),
         )
     )
     stations = slots.groupBy(STATION_KEY).agg(
         F.sum("empty").alias("empty_hours"),
         F.expr("sum(if(stocked = 0, empty, 0)) AS unknown_hours"),
+        F.sum("closed").alias("closed_hours"),
+        F.sum("implausible").alias("implausible_hours"),
         F.sum("taken").alias("pickups"),
         F.expr("sum(if(stocked = 0, 0, empty * taken / stocked)) AS lost_pickups"),
     )

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.paths import stamp_day
-from docktide.operators.file_checks import station_rosters
 from docktide.operators.flatten import DESCRIPTION_COLUMNS, info_entries, status_entries
 from docktide.operators.ordering import greatest_per_key, unchanged_stretches, with_greatest_before
-from docktide.operators.runs import latest_writes
+from docktide.operators.runs import entry_count, latest_writes
 from docktide.session import as_lookup, checkpoint
-from docktide.sources.schemas import SNAPSHOT_KEY, STATION_KEY
+from docktide.sources.schemas import SNAPSHOT_KEY, STATION_KEY, STATIONS
 
 COUNT_COLUMNS = ("num_bikes_available", "num_docks_available")
 
@@ -41,18 +40,26 @@ def description_versions(info: DataFrame) -> DataFrame:
 
 
 def roster_changes(info: DataFrame) -> DataFrame:
-    """Stations ``added`` or ``removed`` between a network's consecutive non-empty snapshots."""
-    rosters = station_rosters(info).select(
-        *SNAPSHOT_KEY, F.struct("snapshot_id", "station_ids").alias("roster")
-    )
+    """Stations ``added`` or ``removed`` between a network's consecutive non-empty snapshots.
+
+    Only ids of snapshots and files are put in order. The lists are then joined by file, so a
+    network that is polled often spreads over as many tasks as it has files.
+    """
+    writes = info.select("file_id", "network_id", "path", entry_count().alias("entry_count"))
+    current = latest_writes(writes).where("entry_count > 0")
+    files = current.select(*SNAPSHOT_KEY, F.struct("snapshot_id", "file_id").alias("file"))
     compared = with_greatest_before(
-        rosters, "previous", "roster", ["network_id"], ["snapshot_id"], stamp_day("snapshot_id")
+        files, "previous", "file", ["network_id"], ["snapshot_id"], stamp_day("snapshot_id")
     )
+    for side in ("file", "previous"):
+        ids = F.array_compact(f"{STATIONS}.station_id").alias(f"{side}_ids")
+        keyed = compared.withColumn("file_id", F.col(f"{side}.file_id"))
+        compared = keyed.join(info.select("file_id", ids).hint("merge"), "file_id")
     events = F.create_map(
         F.lit("added"),
-        F.array_except("roster.station_ids", "previous.station_ids"),
+        F.array_except("file_ids", "previous_ids"),
         F.lit("removed"),
-        F.array_except("previous.station_ids", "roster.station_ids"),
+        F.array_except("previous_ids", "file_ids"),
     )
     return compared.select(
         *SNAPSHOT_KEY,

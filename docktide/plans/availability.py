@@ -68,9 +68,9 @@ def unusable_docks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose bikes didn't move for 12 hours or more, as with broken bikes or terminals."""
-    return series.motionless_stretches(station_hours(read_readings(spark, data_dir)))
+    return series.motionless_stretches(read_readings(spark, data_dir))
 
 
 def estimate_lost_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that each station missed by standing empty, which ranks where more bikes pay."""
-    return series.lost_pickups(station_hours(read_readings(spark, data_dir)))
+    return series.lost_pickups(read_readings(spark, data_dir))
