@@ -25,6 +25,7 @@ from docktide.session import build_session, materialize
 from docktide.sources import documents, tables
 from docktide.sources.history import read_single_network_history
 from docktide.sources.outputs import FaultyInput
+from docktide.sources.raw_store import read_store
 from docktide.sources.schemas import KINDS, WEATHER_CODES
 from docktide.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from docktide.sources.weather_codes import builtin_codes
@@ -48,10 +49,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def extract_responses(options: Namespace) -> None:
-    """Validate logged feed responses and land the sound ones as JSON."""
+    """Validate logged feed responses and land the sound ones as JSON, reporting their keys."""
     responses = tables.read_responses(_session(options), options.data)
     verdicts = extract(responses, _warehouse(options), options.selector, options.strict)
     _show_counts(verdicts, "kind", "fault")
+    if options.report:
+        verdicts.write.parquet(options.report)
+    else:
+        verdicts.where("fault IS NULL").select("network_id", "object_key").show(truncate=False)
 
 
 def land_payload(options: Namespace) -> None:
@@ -69,18 +74,18 @@ def hourly(options: Namespace) -> None:
 
 
 def transform_files(options: Namespace) -> None:
-    """Enrich one run's three JSON files, unless its snapshot is stored already."""
+    """Enrich one run, given by three JSON files or landed keys, unless it is stored already."""
     call = Call(options.network_id, options.status_path, options.info_path, options.weather_path)
     _transform(options, strict=True).files([call]).show(truncate=False)
 
 
 def backfill(options: Namespace) -> None:
     """Transform the landed runs that the history lacks, optionally within a range of days."""
-    landed, days = _landed(options), (options.first_day, options.last_day)
-    if options.store:
-        # The transform makes several passes, and JSON should be parsed in only one.
-        landed = tables.Landed(*map(materialize, within_days(landed, *days)))
-    _show_counts(_transform(options, options.strict).backfill(landed, *days), "reason", "missing")
+    days = options.first_day, options.last_day
+    landed = _landed(options, days=days)
+    outcome = _transform(options, options.strict).backfill(landed, *days)
+    print(f"Snapshots stored: {outcome.stored.count()}")
+    _show_counts(outcome.held, "reason", "missing")
 
 
 def stream(options: Namespace) -> None:
@@ -90,7 +95,7 @@ def stream(options: Namespace) -> None:
         ingestion.enrich_arrivals(_landed(options, streaming=True), _transform(options))
     elif options.job == "runs":
         monitors.watch_run_arrivals(_landed(options, streaming=True), warehouse)
-    elif options.store:
+    elif not options.data:
         raise SystemExit(f"The {options.job} stream reads tables and needs --data")
     else:
         table = "feed_responses" if options.job == "land" else "status_snapshots"
@@ -168,6 +173,7 @@ def build_parser() -> ArgumentParser:
 
     options = add("extract", extract_responses, _warehouse_option, _data_option, _strict_option)
     options.add_argument("selector", choices=SELECTORS, help="'both' is status and info")
+    options.add_argument("--report", help="a new folder for every response's key or fault")
 
     options = add("land", land_payload, *transforming, _network_option)
     options.add_argument("kind", choices=KINDS)
@@ -229,9 +235,12 @@ def _strict_option(parser: ArgumentParser) -> None:
 
 
 def _landed_options(parser: ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
+    source = parser.add_mutually_exclusive_group()
     source.add_argument("--data", help="a folder of Parquet tables")
-    source.add_argument("--store", help="a folder with one network's JSON files in raw/<kind>")
+    source.add_argument(
+        "--store",
+        help="a warehouse, by default the same one, or a folder with JSON files in raw/<kind>",
+    )
     _network_option(parser)
 
 
@@ -264,10 +273,15 @@ def _transform(options: Namespace, strict: bool = False) -> Transform:
     return Transform(_warehouse(options), _codes(options), matching, strict)
 
 
-def _landed(options: Namespace, streaming: bool = False) -> tables.Landed:
+def _landed(
+    options: Namespace, streaming: bool = False, days: tuple[date, date] = (date.min, date.max)
+) -> tables.Landed:
     spark = _session(options)
-    if options.store:
-        return documents.read_file_tree(spark, options.store, options.network_id, streaming)
+    if not options.data:
+        store = options.store or options.warehouse
+        landed = read_store(spark, store, options.network_id, streaming, days)
+        # The batch jobs make several passes, and JSON should be parsed in only one.
+        return landed if streaming else within_days(landed, *days).stored_by(materialize)
     if streaming:
         return tables.stream_landed(spark, options.data, options.files_per_batch)
     return tables.read_landed(spark, options.data)

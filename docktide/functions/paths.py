@@ -1,6 +1,7 @@
 """Snapshot stamps, and the folders and object keys named after them."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def stamp_day(stamp: Column | str) -> Column:
     return F.substring(stamp, 1, 8)
 
 
+def day_digits(day: date) -> str:
+    """A date as the ``YYYYMMDD`` of its stamps."""
+    return day.isoformat().replace("-", "")
+
+
 def hour_folders(stamp: Column | str) -> dict[str, Column]:
     """The zero-padded year, month, day and hour of a stamp."""
     return {

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from docktide.jobs.gates import set_responses_aside
+from docktide.jobs.gates import fail_on_faulty_responses, set_responses_aside
 from docktide.operators.responses import documents_to_land, landing_verdicts, select_responses
 from docktide.session import checkpoint
 from docktide.sources.warehouse import Warehouse
+from docktide.threads import together
 
 
 def extract(
@@ -23,6 +24,11 @@ def extract(
         strict: Fail before landing anything if a response is rejected.
     """
     verdicts = checkpoint(landing_verdicts(select_responses(responses, selector)))
-    set_responses_aside(verdicts, warehouse, strict)
-    warehouse.raw.land(documents_to_land(verdicts))
+    if strict:
+        fail_on_faulty_responses(verdicts)
+    together(
+        warehouse.spark,
+        lambda: set_responses_aside(verdicts, warehouse),
+        lambda: warehouse.raw.land(documents_to_land(verdicts)),
+    )
     return verdicts.select("response_id", "network_id", "kind", "object_key", "fault")

@@ -1,25 +1,35 @@
 """Quality gates. Each sets faulty input aside with its fault, or in strict mode fails on it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docktide.functions import clock
 from docktide.operators.file_checks import faulty_files
 from docktide.operators.responses import check_shapes, faulty_responses
+from docktide.session import checkpoint
+from docktide.sources.filesystem import Location
 from docktide.sources.folder_table import FolderTable
 from docktide.sources.outputs import fail_on_faults, quarantine
-from docktide.sources.tables import Landed
+from docktide.sources.tables import Landed, union_all
 from docktide.sources.warehouse import Warehouse
 
 
 def gate_responses(responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> FolderTable:
     """Check the transport status and shape of feed responses; return the quarantine table."""
-    return set_responses_aside(check_shapes(responses), warehouse, strict)
+    checked = check_shapes(responses)
+    if strict:
+        fail_on_faulty_responses(checked)
+    return set_responses_aside(checked, warehouse)
+
+
+def fail_on_faulty_responses(checked: DataFrame) -> None:
+    faulty = faulty_responses(checked).select("response_id", "kind", "fault")
+    fail_on_faults(faulty, "faulty responses")
 
 
-def set_responses_aside(checked: DataFrame, warehouse: Warehouse, strict: bool) -> FolderTable:
+def set_responses_aside(checked: DataFrame, warehouse: Warehouse) -> FolderTable:
     """Keep the checked responses that have a ``fault``, bodies included, once each."""
     faulty = faulty_responses(checked)
-    if strict:
-        fail_on_faults(faulty.select("response_id", "kind", "fault"), "faulty responses")
     return quarantine(faulty, warehouse.quarantine_path("responses"), ["response_id"], "fetched_at")
 
 
@@ -29,3 +39,43 @@ def gate_files(landed: Landed, warehouse: Warehouse, strict: bool = False) -> Fo
     if strict:
         fail_on_faults(faulty.select("kind", "path", "fault"), "faulty files")
     return quarantine(faulty, warehouse.quarantine_path("files"), ["kind", "file_id"], "landed_at")
+
+
+def gate_new_files(landed: Landed, warehouse: Warehouse) -> None:
+    """Like ``gate_files``, without reading the documents that an earlier start has checked.
+
+    What was checked is noted as one digest of file ids per kind and hour of landing. An hour is
+    checked whenever its digest is new, so it doesn't matter in which order ids or files arrive.
+    """
+    hour = clock.hour_number("landed_at").alias("hour")
+    writes = union_all(
+        files.select(F.lit(kind).alias("kind"), hour, "file_id", "landed_at")
+        for kind, files in landed.by_kind()
+    )
+    digests = writes.groupBy("kind", "hour").agg(
+        F.bit_xor(F.xxhash64("file_id", "landed_at")).alias("digest"),
+        F.min("file_id").alias("least"),
+        F.max("file_id").alias("greatest"),
+    )
+    notes = Location(warehouse.spark, warehouse.table_path("checked_files"))
+    if notes.exists():
+        noted = warehouse.spark.read.schema(digests.schema).parquet(notes.path)
+        digests = checkpoint(digests.join(noted, digests.columns, "left_anti"))
+        ranges = digests.groupBy("kind").agg(F.array(F.min("least"), F.max("greatest"))).collect()
+        if not ranges:
+            return
+        landed = _of_hours(landed, digests, dict(ranges))
+    gate_files(landed, warehouse)
+    # A plain append will do, since a note that is lost only has its hour checked again.
+    digests.write.parquet(notes.path, mode="append")
+
+
+def _of_hours(landed: Landed, hours: DataFrame, id_ranges: dict[str, list[int]]) -> Landed:
+    """The files that landed in ``hours``. The ranges of their ids let Parquet skip most others."""
+
+    def of_kind(kind: str) -> DataFrame:
+        near = getattr(landed, kind).where(F.col("file_id").between(*id_ranges.get(kind, (1, 0))))
+        own_hours = hours.where(F.col("kind") == kind)
+        return near.join(own_hours, clock.hour_number("landed_at") == F.col("hour"), "left_semi")
+
+    return Landed.of(of_kind)

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from docktide.functions.paths import path_stamp
 from docktide.jobs.extract import extract
 from docktide.jobs.transform import Transform
-from docktide.session import checkpoint
+from docktide.session import as_lookup, checkpoint
 from docktide.sources.raw_store import all_kinds_of, as_landed, with_raw_folders
-from docktide.sources.tables import Landed
+from docktide.sources.schemas import SNAPSHOT_KEY
 
 
 def run_hourly(responses: DataFrame, transform: Transform) -> DataFrame:
@@ -14,10 +15,14 @@ def run_hourly(responses: DataFrame, transform: Transform) -> DataFrame:
 
     The transform reads from the raw store, so a retried feed completes a run whose other kinds
     landed earlier. Its hours come from all accepted responses, landed now or before, so that a
-    restart after the landing picks up the same work. No other raw folder is read.
+    restart after the landing picks up the same work. No other raw folder is read, and the
+    documents of stored runs aren't parsed.
     """
     raw = transform.warehouse.raw
     verdicts = extract(responses, transform.warehouse, "all", transform.strict)
     folders = raw.folders_of(with_raw_folders(verdicts.where("fault IS NULL")))
-    landed = as_landed(raw.read(all_kinds_of(folders)))
-    return transform.landed_runs(Landed(*map(checkpoint, landed)))
+    lines = raw.read(all_kinds_of(folders)).withColumn("snapshot_id", path_stamp("object_key"))
+    if not transform.warehouse.history.is_new():
+        unstored = transform.unstored(lines.select(SNAPSHOT_KEY).distinct())
+        lines = lines.join(as_lookup(unstored), SNAPSHOT_KEY, "left_semi")
+    return transform.landed_runs(as_landed(lines).stored_by(checkpoint)).held

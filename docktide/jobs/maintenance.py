@@ -9,7 +9,7 @@ from docktide.jobs.transform import Transform
 from docktide.operators.runs import RUN_COLUMNS, pair_runs
 from docktide.operators.weather import weather_donors, with_donated_weather
 from docktide.session import checkpoint
-from docktide.sources.history import History, in_id_ranges
+from docktide.sources.history import History, with_hour_folders
 from docktide.sources.schemas import NETWORK_HOUR_KEY, SNAPSHOT_KEY
 from docktide.sources.tables import Landed
 
@@ -22,8 +22,7 @@ def replace_snapshots(landed: Landed, transform: Transform) -> DataFrame:
     history = transform.warehouse.history
     history.recover()
     runs = checkpoint(pair_runs(landed).where("complete").select(*RUN_COLUMNS))
-    stored = history.read().where(in_id_ranges(runs)).select(*SNAPSHOT_KEY, *HOUR_FOLDERS)
-    old_places = checkpoint(stored.distinct().join(runs, SNAPSHOT_KEY, "left_semi"))
+    old_places = checkpoint(history.places_of(runs).join(runs, SNAPSHOT_KEY, "left_semi"))
     rows = checkpoint(transform.rows_of(runs.join(old_places, SNAPSHOT_KEY, "left_semi"), landed))
     replaced = rows.select(SNAPSHOT_KEY).distinct()
     # A refetched file may bear another time, which moves its snapshot to another folder.
@@ -43,8 +42,7 @@ def repair_weather(history: History, max_age_hours: int = 3) -> None:
     repairs = checkpoint(gaps.join(weather_donors(stored, max_age_hours), NETWORK_HOUR_KEY))
     folders = history.folders_of(repairs)
     donors = repairs.drop(*HOUR_FOLDERS).dropDuplicates(NETWORK_HOUR_KEY)
-    affected = stored.where(history.folder_name().isin(folders))
-    history.write(with_donated_weather(affected, donors), superseding=folders)
+    history.write(with_donated_weather(history.read(folders), donors), superseding=folders)
 
 
 def compact_days(history: History, first_day: date, last_day: date) -> None:
@@ -55,8 +53,12 @@ def compact_days(history: History, first_day: date, last_day: date) -> None:
 
 
 def compact_into(readings: DataFrame, history: History) -> None:
-    """Write the distinct ``readings`` into few files of another history, leaving the source alone.
+    """Write the distinct ``readings`` into few files of a history, which may be their source.
 
-    Snapshots that the other history holds already are skipped, so a second start adds nothing.
+    A snapshot that the history holds already isn't added again, but is compacted where it lies.
     """
-    history.load(readings.distinct())
+    rows, place = with_hour_folders(readings), [*SNAPSHOT_KEY, *HOUR_FOLDERS]
+    stored = history.read_beside(rows)
+    missing = rows.join(stored.select(place).distinct(), place, "left_anti")
+    kept = stored.unionByName(missing, allowMissingColumns=True).distinct()
+    history.write(kept, superseding=history.folders_of(stored))

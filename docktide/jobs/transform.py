@@ -6,25 +6,32 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docktide.functions.paths import GIVEN_SCHEME, HADOOP_SCHEME, clock_folders
-from docktide.jobs.gates import gate_files
+from docktide.jobs.gates import gate_new_files
 from docktide.operators import runs as run_lists
 from docktide.operators.enrich import Matching, enrich_runs
+from docktide.operators.ordering import greatest_per_key
 from docktide.session import checkpoint
 from docktide.sources.documents import read_named_files
 from docktide.sources.outputs import fail_on_faults, publish, read_published
-from docktide.sources.schemas import READINGS, SNAPSHOT_KEY, TRANSFORM_CALLS
+from docktide.sources.raw_store import as_landed
+from docktide.sources.schemas import KINDS, READINGS, SNAPSHOT_KEY, TRANSFORM_CALLS
 from docktide.sources.tables import Landed
 from docktide.sources.warehouse import Warehouse
 from docktide.sources.weather_codes import builtin_codes
+from docktide.threads import together
 
 HELD_RUNS = "held_runs"
 CALL_REPORT = ("call_id", *SNAPSHOT_KEY, "outcome", "failure")
 
 
 class Call(NamedTuple):
-    """The three JSON files of one run. ``s3://`` and ``s3a://`` paths are both accepted."""
+    """The three documents of one run: JSON files, or the object keys that the extract reported.
+
+    ``s3://`` and ``s3a://`` paths are both accepted.
+    """
 
     network_id: int
     status_path: str
@@ -35,6 +42,13 @@ class Call(NamedTuple):
         return self.network_id, getattr(self, f"{kind}_path").replace(GIVEN_SCHEME, HADOOP_SCHEME)
 
 
+class Outcome(NamedTuple):
+    """The runs that one start ``stored``, with their folder values, and all that are ``held``."""
+
+    stored: DataFrame
+    held: DataFrame
+
+
 @dataclass(frozen=True)
 class Transform:
     """The ways of starting the transform. They choose runs differently and store them alike.
@@ -51,29 +65,38 @@ class Transform:
     matching: Matching = Matching()
     strict: bool = False
 
-    def landed_runs(self, landed: Landed) -> DataFrame:
-        """Store every run of ``landed`` that is new and ready; return the report of held runs.
+    def landed_runs(self, landed: Landed) -> Outcome:
+        """Store every run of ``landed`` that is new and ready, and report the held ones.
 
-        Faulty files are reported, but their usable rows are kept. A run that lacks a kind, a
-        readable time or any station is held, and is picked up by a later start once that is mended.
+        Every write is checked once. Faulty ones are reported, but their usable rows are kept. A run
+        that lacks a kind, a readable time or any station is held. It stays in the report until a
+        later start finds it mended.
         """
         paired = run_lists.pair_runs(landed).select(
             *run_lists.RUN_COLUMNS, run_lists.hold_reason().alias("reason")
         )
-        runs = self.unstored(paired)
+        runs = self.unstored(self._with_earlier_held(paired))
         if self.strict:
-            fail_on_faults(runs.where("reason = 'bad_time'"), "runs with an unreadable time")
-        gate_files(run_lists.files_around(self._not_held_before(runs), landed), self.warehouse)
-        self.store(runs.where("reason IS NULL"), landed)
-        held = runs.where("reason IS NOT NULL").withColumn("missing", run_lists.missing_kinds())
-        return publish(held, self.warehouse.report_path(HELD_RUNS))
+            untimed = runs.where("is_current AND reason = 'bad_time'")
+            fail_on_faults(untimed, "runs with an unreadable time")
+        ready = runs.where("reason IS NULL")
+        held = greatest_per_key(runs, SNAPSHOT_KEY, ["is_current"]).where("reason IS NOT NULL")
+        report = held.select(*paired.columns, run_lists.missing_kinds().alias("missing"))
+        *_, published = together(
+            self.warehouse.spark,
+            lambda: self.store(ready, landed),
+            lambda: gate_new_files(landed, self.warehouse),
+            lambda: publish(report, self.warehouse.report_path(HELD_RUNS)),
+        )
+        return Outcome(_places(ready), published)
 
-    def backfill(self, landed: Landed, first_day: date, last_day: date) -> DataFrame:
+    def backfill(self, landed: Landed, first_day: date, last_day: date) -> Outcome:
         """Like ``landed_runs``, for the runs stamped from ``first_day`` to ``last_day``."""
         return self.landed_runs(run_lists.within_days(landed, first_day, last_day))
 
     def calls(self, calls: DataFrame, landed: Landed) -> DataFrame:
         """Run calls that each name three paths; return the report of every call's outcome."""
+        self.warehouse.history.recover()
         decided = self.decide(calls, landed)
         report = decided.select(*CALL_REPORT)
         if self.strict:
@@ -82,20 +105,20 @@ class Transform:
         return publish(report, self.warehouse.report_path("calls"))
 
     def decide(self, calls: DataFrame, landed: Landed) -> DataFrame:
-        """Each call as a run, with the ``outcome`` that it would have. No reading is stored."""
+        """Each call as a run, with the ``outcome`` that it would have. The history isn't touched."""
         history = self.warehouse.history
-        history.recover()
         resolved = checkpoint(run_lists.resolve_calls(calls, landed))
         return checkpoint(run_lists.decide_calls(resolved, history.stored_snapshots(resolved)))
 
     def files(self, calls: Sequence[Call]) -> DataFrame:
-        """Like ``calls``, reading the named JSON files. Calls are numbered from 1 as listed."""
+        """Like ``calls``, reading the named documents. Calls are numbered from 1 as listed."""
         spark = self.warehouse.spark
         numbered = [{"call_id": number, **call._asdict()} for number, call in enumerate(calls, 1)]
-        landed = Landed.of(
-            lambda kind: checkpoint(read_named_files(spark, kind, (c.file(kind) for c in calls)))
-        )
-        return self.calls(spark.createDataFrame(numbered, TRANSFORM_CALLS), landed)
+        named = Landed.of(lambda kind: read_named_files(spark, kind, (c.file(kind) for c in calls)))
+        keyed = as_landed(self.warehouse.raw.read_keys(c.file(k) for c in calls for k in KINDS))
+        landed = Landed(*(files.union(lines) for files, lines in zip(named, keyed)))
+        table = spark.createDataFrame(numbered, TRANSFORM_CALLS)
+        return self.calls(table, landed.stored_by(checkpoint))
 
     def unstored(self, runs: DataFrame) -> DataFrame:
         """The runs whose snapshot the history lacks, fixed so that appending can't change them."""
@@ -113,13 +136,20 @@ class Transform:
         return enriched.select(READINGS.names).withColumns(clock_folders("collected_at"))
 
     def store(self, runs: DataFrame, landed: Landed) -> None:
+        """Append ``runs``, each of which has a readable time and at least one entry."""
         if not runs.isEmpty():
-            self.warehouse.history.append(self.rows_of(runs, landed))
+            self.warehouse.history.append_snapshots(self.rows_of(runs, landed), _places(runs))
 
-    def _not_held_before(self, runs: DataFrame) -> DataFrame:
-        """Leave out the runs that the last start held with the same files, and so has checked."""
+    def _with_earlier_held(self, runs: DataFrame) -> DataFrame:
+        """Add the runs that the last start reported as held. Only they aren't ``is_current``."""
+        current = runs.withColumn("is_current", F.lit(True))
         try:
             held = read_published(runs.sparkSession, self.warehouse.report_path(HELD_RUNS))
         except FileNotFoundError:
-            return runs
-        return runs.subtract(held.select(runs.columns))
+            return current
+        return current.union(held.select(*runs.columns, F.lit(False)))
+
+
+def _places(runs: DataFrame) -> DataFrame:
+    folders = (value.alias(name) for name, value in clock_folders("collected_at").items())
+    return runs.select(*SNAPSHOT_KEY, *folders)

@@ -1,7 +1,8 @@
 """The transform's core: each status entry with its station's description and the hour's weather.
 
-Any number of runs is enriched at once. All joins are keyed by file, so runs never affect each
-other and a large network spreads over as many tasks as it has files and stations.
+Any number of runs is enriched at once. A run's three documents are joined by their file ids, so
+runs never affect each other and a large network spreads over as many tasks as it has runs. Entries
+are then matched within the task that holds their run, and never cross the network as rows.
 
 Documents shrink some fiftyfold in Parquet, so Spark would take them for small enough to broadcast
 when they are not. The join hints here rule that out.
@@ -9,15 +10,14 @@ when they are not. The join hints here rule that out.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.operators import flatten
-from docktide.operators.ordering import greatest_per_key
 from docktide.operators.runs import RUN_COLUMNS, pair_runs
 from docktide.session import checkpoint
-from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
+from docktide.sources.schemas import READINGS, SNAPSHOT_KEY, STATIONS
 from docktide.sources.tables import Landed
 
 
@@ -63,14 +63,10 @@ def enrich_runs(
         only_last=not matching.fan_out,
     )
     with_weather = flatten.with_weather_description(forecasts, codes)
-    readings = flatten.status_entries(
-        _with_document(with_weather, landed, "status", "data"), with_weather.columns
-    )
-    descriptions = _descriptions(runs, landed.info, matching).hint("merge")
-    described = readings.join(descriptions, ["info_file_id", "station_id"], "left")
-    return described.select(
-        *READINGS.names, "position", F.isnotnull("info_position").alias("has_station")
-    )
+    with_status = _with_document(with_weather, landed, "status", F.col(STATIONS).alias("status"))
+    documents = _with_document(with_status, landed, "info", F.col(STATIONS).alias("info"))
+    described = _described_entries(documents, matching.fan_out)
+    return described.select(*READINGS.names, "position", "has_station")
 
 
 def join_coverage(enriched: DataFrame) -> DataFrame:
@@ -88,16 +84,43 @@ def join_coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _with_document(runs: DataFrame, landed: Landed, kind: str, part: str) -> DataFrame:
+def _with_document(runs: DataFrame, landed: Landed, kind: str, part: Column | str) -> DataFrame:
     file_id = f"{kind}_file_id"
     documents = getattr(landed, kind).select(F.col("file_id").alias(file_id), part)
     return runs.hint("shuffle_hash").join(documents, file_id)
 
 
-def _descriptions(runs: DataFrame, info: DataFrame, matching: Matching) -> DataFrame:
-    files = info.withColumnRenamed("file_id", "info_file_id")
-    wanted = files.join(runs.hint("shuffle_hash"), "info_file_id", "left_semi")
-    entries = flatten.info_entries(wanted, ["info_file_id"])
-    if not matching.fan_out:
-        entries = greatest_per_key(entries, ["info_file_id", "station_id"], ["position"])
-    return entries.withColumnRenamed("position", "info_position")
+def _described_entries(documents: DataFrame, fan_out: bool) -> DataFrame:
+    """A left join of each row's ``status`` list with its ``info`` list, by sorting them together.
+
+    The window's key includes the one that the documents were last joined by, so it needs no shuffle.
+    """
+    ids = F.concat(*(F.coalesce(f"{kind}.station_id", F.array()) for kind in ("status", "info")))
+    index, status_count = F.col("index"), F.coalesce(F.array_size("status"), F.lit(0))
+    info = F.get("info", index - status_count)
+    description = F.struct(index, *(info[name].alias(name) for name in flatten.DESCRIPTION_COLUMNS))
+    entries = documents.select("*", F.posexplode(ids).alias("index", "station_id")).withColumns(
+        {
+            "position": F.when(index < status_count, index + 1),
+            "entry": F.get("status", index),
+            "description": F.when(info["station_id"].isNotNull(), description),
+        }
+    )
+    station = Window.partitionBy("info_file_id", "station_id", *SNAPSHOT_KEY, "forecast_number")
+    if fan_out:
+        matches = F.collect_list("description").over(station)
+    else:
+        matches = F.array(F.max("description").over(station))
+    return (
+        entries.drop("status", "info")
+        .withColumn("matches", matches)
+        .where("position IS NOT NULL")
+        .withColumn("match", F.explode_outer("matches"))
+        .withColumns(
+            {
+                **{name: F.col("entry")[field] for name, field in flatten.STATUS_COLUMNS.items()},
+                **{name: F.col("match")[name] for name in flatten.DESCRIPTION_COLUMNS},
+                "has_station": F.isnotnull("match"),
+            }
+        )
+    )

@@ -57,6 +57,7 @@ def with_forecast_of_hour(rows: DataFrame, zone: str, only_last: bool = False) -
     """Replace each row's ``hourly`` lists by the position that is labelled with its ``hour_match``.
 
     A row is repeated if several positions are, unless ``only_last``, and gets nulls if none is.
+    ``forecast_number`` tells its repeats apart.
     """
     # Labels sort like their times, so only those close to the hour need to be parsed.
     bounded = rows.withColumns(
@@ -73,8 +74,9 @@ def with_forecast_of_hour(rows: DataFrame, zone: str, only_last: bool = False) -
     matches = F.filter(_forecast_positions(), is_of_hour)
     if only_last:
         matches = F.array(F.try_element_at(matches, F.lit(-1)))
-    return bounded.withColumn("_match", F.explode_outer(matches)).select(
+    return bounded.select("*", F.posexplode_outer(matches).alias("forecast_number", "_match")).select(
         *(column for column in rows.columns if column != "hourly"),
+        "forecast_number",
         *(F.col("_match")[field].alias(column) for column, field in FORECAST_COLUMNS.items()),
     )
 

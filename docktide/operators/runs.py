@@ -42,7 +42,7 @@ def within_days(landed: Landed, first_day: date, last_day: date) -> Landed:
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last day, {last_day}")
     day = paths.stamp_day(paths.path_stamp("path"))
-    in_range = day.between(*(bound.isoformat().replace("-", "") for bound in (first_day, last_day)))
+    in_range = day.between(paths.day_digits(first_day), paths.day_digits(last_day))
     return Landed(*(snapshots.where(in_range) for snapshots in landed))
 
 

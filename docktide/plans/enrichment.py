@@ -43,8 +43,8 @@ def transform_given_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = Transform(warehouse, read_codes(spark, data_dir)).calls(
         read_table(spark, data_dir, "transform_calls"), read_landed(spark, data_dir)
     )
-    writers = as_lookup(outcomes.where("outcome = 'written'"))
-    written = warehouse.history.readings().join(writers, SNAPSHOT_KEY)
+    history, writers = warehouse.history, outcomes.where("outcome = 'written'")
+    written = history.read_beside(history.places_of(writers)).join(as_lookup(writers), SNAPSHOT_KEY)
     return written.select(*READINGS.names, "call_id")
 
 
@@ -64,8 +64,9 @@ def backfill_date_range(
     """Catch up the runs of a range of days; return the rows appended, with their folders."""
     warehouse = Warehouse.of(spark, archive=read_readings(spark, data_dir))
     transform = Transform(warehouse, read_codes(spark, data_dir))
-    transform.backfill(read_landed(spark, data_dir), first_day, last_day)
-    return warehouse.history.read().select(*READINGS.names, *HOUR_FOLDERS)
+    stored = transform.backfill(read_landed(spark, data_dir), first_day, last_day).stored
+    appended = warehouse.history.read_beside(stored).join(as_lookup(stored), SNAPSHOT_KEY, "semi")
+    return appended.select(*READINGS.names, *HOUR_FOLDERS)
 
 
 def enrich_on_utc_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from docktide.jobs import maintenance
 from docktide.jobs.transform import Transform
 from docktide.operators import history_checks
 from docktide.operators.history_checks import snapshot_totals
+from docktide.session import checkpoint
 from docktide.sources.schemas import NETWORK_DAY_KEY, READINGS, SNAPSHOT_KEY
 from docktide.sources.tables import read_codes, read_landed, read_readings
 from docktide.sources.warehouse import Warehouse
@@ -91,8 +92,8 @@ def compact_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history into few files without repeated rows; compare per network and day."""
     readings = read_readings(spark, data_dir)
     compacted = Warehouse.of(spark).history
+    before = checkpoint(history_checks.with_utc_day(readings).groupBy(NETWORK_DAY_KEY).count())
     maintenance.compact_into(readings, compacted)
-    before = history_checks.with_utc_day(readings).groupBy(NETWORK_DAY_KEY).count()
     after = history_checks.daily_totals(compacted.readings())
     return before.join(after, NETWORK_DAY_KEY).selectExpr(
         *NETWORK_DAY_KEY,

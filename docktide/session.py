@@ -101,12 +101,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, as Parquet.
+    """Like ``checkpoint``, as Parquet that is removed when the application ends.
 
     Use it for many rows, since later passes read only the columns they need, and in loops, since
     Spark then plans with the files' size rather than an estimate that grows with every join.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
+    stored = _written(rows, folder.path)
+    folder.remove_at_exit()
+    return stored
 
 
 @contextmanager
@@ -134,6 +137,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(name, source)
     target = Location(spark, f"{scratch_folder(spark, 'library')}.zip")
     target.write_bytes(packed.getvalue())
+    target.remove_at_exit()
     spark.sparkContext.addPyFile(target.uri())
     _contexts_with_library.add(spark.sparkContext)
 

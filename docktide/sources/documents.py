@@ -9,6 +9,7 @@ from docktide.functions.strict_json import with_typed_json
 from docktide.sources import schemas
 from docktide.sources.filesystem import Location
 from docktide.sources.tables import Landed, empty_table
+from docktide.threads import in_parallel
 
 
 def parse_documents(writes: DataFrame, kind: str) -> DataFrame:
@@ -64,8 +65,12 @@ def read_named_files(
     spark: SparkSession, kind: str, network_paths: Iterable[tuple[int, str]]
 ) -> DataFrame:
     """The documents at ``(network_id, path)``, under those paths. Absent ones give no row."""
-    located = [(network, path, Location(spark, path)) for network, path in set(network_paths)]
-    found = [(network, path, place.uri()) for network, path, place in located if place.exists()]
+
+    def locate(network_path: tuple[int, str]) -> tuple[int, str, str] | None:
+        place = Location(spark, network_path[1])
+        return (*network_path, place.uri()) if place.exists() else None
+
+    found = [*filter(None, in_parallel(locate, set(network_paths)))]
     if not found:
         return empty_table(spark, schemas.SNAPSHOTS[kind])
     names = spark.createDataFrame(found, "network_id bigint, given_path string, path string")

@@ -5,6 +5,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from docktide.threads import in_parallel
+
+Move = tuple["Location", "Location"]
+
 
 class Location:
     """A path on a Hadoop file system: local disk, HDFS or an object store."""
@@ -61,24 +65,42 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: "Location") -> None:
-        """Move a file, or merge a folder into another. Nothing at the target is overwritten.
+    def move_to(self, target: "Location") -> list[Move]:
+        """Move a file or folder. Nothing at the target is overwritten.
 
-        A move that stopped midway is finished by calling this again.
+        If a folder is there already, this returns the moves that would merge the two.
         """
         if not target.exists():
             self._system.mkdirs(target.parent._path)
             if not self._system.rename(self._path, target._path):
                 raise OSError(f"Could not move {self.path} to {target.path}")
         elif self._system.isDirectory(self._path):
-            for child in self.find("*"):
-                child.move_to(target / child.name)
+            return [(child, target / child.name) for child in self.find("*")]
+        return []
 
     def remove(self) -> None:
         """Remove a folder. Only for one that the caller has just made under a unique name."""
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, when the Spark application ends."""
+        self._system.deleteOnExit(self._path)
+
     def _at(self, hadoop_path) -> "Location":
         other = copy.copy(self)
         other._path = hadoop_path
         return other
+
+
+def existing(locations: Iterable[Location]) -> list[Location]:
+    """Those of ``locations`` that exist, asked for all at once."""
+    return [*filter(None, in_parallel(lambda place: place.exists() and place, locations))]
+
+
+def merge_all(moves: Iterable[Move]) -> None:
+    """Merge each source into its target, a whole level of folders at once.
+
+    Merging that stopped midway is finished by merging what is left of the sources.
+    """
+    while deeper := in_parallel(lambda move: move[0].move_to(move[1]), moves):
+        moves = [move for remaining in deeper for move in remaining]

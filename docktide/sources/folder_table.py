@@ -1,6 +1,7 @@
 """Restart-safe appends and updates of plain partitioned files, for one writer at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import types as T
 
 from docktide.functions.paths import folder_path
 from docktide.session import checkpoint, materialize, unique_name
-from docktide.sources.filesystem import Location
+from docktide.sources.filesystem import Location, existing, merge_all
 from docktide.sources.tables import empty_table
+from docktide.threads import together
 
 # The names that Spark doesn't pass over when it lists a folder.
-_VISIBLE = "[!_.]*"
+VISIBLE = "[!_.]*"
 
 
 class FolderTable:
@@ -49,8 +51,8 @@ class FolderTable:
         taking it for an empty table would store everything a second time.
         """
         wanted = [self.root] if folders is None else [self.root / name for name in folders]
-        paths = [location.path for location in wanted if location.exists()]
-        if not paths or not self.root.find(_VISIBLE):
+        paths = [location.path for location in existing(wanted)]
+        if not paths or not self.root.find(VISIBLE):
             return self._from_files(empty_table(self.spark, self.schema))
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
         return self._from_files(reader.format(self.file_format).load(paths))
@@ -77,7 +79,7 @@ class FolderTable:
         """Append the rows whose key isn't in their folder yet."""
         if self.root.exists():
             rows = materialize(rows)
-            place = self.key + self.folder_columns
+            place = [*dict.fromkeys(self.key + self.folder_columns)]
             rows = rows.join(self.read_beside(rows).select(place).distinct(), place, "left_anti")
         self.append(rows)
 
@@ -105,30 +107,42 @@ class FolderTable:
 
     def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
         """Add ``rows``, which may be read from this table, in the place of some whole folders."""
-        stage = self.root / f"_staged/{unique_name()}"
+        self._commit([partial(self._save, rows)], superseding)
+
+    def recover(self) -> None:
+        """Finish a change that stopped after it was written. Writers call this before they read."""
+        for stage in self._pending():
+            self._move_in(stage)
+
+    def _pending(self) -> list[Location]:
+        return [marker.parent for marker in self.root.find("_staged/*/written")]
+
+    def _save(self, rows: DataFrame, folder: Location) -> None:
         # Rebalancing gives a small folder one file and spreads a crowded one over many tasks.
         # The sort makes Parquet's statistics on the key selective.
         arranged = rows.hint("rebalance", *self.folder_columns)
         files = self._to_files(arranged.sortWithinPartitions(*self.folder_columns, *self.key))
-        files.write.partitionBy(self.folder_columns).save((stage / "rows").path, self.file_format)
+        files.write.partitionBy(self.folder_columns).save(folder.path, self.file_format)
+
+    def _commit(
+        self, writers: Sequence[Callable[[Location], None]], superseding: Sequence[str]
+    ) -> None:
+        """Let each writer fill a staged folder, and merge them all into the root as one change."""
+        stage = self.root / f"_staged/{unique_name()}"
+        together(self.spark, *(partial(fill, stage / f"rows{n}") for n, fill in enumerate(writers)))
         (stage / "written").write_lines(superseding)
         self._move_in(stage)
         stage.remove()
 
-    def recover(self) -> None:
-        """Finish a change that stopped after it was written. Writers call this before they read."""
-        for marker in self.root.find("_staged/*/written"):
-            self._move_in(marker.parent)
-
     def _move_in(self, stage: Location) -> None:
         if not (stage / "cleared").exists():
-            for folder in (stage / "written").read_lines():
-                if (old := self.root / folder).exists():
-                    old.move_to(self.root / f"_superseded/{stage.name}/{folder}")
+            kept = self.root / f"_superseded/{stage.name}"
+            targets = {self.root / name: kept / name for name in (stage / "written").read_lines()}
+            merge_all((old, targets[old]) for old in existing(targets))
             # From here on the folders hold new files, which a second attempt must leave in place.
             (stage / "cleared").write_lines([])
-        for new in stage.find("rows/*=*"):
-            new.move_to(self.root / new.name)
+        new = [place for place in stage.find("rows*/*") if place.name != "_SUCCESS"]
+        merge_all((place, self.root / place.name) for place in new)
         (stage / "written").move_to(stage / "finished")
 
     def _to_files(self, rows: DataFrame) -> DataFrame:

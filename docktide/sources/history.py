@@ -1,8 +1,8 @@
 """The processed history: enriched readings as Parquet in year, month, day and hour folders."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from docktide.functions import clock
 from docktide.functions.paths import HOUR_FOLDERS, clock_folders, stamp_day
 from docktide.sources import schemas
-from docktide.sources.folder_table import FolderTable
+from docktide.sources.filesystem import Location, existing
+from docktide.sources.folder_table import VISIBLE, FolderTable
 from docktide.sources.schemas import SNAPSHOT_KEY
+from docktide.sources.tables import empty_table
 
 # Folder values are declared as text, which keeps their leading zeros. ``donor_hour`` is set only
 # in rows whose weather was repaired, and is absent from freshly appended files.
@@ -19,8 +21,9 @@ HISTORY = schemas.struct(
     schemas.READINGS, donor_hour=schemas.INSTANT, **dict.fromkeys(HOUR_FOLDERS, schemas.TEXT)
 )
 
-# Beyond this many days of candidates, a single range covers them all.
-MAX_ID_RANGES = 64
+# The catalog lies in the history's root, under a name that readers of the history pass over.
+CATALOG_FOLDER = "_snapshots"
+CATALOG = schemas.struct(**{name: HISTORY[name].dataType for name in (*SNAPSHOT_KEY, *HOUR_FOLDERS)})
 
 
 def with_hour_folders(readings: DataFrame) -> DataFrame:
@@ -39,6 +42,9 @@ def day_folders(first_day: date, last_day: date) -> list[str]:
 class History(FolderTable):
     """The stored readings of all networks, in which a snapshot is written once and whole.
 
+    A stamp needn't agree with its folder, so each change also adds to a narrow catalog, by the day
+    of the stamp, which snapshots it put into which folders. Looking for a snapshot reads only that.
+
     ``archive`` holds readings that are kept elsewhere. Their snapshots count as stored too.
     """
 
@@ -62,27 +68,74 @@ class History(FolderTable):
         """Whether no snapshot can be stored yet, which is known without reading anything."""
         return self.archive is None and not self.root.exists()
 
+    def append_snapshots(self, rows: DataFrame, places: DataFrame) -> None:
+        """Like ``append``, for a caller who knows the rows' ``CATALOG`` values without computing them."""
+        self.recover()
+        self._commit([partial(self._save, rows), partial(_save_catalog, places)], superseding=[])
+
+    def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
+        self._commit([partial(self._save, rows), partial(_save_catalog, rows)], superseding)
+
+    def recover(self) -> None:
+        """Also catalogs, once, a history that something else has written."""
+        super().recover()
+        if self._lacks_catalog():
+            self._commit([partial(_save_catalog, self.read())], superseding=[])
+
+    def places_of(self, candidates: DataFrame) -> DataFrame:
+        """Snapshot keys with the folders that hold or held them: at least those of ``candidates``."""
+        return self._places(id_ranges(candidates))
+
     def stored_snapshots(self, candidates: DataFrame) -> DataFrame:
-        """Stored and archived snapshot keys: at least all that occur among ``candidates``."""
-        keys = self.read().select(SNAPSHOT_KEY)
+        """Stored and archived snapshot keys: at least all that occur among ``candidates``.
+
+        A change that is written but not yet moved in counts as stored. Nothing is moved here.
+        """
+        ranges = id_ranges(candidates)
+        keys = self._places(ranges).select(SNAPSHOT_KEY)
         if self.archive is not None:
-            keys = keys.unionByName(self.archive.select(SNAPSHOT_KEY))
-        return keys.where(in_id_ranges(candidates)).distinct()
+            keys = keys.unionByName(self.archive.select(SNAPSHOT_KEY).where(within(ranges)))
+        return keys.distinct()
+
+    def _places(self, ranges: Sequence[tuple[str, str, str]]) -> DataFrame:
+        staged = [part for stage in self._pending() for part in stage.find(f"*/{CATALOG_FOLDER}")]
+        if not staged and self._lacks_catalog():
+            return self.read().select(CATALOG.names).where(within(ranges))
+        catalogs = [self.root / CATALOG_FOLDER, *staged]
+        days = existing(catalog / f"stamp_day={day}" for catalog in catalogs for day, *_ in ranges)
+        if not days:
+            return empty_table(self.spark, CATALOG)
+        reader = self.spark.read.schema(CATALOG).option("recursiveFileLookup", True)
+        return reader.parquet(*(day.path for day in days)).where(within(ranges))
 
+    def _lacks_catalog(self) -> bool:
+        return not (self.root / CATALOG_FOLDER).exists() and bool(self.root.find(VISIBLE))
 
-def in_id_ranges(candidates: DataFrame) -> Column:
-    """A filter that keeps at least the rows whose ``snapshot_id`` occurs in ``candidates``.
 
-    A stamp needn't agree with its folder, so folders can't be ruled out by name. Ranges of ids are
-    pushed down to Parquet instead, and the files of other hours are dismissed by their footers.
+def id_ranges(candidates: DataFrame) -> list[tuple[str, str, str]]:
+    """Each day of the candidates' stamps, with its least and greatest ``snapshot_id``.
+
     There is a range per day, so that one run stuck for months doesn't bring in all since then.
     """
-    bounds = F.min("snapshot_id"), F.max("snapshot_id")
-    ranges = candidates.groupBy(stamp_day("snapshot_id")).agg(*bounds).take(MAX_ID_RANGES + 1)
-    if len(ranges) > MAX_ID_RANGES:
-        ranges = candidates.agg(*bounds).collect()
-    filters = (F.col("snapshot_id").between(least, greatest) for *_, least, greatest in ranges)
-    return reduce(or_, filters, F.lit(False))
+    return candidates.groupBy(_catalog_day()).agg(F.min("snapshot_id"), F.max("snapshot_id")).collect()
+
+
+def within(ranges: Sequence[tuple[str, str, str]]) -> Column:
+    """Whether ``snapshot_id`` is in one of the ``id_ranges``, in a form that reaches Parquet."""
+    if len(ranges) > 1:
+        return within(ranges[::2]) | within(ranges[1::2])
+    return F.col("snapshot_id").between(*ranges[0][1:]) if ranges else F.lit(False)
+
+
+def _catalog_day() -> Column:
+    day = stamp_day("snapshot_id")
+    return F.when(day.rlike(r"\d{8}"), day).otherwise("other").alias("stamp_day")
+
+
+def _save_catalog(places: DataFrame, folder: Location) -> None:
+    entries = places.select(CATALOG.names).distinct().select("*", _catalog_day())
+    arranged = entries.hint("rebalance", "stamp_day").sortWithinPartitions("stamp_day", "snapshot_id")
+    arranged.write.partitionBy("stamp_day").parquet((folder / CATALOG_FOLDER).path)
 
 
 def read_single_network_history(spark: SparkSession, root: str, network_id: int) -> DataFrame:

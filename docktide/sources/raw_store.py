@@ -5,15 +5,18 @@ Each line is a document as a consumer expects it, with one member added at the e
 which says whose document it is and under which key it was landed.
 """
 
+import re
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.functions.paths import HOUR_FOLDERS, hour_folders, path_stamp
+from docktide.functions.paths import HOUR_FOLDERS, day_digits, hour_folders, path_stamp
 from docktide.sources import schemas
-from docktide.sources.documents import parse_documents
-from docktide.sources.folder_table import FolderTable
+from docktide.sources.documents import parse_documents, read_file_tree
+from docktide.sources.folder_table import VISIBLE, FolderTable
+from docktide.sources.outputs import FaultyInput
 from docktide.sources.schemas import INSTANT, LONG, TEXT
 from docktide.sources.tables import Landed
 
@@ -22,6 +25,7 @@ RAW_FOLDERS = ("kind", *HOUR_FOLDERS)
 LANDING = schemas.struct(network_id=LONG, object_key=TEXT, response_id=LONG, fetched_at=INSTANT)
 _LANDING_MEMBER = ',"_landing":'
 _LANDING_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_OBJECT_KEY = re.compile(r"raw/(\w+/year=\d+/month=\d+/day=\d+/hour=\d+)/[^/]+")
 
 
 class RawStore(FolderTable):
@@ -41,6 +45,25 @@ class RawStore(FolderTable):
         lines = with_raw_folders(documents).withColumn("value", line)
         self.upsert(lines.select("value", *RAW_FOLDERS, *LANDING.names), ["response_id"])
 
+    def read_days(self, first_day: date, last_day: date) -> DataFrame:
+        """The documents stamped within a range of days. No other day's files are opened."""
+        day = F.concat("year", "month", "day")
+        return self.read().where(day.between(day_digits(first_day), day_digits(last_day)))
+
+    def read_keys(self, keys: Iterable[tuple[int, str]]) -> DataFrame:
+        """The documents landed under ``(network_id, object_key)``. Other keys give no row."""
+        wanted = {(network, key) for network, key in keys if _OBJECT_KEY.fullmatch(key)}
+        folders = {f"kind={_OBJECT_KEY.fullmatch(key)[1]}" for _, key in wanted}
+        names = self.spark.createDataFrame(sorted(wanted), "network_id bigint, object_key string")
+        return self.read(folders).join(names, self.key, "left_semi")
+
+    def stream(self) -> DataFrame:
+        """The documents as they land. Those beside a replaced one arrive a second time."""
+        # A file is missing only if it was superseded, and then another one holds its lines.
+        reader = self.spark.readStream.option("ignoreMissingFiles", True)
+        lines = self._from_files(reader.text(self.root.path, recursiveFileLookup=True))
+        return lines.withColumn("kind", F.split("object_key", "/")[1])
+
     def _from_files(self, stored: DataFrame) -> DataFrame:
         # Only the end of a line is parsed to learn its key.
         tail = F.substring_index("value", _LANDING_MEMBER, -1)
@@ -65,3 +88,26 @@ def as_landed(lines: DataFrame) -> Landed:
         {"response_id": "file_id", "object_key": "path", "fetched_at": "landed_at"}
     )
     return Landed.of(lambda kind: parse_documents(writes.where(F.col("kind") == kind), kind))
+
+
+def read_store(
+    spark: SparkSession,
+    store: str,
+    network_id: int,
+    streaming: bool = False,
+    days: tuple[date, date] = (date.min, date.max),
+) -> Landed:
+    """The documents under ``<store>/raw``: a ``RawStore``, or a tree of one network's JSON files.
+
+    Of a ``RawStore`` that isn't streamed, only the range of ``days`` is read. Any other layout is
+    refused, since reading nothing from it would look like success.
+    """
+    raw = RawStore(spark, f"{store}/raw")
+    names = {folder.name for folder in raw.root.find(VISIBLE)}
+    is_tree = not names.isdisjoint(schemas.KINDS)
+    is_own = not names.isdisjoint(f"kind={kind}" for kind in schemas.KINDS)
+    if names and is_tree == is_own:
+        raise FaultyInput(f"The layout of {raw.root.path} is unknown: it holds {sorted(names)[:6]}")
+    if is_own or (not names and (raw.root / "_staged").exists()):
+        return as_landed(raw.stream() if streaming else raw.read_days(*days))
+    return read_file_tree(spark, store, network_id, streaming)

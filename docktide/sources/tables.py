@@ -1,7 +1,7 @@
 """Readers for a data folder: one Parquet file or folder ``<name>.parquet`` per table."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from docktide.sources import schemas
 from docktide.sources.filesystem import Location
+from docktide.threads import together
 
 HISTORY_FOLDER = "processed"
 
@@ -27,6 +28,10 @@ class Landed(NamedTuple):
     def by_kind(self) -> Iterator[tuple[str, DataFrame]]:
         return zip(schemas.KINDS, self)
 
+    def stored_by(self, store: Callable[[DataFrame], DataFrame]) -> "Landed":
+        """Compute the three kinds side by side, so that later passes don't parse them again."""
+        return Landed(*together(self.status.sparkSession, *(partial(store, kind) for kind in self)))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -7,9 +7,9 @@ from docktide.functions.paths import stamp_day
 from docktide.jobs.extract import extract
 from docktide.jobs.transform import Transform
 from docktide.operators.responses import select_responses
-from docktide.operators.runs import RUN_COLUMNS, pair_runs, stamped
+from docktide.operators.runs import RUN_COLUMNS, hold_reason, pair_runs, stamped
 from docktide.session import as_lookup, checkpoint, materialize
-from docktide.sources.history import in_id_ranges
+from docktide.sources.history import id_ranges, within
 from docktide.sources.schemas import DOCUMENTS, FILE_WRITE, KINDS, SNAPSHOT_KEY
 from docktide.sources.tables import Landed, spread, union_all
 from docktide.sources.warehouse import Warehouse
@@ -33,21 +33,27 @@ def enrich_arrivals(arriving: Landed, transform: Transform) -> None:
     """
     warehouse = transform.warehouse
     arrivals = _as_one_table(arriving)
-    arrived = warehouse.table("arrived_files", arrivals.schema, ["kind", "day"], SNAPSHOT_KEY)
+    folders, key = ["kind", "day"], [*SNAPSHOT_KEY, "kind"]
+    arrived = warehouse.table("arrived_files", arrivals.schema, folders, key)
 
     def take(batch: DataFrame, _: int) -> None:
         new = materialize(batch)
         every_kind = new.select("day").distinct().withColumn("kind", F.explode(F.lit(list(KINDS))))
-        earlier = arrived.read_beside(every_kind).where(in_id_ranges(new))
+        earlier = arrived.read_beside(every_kind).where(within(id_ranges(new)))
         landed = _by_kind(earlier.join(new, ["kind", "file_id"], "left_anti").unionByName(new))
-        complete = pair_runs(landed, first_writes=True).where("complete").select(*RUN_COLUMNS)
+        paired = pair_runs(landed, first_writes=True).where("complete")
+        complete = paired.select(*RUN_COLUMNS, hold_reason().alias("reason"))
         runs = checkpoint(complete.join(new, SNAPSHOT_KEY, "left_semi"))
-        transform.store(transform.unstored(runs), landed)
+        transform.store(transform.unstored(runs.where("reason IS NULL")), landed)
 
         # Last, so that no document is let go before its run is stored.
         done = as_lookup(runs.select(*SNAPSHOT_KEY, F.lit(True).alias("done")))
         if_held = {kind: F.when(F.isnull("done"), F.col(kind)) for kind in KINDS}
         arrived.append_missing(new.join(done, SNAPSHOT_KEY, "left").withColumns(if_held))
+        holding = earlier.where(" OR ".join(f"{kind} IS NOT NULL" for kind in KINDS))
+        released = holding.join(done, SNAPSHOT_KEY).withColumns(if_held)
+        if freed := arrived.folders_of(released):
+            arrived.replace(released, freed)
 
     drain(arrivals, warehouse.stream_path("enrich_arrivals"), take)
 

@@ -13,14 +13,14 @@ MESSAGE = "stopped by the test"
 
 
 @contextmanager
-def stop_at_move(number: int) -> Iterator[None]:
-    """Expect the job to stop just before its ``number``-th move of a file or folder."""
+def stop_at_move(number: int, of: str = "") -> Iterator[None]:
+    """Expect the job to stop just before its ``number``-th move of a path that ends in ``of``."""
     move_to, moves = Location.move_to, count(1)
 
-    def move_or_stop(source: Location, target: Location) -> None:
-        if next(moves) == number:
+    def move_or_stop(source: Location, target: Location) -> list:
+        if source.path.endswith(of) and next(moves) == number:
             raise RuntimeError(MESSAGE)
-        move_to(source, target)
+        return move_to(source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(Location, "move_to", move_or_stop)

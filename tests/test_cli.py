@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from docktide.cli import main
+from docktide.jobs.extract import extract
 from docktide.plans import catalog
+from docktide.sources.schemas import KINDS
 from tests import builders as b
 from tests.builders import NOON
 from tests.comparing import rows_of
@@ -77,3 +79,26 @@ def test_an_imported_history_is_continued_and_queried(spark, docktide, warehouse
     assert main(["query", "preview_processed_rows", "--data", warehouse.root]) == 0
     shown = capsys.readouterr().out
     assert "weather_time: string" in shown and "2026-08-19T14:00" in shown
+
+
+@pytest.mark.parametrize(
+    "command",
+    [["backfill"], ["stream", "enrich"], ["transform", *path_options(b.key_of(k, NOON) for k in KINDS)]],
+)
+def test_every_transform_reads_what_the_extract_landed(spark, docktide, warehouse, command):
+    extract(b.responses(spark, [b.response(n, kind) for n, kind in enumerate(KINDS)]), warehouse)
+    assert docktide(*command) == 0
+    expected = b.readings(spark, [b.reading(temperature=14.0)])
+    assert rows_of(warehouse.history.readings()) == rows_of(expected)
+
+    extract(b.responses(spark, [b.response(9, "status", bikes=7)]), warehouse)
+    assert docktide(*command) == 0
+    assert rows_of(warehouse.history.readings()) == rows_of(expected)
+    assert docktide("replace") == 0
+    assert rows_of(warehouse.history.readings().select("num_bikes_available")) == [(7,)]
+
+
+def test_a_raw_folder_in_an_unknown_layout_is_refused(docktide, tmp_path, capsys):
+    (tmp_path / "raw/2026-08-19").mkdir(parents=True)
+    assert docktide("backfill", "--store", tmp_path) == 1
+    assert "layout" in capsys.readouterr().err

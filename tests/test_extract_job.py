@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from docktide.jobs import hourly
 from docktide.jobs.extract import extract
 from docktide.jobs.gates import gate_files, gate_responses
 from docktide.jobs.hourly import run_hourly
@@ -99,3 +100,12 @@ def test_a_retry_completes_a_held_run_even_after_a_stop_before_the_transform(spa
     for _ in range(2):
         assert run_hourly(retry, transform).isEmpty()
         assert rows_of(warehouse.history.readings()) == expected
+
+
+def test_the_hourly_job_parses_only_runs_that_are_not_stored(spark, warehouse, monkeypatch):
+    warehouse.history.load(b.readings(spark, [b.reading()]))
+    parsed, as_landed = [], hourly.as_landed
+    monkeypatch.setattr(hourly, "as_landed", lambda lines: parsed.append(lines) or as_landed(lines))
+    logged = [b.response(1, "status"), b.response(2, "status", network_id=2)]
+    run_hourly(b.responses(spark, logged), Transform(warehouse))
+    assert rows_of(parsed[0].select("network_id")) == [(2,)]

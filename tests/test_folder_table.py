@@ -1,6 +1,7 @@
 """Appends and updates of partitioned files, and what a stop at any moment leaves behind."""
 
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,21 @@ def test_a_change_is_all_or_nothing_wherever_it_stops(table, rows, move):
     assert rows_of(table.read()) == (before if move == 1 else sorted(before[1:] + change))
 
 
+def test_files_are_moved_in_side_by_side(table, rows, monkeypatch):
+    days = [f"{day:02}" for day in range(8)]
+    table.append(rows(*((1, 1, day) for day in days)))
+    move_to, all_under_way = Location.move_to, Barrier(len(days), timeout=30)
+
+    def move_with_the_others(source, target):
+        if source.name.endswith(".parquet"):
+            all_under_way.wait()
+        return move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_with_the_others)
+    table.append(rows(*((2, 1, day) for day in days)))
+    assert table.read().count() == 16
+
+
 def test_a_crowded_folder_is_spread_over_files_and_a_small_one_is_not(spark, table, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     day = F.when(F.col("id") % 1000 == 0, "02").otherwise("01").alias("day")

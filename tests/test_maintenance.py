@@ -5,10 +5,11 @@ from pathlib import Path
 from docktide.jobs import current_state, maintenance
 from docktide.jobs.transform import Transform
 from docktide.operators.weather import WEATHER_COLUMNS
-from docktide.plans.history import preview_processed_rows
+from docktide.plans.history import compact_processed_table, preview_processed_rows
 from docktide.sources.history import with_hour_folders
 from docktide.sources.schemas import READINGS
 from docktide.sources.tables import read_codes, read_landed, read_readings
+from docktide.sources.warehouse import WAREHOUSE_SETTING
 from tests import builders as b
 from tests import messy
 from tests.builders import HOUR, NOON, STAMP
@@ -68,6 +69,14 @@ def test_compacting_in_place_loses_nothing_in_a_stop(spark, warehouse):
     assert len(files_of_hour(history, 12)) == 1
 
 
+def test_a_warehouse_can_be_compacted_into_itself(spark, warehouse, set_conf):
+    set_conf(WAREHOUSE_SETTING, warehouse.root)
+    warehouse.history.load(b.readings(spark, [b.reading(), b.reading(), b.reading(2)]))
+    for before in (3, 2):
+        report = compact_processed_table(spark, warehouse.root)
+        assert rows_of(report.select("rows_before", "rows_after")) == [(before, 2)]
+
+
 def test_reading_a_day_opens_only_its_files(spark, warehouse):
     history = warehouse.history
     history.load(b.readings(spark, [b.reading(), b.reading(at=NOON + 23 * HOUR)]))

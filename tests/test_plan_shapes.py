@@ -6,10 +6,11 @@ import pytest
 
 from docktide import session
 from docktide.operators.runs import files_around, pair_runs
+from docktide.operators.stations import roster_changes
 from docktide.plans import catalog
 from docktide.sources.tables import read_landed, spread
 from tests import builders as b
-from tests.builders import STAMP
+from tests.builders import HOUR, NOON, STAMP
 
 
 @pytest.fixture
@@ -53,6 +54,24 @@ def test_the_transform_broadcasts_only_the_lookup(query_plan):
     ]
 
 
+def test_entries_are_matched_where_their_documents_are(query_plan):
+    after_exploding, _ = query_plan("enrich_on_utc_labels").split("Generate posexplode(concat(")
+    assert "Window" in after_exploding and "Exchange" not in after_exploding
+
+
+def test_smoothing_runs_no_python(query_plan):
+    assert not re.search("Python|Arrow|Pandas", query_plan("smooth_station_series"))
+
+
+def test_a_network_polled_every_minute_is_compared_in_many_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "12")
+    writes = [b.info([b.info_entry(n)], NOON + (n / 60 - 12) * HOUR) for n in range(1440)]
+    changes = roster_changes(b.landed(spark, writes).info).selectExpr("spark_partition_id() AS task")
+    loads = [count for _, count in changes.groupBy("task").count().collect()]
+    assert len(loads) == 12 and sum(loads) == 2 * 1439 and max(loads) < 2 * min(loads)
+
+
 def test_pairing_reads_no_documents(query_plan):
     assert not re.search("stations|hourly", query_plan("pair_run_files"))
 

@@ -1,10 +1,12 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from docktide.session import CHECKPOINT_SETTING, scratch_folder
+from docktide.session import CHECKPOINT_SETTING, scratch_folder, workspace
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -22,3 +24,11 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster_session({}), "rows")
+
+
+def test_a_workspace_is_removed_even_after_a_failure(spark):
+    with pytest.raises(KeyError), workspace(spark) as store:
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+        raise KeyError
+    assert not file.parent.parent.exists()

@@ -83,4 +83,4 @@ def test_a_run_of_json_files_waits_for_its_last_kind(spark, warehouse, tmp_path)
     b.save_as_files(tmp_path, b.run()[2:])
     assert [start(), start()] == [2, 2]
     noted = spark.read.parquet(warehouse.table_path("arrived_files"))
-    assert rows_of(noted.where("kind = 'weather'").select("weather")) == [(None,)]
+    assert rows_of(noted.select("status", "info", "weather")) == [(None, None, None)] * 3

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from docktide.functions.paths import HOUR_FOLDERS
-from docktide.jobs import transform as transform_job
+from docktide.jobs import gates
 from docktide.jobs.transform import Call, Transform
+from docktide.plans.enrichment import backfill_date_range
 from docktide.sources import history
 from docktide.sources.documents import read_file_tree
 from docktide.sources.outputs import FaultyInput
+from docktide.sources.schemas import TRANSFORM_CALLS
+from docktide.sources.warehouse import WAREHOUSE_SETTING
 from tests import builders as b
 from tests.builders import HOUR, NOON, STAMP
 from tests.comparing import rows_of
@@ -39,7 +42,7 @@ def test_a_restart_leaves_no_snapshot_doubled_or_partial(spark, warehouse):
     times = [NOON + step * HOUR for step in range(3)]
     warehouse.history.load(b.readings(spark, [b.reading(bikes=10)]))
     landed = b.landed(spark, [write for at in times for write in b.run(at)])
-    with stop_at_move(10):
+    with stop_at_move(1, of="hour=14"):
         transform.landed_runs(landed)
     assert len(bikes_by_snapshot(warehouse)) == 2
     transform.landed_runs(landed)
@@ -55,7 +58,7 @@ def test_faulty_runs_are_held_and_faulty_files_reported(spark, warehouse):
         Transform(warehouse, strict=True).landed_runs(landed)
     assert not Path(warehouse.root).exists()
 
-    held = Transform(warehouse).landed_runs(landed).select("reason", "missing")
+    held = Transform(warehouse).landed_runs(landed).held.select("reason", "missing")
     assert rows_of(held) == [("bad_time", ""), ("incomplete", "info,weather")]
     assert rows_of(warehouse.history.readings().select("station_id")) == [(None,), (1,)]
     reported = spark.read.parquet(warehouse.quarantine_path("files"))
@@ -66,13 +69,12 @@ def test_a_run_without_stations_is_left_alone_until_it_is_refetched(spark, wareh
     writes = [b.status([], file_id=1), *b.run()[1:]]
     Transform(warehouse).landed_runs(b.landed(spark, writes))
 
-    checked = []
-    monkeypatch.setattr(transform_job, "gate_files", lambda files, _: checked.extend(files))
-    held = Transform(warehouse).landed_runs(b.landed(spark, writes))
+    with monkeypatch.context() as patch:
+        patch.setattr(gates, "gate_files", lambda *_: pytest.fail("Files were checked again"))
+        held = Transform(warehouse).landed_runs(b.landed(spark, writes)).held
     assert rows_of(held.select("reason")) == [("no_stations",)]
-    assert [files.count() for files in checked] == [0, 0, 0]
 
-    assert Transform(warehouse).landed_runs(b.landed(spark, writes + b.run()[:1])).isEmpty()
+    assert Transform(warehouse).landed_runs(b.landed(spark, writes + b.run()[:1])).held.isEmpty()
     assert bikes_by_snapshot(warehouse) == [(1, STAMP, 10)]
 
 
@@ -113,9 +115,65 @@ def test_a_call_accepts_both_object_store_schemes():
     assert [call.file("status"), call.file("info")] == [(1, "s3a://store/a"), (1, "s3a://store/b")]
 
 
-@pytest.mark.parametrize("max_ranges, kept", [(2, [0, 2]), (1, [0, 1, 2])])
-def test_id_ranges_keep_every_candidate(spark, monkeypatch, max_ranges, kept):
-    monkeypatch.setattr(history, "MAX_ID_RANGES", max_ranges)
-    stored = b.readings(spark, [b.reading(day, NOON + day * DAY) for day in range(4)])
-    in_ranges = stored.where(history.in_id_ranges(stored.where("station_id IN (0, 2)")))
-    assert [row.station_id for row in in_ranges.collect()] == kept
+def test_id_ranges_keep_just_the_candidates_however_many_days_there_are(spark):
+    stored = b.readings(spark, [b.reading(day, NOON + day * DAY) for day in range(300)])
+    in_ranges = history.within(history.id_ranges(stored.where("station_id % 2 = 0")))
+    assert rows_of(stored.where(in_ranges).select("station_id")) == [(n,) for n in range(0, 300, 2)]
+
+
+def test_faulty_writes_are_reported_whatever_their_ids(spark, warehouse):
+    writes = b.run(file_id=10) + [b.status([], file_id=5), b.status([], file_id=20, path="manual")]
+    for late in ([], [b.info(None, file_id=1), b.status([], NOON - DAY, file_id=2)]):
+        Transform(warehouse).landed_runs(b.landed(spark, writes + late))
+    reported = spark.read.parquet(warehouse.quarantine_path("files"))
+    assert rows_of(reported.select("file_id")) == [(1,), (2,), (5,), (20,)]
+
+
+def test_a_held_run_stays_in_the_report_until_it_is_stored(spark, warehouse):
+    def held_after(writes):
+        held = Transform(warehouse).landed_runs(b.landed(spark, writes)).held
+        return rows_of(held.select("snapshot_id", "missing"))
+
+    assert held_after(b.run()[:1]) == [(STAMP, "info,weather")]
+    assert held_after(b.run(NOON + DAY)) == [(STAMP, "info,weather")]
+    assert held_after(b.run()) == []
+
+
+def test_a_start_opens_no_file_of_another_day(spark, warehouse):
+    warehouse.history.load(b.readings(spark, [b.reading(at=NOON - DAY), b.reading()]))
+    root = Path(warehouse.history.root.path)
+    others = [*root.glob("*/*/day=18/*/*.parquet"), *root.glob("*/stamp_day=20260818/*.parquet")]
+    assert len(others) == 2
+    for file in others:
+        # Corrupted on purpose, so that opening it would fail.
+        file.write_text("not Parquet")
+    outcome = Transform(warehouse).landed_runs(b.landed(spark, b.run() + b.run(NOON + HOUR)))
+    assert rows_of(outcome.stored.select("hour")) == [("13",)]
+
+
+def test_a_history_written_by_something_else_is_cataloged_once(spark, warehouse):
+    rows = history.with_hour_folders(b.readings(spark, [b.reading(), b.reading(snapshot_id="")]))
+    rows.write.partitionBy(*HOUR_FOLDERS).parquet(warehouse.history.root.path)
+    assert Transform(warehouse).landed_runs(b.landed(spark, b.run())).stored.isEmpty()
+    stored = warehouse.history.stored_snapshots(rows)
+    assert rows_of(stored) == [(1, ""), (1, STAMP)]
+    assert all(history.CATALOG_FOLDER in file for file in stored.inputFiles())
+
+
+def test_a_dry_run_sees_a_pending_change_and_moves_nothing(spark, warehouse):
+    with stop_at_move(1, of="cleared.draft"):
+        warehouse.history.load(b.readings(spark, [b.reading()]))
+    files = set(Path(warehouse.root).rglob("*"))
+    call = {"call_id": 1, "network_id": 1} | {f"{w['kind']}_path": w["path"] for w in b.run()}
+    calls = b.table(spark, TRANSFORM_CALLS, [call])
+    assert Transform(warehouse).decide(calls, b.landed(spark, b.run())).first().outcome == "skipped"
+    assert set(Path(warehouse.root).rglob("*")) == files
+
+
+def test_a_backfill_returns_only_what_it_appended(spark, sample_data, warehouse, set_conf):
+    set_conf(WAREHOUSE_SETTING, warehouse.root)
+    first, second = date(2026, 10, 24), date(2026, 10, 25)
+    assert not backfill_date_range(spark, sample_data, first, first).isEmpty()
+    appended = backfill_date_range(spark, sample_data, first, second)
+    assert rows_of(appended.selectExpr("left(snapshot_id, 8)").distinct()) == [("20261025",)]
+    assert backfill_date_range(spark, sample_data, first, second).isEmpty()
