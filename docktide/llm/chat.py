@@ -30,9 +30,9 @@ def rotate_perspectives(
     is divided by turn and then into shards. ``first_turn`` and ``shard`` put the parts in order.
 
     ``system`` is no participant, nor is a null speaker, who appears as a user without a name. A
-    conversation without participants gives no row. Null turns come last, ties are ordered by speaker
-    and text, and repeated rows count once. A null text is empty, and the rows without a ``conv_id``
-    are one conversation. Markers inside a text or name get a space, so that they can't forge a turn.
+    conversation without participants gives no row. Null turns come last, ties go by speaker and
+    text, and repeated rows count once. A null text is empty, and the rows without a ``conv_id`` are
+    one conversation. Markers inside a text or name get a space, so that they can't forge a turn.
     """
     rows = messages.select(
         "conv_id",
@@ -75,12 +75,13 @@ def _with_parts(rows: DataFrame, max_messages: int) -> DataFrame:
     )
     place = F.struct("conv_id", "block").alias("place")
     # A few repeated rows shouldn't scatter a part, so it may grow to twice its nominal size.
-    layout = checkpoint(divided.select(place, F.ceil(F.col("count") / (2 * max_messages)).alias("n")))
+    shards = F.ceil(F.col("count") / (2 * max_messages))
+    layout = checkpoint(divided.select(place, shards.alias("shards")))
     part = F.struct(
-        F.when(F.isnotnull("n"), F.col("block")).alias("block"),
-        F.when(F.col("n") > 1, F.col("turn")).alias("turn"),
+        F.when(F.isnotnull("shards"), F.col("block")).alias("block"),
+        F.when(F.col("shards") > 1, F.col("turn")).alias("turn"),
     )
-    shard = F.coalesce(F.pmod(F.xxhash64("speaker", "text"), "n"), F.lit(0))
+    shard = F.coalesce(F.pmod(F.xxhash64("speaker", "text"), "shards"), F.lit(0))
     placed = rows.select("*", place).join(as_lookup(layout), "place", "left")
     return placed.withColumns({"part": part, "shard": shard})
 

@@ -15,10 +15,12 @@ def least_connected(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -
     """
     while True:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        # Spark splits a hot root over tasks only if the join's other side is shuffled anew as well.
+        grandparents = parents.toDF("root", "above").hint("rebalance")
         least = F.least("parent", "above")
         hooked = store(
             links.join(parents, "node")
-            .join(parents.toDF("root", "above").hint("rebalance"), "root", "left")
+            .join(grandparents, "root", "left")
             .select(
                 F.explode(F.array("node", "root")).alias("node"),
                 least.alias("root"),

@@ -44,7 +44,7 @@ _TOKEN = "|".join(
     ]
 )
 
-# A window with fewer fixed words says too little, such as a row of a table. It must match literally.
+# A window with fewer fixed words, such as a row of a table, says too little unless it is literal.
 _LEAST_FIXED_WORDS = 3
 _LEAST_ITEM_TOKENS = 4
 
@@ -136,7 +136,7 @@ def _leaks(
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each ``version`` of an item: as written, and in one case, which has no names."""
+    """The windows of each ``version`` of an item: as written, and in one case without names."""
     text = F.col("text")
     spellings = F.array(*map(tokens_of, (text, F.lower(text), F.lower(F.upper(text)))))
     items = (

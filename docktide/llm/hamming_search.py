@@ -34,12 +34,14 @@ class MultiIndex:
         self.offsets = [np.searchsorted(np.sort(segment), values) for segment in codes.T]
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The nearest rows, lower ones first in a tie, their distances, and how many were verified."""
+        """The nearest rows, the lower first in a tie, their distances, and the number verified."""
         size, segments = self.codes.shape
         best, verified = np.zeros(0, np.int64), 0
-        for covered, (radius, table) in enumerate(product(range(SEGMENT_BITS + 1), range(segments))):
+        probes = product(range(SEGMENT_BITS + 1), range(segments))
+        for covered, (radius, table) in enumerate(probes):
             buckets, offsets = _flips(radius) ^ query[table], self.offsets[table]
-            rows = self.rows[table, ranges(offsets[buckets], offsets[buckets + 1] - offsets[buckets])]
+            starts = offsets[buckets]
+            rows = self.rows[table, ranges(starts, offsets[buckets + 1] - starts)]
             differences = np.bitwise_count(self.codes[rows] ^ query)
             # A code is met first in the first of its closest segments.
             is_new = differences.argmin(axis=1) == table
@@ -51,10 +53,12 @@ class MultiIndex:
 
 
 def sign_code(vector: Column | str) -> Column:
-    """A bit per component, set if it is positive. Nulls and NaN aren't; an empty vector gives null."""
+    """A bit per component, set if positive. Nulls and NaN aren't; an empty vector gives null."""
     digits = F.transform(vector, lambda x: F.when((x > 0) & ~F.isnan(x), "1").otherwise("0"))
     octets = F.regexp_extract_all(F.array_join(digits, ""), F.lit(".{1,8}"), 0)
-    hexadecimal = F.transform(octets, lambda bits: F.lpad(F.conv(F.rpad(bits, 8, "0"), 2, 16), 2, "0"))
+    hexadecimal = F.transform(
+        octets, lambda bits: F.lpad(F.conv(F.rpad(bits, 8, "0"), 2, 16), 2, "0")
+    )
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(hexadecimal, "")))
 
 
@@ -65,10 +69,10 @@ def nearest_codes(
     shard_size: int = 2**15,
     block_size: int = 2**14,
 ) -> DataFrame:
-    """Each query's ``k`` nearest items: ``query_id``, ``rank`` from 1, ``neighbour_id``, ``distance``.
+    """The ``k`` nearest items: ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``.
 
     Both tables have an integer ``id`` and a binary ``code``. Ties go to the lower id, and an item
-    with the query's own id and code isn't its neighbour. Only codes of the same length are compared,
+    with the query's own id and code isn't its neighbour. Only codes of equal length are compared,
     and a query has fewer rows if there are too few. Rows with a null or an empty code are ignored,
     and repeated rows count once. The two sizes bound a task's memory and don't affect the result.
     """
@@ -85,10 +89,11 @@ def nearest_codes(
         return _search_shard(shard, block, wanted)
 
     tile = ["width", "shard", "block"]
+    dealt_queries = _dealt(asked.select("code").distinct(), "block", blocks, "shard", shards)
     found = (
         _dealt(indexed, "shard", shards, "block", blocks)
         .groupBy(tile)
-        .cogroup(_dealt(asked.select("code").distinct(), "block", blocks, "shard", shards).groupBy(tile))
+        .cogroup(dealt_queries.groupBy(tile))
         .applyInArrow(search, "code binary, distance int, neighbour_id bigint")
     )
     order = ["distance", "neighbour_id"]
@@ -96,7 +101,9 @@ def nearest_codes(
     answers = checkpoint(_first_rows(found, ["code"], order, wanted).groupBy("code").agg(nearest))
     others = F.filter("nearest", lambda hit: (hit.distance > 0) | (hit.neighbour_id != F.col("id")))
     ranked = asked.join(answers, "code").select("id", F.posexplode(F.slice(others, 1, k)))
-    return ranked.selectExpr("id AS query_id", "pos + 1 AS rank", "col.neighbour_id", "col.distance")
+    return ranked.selectExpr(
+        "id AS query_id", "pos + 1 AS rank", "col.neighbour_id", "col.distance"
+    )
 
 
 def _usable(rows: DataFrame) -> DataFrame:

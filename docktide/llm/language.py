@@ -38,7 +38,7 @@ IDENTIFICATION = (
     "lang string, score double, segments array<struct<lang: string, start: int, end: int>>"
 )
 
-# A longer text is labelled as several chains of this many words, which are stepped through together.
+# A longer text is labelled as several chains of this many words, all stepped through at once.
 CHAIN_WORDS = 200
 
 _FEATURE_SLOTS = 1 << 17
@@ -58,12 +58,12 @@ class Features(NamedTuple):
     occurrences: np.ndarray
 
     def potentials(self, weights: np.ndarray) -> np.ndarray:
-        """Per running word and language, the exponential of its features' weights, up to a factor."""
+        """Per running word and language, e to the sum of its weights, up to a factor."""
         sums = np.array([np.bincount(self.word_of_slot, row.take(self.slots)) for row in weights])
         return np.exp(sums - sums.max(axis=0)).T.take(self.occurrences, axis=0)
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        """Per language and slot, the sum of the errors of the running words that have the feature."""
+        """Per language and slot, the summed errors of the running words that have the feature."""
         by_word = (np.bincount(self.occurrences, column) for column in errors.T)
         return np.array(
             [np.bincount(self.slots, row[self.word_of_slot], _FEATURE_SLOTS) for row in by_word]
@@ -124,7 +124,9 @@ class LanguageModel:
         chances = np.zeros((0, 1))
         if len(owners):
             potentials = self._features(batch, words).potentials(self.weights)
-            chances, _ = forward_backward(potentials, np.exp(self.transitions), places % CHAIN_WORDS)
+            chances, _ = forward_backward(
+                potentials, np.exp(self.transitions), places % CHAIN_WORDS
+            )
 
         names = pa.array([*self.languages, UNDETERMINED])
         totals = np.array([np.bincount(owners, column, len(batch)) for column in chances.T])
@@ -235,7 +237,7 @@ def _lexicon(texts: Sequence[str], labels: np.ndarray) -> pd.Series:
 def _spliced_batches(
     texts: Sequence[str], labels: np.ndarray
 ) -> Iterator[tuple[TextBatch, np.ndarray]]:
-    """Shuffled stretches of the texts with their labels: each once, or more often if they are few."""
+    """Shuffled, labelled stretches of the texts: each once, or more often if they are few."""
     random = np.random.default_rng(0)
     stretches = []
     for text, label in zip(texts, labels):

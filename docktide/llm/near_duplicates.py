@@ -37,7 +37,9 @@ _QUOTA_GROWTH = 32
 _PROPOSAL = pa.struct({"node": pa.binary(), "root": pa.binary(), "held_back": pa.bool_()})
 
 
-def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, method: OrderMinHash = OrderMinHash()
+) -> DataFrame:
     """Per document: ``doc_id``, ``class_id``, ``class_size`` and ``is_duplicate``.
 
     A class is named after its least id, and all its other documents are duplicates. Words are runs
@@ -66,6 +68,7 @@ def _classify(documents: DataFrame, method: OrderMinHash) -> DataFrame:
             F.isnull("text").alias("is_null"),
             sketch("text").alias("sketch"),
         )
+        # A null text is a node of its own.
         node = F.when(F.col("is_null"), F.unhex(F.hex("rank"))).otherwise(F.col("sketch.node"))
         rows = store(sketched.select(key.alias("key"), node.alias("node"), "sketch.buckets"))
         roots = _Linker(documents, rows, method, store).roots()
@@ -127,7 +130,8 @@ class _Linker:
     def _leader_pairs(self) -> DataFrame:
         crowded = self.entries.where(F.col("count") > CROWDED_BUCKET)
         leaders = self.store(crowded.groupBy("bucket").agg(F.min("node").alias("root")))
-        return crowded.join(leaders, "bucket").select("node", "root").where("node > root").distinct()
+        pairs = crowded.join(leaders, "bucket").select("node", "root")
+        return pairs.where("node > root").distinct()
 
     def _merged(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
         """``roots`` after adding those of ``pairs`` that their alignment confirms."""
@@ -172,14 +176,16 @@ class _Linker:
 
 
 def _seats() -> Column:
-    """A node's tiles: a column of them as a target and, outside the largest class, a row to seek."""
+    """A node's tiles: a column as a target and, outside the largest class, a row as a seeker."""
 
     def seat(row: Column, column: Column, seeks: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
 
     own_row, own_column = (F.pmod(F.xxhash64("node"), size) + 1 for size in ("rows", "columns"))
     sought = F.transform(F.sequence(F.lit(1), "rows"), lambda row: seat(row, own_column, False))
-    seeking = F.transform(F.sequence(F.lit(1), "columns"), lambda column: seat(own_row, column, True))
+    seeking = F.transform(
+        F.sequence(F.lit(1), "columns"), lambda column: seat(own_row, column, True)
+    )
     return F.when(F.col("root") == F.col("largest"), sought).otherwise(F.concat(sought, seeking))
 
 
@@ -221,7 +227,9 @@ def _aligned(method: OrderMinHash, pairs: pa.Array) -> pa.Array:
     return pa.array((method.are_similar(*map(shingles, pair)) for pair in pairs), pa.bool_())
 
 
-def _screen_tiles(method: OrderMinHash, quota: int, seekers: pa.Array, targets: pa.Array) -> pa.Array:
+def _screen_tiles(
+    method: OrderMinHash, quota: int, seekers: pa.Array, targets: pa.Array
+) -> pa.Array:
     tiles = (list(_screen(method, quota, s.as_py(), t.as_py())) for s, t in zip(seekers, targets))
     return pa.array(tiles, pa.list_(_PROPOSAL))
 

@@ -30,7 +30,7 @@ _CACHED_LOOKUPS = 1 << 17
 
 
 class PieceModel:
-    """The pieces of a model file. The ``sentencepiece`` package only reads it and normalises text."""
+    """A model file's pieces. The ``sentencepiece`` package only reads it and normalises text."""
 
     def __init__(self, model_file: bytes):
         self.reader = reader = SentencePieceProcessor(model_proto=model_file)
@@ -110,7 +110,7 @@ class PieceModel:
         return backwards[::-1]
 
     def _find_endings(self, text: str) -> tuple[str, list[tuple[int, int, float]]]:
-        """The longest ending of ``text`` that starts a piece, and the pieces that ``text`` ends in."""
+        """The longest ending of ``text`` that starts a piece, and the pieces that it ends in."""
         endings = [text[start:] for start in range(len(text) + 1)]
         pieces = [self.ids[ending] for ending in endings if ending in self.ids]
         candidates = [(piece, len(self.pieces[piece]), self.scores[piece]) for piece in pieces]

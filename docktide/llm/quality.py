@@ -64,7 +64,9 @@ class QualityModel:
         scaled = cls._scaled_to(good)
 
         def fit_share(share: pa.Table) -> pa.Table:
-            prior, weights = fit_weights(scaled._features(good), scaled._features(_as_matrix(share)))
+            prior, weights = fit_weights(
+                scaled._features(good), scaled._features(_as_matrix(share))
+            )
             return pa.table({"texts": [len(share)], "fitted": [[prior, *weights]]})
 
         shares = max(1, math.ceil(unlabelled.count() / share_size))
@@ -148,7 +150,7 @@ def fit_weights(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[float, np.
 
 
 def estimate_prior(trusted_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
-    """The share of good texts among the unlabelled ones, from any score that ranks good ones higher.
+    """The share of good texts among the unlabelled, from any score that ranks good ones higher.
 
     Above a threshold that only good texts pass, the passing shares of the two sets differ by just
     that factor. The threshold taken is the one with the least upper confidence bound.

@@ -66,7 +66,7 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFram
 def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Like ``cut_repeated_passages``, with no new columns and without documents cut to nothing."""
     left = _with_cuts(documents, min_words).where("cut.removed_words = 0 OR cut.text != ''")
-    return left.select(F.col("row").withField("text", F.col("cut.text")).alias("row")).select("row.*")
+    return left.withColumn("row", F.col("row").withField("text", F.col("cut.text"))).select("row.*")
 
 
 def gear_hashes(codes: np.ndarray) -> np.ndarray:
@@ -78,7 +78,7 @@ def gear_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 def chunk_bounds(batch: TextBatch, words: Words, reach: int) -> np.ndarray:
-    """The words of a batch that start a chunk, then their number. Chunks average ``2 * reach + 1``."""
+    """The words that start a chunk, then the batch's end. Chunks average ``2 * reach + 1``."""
     owners = words.owners
     consumed = np.append(0, np.cumsum(words.ends - words.starts))
     printed = batch.codes[batch.kinds <= Kind.SYMBOL.value]
@@ -87,7 +87,8 @@ def chunk_bounds(batch: TextBatch, words: Words, reach: int) -> np.ndarray:
     levels[consumed[1:] - consumed[words.bounds[owners]] < _GEAR_WINDOW] = 2**16
 
     numbers = np.arange(len(owners))
-    is_cut = (numbers - reach >= words.bounds[owners]) & (numbers + reach < words.bounds[owners + 1])
+    is_cut = numbers - reach >= words.bounds[owners]
+    is_cut &= numbers + reach < words.bounds[owners + 1]
     for distance in range(1, reach + 1):
         is_cut[distance:] &= levels[distance:] < levels[:-distance]
         is_cut[:-distance] &= levels[:-distance] <= levels[distance:]
@@ -104,10 +105,11 @@ def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
         wanted = F.collect_set(F.struct("opens", "source_position")).alias("wanted")
         requests = store(ends.groupBy(_SOURCE_KEY).agg(wanted).toDF(*DOCUMENT_KEY, "wanted"))
         surroundings = store(_surroundings(documents, requests, min_words))
+        end = F.struct("position", "opens", "beyond")
         runs = checkpoint(
             ends.join(surroundings, [*_SOURCE_KEY, "opens", "source_position"])
             .groupBy(DOCUMENT_KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "opens", "beyond"))).alias("ends"))
+            .agg(F.sort_array(F.collect_list(end)).alias("ends"))
         )
 
     cut = text_function(
@@ -165,9 +167,8 @@ def _run_ends(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
         F.col("source.variant").alias("source_variant"),
         (F.col("source.start") - F.col("start")).alias("shift"),
     ).agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
-    sides = F.create_map(
-        F.lit(True), F.array_except("starts", "ends"), F.lit(False), F.array_except("ends", "starts")
-    )
+    opening, closing = F.array_except("starts", "ends"), F.array_except("ends", "starts")
+    sides = F.create_map(F.lit(True), opening, F.lit(False), closing)
     return (
         aligned.select(*DOCUMENT_KEY, *_SOURCE_KEY, "shift", F.explode(sides).alias("opens", "all"))
         .withColumn("position", F.explode("all"))
@@ -182,7 +183,7 @@ def _surroundings(documents: DataFrame, requests: DataFrame, min_words: int) ->
     def look_up(batch: TextBatch, wanted: pa.Array) -> pa.Array:
         words, hashes = _words(batch)
         answers = (
-            [_beyond(own, end["source_position"], end["opens"], min_words).tobytes() for end in ends]
+            [_beyond(own, at["source_position"], at["opens"], min_words).tobytes() for at in ends]
             for own, ends in zip(words.by_text(hashes.astype(np.uint32)), wanted.to_pylist())
         )
         return pa.array(answers, pa.list_(pa.binary()))

@@ -46,7 +46,7 @@ class Tokenizer:
         return array_function(self._encode, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of some ids, or null for a null. Control tokens, nulls and foreign ids are skipped.
+        """The text of some ids, null for a null. Control tokens, nulls and foreign ids give none.
 
         With byte fallback this undoes ``encode``, except for what the model's normalisation changes
         and for a literal ``▁``, which comes back as a space.
@@ -79,7 +79,9 @@ class Tokenizer:
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         model = _parsed(self.model_file)
-        return pa.concat_arrays([_encoded(model, texts[rows]) for rows in slices(texts, TRIE_BYTES)])
+        return pa.concat_arrays(
+            [_encoded(model, texts[rows]) for rows in slices(texts, TRIE_BYTES)]
+        )
 
     def _decode(self, ids: pa.Array) -> pa.Array:
         parts = (
@@ -115,7 +117,9 @@ def _encoded(model: PieceModel, texts: pa.Array) -> pa.Array:
     ids, offsets = model.segment(coded.dictionary.take(order).to_numpy(zero_copy_only=False))
     segmented = pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
     running = segmented.take(np.argsort(order)[coded.indices.to_numpy()])
-    return pa.ListArray.from_arrays(running.offsets.take(bounds), running.values, mask=texts.is_null())
+    return pa.ListArray.from_arrays(
+        running.offsets.take(bounds), running.values, mask=texts.is_null()
+    )
 
 
 def _marked_words(marked: list[bytes]) -> tuple[pa.Array, np.ndarray]:

@@ -199,7 +199,9 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray) -> Bags:
         )
 
     bag = text_function(as_bags, "sentences bigint, hits array<struct<opens: boolean, cue: int>>")
-    rows = sample.select("label", "weight", F.xxhash64("text").alias("draw"), bag("text").alias("b"))
+    rows = sample.select(
+        "label", "weight", F.xxhash64("text").alias("draw"), bag("text").alias("b")
+    )
     table = rows.select("label", "weight", "draw", "b.*").toArrow().sort_by("draw")
     hits = table["hits"].combine_chunks()
     opens = hits.flatten().field("opens").to_numpy(zero_copy_only=False)

@@ -82,7 +82,9 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _covering_rules(visits: DataFrame, max_labels: int | None, max_segments: int | None) -> DataFrame:
+def _covering_rules(
+    visits: DataFrame, max_labels: int | None, max_segments: int | None
+) -> DataFrame:
     """Each rule that would cover a ``url``, up to the depths of host and path that the list has."""
     labels, segments = _parts(F.col("url"))
     label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max_labels or 1)))

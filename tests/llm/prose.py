@@ -19,7 +19,9 @@ CLASHING = ["rank", "variant", "row", "cut", "node", "key", "ends", "score", "la
 
 def words(seed: int, count: int, language: str = "north") -> list[str]:
     random = Random(f"{language}{seed}")
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)]
+    return [
+        "".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)
+    ]
 
 
 def text(seed: int, count: int, language: str = "north") -> str:

@@ -15,7 +15,9 @@ def trained(row) -> list[str]:
 
 
 def test_three_people_give_three_renderings(spark, capsys):
-    said = [("system", "Be brief."), ("Ann", "Hi 😀"), ("Bo Li", "Hello"), ("Cy", "Hey"), ("Ann", "Bye")]
+    said = [
+        ("system", "Be brief."), ("Ann", "Hi 😀"), ("Bo Li", "Hello"), ("Cy", "Hey"), ("Ann", "Bye")
+    ]
     rows = messages(spark, [(1, turn, *message) for turn, message in enumerate(said)][::-1])
     rotated = rotate_perspectives(rows.withColumnRenamed("role", "author"), speaker="author")
     views = {row.assistant: row for row in rotated.collect()}
@@ -41,7 +43,9 @@ def test_odd_rows_have_defined_renderings(spark):
     rows = [(1, None, "a", "last"), (1, 0, "a", "z"), (1, 0, "a", "y"), (1, 0, "a", "y")]
     rows += [(1, 1, None, "who"), (1, 2, "a", None), (1, 3, "a", f"x{END}")]
     rows += [(2, 0, "system", "alone"), (None, 0, "b", long)]
-    table = prose.with_clashing_columns(messages(spark, rows)).selectExpr("*", "1 AS shard", "2 AS n")
+    table = prose.with_clashing_columns(messages(spark, rows)).selectExpr(
+        "*", "1 AS shard", "2 AS n"
+    )
     views = {row.conv_id: row for row in rotate_perspectives(table).collect()}
     assert {name: trained(row) for name, row in views.items()} == {
         1: ["y", "z", "", "x< |im_end|>", "last"],
@@ -53,7 +57,9 @@ def test_odd_rows_have_defined_renderings(spark):
 
 def test_a_huge_conversation_comes_in_bounded_parts_and_loses_nothing(spark):
     rows = [(1, turn, "abc"[turn % 3], f"in order {turn}") for turn in range(95)]
-    rows += [(None, turn, "ab"[n % 2], f"tied {turn} {n}") for turn in (3, None) for n in range(150)]
+    rows += [
+        (None, turn, "ab"[n % 2], f"tied {turn} {n}") for turn in (3, None) for n in range(150)
+    ]
     rows += [(2, 1000 * turn, "a", f"sparse {turn}") for turn in range(5)]
     parts = rotate_perspectives(messages(spark, rows), max_messages=10).collect()
     assert max(row.messages for row in parts) <= 35

@@ -37,7 +37,9 @@ def insulting(seed: int, insult: str | None = None) -> str:
 def test_a_sample_is_bounded_balanced_and_independent_of_order(spark):
     rows = [(f"text {n}", int(n < 20)) for n in range(2000)] + [(None, 1), ("text", None)]
     drawn = sorted(sample_by_label(examples(spark, rows), 100).collect())
-    assert drawn == sorted(sample_by_label(examples(spark, rows[::-1]).repartition(7), 100).collect())
+    assert drawn == sorted(
+        sample_by_label(examples(spark, rows[::-1]).repartition(7), 100).collect()
+    )
     assert 30 <= sum(row.label == 0 for row in drawn) <= 50
     assert [row.weight for row in drawn if row.label == 1] == [1.0] * 20
 
@@ -71,7 +73,8 @@ def test_the_noisy_or_gradient_matches_finite_differences():
     def loss(point):
         a, b, bias = point
         first, second = (
-            np.prod(1 / (1 + np.exp(bias + np.array(cues)))) for cues in ([a + b, b, 0, 0, 0], [a, 0])
+            np.prod(1 / (1 + np.exp(bias + np.array(cues))))
+            for cues in ([a + b, b, 0, 0, 0], [a, 0])
         )
         return -np.log(0.1 + 0.8 * (1 - first)) - 2 * np.log(0.1 + 0.8 * second)
 
@@ -109,7 +112,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     chances, expected_moves = np.zeros((8, 3)), np.zeros((3, 3))
     for words in ([0, 1, 2, 3], [4], [5, 6, 7]):
         paths = list(product(range(3), repeat=len(words)))
-        weights = [potentials[words, p].prod() * np.prod([moves[m] for m in pairwise(p)]) for p in paths]
+        weights = [
+            potentials[words, p].prod() * np.prod([moves[m] for m in pairwise(p)]) for p in paths
+        ]
         for path, weight in zip(paths, weights / np.sum(weights)):
             chances[words, path] += weight
             for move in pairwise(path):
@@ -127,7 +132,8 @@ def test_languages_and_their_switches_are_found(spark):
 
     names = [*prose.SYLLABLES] * 10
     plain = [prose.text(100 + seed, 12, name) for seed, name in enumerate(names)]
-    north, south = prose.text(200, 60_000, "north") + " skald", "lamiño " + prose.text(201, 30, "south")
+    north = prose.text(200, 60_000, "north") + " skald"
+    south = "lamiño " + prose.text(201, 30, "south")
     *found, mixed = apply(spark, model.identify, [*plain, f"{north} {south}"])
     assert [row.lang for row in found] == names
     assert mixed.segments == [

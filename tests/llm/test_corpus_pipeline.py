@@ -16,7 +16,9 @@ from tests.llm import prose
 def deliver(spark, folder, documents, trusted_ids, items):
     tables = {
         "documents": prose.documents(spark, documents).withColumn("n_chars", F.length("text")),
-        "labels": builders.table(spark, "doc_id bigint, quality int", [(n, 1) for n in trusted_ids]),
+        "labels": builders.table(
+            spark, "doc_id bigint, quality int", [(n, 1) for n in trusted_ids]
+        ),
         "benchmark": builders.table(spark, "item_id bigint, text string", list(enumerate(items))),
     }
     for name, rows in tables.items():
@@ -61,10 +63,14 @@ def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
         (queries.languages, 4, 2, "documents", "lang_pred = lang"),
     ],
 )
-def test_held_out_documents_are_classified_well(spark, sample_data, query, folds, fold, table, agreement):
+def test_held_out_documents_are_classified_well(
+    spark, sample_data, query, folds, fold, table, agreement
+):
     folder = sample_data.replace("sf0.001", "sf0.01")
     result = materialize(query(spark, folder))
-    ids = [row.doc_id for row in queries.read(spark, folder, "documents").select("doc_id").collect()]
+    ids = [
+        row.doc_id for row in queries.read(spark, folder, "documents").select("doc_id").collect()
+    ]
     assert sorted(result.where("score BETWEEN 0 AND 1").select("doc_id", "held_out").collect()) == [
         (n, zlib.crc32(str(n).encode()) % folds == fold) for n in sorted(ids)
     ]

@@ -65,14 +65,17 @@ def test_reparameterised_items_are_found_if_consistent(spark, max_broadcast_wind
 def test_partial_copies_agree_with_brute_force(spark):
     random, items = Random(4), [prose.words(seed, 20 + 5 * seed) for seed in range(10)]
     texts = [
-        prose.words(50 + seed, 30) + random.choice(items)[random.randrange(15) :][: random.randrange(40)]
+        prose.words(50 + seed, 30)
+        + random.choice(items)[random.randrange(15) :][: random.randrange(40)]
         for seed in range(80)
     ]
     expected = []
     for doc_id, words in enumerate(texts):
         windows = {tuple(words[start : start + 8]) for start in range(len(words) - 7)}
         for item_id, item in enumerate(items):
-            starts = [start for start in range(len(item)) if tuple(item[start : start + 8]) in windows]
+            starts = [
+                start for start in range(len(item)) if tuple(item[start : start + 8]) in windows
+            ]
             covered = len({start + step for start in starts for step in range(8)})
             if covered >= min(25, len(item) / 2):
                 expected.append((doc_id, item_id, covered))

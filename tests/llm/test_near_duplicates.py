@@ -25,7 +25,9 @@ def edit_distance(left, right) -> int:
     for value in left:
         before = matched[:]
         for place, other in enumerate(right):
-            matched[place + 1] = max(matched[place], before[place + 1], before[place] + (value == other))
+            matched[place + 1] = max(
+                matched[place], before[place + 1], before[place] + (value == other)
+            )
     return len(left) + len(right) - 2 * matched[-1]
 
 
@@ -83,16 +85,22 @@ def test_classes_equal_brute_force_however_buckets_are_divided(spark, monkeypatc
         texts.append(edited(texts[-1], 2, random))
     random.shuffle(texts)
 
-    found = near_duplicate_classes(prose.documents(spark, enumerate(map(" ".join, texts)))).collect()
+    found = near_duplicate_classes(
+        prose.documents(spark, enumerate(map(" ".join, texts)))
+    ).collect()
     assert {row.doc_id: row.class_id for row in found} == brute_force_classes(texts)
     assert all(row.is_duplicate == (row.doc_id != row.class_id) for row in found)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long = prose.text(1, 60_000)
-    kept = [(1, long), (3, None), (4, None), (5, ""), (7, "?!"), (8, "Two words"), (8, "the same id")]
+    kept = [
+        (1, long), (3, None), (4, None), (5, ""), (7, "?!"), (8, "Two words"), (8, "the same id")
+    ]
     kept += [(None, "no id"), (None, None)]
-    dropped = [(2, long.replace(" ka ", " other ", 50)), (6, ""), (9, "two, WORDS."), (8, "Two words")]
+    dropped = [
+        (2, long.replace(" ka ", " other ", 50)), (6, ""), (9, "two, WORDS."), (8, "Two words")
+    ]
     dropped += [(None, "Two words"), (3, None)]
     rows = prose.with_clashing_columns(prose.documents(spark, dropped + kept))
     expected = [(*row, *prose.CLASHING) for row in kept]

@@ -52,7 +52,9 @@ def test_chunks_resist_insertions_and_ignore_neighbouring_texts():
 
 def test_results_equal_a_search_over_all_windows(spark):
     random = Random(2)
-    passages = [prose.words(seed, count) for seed, count in enumerate([20, 49, 50, 51, 64, 300] * 4)]
+    passages = [
+        prose.words(seed, count) for seed, count in enumerate([20, 49, 50, 51, 64, 300] * 4)
+    ]
     texts = []
     for number in range(120):
         own = [f"{word}{number}" for word in prose.words(100 + number, 90)]

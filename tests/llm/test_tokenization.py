@@ -14,7 +14,9 @@ from tests.llm import prose
 # Appended to a model file, this field declares it a unigram model with the same pieces and scores.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
-ODD_TEXTS = ["", " ", "  a   b ", "a\r\n\tb\0", "<s> <0x41> </s>", "🦩 ﬁ é́ 夢想", " " * 70, "a" * 3001]
+ODD_TEXTS = [
+    "", " ", "  a   b ", "a\r\n\tb\0", "<s> <0x41> </s>", "🦩 ﬁ é́ 夢想", " " * 70, "a" * 3001
+]
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,9 @@ def captures(spark, rows):
 
 
 def test_entries_become_intervals(spark):
-    listed = [("A.test", "block", NOON), ("a.test.", "allow", NOON), ("a.test/", "remove", NOON + HOUR)]
+    listed = [
+        ("A.test", "block", NOON), ("a.test.", "allow", NOON), ("a.test/", "remove", NOON + HOUR)
+    ]
     listed += [("http://a.test", "allow", NOON + 2 * HOUR), ("a.test", "block", NOON + 9 * DAY)]
     unusable = [(None, "block", NOON), ("", "block", NOON), ("b.test", None, NOON)]
     unusable += [("b.test", "maybe", NOON), ("b.test", "block", None)]
@@ -42,7 +44,8 @@ def test_verdicts_equal_replaying_the_list_for_each_capture(spark):
         for pattern in patterns
         for hours in random.sample(range(200), 9)
     ]
-    hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "xa.test", "b.test"], ["", "/p", "/p/q/r", "/pq"]
+    hosts = ["a.test", "x.a.test", "y.x.a.test", "xa.test", "b.test"]
+    paths = ["", "/p", "/p/q/r", "/pq"]
     visits = [
         (random.choice(hosts), random.choice(paths), NOON + random.randrange(-9, 260) * HOUR)
         for _ in range(600)
@@ -52,7 +55,9 @@ def test_verdicts_equal_replaying_the_list_for_each_capture(spark):
         for pattern in patterns:
             domain, slash, prefix = pattern.partition("/")
             if f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{slash}{prefix}/"):
-                past = [(since, action) for p, action, since in listed if p == pattern and since <= at]
+                past = [
+                    (since, action) for p, action, since in listed if p == pattern and since <= at
+                ]
                 if past and max(past)[1] != "remove":
                     return max(past)[1] == "block", pattern
         return False, None
@@ -64,10 +69,16 @@ def test_verdicts_equal_replaying_the_list_for_each_capture(spark):
 
 def test_odd_captures_and_empty_tables(spark):
     listed = entries(spark, [("a.test", "block", NOON, "spam")])
-    blocked = ["HTTP://me:pw@WWW.A.Test.:8080?q#f", "a.test", "//" + "x." * 9000 + "a.test" + "/y" * 9000]
-    passed = [None, "", "not a url", "http://a.test@b.test/", "http://b.test/?to=a.test", "http://[::1]"]
+    blocked = [
+        "HTTP://me:pw@WWW.A.Test.:8080?q#f", "a.test", "//" + "x." * 9000 + "a.test" + "/y" * 9000
+    ]
+    passed = [
+        None, "", "not a url", "http://a.test@b.test/", "http://b.test/?to=a.test", "http://[::1]"
+    ]
     visits = [(url, NOON) for url in blocked * 2 + passed] + [("a.test", None)]
-    rows = captures(spark, visits).selectExpr("*", "1 AS day", "2 AS row", "3 AS rule", "4 AS verdict")
+    rows = captures(spark, visits).selectExpr(
+        "*", "1 AS day", "2 AS row", "3 AS rule", "4 AS verdict"
+    )
     found = sorted(evaluate_captures(rows, listed).select("n", "category", "day", "row").collect())
     assert found == [(n, "spam" if n < 6 else None, 1, 2) for n in range(len(visits))]
     assert evaluate_captures(rows, entries(spark, [])).where("NOT blocked").count() == len(visits)
