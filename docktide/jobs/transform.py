@@ -105,7 +105,7 @@ class Transform:
         return publish(report, self.warehouse.report_path("calls"))
 
     def decide(self, calls: DataFrame, landed: Landed) -> DataFrame:
-        """Each call as a run, with the ``outcome`` that it would have. The history isn't touched."""
+        """Each call as a run, with the ``outcome`` that it would have. No file is moved."""
         history = self.warehouse.history
         resolved = checkpoint(run_lists.resolve_calls(calls, landed))
         return checkpoint(run_lists.decide_calls(resolved, history.stored_snapshots(resolved)))

@@ -40,7 +40,7 @@ def seasonal_smoothing(
 ) -> DataFrame:
     """Run exponential smoothing with an additive daily season through each station's values.
 
-    Every step needs the one before, so a station's values, at most one per hour, are folded in order.
+    Every step needs the one before, so a station's values, one per hour, are folded in order.
     """
 
     def state_of(level: Column, season: Column, missed: Column) -> Column:

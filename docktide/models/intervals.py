@@ -62,4 +62,5 @@ def _hourly_factors(cases: DataFrame, error: Column, coverage: float) -> list[fl
         for local_hour, factor, count in quantiles.collect()
         if local_hour is None or count >= ENOUGH_CASES
     }
-    return [found.get(local_hour, found.get(None, 1.0)) for local_hour in range(clock.HOURS_PER_DAY)]
+    overall = found.get(None, 1.0)
+    return [found.get(local_hour, overall) for local_hour in range(clock.HOURS_PER_DAY)]

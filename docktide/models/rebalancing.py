@@ -73,7 +73,7 @@ def match_moves(imbalances: DataFrame, max_distance_m: float) -> DataFrame:
     """Pair surpluses with shortages, close ones first, until none that are left lie within reach.
 
     Bikes are first matched within ever larger cubes, the last of which have ``max_distance_m`` as
-    their diagonal. Then, over and over, each giver that is left joins the cube of its nearest taker.
+    their diagonal. Then, over and over, each remaining giver joins the cube of its nearest taker.
     No station overshoots its surplus, and the pairs of a crowded place are never enumerated.
     """
     widest = max_distance_m / sqrt(3)
@@ -114,7 +114,7 @@ def _offers(stations: DataFrame, grid: StationGrid) -> DataFrame:
 
 
 def _beside_takers(stations: DataFrame, offers: DataFrame, side_m: float) -> DataFrame:
-    """Takers in their cubes, with their closest offer, and the offering givers in the same cubes."""
+    """Takers in their cubes, with their closest offer, and each giver in its taker's cube."""
     taker = [*SHIFT, "taker_id"]
     takers = stations.where("surplus < 0").withColumns(
         {**geo.grid_cell(side_m), "taker_id": F.col("station_id")}

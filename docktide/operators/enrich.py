@@ -93,7 +93,7 @@ def _with_document(runs: DataFrame, landed: Landed, kind: str, part: Column | st
 def _described_entries(documents: DataFrame, fan_out: bool) -> DataFrame:
     """A left join of each row's ``status`` list with its ``info`` list, by sorting them together.
 
-    The window's key includes the one that the documents were last joined by, so it needs no shuffle.
+    The window's key includes the one by which the documents were joined, so it needs no shuffle.
     """
     ids = F.concat(*(F.coalesce(f"{kind}.station_id", F.array()) for kind in ("status", "info")))
     index, status_count = F.col("index"), F.coalesce(F.array_size("status"), F.lit(0))

@@ -74,7 +74,8 @@ def with_forecast_of_hour(rows: DataFrame, zone: str, only_last: bool = False) -
     matches = F.filter(_forecast_positions(), is_of_hour)
     if only_last:
         matches = F.array(F.try_element_at(matches, F.lit(-1)))
-    return bounded.select("*", F.posexplode_outer(matches).alias("forecast_number", "_match")).select(
+    matched = bounded.select("*", F.posexplode_outer(matches).alias("forecast_number", "_match"))
+    return matched.select(
         *(column for column in rows.columns if column != "hourly"),
         "forecast_number",
         *(F.col("_match")[field].alias(column) for column, field in FORECAST_COLUMNS.items()),

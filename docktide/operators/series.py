@@ -101,12 +101,15 @@ def lost_pickups(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame
     ``implausible_hours`` with more bikes than the station's capacity or, where that is unknown,
     than twice its median places.
     """
-    series = station_hours(readings, closed=is_closed(), capacity=F.col("capacity"), places=places())
+    series = station_hours(
+        readings, closed=is_closed(), capacity=F.col("capacity"), places=places()
+    )
     usual_places = F.median("places").over(Window.partitionBy(STATION_ORDER))
     room = F.when(F.col("capacity") > 0, F.col("capacity")).otherwise(2 * usual_places)
     flagged = series.withColumn("implausible", (F.col("bikes") > room).eqNullSafe(True))
     at_either_end = {
-        flag: F.col(flag) | F.lag(flag).over(by_station_hour()) for flag in ("closed", "implausible")
+        flag: F.col(flag) | F.lag(flag).over(by_station_hour())
+        for flag in ("closed", "implausible")
     }
     slots = (
         hourly_changes(flagged.withColumns(at_either_end))

@@ -23,7 +23,9 @@ HISTORY = schemas.struct(
 
 # The catalog lies in the history's root, under a name that readers of the history pass over.
 CATALOG_FOLDER = "_snapshots"
-CATALOG = schemas.struct(**{name: HISTORY[name].dataType for name in (*SNAPSHOT_KEY, *HOUR_FOLDERS)})
+CATALOG = schemas.struct(
+    **{name: HISTORY[name].dataType for name in (*SNAPSHOT_KEY, *HOUR_FOLDERS)}
+)
 
 
 def with_hour_folders(readings: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ class History(FolderTable):
         return self.archive is None and not self.root.exists()
 
     def append_snapshots(self, rows: DataFrame, places: DataFrame) -> None:
-        """Like ``append``, for a caller who knows the rows' ``CATALOG`` values without computing them."""
+        """Like ``append``, for a caller who already has the rows' ``CATALOG`` values."""
         self.recover()
         self._commit([partial(self._save, rows), partial(_save_catalog, places)], superseding=[])
 
@@ -83,7 +85,7 @@ class History(FolderTable):
             self._commit([partial(_save_catalog, self.read())], superseding=[])
 
     def places_of(self, candidates: DataFrame) -> DataFrame:
-        """Snapshot keys with the folders that hold or held them: at least those of ``candidates``."""
+        """Snapshot keys and the folders that hold or held them, at least for ``candidates``."""
         return self._places(id_ranges(candidates))
 
     def stored_snapshots(self, candidates: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def id_ranges(candidates: DataFrame) -> list[tuple[str, str, str]]:
 
     There is a range per day, so that one run stuck for months doesn't bring in all since then.
     """
-    return candidates.groupBy(_catalog_day()).agg(F.min("snapshot_id"), F.max("snapshot_id")).collect()
+    bounds = F.min("snapshot_id"), F.max("snapshot_id")
+    return candidates.groupBy(_catalog_day()).agg(*bounds).collect()
 
 
 def within(ranges: Sequence[tuple[str, str, str]]) -> Column:
@@ -134,7 +137,9 @@ def _catalog_day() -> Column:
 
 def _save_catalog(places: DataFrame, folder: Location) -> None:
     entries = places.select(CATALOG.names).distinct().select("*", _catalog_day())
-    arranged = entries.hint("rebalance", "stamp_day").sortWithinPartitions("stamp_day", "snapshot_id")
+    arranged = entries.hint("rebalance", "stamp_day").sortWithinPartitions(
+        "stamp_day", "snapshot_id"
+    )
     arranged.write.partitionBy("stamp_day").parquet((folder / CATALOG_FOLDER).path)
 
 

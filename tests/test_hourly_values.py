@@ -55,4 +55,6 @@ def test_the_largest_valid_count_of_the_latest_snapshot_wins(spark, ids, counts)
 
 def test_building_the_plan_reads_no_row(spark):
     unreadable = F.raise_error("A row was read").cast("string")
-    assert station_hours(b.readings(spark, [b.reading()]).withColumn("snapshot_id", unreadable)).columns
+    assert station_hours(
+        b.readings(spark, [b.reading()]).withColumn("snapshot_id", unreadable)
+    ).columns

@@ -124,7 +124,9 @@ def test_stations_of_every_size_are_forecast_well(spark, sized_data):
 def test_intervals_fit_every_size_of_station_despite_an_outage(spark, sized_data):
     rows = run(spark, "forecast_next_hour_intervals", sized_data)
     assert rows.notna().all(axis=None)
-    held = rows.actual_bikes.between(rows.low_bikes, rows.high_bikes).groupby(rows.network_id).mean()
+    held = rows.actual_bikes.between(
+        rows.low_bikes, rows.high_bikes
+    ).groupby(rows.network_id).mean()
     assert held.tolist() == pytest.approx([0.8] * 4, abs=0.08)
 
 

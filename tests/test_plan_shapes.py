@@ -67,7 +67,9 @@ def test_a_network_polled_every_minute_is_compared_in_many_tasks(spark, set_conf
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "12")
     writes = [b.info([b.info_entry(n)], NOON + (n / 60 - 12) * HOUR) for n in range(1440)]
-    changes = roster_changes(b.landed(spark, writes).info).selectExpr("spark_partition_id() AS task")
+    changes = roster_changes(b.landed(spark, writes).info).selectExpr(
+        "spark_partition_id() AS task"
+    )
     loads = [count for _, count in changes.groupBy("task").count().collect()]
     assert len(loads) == 12 and sum(loads) == 2 * 1439 and max(loads) < 2 * min(loads)
 

@@ -226,7 +226,9 @@ def test_the_backlog_says_which_runs_are_ready(spark, readings):
 def test_a_feed_is_frozen_whatever_the_order_of_its_entries(spark):
     same = [b.status_entry(1), b.status_entry(2)]
     lists = {10: same, 11: same[::-1], 12: [], 13: same * 2, 14: same[:1], 15: same}
-    status = b.landed(spark, [b.status(entries, at(hour)) for hour, entries in lists.items()]).status
+    status = b.landed(
+        spark, [b.status(entries, at(hour)) for hour, entries in lists.items()]
+    ).status
     assert shown(feed_health.frozen_stretches(status)) == [(stamp(10), stamp(13), 3)]
 
 
@@ -248,7 +250,9 @@ def test_forecasts_are_compared_with_the_last_one_and_their_codes_counted(spark)
         lists = {"time": ["2026-08-19T20:00"], "temperature_2m": [degrees], "weather_code": [code]}
         return b.weather(lists, at(hour))
 
-    files = b.landed(spark, [forecast(0, 10.0, 3), forecast(2, 14.0, 7), forecast(3, 13.0, 7)]).weather
+    files = b.landed(
+        spark, [forecast(0, 10.0, 3), forecast(2, 14.0, 7), forecast(3, 13.0, 7)]
+    ).weather
     assert shown(weather.revisions_by_lead(files)) == [(3, 1, 1.0, 0), (5, 1, 3.0, 1)]
     frequencies = weather.code_frequencies(files, builtin_codes(spark))
     assert shown(frequencies) == [(3, "Couvert", 1), (7, None, 2)]
