@@ -27,7 +27,7 @@ ASSESSMENT = "score double, offending array<struct<start: int, end: int, score:
 
 # Beginnings of these lengths stand in for a word's stem.
 _STEM_LENGTHS = (4, 5, 6)
-# A chi-squared statistic with one degree of freedom exceeds this once in a thousand times.
+# The likelihood-ratio statistic (Dunning, 1993) exceeds this by chance once in a thousand times.
 _SIGNIFICANT = 10.83
 _LEAST_TOXIC_TEXTS = 2
 # A sentence without cues is held close to these log odds, or any long text would add up to toxic.
@@ -172,17 +172,18 @@ def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     if toxic_texts in (0, texts):
         return np.zeros(0, np.int64)
     rate = toxic_texts / texts
-    excess = F.col("toxic") - rate * F.col("texts")
-    variance = rate * (1 - rate) * F.col("texts") * (1 - F.col("texts") / texts)
+    toxic, expected = F.col("toxic"), rate * F.col("texts")
+    harmless = F.col("texts") - toxic
+    evidence = 2 * toxic * F.ln(toxic / expected)
+    evidence += 2 * harmless * F.ln(F.greatest(harmless, F.lit(1)) / (F.col("texts") - expected))
     features = text_function(distinct_features, "array<bigint>")("text")
     strongest = (
         sample.select("label", features.alias("features"))
         .select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .withColumn("evidence", F.try_divide(excess * F.abs(excess), variance))
-        .where((F.col("evidence") >= _SIGNIFICANT) & (F.col("toxic") >= _LEAST_TOXIC_TEXTS))
-        .orderBy(F.desc("evidence"), "feature")
+        .where((toxic > expected) & (toxic >= _LEAST_TOXIC_TEXTS) & (evidence >= _SIGNIFICANT))
+        .orderBy(evidence.desc(), "feature")
         .take(max_cues)
     )
     return np.array([row.feature for row in strongest], np.int64)
