@@ -41,12 +41,14 @@ def test_reparameterised_items_are_found_if_consistent(spark, max_broadcast_wind
         f"{prose.text(1, 20_000)} {ITEMS[0][1]} More.",
         QUESTION.format("Ana Luz", "17.5 miles", "Ana Luz", 4, "Ana Luz"),
         ITEMS[0][1].upper().replace(" ", "\n"),
-        QUESTION.format("Ana", "9 km", "Bob", 4, "Cyd"),
+        QUESTION.format("Ana", "9 miles", "Bob", 4, "Cyd"),
         "So, why do the tides turn",
         "1, 2, 3, 5, 8, 13, 21, 34, 55, 89",
         "2 4 6 8 10 12 14 16 18 20 22",
         "yes",
         "to the market every morning and then nothing",
+        # Inconsistent too, but half of it is a literal copy.
+        QUESTION.format("Ana", "9 km", "Bob", 4, "Cyd"),
     ]
     leaks = find_leaks(
         prose.documents(spark, enumerate(texts)),
@@ -59,6 +61,7 @@ def test_reparameterised_items_are_found_if_consistent(spark, max_broadcast_wind
         (2, 1, 1.0, 0),
         (4, 2, 1.0, 0),
         (5, 3, 1.0, 0),
+        (9, 1, 16 / 31, 0),
     ]
 
 
