@@ -19,6 +19,10 @@ from docktide.session import ship_library
 # The arrays for this much text take some 20 MB. A longer text is a batch of its own.
 BATCH_BYTES = 250_000
 
+# Spark would hand Python tens of megabytes at a time, which both sides hold in several copies.
+TRANSFER_BYTES = 4_000_000
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -113,11 +117,18 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
 
 def array_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of one from Arrow arrays to an Arrow array."""
-    ship_library(SparkSession.active())
+    prepare_python_tasks(SparkSession.active())
     # Unless it is marked so, the optimizer repeats the call in each filter that uses its result.
     return F.arrow_udf(lambda *columns: function(*columns), returns).asNondeterministic()
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship this library, and limit the size of Arrow batches unless the session already does."""
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about ``size`` bytes each. No text is cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy() + 1

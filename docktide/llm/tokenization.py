@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from docktide.llm.piece_model import WORD_MARK, PieceModel
-from docktide.llm.texts import array_function, as_strings, slices
-from docktide.session import ship_library
+from docktide.llm.texts import array_function, as_strings, prepare_python_tasks, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 TOKENIZED = "doc_id bigint, token_ids array<int>, n_tokens int, round_trip boolean"
@@ -58,7 +57,7 @@ class Tokenizer:
 
         A null text has null ids and no tokens. Repeated rows stay repeated.
         """
-        ship_library(documents.sparkSession)
+        prepare_python_tasks(documents.sparkSession)
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
         return texts.mapInArrow(self._tokenize, TOKENIZED)
 
