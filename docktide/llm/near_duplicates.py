@@ -31,6 +31,7 @@ CROWDED_BUCKET = 200
 # One side of a tile holds about this many shingles, in bitmaps of at most a byte per shingle.
 TILE_SHINGLES = 500_000
 
+_TILE = ["bucket", "row", "column"]
 _SHINGLES_PER_ROW = 64
 _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 32
@@ -161,7 +162,9 @@ class _Linker:
         member = F.struct("node", "root", "length", "bitmap")
         tiles = (
             placed.select("bucket", member.alias("member"), F.inline(_seats()))
-            .groupBy("bucket", "row", "column")
+            # Left to itself, Spark would keep all tiles of a bucket in the task that joined them.
+            .repartition(*_TILE)
+            .groupBy(_TILE)
             .agg(
                 F.collect_list(F.when(F.col("seeks"), F.col("member"))).alias("seekers"),
                 F.collect_list(F.when(~F.col("seeks"), F.col("member"))).alias("targets"),
