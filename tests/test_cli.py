@@ -83,7 +83,11 @@ def test_an_imported_history_is_continued_and_queried(spark, docktide, warehouse
 
 @pytest.mark.parametrize(
     "command",
-    [["backfill"], ["stream", "enrich"], ["transform", *path_options(b.key_of(k, NOON) for k in KINDS)]],
+    [
+        ["backfill"],
+        ["stream", "enrich"],
+        ["transform", *path_options(b.key_of(kind, NOON) for kind in KINDS)],
+    ],
 )
 def test_every_transform_reads_what_the_extract_landed(spark, docktide, warehouse, command):
     extract(b.responses(spark, [b.response(n, kind) for n, kind in enumerate(KINDS)]), warehouse)
