@@ -27,8 +27,8 @@ ASSESSMENT = "score double, offending array<struct<start: int, end: int, score:
 
 # Beginnings of these lengths stand in for a word's stem.
 _STEM_LENGTHS = (4, 5, 6)
-# The likelihood-ratio statistic (Dunning, 1993) exceeds this by chance once in a thousand times.
-_SIGNIFICANT = 10.83
+# Chance gives these likelihood ratios (Dunning, 1993) once in a thousand and in a million times.
+_SIGNIFICANT, _CERTAIN = 10.83, 23.93
 _LEAST_TOXIC_TEXTS = 2
 # A sentence without cues is held close to these log odds, or any long text would add up to toxic.
 _HARMLESS, _HOLD = -14.0, 10.0
@@ -103,11 +103,11 @@ class ToxicityModel:
         cores = examples.sparkSession.sparkContext.defaultParallelism
         with workspace(examples.sparkSession) as store:
             sample = store(sample_by_label(labelled, max_texts).repartition(cores))
-            cues = _select_cues(sample, max_cues)
+            cues, evidence = _select_cues(sample, max_cues)
             if not len(cues):
                 return cls(cues, np.zeros(0), -np.inf)
             bags = _collect_bags(sample, cues)
-        weights, bias = _fit_weights(bags, len(cues), label_noise)
+        weights, bias = _fit_weights(bags, evidence, label_noise)
         return cls(cues[weights > 0], weights[weights > 0], bias)
 
     def assess(self, text: Column | str, threshold: float = 0.5) -> Column:
@@ -150,9 +150,12 @@ def noisy_or_gradient(point: np.ndarray, bags: Bags, label_noise: float) -> np.n
     return np.append(by_cue, by_sentence.sum() + by_text @ bags.plain_sentences * sigmoid(bias))
 
 
-def _fit_weights(bags: Bags, cue_count: int, label_noise: float) -> tuple[np.ndarray, float]:
+def _fit_weights(bags: Bags, evidence: np.ndarray, label_noise: float) -> tuple[np.ndarray, float]:
+    """An adaptive lasso: among so many features some cues are flukes, so doubtful ones pay more."""
+    cue_count, lasso = len(evidence), _LASSO * np.maximum(_CERTAIN / evidence, 1)
+
     def gradient(point: np.ndarray) -> np.ndarray:
-        penalty = np.append(_LASSO + _RIDGE * point[:-1], _HOLD * (point[-1] - _HARMLESS))
+        penalty = np.append(lasso + _RIDGE * point[:-1], _HOLD * (point[-1] - _HARMLESS))
         return noisy_or_gradient(point, bags, label_noise) + penalty
 
     start = np.append(np.ones(cue_count), _HARMLESS / 3)
@@ -160,7 +163,9 @@ def _fit_weights(bags: Bags, cue_count: int, label_noise: float) -> tuple[np.nda
     return fitted[:-1], float(fitted[-1])
 
 
-def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
+def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that most significantly go with toxic texts, and the evidence for each."""
+
     def distinct_features(batch: TextBatch) -> pa.Array:
         sentences = Sentences(batch)
         owners = sentences.owners[sentences.places]
@@ -170,7 +175,7 @@ def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
 
     texts, toxic_texts = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic_texts in (0, texts):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     rate = toxic_texts / texts
     toxic, expected = F.col("toxic"), rate * F.col("texts")
     harmless = F.col("texts") - toxic
@@ -183,10 +188,12 @@ def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
         .where((toxic > expected) & (toxic >= _LEAST_TOXIC_TEXTS) & (evidence >= _SIGNIFICANT))
-        .orderBy(evidence.desc(), "feature")
+        .select("feature", evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), "feature")
         .take(max_cues)
     )
-    return np.array([row.feature for row in strongest], np.int64)
+    cues = np.array([row.feature for row in strongest], np.int64)
+    return cues, np.array([row.evidence for row in strongest])
 
 
 def _collect_bags(sample: DataFrame, cues: np.ndarray) -> Bags:
