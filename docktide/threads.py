@@ -21,4 +21,5 @@ def in_parallel(function: Callable, items: Iterable) -> list:
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps side by side, in the caller's job group, and return their results."""
-    return in_parallel(call, map(inheritable_thread_target(spark), steps))
+    # A query keeps its id and settings in its thread's properties, so each step needs its own copy.
+    return in_parallel(call, (inheritable_thread_target(spark)(step) for step in steps))
