@@ -5,16 +5,21 @@ the word ends around it (Xia et al., "Ddelta", 2014; Bjørner et al., "Content-d
 differential compression, the local maximum approach", 2010). Cuts depend only on nearby characters,
 so a passage falls into the same chunks wherever it stands and whatever is inserted before it.
 
-Chunks are deduplicated by digest: each later occurrence points at the first. A passage seldom
-starts or ends on a cut, so a run of such chunks is then widened, word by word, for as long as it
-agrees with its source. Chunks cross the network as digests and positions, without their text.
+Chunks are deduplicated by digest: each later occurrence points at the first, and those that also
+follow each other there form a *run*. They cross the network as digests and positions, without text.
+
+A passage seldom starts or ends on a cut, so an exact check settles its edges. A *window* is a
+passage of the least length. One inside a run is a repeat, and one that holds a unique chunk occurs
+nowhere else. Only the few others that cross the end of a run, in the copy or in its source, or that
+hold no chunk at all, are compared by their own digests. The first occurrence of such a window is
+always among them, so the result is that of comparing all windows.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.identity import DOCUMENT_KEY, document_key, only, without
@@ -23,13 +28,13 @@ from docktide.llm.texts import (
     SliceHasher,
     TextBatch,
     Words,
-    common_prefix,
     grouped,
     records,
     scramble,
     text_function,
 )
 from docktide.session import checkpoint, workspace
+from docktide.sources.tables import union_all
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -37,7 +42,7 @@ SPANS = "array<struct<start: int, end: int>>"
 _GEAR_WINDOW = 16
 _GEAR = scramble(np.arange(1, 2**16 + 1, dtype=np.uint64)).astype(np.uint16)
 
-_SOURCE_KEY = ["source_rank", "source_variant"]
+_DIGESTS = "array<struct<digest: bigint, start: int, end: int>>"
 _CUT = pa.struct(
     {
         "text": pa.string(),
@@ -51,8 +56,8 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFram
     """Remove from each ``text`` the passages of ``min_words`` or more that occurred earlier.
 
     Earlier means in a document with a lower id, or further up in the same one. Words are separated
-    by white space and compared exactly. Nothing else is ever removed, but a passage is missed if
-    it holds no whole chunk, as can happen where a few words repeat over and over.
+    by white space and compared exactly. Every such passage is removed, and nothing else. It may
+    overlap its earlier occurrence, so a few words that repeat over and over are left once.
 
     All rows and columns stay. ``removed_words`` and ``removed_spans``, in characters of the old
     text from 0, are added or replaced. Null and short texts are left as they are. Repeated rows
@@ -97,135 +102,156 @@ def chunk_bounds(batch: TextBatch, words: Words, reach: int) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
-    """Each ``row`` as a struct, beside its ``cut``."""
-    with workspace(documents.sparkSession) as store:
-        chunks = store(_chunks(documents, min_words))
-        ends = store(_run_ends(chunks, store(_first_occurrences(chunks))))
-        wanted = F.collect_set(F.struct("opens", "source_position")).alias("wanted")
-        requests = store(ends.groupBy(_SOURCE_KEY).agg(wanted).toDF(*DOCUMENT_KEY, "wanted"))
-        surroundings = store(_surroundings(documents, requests, min_words))
-        end = F.struct("position", "opens", "beyond")
-        runs = checkpoint(
-            ends.join(surroundings, [*_SOURCE_KEY, "opens", "source_position"])
-            .groupBy(DOCUMENT_KEY)
-            .agg(F.sort_array(F.collect_list(end)).alias("ends"))
+class _Chunks:
+    """The chunks of a batch. Words are numbered through the batch, windows by their first word."""
+
+    def __init__(self, batch: TextBatch, min_words: int):
+        self.min_words = min_words
+        self.words = words = batch.words(Kind.SYMBOL)
+        self._digest = SliceHasher(SliceHasher(batch.codes)(words.starts, words.ends))
+        # At this reach, a window of ordinary text is all but certain to hold a chunk.
+        self._reach = max(1, min_words // 12)
+        bounds = chunk_bounds(batch, words, self._reach)
+        self.starts, self.ends = bounds[:-1], bounds[1:]
+
+    def holders(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Mark the windows that hold a chosen chunk and all the words that decide its cuts."""
+        consumed = np.append(0, np.cumsum(self.words.ends - self.words.starts))
+        hashed_from = consumed.take(self.starts[chosen] - self._reach, mode="clip") - _GEAR_WINDOW
+        too_late = np.searchsorted(consumed, hashed_from, side="right")
+        return _covered(self.words, self.ends[chosen] + self._reach - self.min_words, too_late)
+
+    def digests(self) -> pa.Array:
+        return self._listed(self.starts, self.ends)
+
+    def window_digests(self, marked: np.ndarray) -> pa.Array:
+        starts = np.flatnonzero(marked)
+        return self._listed(starts, starts + self.min_words)
+
+    def _listed(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Per text that is long enough to repeat, the ranges of words that lie within it."""
+        bounds = self.words.bounds
+        owners = np.searchsorted(bounds, starts, side="right") - 1
+        fits = (ends <= bounds[owners + 1]) & (np.diff(bounds)[owners] >= self.min_words)
+        starts, ends, owners = starts[fits], ends[fits], owners[fits]
+        listed = records(
+            digest=self._digest(starts, ends).view(np.int64),
+            start=(starts - bounds[owners]).astype(np.int32),
+            end=(ends - bounds[owners]).astype(np.int32),
         )
+        return grouped(listed, owners, len(bounds) - 1)
 
-    cut = text_function(
-        partial(_cut_batch, min_words), f"text string, removed_words int, removed_spans {SPANS}"
-    )
+
+def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
+    """Each ``row`` as a struct, beside its ``cut``."""
+    repeats = _repeats(documents, min_words)
+    cut = text_function(_cut_batch, f"text string, removed_words int, removed_spans {SPANS}")
     touched = (
-        only(documents, runs)
+        only(documents, repeats)
         .select(F.struct("*").alias("row"), *document_key(documents))
-        .join(runs.hint("merge"), DOCUMENT_KEY)
-        .select("row", cut("row.text", "ends").alias("cut"))
+        .join(repeats.hint("merge"), DOCUMENT_KEY)
+        .select("row", cut("row.text", "passages.start", "passages.end").alias("cut"))
     )
     uncut = F.struct(
         "text", F.lit(0).alias("removed_words"), F.array().cast(SPANS).alias("removed_spans")
     )
-    return touched.union(without(documents, runs).select(F.struct("*"), uncut))
-
-
-def _chunks(documents: DataFrame, min_words: int) -> DataFrame:
-    """A row per chunk: its document, ``digest`` and range of words."""
-
-    def chunked(batch: TextBatch) -> pa.Array:
-        words, hashes = _words(batch)
-        # At this reach, a passage of the least length is all but certain to hold two cuts.
-        bounds = chunk_bounds(batch, words, reach=max(1, min_words // 12))
-        starts, ends = bounds[:-1], bounds[1:]
-        owners = np.searchsorted(words.bounds, starts, side="right") - 1
-        chunks = records(
-            digest=SliceHasher(hashes)(starts, ends).view(np.int64),
-            start=(starts - words.bounds[owners]).astype(np.int32),
-            end=(ends - words.bounds[owners]).astype(np.int32),
+    return touched.union(without(documents, repeats).select(F.struct("*"), uncut))
+
+
+def _repeats(documents: DataFrame, min_words: int) -> DataFrame:
+    """Per document that has any, the ``passages`` that occurred earlier, as ranges of words."""
+    with workspace(documents.sparkSession) as store:
+        chunked = store(_chunked(documents, min_words))
+        shared = store(_shared(chunked.select(*DOCUMENT_KEY, F.inline("chunks")), store))
+        runs = store(_runs(shared))
+        crossing = store(_windows_across(documents, store(_seams(shared, runs)), min_words))
+        windows = crossing.union(chunked.drop("chunks")).select(*DOCUMENT_KEY, F.inline("windows"))
+        long_runs = runs.where(F.col("end") - F.col("start") >= min_words)
+        return checkpoint(
+            union_all([long_runs.drop("source"), _shared(windows, store).where(_is_later())])
+            .groupBy(DOCUMENT_KEY)
+            .agg(F.collect_set(F.struct("start", "end")).alias("passages"))
         )
-        can_repeat = np.diff(words.bounds)[owners] >= min_words
-        return grouped(chunks.filter(can_repeat), owners[can_repeat], len(batch))
 
-    chunk = text_function(chunked, "array<struct<digest: bigint, start: int, end: int>>")
-    rows = documents.select(*document_key(documents), chunk("text").alias("chunks"))
-    return rows.select(*DOCUMENT_KEY, F.inline("chunks"))
 
+def _chunked(documents: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the digests of its ``chunks`` and of the ``windows`` that hold none."""
 
-def _first_occurrences(chunks: DataFrame) -> DataFrame:
-    """The ``source`` of each digest that occurs more than once."""
-    first = F.min(F.struct(*DOCUMENT_KEY, "start")).alias("source")
-    digests = chunks.groupBy("digest").agg(first, F.count("*").alias("occurrences"))
-    return digests.where("occurrences > 1").drop("occurrences")
+    def digests(batch: TextBatch) -> pa.Array:
+        chunks = _Chunks(batch, min_words)
+        return records(chunks=chunks.digests(), windows=chunks.window_digests(~chunks.holders()))
 
+    found = text_function(digests, f"chunks {_DIGESTS}, windows {_DIGESTS}")("text").alias("found")
+    return documents.select(*document_key(documents), found).select(*DOCUMENT_KEY, "found.*")
 
-def _run_ends(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Both ends of each run of repeated chunks that also follow each other in their source."""
-    repeats = chunks.join(firsts, "digest").where(
-        F.struct(*DOCUMENT_KEY, "start") != F.col("source")
-    )
-    aligned = repeats.groupBy(
-        *DOCUMENT_KEY,
-        F.col("source.rank").alias("source_rank"),
-        F.col("source.variant").alias("source_variant"),
-        (F.col("source.start") - F.col("start")).alias("shift"),
-    ).agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
-    opening, closing = F.array_except("starts", "ends"), F.array_except("ends", "starts")
-    sides = F.create_map(F.lit(True), opening, F.lit(False), closing)
-    return (
-        aligned.select(*DOCUMENT_KEY, *_SOURCE_KEY, "shift", F.explode(sides).alias("opens", "all"))
-        .withColumn("position", F.explode("all"))
-        .withColumn("source_position", F.col("position") + F.col("shift"))
-        .drop("all", "shift")
-    )
 
+def _shared(digests: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose ``digest`` occurs more than once, with its first occurrence as ``source``."""
+    first = F.min(F.struct(*DOCUMENT_KEY, "start")).alias("source")
+    counted = digests.groupBy("digest").agg(first, F.count("*").alias("occurrences"))
+    # Once written down, this side is shuffled anew, which lets Spark split a hot digest.
+    return digests.join(store(counted.where("occurrences > 1").drop("occurrences")), "digest")
 
-def _surroundings(documents: DataFrame, requests: DataFrame, min_words: int) -> DataFrame:
-    """For each requested end of a run, the hashes of the words ``beyond`` it in the source."""
 
-    def look_up(batch: TextBatch, wanted: pa.Array) -> pa.Array:
-        words, hashes = _words(batch)
-        answers = (
-            [_beyond(own, at["source_position"], at["opens"], min_words).tobytes() for at in ends]
-            for own, ends in zip(words.by_text(hashes.astype(np.uint32)), wanted.to_pylist())
-        )
-        return pa.array(answers, pa.list_(pa.binary()))
+def _is_later() -> Column:
+    return F.struct(*DOCUMENT_KEY, "start") != F.col("source")
 
-    sources = only(documents, requests).select(*document_key(documents), "text")
-    beyond = text_function(look_up, "array<binary>")("text", "wanted").alias("beyond")
+
+def _runs(shared: DataFrame) -> DataFrame:
+    """Each run's range of words, its ``source`` document, and the ``shift`` to its place there."""
+    aligned = (
+        shared.where(_is_later())
+        .groupBy(
+            *DOCUMENT_KEY,
+            F.col("source").dropFields("start").alias("source"),
+            (F.col("source.start") - F.col("start")).alias("shift"),
+        )
+        .agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
+    )
+    opening = F.sort_array(F.array_except("starts", "ends")).alias("start")
+    closing = F.sort_array(F.array_except("ends", "starts")).alias("end")
+    ranges = F.inline(F.arrays_zip(opening, closing))
+    return aligned.select(*DOCUMENT_KEY, "source", "shift", ranges)
+
+
+def _seams(shared: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per document, where its ``shared`` chunks start, and the ``seams`` at which runs end."""
+    own = runs.withColumn("seam", F.explode(F.array("start", "end")))
+    marks = [
+        shared.select(*DOCUMENT_KEY, "start"),
+        own.select(*DOCUMENT_KEY, "seam"),
+        own.selectExpr("source.*", "seam + shift AS seam"),
+    ]
+    gathered = F.collect_set("start").alias("shared"), F.collect_set("seam").alias("seams")
+    return union_all(marks).groupBy(DOCUMENT_KEY).agg(*gathered)
+
+
+def _windows_across(documents: DataFrame, seams: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the digests of the ``windows`` that cross a seam and hold no unique chunk."""
+
+    def digests(batch: TextBatch, shared: pa.Array, own_seams: pa.Array) -> pa.Array:
+        chunks = _Chunks(batch, min_words)
+        is_unique = ~np.isin(chunks.starts, _in_batch(chunks.words, shared))
+        places = _in_batch(chunks.words, own_seams)
+        crossing = _covered(chunks.words, places - min_words + 1, places)
+        return chunks.window_digests(crossing & ~chunks.holders(is_unique))
+
+    windows = text_function(digests, _DIGESTS)("text", "shared", "seams").alias("windows")
     return (
-        sources.dropDuplicates(DOCUMENT_KEY)
-        .join(requests.hint("merge"), DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, "wanted", beyond)
-        .select(*DOCUMENT_KEY, F.inline(F.arrays_zip("wanted", "beyond")))
-        .select(*DOCUMENT_KEY, "wanted.*", "beyond")
-        .withColumnsRenamed(dict(zip(DOCUMENT_KEY, _SOURCE_KEY)))
+        only(documents, seams)
+        .select(*document_key(documents), "text")
+        .join(seams.hint("merge"), DOCUMENT_KEY)
+        .select(*DOCUMENT_KEY, windows)
     )
 
 
-def _cut_batch(min_words: int, batch: TextBatch, run_ends: pa.Array) -> pa.Array:
-    words, hashes = _words(batch)
+def _cut_batch(batch: TextBatch, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    words = batch.words(Kind.SYMBOL)
     places = np.column_stack([words.starts, words.ends]) - batch.offsets[words.owners, None]
-    repeated = (
-        _repeated_words(own, ends, min_words)
-        for own, ends in zip(words.by_text(hashes.astype(np.uint32)), run_ends.to_pylist())
-    )
+    repeated = words.by_text(_covered(words, _in_batch(words, starts), _in_batch(words, ends)))
     return pa.array(map(_cut_text, batch.texts, words.by_text(places), repeated), _CUT)
 
 
-def _repeated_words(hashes: np.ndarray, ends: list[dict], min_words: int) -> np.ndarray:
-    """Mark the words of the runs that are long enough once widened. Their ends come in order."""
-
-    def widened(position: int, opens: bool, beyond: bytes) -> int:
-        own = _beyond(hashes, position, opens, min_words)
-        gain = common_prefix(own, np.frombuffer(beyond, np.uint32))
-        return position - gain if opens else position + gain
-
-    repeated = np.zeros(len(hashes), bool)
-    positions = [widened(**end) for end in ends]
-    for first, end in zip(positions[0::2], positions[1::2]):
-        if end - first >= min_words:
-            repeated[first:end] = True
-    return repeated
-
-
 def _cut_text(text: str, places: np.ndarray, repeated: np.ndarray) -> tuple[str, int, list]:
     """A passage goes with the white space after it or, at the end of the text, around it."""
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
@@ -241,11 +267,14 @@ def _cut_text(text: str, places: np.ndarray, repeated: np.ndarray) -> tuple[str,
     return "".join(pieces) + text[resume:], int(repeated.sum()), spans
 
 
-def _words(batch: TextBatch) -> tuple[Words, np.ndarray]:
-    words = batch.words(Kind.SYMBOL)
-    return words, SliceHasher(batch.codes)(words.starts, words.ends)
+def _in_batch(words: Words, positions: pa.Array) -> np.ndarray:
+    """Each text's list of word numbers, as one array of numbers within the batch."""
+    firsts = np.repeat(words.bounds[:-1], positions.value_lengths().to_numpy())
+    return firsts + positions.flatten().to_numpy()
 
 
-def _beyond(hashes: np.ndarray, position: int, opens: bool, count: int) -> np.ndarray:
-    """Up to ``count`` words outside one end of a run, nearest first."""
-    return (hashes[:position][::-1] if opens else hashes[position:])[:count]
+def _covered(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mark the words in any of some ranges, which may be empty or begin before the batch."""
+    size, is_real = len(words.starts) + 1, starts < ends
+    opened = np.bincount(np.maximum(starts[is_real], 0), minlength=size)
+    return np.cumsum(opened - np.bincount(ends[is_real], minlength=size))[:-1] > 0

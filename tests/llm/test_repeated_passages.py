@@ -4,7 +4,9 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
 
+from docktide import session
 from docktide.llm.repeated_passages import (
     chunk_bounds,
     cut_repeated_passages,
@@ -72,7 +74,36 @@ def test_results_equal_a_search_over_all_windows(spark):
         assert sum(map(len, removed)) == row.removed_words == len(words) - len(row.text.split())
 
 
-def test_odd_rows_have_defined_results(spark):
+def test_a_passage_is_found_although_its_chunks_first_occur_in_other_surroundings(spark):
+    passage = prose.words(1, 70)
+    quotes = [prose.words(10 + at, 30) + passage[at : at + 45] for at in range(0, 30, 5)]
+    texts = quotes + [prose.words(seed, 20) + passage + prose.words(-seed, 20) for seed in (2, 3)]
+    rows = prose.documents(spark, enumerate(map(" ".join, texts)))
+    found = sorted(cut_repeated_passages(rows).collect())
+    assert [row.removed_words for row in found] == [0] * 7 + [70]
+
+
+@pytest.mark.parametrize("min_words", [3, 20, 50])
+def test_patchworks_and_stutters_equal_a_search_over_all_windows(spark, min_words):
+    random, texts = Random(min_words), [prose.words(0, 200)]
+
+    def patch() -> list[str]:
+        fresh, length = prose.words(random.getrandbits(32), 130), random.randint(1, 130)
+        earlier = random.choice(texts)
+        quote = earlier[random.randrange(len(earlier)) :]
+        stutter = texts[0][: random.randint(1, 12)] * length
+        return random.choice([fresh, quote, quote, stutter, [word[0] for word in fresh]])[:length]
+
+    for _ in range(400):
+        texts.append([word for _ in range(random.randint(1, 5)) for word in patch()])
+    rows = prose.documents(spark, enumerate(map(" ".join, texts))).repartition(2)
+    found = sorted(cut_repeated_passages(rows, min_words).collect())
+    assert [row.text.split() for row in found] == brute_force(texts, min_words)
+
+
+@pytest.mark.parametrize("broadcast_rows", [session.BROADCAST_ROWS, 0])
+def test_odd_rows_have_defined_results(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
     passage, long = " ".join(prose.words(1, 60)), prose.text(2, 80_000)
     kept = [(1, passage), (1, passage), (2, None), (3, ""), (4, "short"), (5, "short"), (6, long)]
     cut = [(7, f"😀 é\n{passage.replace(' ', '\n')}  end"), (8, long), (None, f"start {passage} ")]
