@@ -34,6 +34,8 @@ _LEAST_TOXIC_TEXTS = 2
 _HARMLESS, _HOLD = -14.0, 10.0
 # With these penalties, a cue isn't worth its weight if it only explains one wrong label.
 _LASSO, _RIDGE = 0.35, 0.005
+# The lasso and the share of hidden cues for so few toxic texts. They fade as the texts grow.
+_FEW_TEXTS, _LIGHT_LASSO, _DROPOUT = 35, 0.1, 0.3
 
 
 class Sentences:
@@ -151,12 +153,22 @@ def noisy_or_gradient(point: np.ndarray, bags: Bags, label_noise: float) -> np.n
 
 
 def _fit_weights(bags: Bags, evidence: np.ndarray, label_noise: float) -> tuple[np.ndarray, float]:
-    """An adaptive lasso: among so many features some cues are flukes, so doubtful ones pay more."""
-    cue_count, lasso = len(evidence), _LASSO * np.maximum(_CERTAIN / evidence, 1)
+    """An adaptive lasso: among so many features some cues are flukes, so doubtful ones pay more.
+
+    Where toxic texts are scarce, a few cues explain them all and the rest would stay unlearnt. Each
+    step therefore hides some cues at random (dropout; Srivastava et al., 2014).
+    """
+    cue_count, scarcity = len(evidence), min(1, _FEW_TEXTS / bags.labels.sum())
+    lasso = np.interp(scarcity, [0, 1], [_LASSO, _LIGHT_LASSO]) * np.maximum(_CERTAIN / evidence, 1)
+    random = np.random.default_rng(0)
+    # Cues that occur in just the same sentences, like a word and its stems, are hidden together.
+    marks = random.random(len(bags.text_of_sentence))[bags.sentence_of_hit]
+    _, twins = np.unique(np.bincount(bags.cue_of_hit, marks, cue_count), return_inverse=True)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         penalty = np.append(lasso + _RIDGE * point[:-1], _HOLD * (point[-1] - _HARMLESS))
-        return noisy_or_gradient(point, bags, label_noise) + penalty
+        shown = np.append(random.random(cue_count)[twins] >= _DROPOUT * scarcity, True)
+        return noisy_or_gradient(point * shown, bags, label_noise) * shown + penalty
 
     start = np.append(np.ones(cue_count), _HARMLESS / 3)
     fitted = minimise(gradient, start, 300, 0.3, lowest=np.append(np.zeros(cue_count), -np.inf))

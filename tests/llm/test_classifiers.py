@@ -100,6 +100,16 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert found[-4:] == [(0, [])] * 4
 
 
+def test_a_cue_is_learnt_from_few_texts_that_a_commoner_cue_explains_too(spark):
+    insults = ["plurf", "plurf ka zwoggle", "zwoggle ne plurf"]
+    rows = [(insulting(seed, insults[seed % 3]), 1) for seed in range(24)]
+    rows += [(prose.text(seed, 90), 0) for seed in range(24, 250)]
+    model = ToxicityModel.fit(examples(spark, rows))
+    harmless = [prose.text(seed, 90) for seed in range(2000, 2060)]
+    found = apply(spark, model.assess, [insulting(1000, "zwoggle"), *harmless])
+    assert [score >= 0.5 for score, _ in found] == [True] + [False] * 60
+
+
 @pytest.mark.parametrize("rows", [[], [("plurf", 1), ("zwoggle", 1)], [("a", 1), ("b", 0)]])
 def test_without_evidence_nothing_is_toxic(spark, rows):
     model = ToxicityModel.fit(examples(spark, rows))
