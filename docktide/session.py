@@ -24,6 +24,12 @@ BROADCAST_ROWS = 500_000
 # Spark merges shuffle partitions that turn out small, but seldom splits those that turn out large.
 CLUSTER_SHUFFLE_PARTITIONS = 2000
 
+TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    # By default, listing hour folders starts a task for each of up to 10,000 of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several calls to the JVM per column expression.
@@ -60,7 +66,7 @@ def build_session(
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     context = spark.sparkContext
     partitions = context.defaultParallelism if _is_local(spark) else CLUSTER_SHUFFLE_PARTITIONS
-    for name, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    for name, value in (SQL_DEFAULTS | dict.fromkeys(TASK_COUNTS, str(partitions))).items():
         spark.conf.set(name, context.getConf().get(name, value))
     context.setLogLevel("ERROR")
     return spark
