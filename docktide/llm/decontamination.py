@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.identity import DOCUMENT_KEY, document_key, without
+from docktide.llm.intermediates import compacted
 from docktide.session import checkpoint
 
 NAME, NUMBER, UNIT = SLOTS = "<name>", "<number>", "<unit>"
@@ -81,7 +82,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``documents`` in which ``find_leaks`` finds nothing, with all their columns."""
     leaks = _leaks(documents, benchmark, window, min_coverage, enough_tokens, max_broadcast_windows)
-    return without(documents, checkpoint(leaks.select(DOCUMENT_KEY)))
+    return without(documents, checkpoint(compacted(leaks.select(DOCUMENT_KEY))))
 
 
 def tokens_of(text: Column) -> Column:
@@ -106,7 +107,7 @@ def _leaks(
     enough_tokens: int,
     max_broadcast_windows: int,
 ) -> DataFrame:
-    index = checkpoint(_item_windows(benchmark, window))
+    index = checkpoint(compacted(_item_windows(benchmark, window)))
     counts = dict(index.groupBy(F.size("item_values")).count().collect())
     tokenised = documents.select(
         *document_key(documents), "doc_id", tokens_of(F.col("text")).alias("tokens")

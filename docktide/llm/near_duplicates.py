@@ -15,6 +15,7 @@ a bucket's pairs are never written out:
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from docktide.llm.components import least_connected
 from docktide.llm.identity import DOCUMENT_KEY, document_key, only, without
+from docktide.llm.intermediates import compact_workspace, compacted
 from docktide.llm.order_minhash import OrderMinHash, fold_bitmap, parity_bitmap
 from docktide.llm.texts import SliceHasher, TextBatch, array_function, records, text_function
-from docktide.session import as_lookup, checkpoint, workspace
+from docktide.session import as_lookup, checkpoint
 
 CROWDED_BUCKET = 200
 # One side of a tile holds about this many shingles, in bitmaps of at most a byte per shingle.
@@ -62,7 +64,7 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHa
 def _classify(documents: DataFrame, method: OrderMinHash) -> DataFrame:
     sketch = text_function(partial(_sketches, method), "node binary, buckets array<bigint>")
     key = F.struct(*DOCUMENT_KEY, "doc_id")
-    with workspace(documents.sparkSession) as store:
+    with compact_workspace(documents.sparkSession) as store:
         sketched = documents.select(
             *document_key(documents),
             "doc_id",
@@ -78,15 +80,14 @@ def _classify(documents: DataFrame, method: OrderMinHash) -> DataFrame:
         classes = members.groupBy("root").agg(
             F.min("key").alias("first"), F.count("*").alias("class_size")
         )
-        return checkpoint(
-            members.join(store(classes), "root").select(
-                "key.*",
-                "row_count",
-                F.col("first.doc_id").alias("class_id"),
-                "class_size",
-                (F.col("key") != F.col("first")).alias("is_duplicate"),
-            )
+        classified = members.join(store(classes), "root").select(
+            "key.*",
+            "row_count",
+            F.col("first.doc_id").alias("class_id"),
+            "class_size",
+            (F.col("key") != F.col("first")).alias("is_duplicate"),
         )
+        return checkpoint(compacted(classified))
 
 
 class _Linker:
@@ -241,6 +242,8 @@ def _screen(
     method: OrderMinHash, quota: int, seekers: list[dict], targets: list[dict]
 ) -> Iterator[tuple[bytes, bytes, bool]]:
     """Per seeker, its ``quota`` closest possible partners in other classes, and if it has more."""
+    # In a fixed order, ties fall alike when a task is retried.
+    targets = sorted(targets, key=itemgetter("node"))
     classes = {target["root"]: number for number, target in enumerate(targets)}
     target_classes = np.array([classes[target["root"]] for target in targets])
     lengths = np.array([target["length"] for target in targets], np.int64)
@@ -260,6 +263,6 @@ def _screen(
         differences = bitmaps[np.searchsorted(wide, others)] ^ fold_bitmap(seeker["bitmap"], size)
         edits = np.bitwise_count(differences).sum(axis=1, dtype=np.int64)
         possible = np.flatnonzero(edits <= allowed[others])
-        for chosen in others[possible[np.argsort(edits[possible])[:quota]]]:
+        for chosen in others[possible[np.argsort(edits[possible], kind="stable")[:quota]]]:
             pair = seeker["node"], targets[chosen]["node"]
             yield max(pair), min(pair), len(possible) > quota

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.identity import DOCUMENT_KEY, document_key, only, without
+from docktide.llm.intermediates import compact_workspace, compacted
 from docktide.llm.texts import (
     Kind,
     SliceHasher,
@@ -33,7 +34,7 @@ from docktide.llm.texts import (
     scramble,
     text_function,
 )
-from docktide.session import checkpoint, workspace
+from docktide.session import checkpoint
 from docktide.sources.tables import union_all
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -160,18 +161,16 @@ def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
 
 def _repeats(documents: DataFrame, min_words: int) -> DataFrame:
     """Per document that has any, the ``passages`` that occurred earlier, as ranges of words."""
-    with workspace(documents.sparkSession) as store:
+    with compact_workspace(documents.sparkSession) as store:
         chunked = store(_chunked(documents, min_words))
         shared = store(_shared(chunked.select(*DOCUMENT_KEY, F.inline("chunks")), store))
         runs = store(_runs(shared))
         crossing = store(_windows_across(documents, store(_seams(shared, runs)), min_words))
         windows = crossing.union(chunked.drop("chunks")).select(*DOCUMENT_KEY, F.inline("windows"))
         long_runs = runs.where(F.col("end") - F.col("start") >= min_words)
-        return checkpoint(
-            union_all([long_runs.drop("source"), _shared(windows, store).where(_is_later())])
-            .groupBy(DOCUMENT_KEY)
-            .agg(F.collect_set(F.struct("start", "end")).alias("passages"))
-        )
+        found = union_all([long_runs.drop("source"), _shared(windows, store).where(_is_later())])
+        passages = _sorted_set(F.struct("start", "end")).alias("passages")
+        return checkpoint(compacted(found.groupBy(DOCUMENT_KEY).agg(passages)))
 
 
 def _chunked(documents: DataFrame, min_words: int) -> DataFrame:
@@ -197,6 +196,10 @@ def _is_later() -> Column:
     return F.struct(*DOCUMENT_KEY, "start") != F.col("source")
 
 
+def _sorted_set(values: Column | str) -> Column:
+    return F.sort_array(F.collect_set(values))
+
+
 def _runs(shared: DataFrame) -> DataFrame:
     """Each run's range of words, its ``source`` document, and the ``shift`` to its place there."""
     aligned = (
@@ -222,7 +225,7 @@ def _seams(shared: DataFrame, runs: DataFrame) -> DataFrame:
         own.select(*DOCUMENT_KEY, "seam"),
         own.selectExpr("source.*", "seam + shift AS seam"),
     ]
-    gathered = F.collect_set("start").alias("shared"), F.collect_set("seam").alias("seams")
+    gathered = _sorted_set("start").alias("shared"), _sorted_set("seam").alias("seams")
     return union_all(marks).groupBy(DOCUMENT_KEY).agg(*gathered)
 
 
