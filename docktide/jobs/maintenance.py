@@ -49,7 +49,7 @@ def compact_days(history: History, first_day: date, last_day: date) -> None:
     """Rewrite a range of days in place into few files, keeping equal rows once."""
     history.recover()
     stored = history.read_days(first_day, last_day)
-    history.write(stored.distinct(), superseding=history.folders_of(stored))
+    history.write_distinct(stored, superseding=history.folders_of(stored))
 
 
 def compact_into(readings: DataFrame, history: History) -> None:
@@ -60,5 +60,5 @@ def compact_into(readings: DataFrame, history: History) -> None:
     rows, place = with_hour_folders(readings), [*SNAPSHOT_KEY, *HOUR_FOLDERS]
     stored = history.read_beside(rows)
     missing = rows.join(stored.select(place).distinct(), place, "left_anti")
-    kept = stored.unionByName(missing, allowMissingColumns=True).distinct()
-    history.write(kept, superseding=history.folders_of(stored))
+    every = stored.unionByName(missing, allowMissingColumns=True)
+    history.write_distinct(every, superseding=history.folders_of(stored))

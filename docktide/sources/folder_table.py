@@ -1,6 +1,6 @@
 """Restart-safe appends and updates of plain partitioned files, for one writer at a time."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,7 @@ class FolderTable:
     """
 
     file_format = "parquet"
+    write_options: Mapping[str, str] = {}
 
     def __init__(
         self,
@@ -119,10 +120,14 @@ class FolderTable:
 
     def _save(self, rows: DataFrame, folder: Location) -> None:
         # Rebalancing gives a small folder one file and spreads a crowded one over many tasks.
+        self._save_as_dealt(rows.hint("rebalance", *self.folder_columns), folder)
+
+    def _save_as_dealt(self, rows: DataFrame, folder: Location) -> None:
+        """Write without a shuffle: each task adds a file to every folder of which it has rows."""
         # The sort makes Parquet's statistics on the key selective.
-        arranged = rows.hint("rebalance", *self.folder_columns)
-        files = self._to_files(arranged.sortWithinPartitions(*self.folder_columns, *self.key))
-        files.write.partitionBy(self.folder_columns).save(folder.path, self.file_format)
+        files = self._to_files(rows.sortWithinPartitions(*self.folder_columns, *self.key))
+        writer = files.write.options(**self.write_options).partitionBy(self.folder_columns)
+        writer.save(folder.path, self.file_format)
 
     def _commit(
         self, writers: Sequence[Callable[[Location], None]], superseding: Sequence[str]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.paths import HOUR_FOLDERS, clock_folders, stamp_day
+from docktide.partitioning import Layout
+from docktide.session import materialize
 from docktide.sources import schemas
 from docktide.sources.filesystem import Location, existing
 from docktide.sources.folder_table import VISIBLE, FolderTable
@@ -27,6 +29,12 @@ CATALOG = schemas.struct(
     **{name: HISTORY[name].dataType for name in (*SNAPSHOT_KEY, *HOUR_FOLDERS)}
 )
 
+# The columns in which a snapshot's rows differ, those that change least over time first.
+STATION_COLUMNS = (
+    *("station_id", "capacity", "lat", "lon", "name"),
+    *("is_installed", "is_renting", "is_returning", "num_bikes_available", "num_docks_available"),
+)
+
 
 def with_hour_folders(readings: DataFrame) -> DataFrame:
     """Add the folder values: the clock digits of ``collected_at``, else the reading's UTC hour."""
@@ -50,6 +58,9 @@ class History(FolderTable):
     ``archive`` holds readings that are kept elsewhere. Their snapshots count as stored too.
     """
 
+    # Names and positions make up most of an hour's file, and Snappy hardly shrinks them.
+    write_options = {"compression": "zstd"}
+
     def __init__(self, spark: SparkSession, root: str, archive: DataFrame | None = None):
         super().__init__(spark, root, HISTORY, HOUR_FOLDERS, SNAPSHOT_KEY)
         self.archive = archive
@@ -78,6 +89,13 @@ class History(FolderTable):
     def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
         self._commit([partial(self._save, rows), partial(_save_catalog, rows)], superseding)
 
+    def write_distinct(self, rows: DataFrame, superseding: Sequence[str]) -> None:
+        """Like ``write``, into few files. Equal rows meet in their writer, which keeps one."""
+        places, folder = _counted_places(rows), F.concat_ws("/", *HOUR_FOLDERS)
+        layout = Layout.of(places, folder, "count")
+        kept = layout.deal(_shared_columns_first(rows), folder, F.hash(*SNAPSHOT_KEY)).distinct()
+        self._commit_dealt(kept, places, superseding)
+
     def recover(self) -> None:
         """Also catalogs, once, a history that something else has written."""
         super().recover()
@@ -99,6 +117,10 @@ class History(FolderTable):
             keys = keys.unionByName(self.archive.select(SNAPSHOT_KEY).where(within(ranges)))
         return keys.distinct()
 
+    def _commit_dealt(self, rows: DataFrame, places: DataFrame, superseding: Sequence[str]) -> None:
+        writers = [partial(self._save_as_dealt, rows), partial(_save_catalog, places)]
+        self._commit(writers, superseding)
+
     def _places(self, ranges: Sequence[tuple[str, str, str]]) -> DataFrame:
         staged = [part for stage in self._pending() for part in stage.find(f"*/{CATALOG_FOLDER}")]
         if not staged and self._lacks_catalog():
@@ -130,6 +152,15 @@ def within(ranges: Sequence[tuple[str, str, str]]) -> Column:
     return F.col("snapshot_id").between(*ranges[0][1:]) if ranges else F.lit(False)
 
 
+def _counted_places(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy(CATALOG.names).count())
+
+
+def _shared_columns_first(rows: DataFrame) -> DataFrame:
+    """Side by side, the values that a snapshot's rows share take next to no room in a shuffle."""
+    return rows.select(*rows.drop(*STATION_COLUMNS).columns, *STATION_COLUMNS)
+
+
 def _catalog_day() -> Column:
     day = stamp_day("snapshot_id")
     return F.when(day.rlike(r"\d{8}"), day).otherwise("other").alias("stamp_day")

@@ -13,6 +13,12 @@ from docktide.threads import together
 
 HISTORY_FOLDER = "processed"
 
+# Half a million readings or entries, at the 4 bytes that each takes where stations recur in a file.
+SPLIT_BYTES = 2 * 2**20
+
+# In hour folders they seldom recur.
+HISTORY_SPLIT_BYTES = 8 * 2**20
+
 
 class Landed(NamedTuple):
     """Landed raw documents of the three kinds, one row per write of a file."""
@@ -33,6 +39,25 @@ class Landed(NamedTuple):
         return Landed(*together(self.status.sparkSession, *(partial(store, kind) for kind in self)))
 
 
+def in_small_splits(
+    spark: SparkSession, scan: Callable[[SparkSession], DataFrame], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """What ``scan`` reads, in splits whose rows a task can sort in memory.
+
+    A scan takes its split size from the session that made it. This one is made in a copy of
+    ``spark``, whose own settings stay as they are, and the union hands it back.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Settings outside Spark's own names, such as credentials, are meant for the file system.
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    own.conf.set("spark.sql.files.openCostInBytes", "512k")
+    rows = scan(own)
+    return empty_table(spark, rows.schema).union(rows)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
@@ -54,8 +79,12 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed readings of a data folder, or the history of a warehouse given in its place."""
     history = Location(spark, f"{data_dir}/{HISTORY_FOLDER}")
     if not history.exists():
-        return read_table(spark, data_dir, "processed_readings")
-    return spark.read.schema(schemas.READINGS).parquet(history.path).select(schemas.READINGS.names)
+        return in_small_splits(spark, lambda own: read_table(own, data_dir, "processed_readings"))
+
+    def scan(own: SparkSession) -> DataFrame:
+        return own.read.schema(schemas.READINGS).parquet(history.path)
+
+    return in_small_splits(spark, scan, HISTORY_SPLIT_BYTES).select(schemas.READINGS.names)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
