@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docktide.functions.paths import HOUR_FOLDERS
 from docktide.jobs.transform import Transform
@@ -37,12 +38,12 @@ def repair_weather(history: History, max_age_hours: int = 3) -> None:
     Repaired rows record the hour of their donor, which also keeps them from becoming donors.
     """
     history.recover()
-    stored = history.read()
-    gaps = stored.where("weather_time IS NULL").select(*NETWORK_HOUR_KEY, *HOUR_FOLDERS).distinct()
+    stored, is_gap = history.read(), F.isnull("weather_time")
+    gaps = stored.where(is_gap).select(*NETWORK_HOUR_KEY, *HOUR_FOLDERS).distinct()
     repairs = checkpoint(gaps.join(weather_donors(stored, max_age_hours), NETWORK_HOUR_KEY))
     folders = history.folders_of(repairs)
     donors = repairs.drop(*HOUR_FOLDERS).dropDuplicates(NETWORK_HOUR_KEY)
-    history.write(with_donated_weather(history.read(folders), donors), superseding=folders)
+    history.update(folders, is_gap, lambda rows: with_donated_weather(rows, donors))
 
 
 def compact_days(history: History, first_day: date, last_day: date) -> None:

@@ -19,6 +19,10 @@ ROWS_PER_TASK = 500_000
 # Fewer rows than this aren't worth a task of their own, even if a core is idle.
 FEWEST_ROWS = 20_000
 
+# A task that writes several hours is sent each station's description once instead of once an hour.
+# In return, a folder of a crowded block gets up to this many times as many files.
+HOURS_PER_BLOCK = 6
+
 TASK = "_task"
 
 _PLACES = pa.schema({"_block": pa.string(), "_first": pa.int32(), "_width": pa.int32()})
@@ -30,6 +34,16 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(ceil(row_count / ROWS_PER_TASK), busy, 1)
 
 
+def hour_block(year: Column, month: Column, day: Column, hour: Column) -> Column:
+    """The name of the block of neighbouring hours that an hour folder belongs to."""
+    return F.concat_ws("/", year, month, day, F.floor(hour.try_cast("int") / HOURS_PER_BLOCK))
+
+
+def polling_lane(stamp: Column | str) -> Column:
+    """Keeps a network's hourly runs together, and spreads more frequent ones by their minute."""
+    return F.hash("network_id", F.substring(stamp, 12, 2))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Which tasks write which *block*: one output folder, or a few neighbouring ones.

@@ -146,8 +146,10 @@ class FolderTable:
             merge_all((old, targets[old]) for old in existing(targets))
             # From here on the folders hold new files, which a second attempt must leave in place.
             (stage / "cleared").write_lines([])
-        new = [place for place in stage.find("rows*/*") if place.name != "_SUCCESS"]
-        merge_all((place, self.root / place.name) for place in new)
+        # One writer's files at a time, since two moves mustn't create the same folder at once.
+        for written in stage.find("rows*"):
+            new = [place for place in written.find("*") if place.name != "_SUCCESS"]
+            merge_all((place, self.root / place.name) for place in new)
         (stage / "written").move_to(stage / "finished")
 
     def _to_files(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The processed history: enriched readings as Parquet in year, month, day and hour folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.functions.paths import HOUR_FOLDERS, clock_folders, stamp_day
-from docktide.partitioning import Layout
+from docktide.partitioning import Layout, hour_block, polling_lane
 from docktide.session import materialize
 from docktide.sources import schemas
 from docktide.sources.filesystem import Location, existing
 from docktide.sources.folder_table import VISIBLE, FolderTable
-from docktide.sources.schemas import SNAPSHOT_KEY
-from docktide.sources.tables import empty_table
+from docktide.sources.schemas import SNAPSHOT_KEY, STATION_KEY
+from docktide.sources.tables import HISTORY_SPLIT_BYTES, empty_table, in_small_splits
 
 # Folder values are declared as text, which keeps their leading zeros. ``donor_hour`` is set only
 # in rows whose weather was repaired, and is absent from freshly appended files.
@@ -87,7 +87,26 @@ class History(FolderTable):
         self._commit([partial(self._save, rows), partial(_save_catalog, places)], superseding=[])
 
     def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
-        self._commit([partial(self._save, rows), partial(_save_catalog, rows)], superseding)
+        places, block = _counted_places(rows), hour_block(*map(F.col, HOUR_FOLDERS))
+        dealt = Layout.of(places, block, "count").deal(
+            _shared_columns_first(rows), block, polling_lane("snapshot_id"), order=STATION_KEY
+        )
+        self._commit_dealt(dealt, places, superseding)
+
+    def update(
+        self, folders: Sequence[str], chosen: Column, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite ``folders``, with their ``chosen`` rows passed through ``change``.
+
+        A row must keep its snapshot and folder. The other rows are copied without a shuffle.
+        """
+        if not folders:
+            return
+        stored = in_small_splits(
+            self.spark, lambda own: History(own, self.root.path).read(folders), HISTORY_SPLIT_BYTES
+        )
+        changed, others = change(stored.where(chosen)), stored.where(~chosen.eqNullSafe(True))
+        self._commit([partial(self._save, changed), partial(self._save_as_dealt, others)], folders)
 
     def write_distinct(self, rows: DataFrame, superseding: Sequence[str]) -> None:
         """Like ``write``, into few files. Equal rows meet in their writer, which keeps one."""

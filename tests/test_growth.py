@@ -10,6 +10,7 @@ import pytest
 
 from docktide import partitioning
 from docktide.jobs import maintenance
+from docktide.operators.weather import WEATHER_COLUMNS
 from docktide.sources.history import History
 from tests import builders as b
 from tests.builders import HOUR, NOON
@@ -57,3 +58,13 @@ def test_compacting_shuffles_once_and_spreads_a_crowded_hour(spark, warehouse, w
     assert [shuffles(plan) for plan, _ in writes] == [1]
     assert rows_of(warehouse.history.readings()) == rows_of(twice.distinct())
     assert [file_count(warehouse.history, hour) for hour in (12, 13)] == [3, 1]
+
+
+def test_repairing_shuffles_only_the_rows_without_weather(spark, warehouse, writes):
+    gap = b.reading(9, **dict.fromkeys(WEATHER_COLUMNS))
+    warehouse.history.load(b.readings(spark, [*map(b.reading, range(5)), gap, gap]))
+    writes.clear()
+    maintenance.repair_weather(warehouse.history)
+    assert sorted((shuffles(plan) > 0, count) for plan, count in writes) == [(False, 5), (True, 2)]
+    after = warehouse.history.read().select("temperature", "donor_hour")
+    assert rows_of(after) == [(20.0, None)] * 5 + [(20.0, NOON)] * 2
