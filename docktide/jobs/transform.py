@@ -132,7 +132,8 @@ class Transform:
     def rows_of(self, runs: DataFrame, landed: Landed) -> DataFrame:
         """The rows that the history gets for ``runs``, with their folder values."""
         codes = builtin_codes(runs.sparkSession) if self.codes is None else self.codes
-        enriched = enrich_runs(runs, run_lists.files_around(runs, landed), codes, self.matching)
+        files = run_lists.files_around(runs, landed)
+        enriched = enrich_runs(runs, files, codes, self.matching, by_hours=True)
         return enriched.select(READINGS.names).withColumns(clock_folders("collected_at"))
 
     def store(self, runs: DataFrame, landed: Landed) -> None:

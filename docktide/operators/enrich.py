@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktide.functions import clock
+from docktide.functions import clock, paths
 from docktide.operators import flatten
-from docktide.operators.runs import RUN_COLUMNS, pair_runs
+from docktide.operators.runs import RUN_COLUMNS, entry_count, pair_runs
+from docktide.partitioning import TASK, Layout, hour_block, polling_lane
 from docktide.session import checkpoint
-from docktide.sources.schemas import READINGS, SNAPSHOT_KEY, STATIONS
-from docktide.sources.tables import Landed
+from docktide.sources.schemas import INFO_ENTRY, READINGS, SNAPSHOT_KEY, STATIONS, STATUS_ENTRY
+from docktide.sources.tables import Landed, union_all
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,26 @@ def enrich_landed(landed: Landed, codes: DataFrame, matching: Matching = Matchin
 
 
 def enrich_runs(
-    runs: DataFrame, landed: Landed, codes: DataFrame, matching: Matching = Matching()
+    runs: DataFrame,
+    landed: Landed,
+    codes: DataFrame,
+    matching: Matching = Matching(),
+    by_hours: bool = False,
 ) -> DataFrame:
     """The readings of ``runs``, followed by ``position`` in the status list and ``has_station``.
 
     A reading without a description or a forecast keeps nulls there. A run without a readable
     ``collected_at`` gives no rows.
+
+    With ``by_hours`` a task gets runs of neighbouring hours, so that it can write its rows into
+    their hour folders as they are. That takes a pass to count the entries.
     """
     hour_match = clock.floor_to_hour(clock.instant("collected_at", matching.naive_zone))
     timed = runs.select(*RUN_COLUMNS, hour_match.alias("hour_match"))
     timed = timed.where(clock.is_readable("collected_at"))
+    if by_hours:
+        places = _placed_info(landed).select("info_file_id", "block", "lane").distinct()
+        timed = timed.join(places, "info_file_id")
 
     # Weather is the same for a whole run, so it is attached before the stations multiply the rows.
     forecasts = flatten.with_forecast_of_hour(
@@ -63,8 +74,11 @@ def enrich_runs(
         only_last=not matching.fan_out,
     )
     with_weather = flatten.with_weather_description(forecasts, codes)
-    with_status = _with_document(with_weather, landed, "status", F.col(STATIONS).alias("status"))
-    documents = _with_document(with_status, landed, "info", F.col(STATIONS).alias("info"))
+    with_status = _with_document(with_weather, landed, "status", _field_lists("status"))
+    if by_hours:
+        documents = _with_placed_info(with_status, landed, _layout_of(timed, landed))
+    else:
+        documents = _with_document(with_status, landed, "info", _field_lists("info"))
     described = _described_entries(documents, matching.fan_out)
     return described.select(*READINGS.names, "position", "has_station")
 
@@ -90,23 +104,59 @@ def _with_document(runs: DataFrame, landed: Landed, kind: str, part: Column | st
     return runs.hint("shuffle_hash").join(documents, file_id)
 
 
+def _field_lists(kind: str) -> Column:
+    """A document's entries as one list per field, in which form they shrink more in a shuffle."""
+    fields = (STATUS_ENTRY if kind == "status" else INFO_ENTRY).names
+    return F.struct(*(F.col(f"{STATIONS}.{name}").alias(name) for name in fields)).alias(kind)
+
+
+def _placed_info(landed: Landed) -> DataFrame:
+    """Info documents with their ``block`` and ``lane``. Being largest, they place their runs."""
+    stamp = F.coalesce(
+        clock.stamp("metadata.collected_at"),
+        paths.path_stamp("path"),
+        F.date_format("landed_at", "yyyyMMdd'T'HHmmss'Z'"),
+    )
+    return landed.info.withColumn("stamp", stamp).select(
+        F.col("file_id").alias("info_file_id"),
+        hour_block(**paths.hour_folders("stamp")).alias("block"),
+        polling_lane("stamp").alias("lane"),
+        entry_count().alias("entries"),
+        _field_lists("info"),
+    )
+
+
+def _layout_of(runs: DataFrame, landed: Landed) -> Layout:
+    status = _with_document(runs, landed, "status", entry_count().alias("entries"))
+    counts = union_all(kind.select("block", "entries") for kind in (status, _placed_info(landed)))
+    return Layout.of(counts, F.col("block"), "entries")
+
+
+def _with_placed_info(runs: DataFrame, landed: Landed, layout: Layout) -> DataFrame:
+    block, lane, key = F.col("block"), F.col("lane"), [TASK, "info_file_id"]
+    documents = layout.deal(_placed_info(landed), block, lane, order=["lane"]).select(*key, "info")
+    return layout.deal(runs, block, lane).hint("shuffle_hash").join(documents, key)
+
+
 def _described_entries(documents: DataFrame, fan_out: bool) -> DataFrame:
     """A left join of each row's ``status`` list with its ``info`` list, by sorting them together.
 
     The window's key includes the one by which the documents were joined, so it needs no shuffle.
     """
     ids = F.concat(*(F.coalesce(f"{kind}.station_id", F.array()) for kind in ("status", "info")))
-    index, status_count = F.col("index"), F.coalesce(F.array_size("status"), F.lit(0))
-    info = F.get("info", index - status_count)
+    index, status_count = F.col("index"), F.coalesce(F.array_size("status.station_id"), F.lit(0))
+    info = {name: F.get(f"info.{name}", index - status_count) for name in INFO_ENTRY.names}
+    entry = F.struct(*(F.get(f"status.{name}", index).alias(name) for name in STATUS_ENTRY.names))
     description = F.struct(index, *(info[name].alias(name) for name in flatten.DESCRIPTION_COLUMNS))
     entries = documents.select("*", F.posexplode(ids).alias("index", "station_id")).withColumns(
         {
             "position": F.when(index < status_count, index + 1),
-            "entry": F.get("status", index),
+            "entry": entry,
             "description": F.when(info["station_id"].isNotNull(), description),
         }
     )
-    station = Window.partitionBy("info_file_id", "station_id", *SNAPSHOT_KEY, "forecast_number")
+    joined_by = [name for name in ("info_file_id", TASK) if name in documents.columns]
+    station = Window.partitionBy(*joined_by, "station_id", *SNAPSHOT_KEY, "forecast_number")
     if fan_out:
         matches = F.collect_list("description").over(station)
     else:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.sources.filesystem import Location
+from docktide.sources.tables import in_small_splits
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -106,14 +107,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, small_splits: bool = False) -> DataFrame:
     """Like ``checkpoint``, as Parquet that is removed when the application ends.
 
     Use it for many rows, since later passes read only the columns they need, and in loops, since
     Spark then plans with the files' size rather than an estimate that grows with every join.
+    ``small_splits`` is for readings and documents that a later pass sorts as it reads them.
     """
     folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
-    stored = _written(rows, folder.path)
+    stored = _written(rows, folder.path, small_splits)
     folder.remove_at_exit()
     return stored
 
@@ -133,6 +135,23 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join, null matching null, for wide rows of which few have one of the stored ``keys``.
+
+    However many keys there are, their hashes are broadcast in at most ``BROADCAST_ROWS`` bit masks.
+    These drop most of the other rows before the exact join has to shuffle them.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), BROADCAST_ROWS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    masks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
+    is_likely = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+    wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
+    is_wanted = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    likely = rows.join(F.broadcast(masks), is_likely, "left_semi")
+    return likely.join(wanted.hint("merge"), is_wanted, "left_semi")
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also on executors that lack it."""
     if spark.sparkContext in _contexts_with_library:
@@ -156,9 +175,12 @@ def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
             yield f"{name}/{child.name}", child.read_bytes()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, small_splits: bool = False) -> DataFrame:
+    def scan(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(folder)
+
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return in_small_splits(rows.sparkSession, scan) if small_splits else scan(rows.sparkSession)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -82,9 +82,9 @@ class History(FolderTable):
         return self.archive is None and not self.root.exists()
 
     def append_snapshots(self, rows: DataFrame, places: DataFrame) -> None:
-        """Like ``append``, for a caller who already has the rows' ``CATALOG`` values."""
+        """Like ``append``, for rows already dealt by hours, with their ``CATALOG`` values."""
         self.recover()
-        self._commit([partial(self._save, rows), partial(_save_catalog, places)], superseding=[])
+        self._commit_dealt(rows, places, superseding=[])
 
     def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
         places, block = _counted_places(rows), hour_block(*map(F.col, HOUR_FOLDERS))

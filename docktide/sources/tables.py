@@ -96,7 +96,10 @@ def read_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> Landed:
-    return Landed.of(lambda kind: read_table(spark, data_dir, f"{kind}_snapshots"))
+    def read_kind(kind: str) -> DataFrame:
+        return in_small_splits(spark, lambda own: read_table(own, data_dir, f"{kind}_snapshots"))
+
+    return Landed.of(read_kind)
 
 
 def stream_landed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Landed:

@@ -8,7 +8,7 @@ from docktide.jobs.extract import extract
 from docktide.jobs.transform import Transform
 from docktide.operators.responses import select_responses
 from docktide.operators.runs import RUN_COLUMNS, hold_reason, pair_runs, stamped
-from docktide.session import as_lookup, checkpoint, materialize
+from docktide.session import as_lookup, checkpoint, having_keys, materialize
 from docktide.sources.history import id_ranges, within
 from docktide.sources.schemas import DOCUMENTS, FILE_WRITE, KINDS, SNAPSHOT_KEY
 from docktide.sources.tables import Landed, spread, union_all
@@ -37,7 +37,7 @@ def enrich_arrivals(arriving: Landed, transform: Transform) -> None:
     arrived = warehouse.table("arrived_files", arrivals.schema, folders, key)
 
     def take(batch: DataFrame, _: int) -> None:
-        new = materialize(batch)
+        new = materialize(batch, small_splits=True)
         every_kind = new.select("day").distinct().withColumn("kind", F.explode(F.lit(list(KINDS))))
         earlier = arrived.read_beside(every_kind).where(within(id_ranges(new)))
         landed = _by_kind(earlier.join(new, ["kind", "file_id"], "left_anti").unionByName(new))
@@ -48,8 +48,10 @@ def enrich_arrivals(arriving: Landed, transform: Transform) -> None:
 
         # Last, so that no document is let go before its run is stored.
         done = as_lookup(runs.select(*SNAPSHOT_KEY, F.lit(True).alias("done")))
+        waiting = checkpoint(new.select(SNAPSHOT_KEY).join(done, SNAPSHOT_KEY, "left_anti"))
+        let_go = new.drop(*KINDS).join(done, SNAPSHOT_KEY, "left_semi")
+        arrived.append_missing(union_all([having_keys(new, waiting), let_go]))
         if_held = {kind: F.when(F.isnull("done"), F.col(kind)) for kind in KINDS}
-        arrived.append_missing(new.join(done, SNAPSHOT_KEY, "left").withColumns(if_held))
         holding = earlier.where(" OR ".join(f"{kind} IS NOT NULL" for kind in KINDS))
         released = holding.join(done, SNAPSHOT_KEY).withColumns(if_held)
         if freed := arrived.folders_of(released):

@@ -8,7 +8,7 @@ from threading import Lock
 
 import pytest
 
-from docktide import partitioning
+from docktide import partitioning, session
 from docktide.jobs import maintenance
 from docktide.operators.weather import WEATHER_COLUMNS
 from docktide.sources.history import History
@@ -68,3 +68,11 @@ def test_repairing_shuffles_only_the_rows_without_weather(spark, warehouse, writ
     assert sorted((shuffles(plan) > 0, count) for plan, count in writes) == [(False, 5), (True, 2)]
     after = warehouse.history.read().select("temperature", "donor_hour")
     assert rows_of(after) == [(20.0, None)] * 5 + [(20.0, NOON)] * 2
+
+
+def test_held_documents_are_sifted_before_their_shuffle_and_exactly_after_it(spark, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 1)
+    rows = b.table(spark, "id bigint, body string", [(n, "text") for n in (None, *range(500))])
+    held = session.having_keys(rows, b.table(spark, "id bigint", [(None,), (3,), (3,), (700,)]))
+    assert re.search(r"\bExchange.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(held))
+    assert rows_of(held) == [(None, "text"), (3, "text")]
