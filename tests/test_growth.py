@@ -76,3 +76,13 @@ def test_held_documents_are_sifted_before_their_shuffle_and_exactly_after_it(spa
     held = session.having_keys(rows, b.table(spark, "id bigint", [(None,), (3,), (3,), (700,)]))
     assert re.search(r"\bExchange.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(held))
     assert rows_of(held) == [(None, "text"), (3, "text")]
+
+
+def test_loading_sends_a_stations_hours_together(spark, warehouse, writes):
+    rows = b.readings(spark, [b.reading(n, NOON + k * HOUR) for k in range(8) for n in (1, 1, 2)])
+    warehouse.history.load(rows)
+    ((plan, _),) = writes
+    _, below_shuffle = re.split(r"\bExchange", plan)
+    assert re.search(r"Sort \[network_id[^,]*, station_id", below_shuffle)
+    assert rows_of(warehouse.history.readings()) == rows_of(rows)
+    assert {file_count(warehouse.history, hour) for hour in range(12, 20)} == {1}
