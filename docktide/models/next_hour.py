@@ -20,7 +20,8 @@ from docktide.operators.hourly_values import STATION_ORDER, station_hours, with_
 from docktide.operators.ordering import greatest_per_key
 from docktide.operators.series import bikes_at
 from docktide.operators.weather import conditions
-from docktide.session import checkpoint, materialize
+from docktide.partitioning import task_count
+from docktide.session import MAX_BUCKETS, checkpoint, materialize_by
 from docktide.sources.filesystem import Location
 from docktide.sources.outputs import latest_version, new_version
 from docktide.sources.schemas import STATION_KEY
@@ -48,9 +49,13 @@ RISK_FEATURES = {
 
 
 def station_timeline(readings: DataFrame, with_weather: bool = True) -> DataFrame:
-    """Per station and hour, a case with its ``MEASURES``; computed once for the passes to come."""
+    """Per station and hour, a case with its ``MEASURES``; computed once for the passes to come.
+
+    It is stored in buckets of whole stations, so that fitting and applying profiles moves no case.
+    """
     weather = conditions() if with_weather else {}
-    timeline = station_hours(readings, **weather).withColumns(
+    buckets = min(task_count(readings.sparkSession, readings.count()), MAX_BUCKETS)
+    timeline = station_hours(readings.repartition(buckets, *STATION_KEY), **weather).withColumns(
         {
             "slot": slot_of("hour_match"),
             "previous_bikes": bikes_at(-1),
@@ -59,7 +64,8 @@ def station_timeline(readings: DataFrame, with_weather: bool = True) -> DataFram
     )
     unknown = {name: F.lit(None).cast("double") for name in conditions() if name not in weather}
     outcomes = {"change": F.expr("bikes - previous_bikes"), "empty": F.expr("int(bikes = 0)")}
-    return materialize(timeline.drop("hour")).withColumns(unknown | outcomes)
+    stored = materialize_by(timeline.drop("hour"), STATION_KEY, buckets)
+    return stored.withColumns(unknown | outcomes)
 
 
 def coming_hour_cases(readings: DataFrame) -> DataFrame:

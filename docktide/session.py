@@ -4,7 +4,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import resources
@@ -25,6 +25,9 @@ BROADCAST_ROWS = 500_000
 # Spark merges shuffle partitions that turn out small, but seldom splits those that turn out large.
 CLUSTER_SHUFFLE_PARTITIONS = 2000
 
+# The most buckets that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
 TASK_COUNTS = (
     "spark.sql.shuffle.partitions",
     # By default, listing hour folders starts a task for each of up to 10,000 of them.
@@ -120,6 +123,22 @@ def materialize(rows: DataFrame, small_splits: bool = False) -> DataFrame:
     return stored
 
 
+def materialize_by(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``materialize``, in buckets, so that windows and joins by ``key`` need no shuffle.
+
+    Rows that are partitioned alike give one file per bucket.
+    """
+    spark, name = rows.sparkSession, f"docktide_{uuid.uuid4().hex}"
+    folder = Location(spark, scratch_folder(spark, "rows"))
+    rows.write.bucketBy(buckets, *key).saveAsTable(name, "parquet", path=folder.absolute())
+    folder.remove_at_exit()
+    try:
+        return spark.table(name)
+    finally:
+        # Only a table can have buckets. Once it is resolved its name can go, and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function like ``materialize``, whose tables are removed when the block ends."""

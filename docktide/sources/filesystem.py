@@ -33,6 +33,10 @@ class Location:
     def parent(self) -> "Location":
         return self._at(self._path.getParent())
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same from any working folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The full, escaped address, as a file scan reports it in ``_metadata.file_path``."""
         return self._system.makeQualified(self._path).toUri().toString()

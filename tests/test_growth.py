@@ -10,9 +10,15 @@ import pytest
 
 from docktide import partitioning, session
 from docktide.jobs import maintenance
+from docktide.models import next_hour
+from docktide.models.profiles import fit_profiles
 from docktide.operators.weather import WEATHER_COLUMNS
+from docktide.plans.forecasting import CUTOFF
 from docktide.sources.history import History
+from docktide.sources.schemas import READINGS
+from docktide.sources.tables import read_readings
 from tests import builders as b
+from tests import messy
 from tests.builders import HOUR, NOON
 from tests.comparing import rows_of
 
@@ -38,6 +44,23 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 20)
 
 
+@pytest.fixture(scope="module")
+def hundred_readings(tmp_path_factory):
+    rows = [
+        b.reading(station, CUTOFF + hour * HOUR, (station + hour) % 4)
+        for station in range(10)
+        for hour in range(-7, 3)
+    ]
+    folder = tmp_path_factory.mktemp("hundred")
+    messy.deliver({"processed_readings": b.arrow_table(READINGS, rows)}, folder)
+    return str(folder)
+
+
+@pytest.fixture
+def no_broadcasts(set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """The plan and the number of rows of each write to a history."""
@@ -86,3 +109,12 @@ def test_loading_sends_a_stations_hours_together(spark, warehouse, writes):
     assert re.search(r"Sort \[network_id[^,]*, station_id", below_shuffle)
     assert rows_of(warehouse.history.readings()) == rows_of(rows)
     assert {file_count(warehouse.history, hour) for hour in range(12, 20)} == {1}
+
+
+def test_a_backtest_fits_its_profiles_without_a_shuffle(spark, hundred_readings, small_tasks):
+    tables = spark.catalog.listTables()
+    timeline = next_hour.station_timeline(read_readings(spark, hundred_readings))
+    profiles = fit_profiles(timeline.where(timeline.hour_match < CUTOFF), next_hour.MEASURES)
+    assert shuffles(plan_of(profiles)) == 0
+    assert rows_of(profiles.select("of_station.bikes_count")) == [(7,)] * 10
+    assert spark.catalog.listTables() == tables
