@@ -15,6 +15,7 @@ from docktide.operators.enrich import Matching, enrich_runs
 from docktide.operators.ordering import greatest_per_key
 from docktide.session import checkpoint
 from docktide.sources.documents import read_named_files
+from docktide.sources.history import ORIGIN
 from docktide.sources.outputs import fail_on_faults, publish, read_published
 from docktide.sources.raw_store import as_landed
 from docktide.sources.schemas import KINDS, READINGS, SNAPSHOT_KEY, TRANSFORM_CALLS
@@ -94,14 +95,18 @@ class Transform:
         """Like ``landed_runs``, for the runs stamped from ``first_day`` to ``last_day``."""
         return self.landed_runs(run_lists.within_days(landed, first_day, last_day))
 
-    def calls(self, calls: DataFrame, landed: Landed) -> DataFrame:
-        """Run calls that each name three paths; return the report of every call's outcome."""
+    def calls(self, calls: DataFrame, landed: Landed, start_id: str | None = None) -> DataFrame:
+        """Run calls that each name three paths; return the report of every call's outcome.
+
+        A ``start_id`` is stored with each row, beside its call, for ``History.read_of_start``.
+        """
         self.warehouse.history.recover()
         decided = self.decide(calls, landed)
         report = decided.select(*CALL_REPORT)
         if self.strict:
             fail_on_faults(report.where("outcome = 'failed'"), "calls that fail")
-        self.store(decided.where("outcome = 'written'"), landed)
+        writers = decided.where("outcome = 'written'").withColumn("start_id", F.lit(start_id))
+        self.store(writers, landed, keep=ORIGIN.names if start_id else ())
         return publish(report, self.warehouse.report_path("calls"))
 
     def decide(self, calls: DataFrame, landed: Landed) -> DataFrame:
@@ -129,17 +134,17 @@ class Transform:
             return runs
         return checkpoint(runs.join(history.stored_snapshots(runs), SNAPSHOT_KEY, "left_anti"))
 
-    def rows_of(self, runs: DataFrame, landed: Landed) -> DataFrame:
+    def rows_of(self, runs: DataFrame, landed: Landed, keep: Sequence[str] = ()) -> DataFrame:
         """The rows that the history gets for ``runs``, with their folder values."""
         codes = builtin_codes(runs.sparkSession) if self.codes is None else self.codes
         files = run_lists.files_around(runs, landed)
-        enriched = enrich_runs(runs, files, codes, self.matching, by_hours=True)
-        return enriched.select(READINGS.names).withColumns(clock_folders("collected_at"))
+        enriched = enrich_runs(runs, files, codes, self.matching, by_hours=True, keep=keep)
+        return enriched.select(*READINGS.names, *keep).withColumns(clock_folders("collected_at"))
 
-    def store(self, runs: DataFrame, landed: Landed) -> None:
+    def store(self, runs: DataFrame, landed: Landed, keep: Sequence[str] = ()) -> None:
         """Append ``runs``, each of which has a readable time and at least one entry."""
         if not runs.isEmpty():
-            self.warehouse.history.append_snapshots(self.rows_of(runs, landed), _places(runs))
+            self.warehouse.history.append_snapshots(self.rows_of(runs, landed, keep), _places(runs))
 
     def _with_earlier_held(self, runs: DataFrame) -> DataFrame:
         """Add the runs that the last start reported as held. Only they aren't ``is_current``."""

@@ -8,6 +8,7 @@ Documents shrink some fiftyfold in Parquet, so Spark would take them for small e
 when they are not. The join hints here rule that out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,17 +52,18 @@ def enrich_runs(
     codes: DataFrame,
     matching: Matching = Matching(),
     by_hours: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The readings of ``runs``, followed by ``position`` in the status list and ``has_station``.
 
     A reading without a description or a forecast keeps nulls there. A run without a readable
-    ``collected_at`` gives no rows.
+    ``collected_at`` gives no rows. The ``keep`` columns of a run are passed on to its rows.
 
     With ``by_hours`` a task gets runs of neighbouring hours, so that it can write its rows into
     their hour folders as they are. That takes a pass to count the entries.
     """
     hour_match = clock.floor_to_hour(clock.instant("collected_at", matching.naive_zone))
-    timed = runs.select(*RUN_COLUMNS, hour_match.alias("hour_match"))
+    timed = runs.select(*RUN_COLUMNS, *keep, hour_match.alias("hour_match"))
     timed = timed.where(clock.is_readable("collected_at"))
     if by_hours:
         places = _placed_info(landed).select("info_file_id", "block", "lane").distinct()
@@ -80,7 +82,7 @@ def enrich_runs(
     else:
         documents = _with_document(with_status, landed, "info", _field_lists("info"))
     described = _described_entries(documents, matching.fan_out)
-    return described.select(*READINGS.names, "position", "has_station")
+    return described.select(*READINGS.names, "position", "has_station", *keep)
 
 
 def join_coverage(enriched: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from docktide.jobs.hourly import run_hourly
 from docktide.jobs.transform import CALL_REPORT, Transform
 from docktide.operators.enrich import Matching, enrich_landed, join_coverage
 from docktide.operators.stations import with_latest_description
-from docktide.session import as_lookup
+from docktide.session import as_lookup, unique_name
 from docktide.sources.schemas import READINGS, SNAPSHOT_KEY
 from docktide.sources.tables import (
     read_codes,
@@ -40,11 +40,12 @@ def hourly_extract_and_transform(spark: SparkSession, data_dir: str) -> DataFram
 def transform_given_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the calls that name three paths each; return the rows written, with their call."""
     warehouse = Warehouse.of(spark, archive=read_readings(spark, data_dir))
+    start_id = unique_name()
     outcomes = Transform(warehouse, read_codes(spark, data_dir)).calls(
-        read_table(spark, data_dir, "transform_calls"), read_landed(spark, data_dir)
+        read_table(spark, data_dir, "transform_calls"), read_landed(spark, data_dir), start_id
     )
     history, writers = warehouse.history, outcomes.where("outcome = 'written'")
-    written = history.read_beside(history.places_of(writers)).join(as_lookup(writers), SNAPSHOT_KEY)
+    written = history.read_of_start(start_id, history.folders_of(history.places_of(writers)))
     return written.select(*READINGS.names, "call_id")
 
 

@@ -23,6 +23,9 @@ HISTORY = schemas.struct(
     schemas.READINGS, donor_hour=schemas.INSTANT, **dict.fromkeys(HOUR_FOLDERS, schemas.TEXT)
 )
 
+# Files may also tell which call of which start wrote a row. Other reads and rewrites omit this.
+ORIGIN = schemas.struct(start_id=schemas.TEXT, call_id=schemas.LONG)
+
 # The catalog lies in the history's root, under a name that readers of the history pass over.
 CATALOG_FOLDER = "_snapshots"
 CATALOG = schemas.struct(
@@ -73,6 +76,12 @@ class History(FolderTable):
         """The rows in the folders of a range of days. No other folder is listed or opened."""
         return self.read(day_folders(first_day, last_day))
 
+    def read_of_start(self, start_id: str, folders: Sequence[str]) -> DataFrame:
+        """The rows that a start's calls wrote into ``folders``, with their ``ORIGIN``."""
+        schema = schemas.struct(ORIGIN, HISTORY)
+        marked = FolderTable(self.spark, self.root.path, schema, HOUR_FOLDERS, SNAPSHOT_KEY)
+        return marked.read(folders).where(F.col("start_id") == start_id)
+
     def load(self, readings: DataFrame) -> None:
         """Copy readings into their hour folders, except the snapshots that are there already."""
         self.append_missing(with_hour_folders(readings))
@@ -140,6 +149,9 @@ class History(FolderTable):
         writers = [partial(self._save_as_dealt, rows), partial(_save_catalog, places)]
         self._commit(writers, superseding)
 
+    def _to_files(self, rows: DataFrame) -> DataFrame:
+        return rows.select([name for name in HISTORY.names + ORIGIN.names if name in rows.columns])
+
     def _places(self, ranges: Sequence[tuple[str, str, str]]) -> DataFrame:
         staged = [part for stage in self._pending() for part in stage.find(f"*/{CATALOG_FOLDER}")]
         if not staged and self._lacks_catalog():

@@ -13,10 +13,12 @@ from docktide.jobs import maintenance
 from docktide.models import next_hour
 from docktide.models.profiles import fit_profiles
 from docktide.operators.weather import WEATHER_COLUMNS
+from docktide.plans import catalog
 from docktide.plans.forecasting import CUTOFF
 from docktide.sources.history import History
-from docktide.sources.schemas import READINGS
+from docktide.sources.schemas import READINGS, SNAPSHOTS, TRANSFORM_CALLS, WEATHER_CODES
 from docktide.sources.tables import read_readings
+from docktide.sources.warehouse import WAREHOUSE_SETTING
 from tests import builders as b
 from tests import messy
 from tests.builders import HOUR, NOON
@@ -118,3 +120,22 @@ def test_a_backtest_fits_its_profiles_without_a_shuffle(spark, hundred_readings,
     assert shuffles(plan_of(profiles)) == 0
     assert rows_of(profiles.select("of_station.bikes_count")) == [(7,)] * 10
     assert spark.catalog.listTables() == tables
+
+
+def test_a_start_reads_its_own_rows_back_without_a_join(spark, warehouse, set_conf, tmp_path):
+    set_conf(WAREHOUSE_SETTING, warehouse.root)
+    for bikes, at in [(3, NOON), (4, NOON + HOUR / 2)]:
+        files = {file["kind"]: file for file in b.run(at, bikes)}
+        call = {f"{kind}_path": file["path"] for kind, file in files.items()}
+        tables = {
+            "transform_calls": (TRANSFORM_CALLS, [call | {"call_id": 7, "network_id": 1}]),
+            "processed_readings": (READINGS, [b.reading(network_id=2)]),
+            "weather_codes": (WEATHER_CODES, [{"weather_code": 3}]),
+            **{f"{kind}_snapshots": (SNAPSHOTS[kind], [file]) for kind, file in files.items()},
+        }
+        folder = tmp_path / str(bikes)
+        folder.mkdir()
+        messy.deliver({name: b.arrow_table(*table) for name, table in tables.items()}, folder)
+        written = catalog()["transform_given_paths"](spark, str(folder))
+        assert not re.search("Join|Exchange", plan_of(written))
+        assert rows_of(written.select("call_id", "num_bikes_available")) == [(7, bikes)] * 2
