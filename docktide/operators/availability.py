@@ -7,6 +7,7 @@ from docktide.functions import clock
 from docktide.functions.measures import finite, has_occupancy, has_position, occupancy, places
 from docktide.operators.history_checks import with_utc_day
 from docktide.operators.ordering import greatest_per_key
+from docktide.partitioning import dealt_by
 from docktide.sources.schemas import NETWORK_DAY_KEY, NETWORK_HOUR_KEY, STATION_KEY
 
 # 2**14 registers: a standard error of 0.8 %, in at most 8 KB per stored summary.
@@ -19,11 +20,9 @@ QUANTILE_ACCURACY = 1000
 def network_hours(readings: DataFrame) -> DataFrame:
     """Per network and hour, the totals of its latest snapshot, each station counted once."""
     snapshot = [*NETWORK_HOUR_KEY, "snapshot_id"]
-    identified = readings.where("station_id IS NOT NULL")
-    snapshots = identified.select(snapshot).distinct()
-    latest = greatest_per_key(snapshots, NETWORK_HOUR_KEY, ["snapshot_id"])
     stations = (
-        identified.join(latest, snapshot, "left_semi")
+        dealt_by(readings, snapshot)
+        .dropna(subset=[*snapshot, "station_id"])
         .groupBy(*snapshot, "station_id")
         .agg(
             F.expr("max(num_bikes_available) FILTER (WHERE num_bikes_available >= 0) AS bikes"),
@@ -31,7 +30,7 @@ def network_hours(readings: DataFrame) -> DataFrame:
             F.max(finite("temperature")).alias("temperature"),
         )
     )
-    return stations.groupBy(snapshot).agg(
+    totals = stations.groupBy(snapshot).agg(
         F.count("*").alias("station_count"),
         F.expr("coalesce(sum(bikes), 0) AS bikes"),
         F.expr("coalesce(sum(docks), 0) AS docks"),
@@ -39,6 +38,7 @@ def network_hours(readings: DataFrame) -> DataFrame:
         F.expr("count_if(docks = 0) AS full_stations"),
         F.max("temperature").alias("temperature"),
     )
+    return greatest_per_key(totals, NETWORK_HOUR_KEY, ["snapshot_id"])
 
 
 def daily_service(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:

@@ -34,6 +34,11 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(ceil(row_count / ROWS_PER_TASK), busy, 1)
 
 
+def dealt_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count ``rows`` and shuffle them by ``key``, into more tasks the more there are."""
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *key)
+
+
 def hour_block(year: Column, month: Column, day: Column, hour: Column) -> Column:
     """The name of the block of neighbouring hours that an hour folder belongs to."""
     return F.concat_ws("/", year, month, day, F.floor(hour.try_cast("int") / HOURS_PER_BLOCK))

@@ -37,6 +37,11 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange", plan))
 
 
+def sized_shuffles(plan: str) -> list[int]:
+    """The numbers of tasks of the shuffles that Spark won't merge into fewer."""
+    return [*map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan))]
+
+
 def file_count(history, hour) -> int:
     return len([*Path(history.root.path).glob(f"year=*/*/*/hour={hour}/*.parquet")])
 
@@ -139,3 +144,9 @@ def test_a_start_reads_its_own_rows_back_without_a_join(spark, warehouse, set_co
         written = catalog()["transform_given_paths"](spark, str(folder))
         assert not re.search("Join|Exchange", plan_of(written))
         assert rows_of(written.select("call_id", "num_bikes_available")) == [(7, bikes)] * 2
+
+
+def test_network_totals_take_more_tasks_for_more_rows(spark, hundred_readings, small_tasks):
+    totals = catalog()["network_hourly_availability"](spark, hundred_readings)
+    assert sized_shuffles(plan_of(totals)) == [5] and "Join" not in plan_of(totals)
+    assert rows_of(totals.select("station_count")) == [(10,)] * 10
