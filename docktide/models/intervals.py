@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docktide.functions import clock
 from docktide.models.next_hour import BikesModel
-from docktide.session import materialize
+from docktide.session import checkpoint
 from docktide.sources.schemas import STATION_KEY
 
 # An hour of day with fewer calibration cases than this takes the factor of all hours.
@@ -30,9 +30,9 @@ def forecast_with_intervals(
     """
     hour, training_end = F.col("hour_match"), cutoff - calibration
     model = BikesModel.fit(timeline.where(hour < training_end))
-    forecasts = materialize(model.predict(timeline.where("previous_bikes IS NOT NULL")))
+    forecasts = model.predict(timeline.where("previous_bikes IS NOT NULL"))
     error = F.expr("abs(predicted_bikes - bikes)")
-    spreads = (
+    spreads = checkpoint(
         forecasts.where(hour < training_end)
         .groupBy(STATION_KEY)
         .agg(F.percentile_approx(error, coverage).alias("spread"))

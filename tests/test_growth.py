@@ -10,7 +10,7 @@ import pytest
 
 from docktide import partitioning, session
 from docktide.jobs import maintenance
-from docktide.models import next_hour
+from docktide.models import intervals, next_hour
 from docktide.models.profiles import fit_profiles
 from docktide.operators.weather import WEATHER_COLUMNS
 from docktide.plans import catalog
@@ -150,3 +150,10 @@ def test_network_totals_take_more_tasks_for_more_rows(spark, hundred_readings, s
     totals = catalog()["network_hourly_availability"](spark, hundred_readings)
     assert sized_shuffles(plan_of(totals)) == [5] and "Join" not in plan_of(totals)
     assert rows_of(totals.select("station_count")) == [(10,)] * 10
+
+
+def test_intervals_keep_no_copy_of_the_timeline_and_measure_spreads_once(spark, hundred_readings):
+    timeline = next_hour.station_timeline(read_readings(spark, hundred_readings))
+    forecasts = intervals.forecast_with_intervals(timeline, CUTOFF, calibration=2 * HOUR)
+    assert set(forecasts.inputFiles()) == set(timeline.inputFiles())
+    assert "percentile_approx" not in plan_of(forecasts)
