@@ -42,6 +42,11 @@ def sized_shuffles(plan: str) -> list[int]:
     return [*map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan))]
 
 
+def moves_only_profiles(plan: str) -> bool:
+    cases, _ = plan.split("FileScan", maxsplit=1)
+    return "SortMergeJoin" in cases and shuffles(cases) == 0
+
+
 def file_count(history, hour) -> int:
     return len([*Path(history.root.path).glob(f"year=*/*/*/hour={hour}/*.parquet")])
 
@@ -157,3 +162,7 @@ def test_intervals_keep_no_copy_of_the_timeline_and_measure_spreads_once(spark,
     forecasts = intervals.forecast_with_intervals(timeline, CUTOFF, calibration=2 * HOUR)
     assert set(forecasts.inputFiles()) == set(timeline.inputFiles())
     assert "percentile_approx" not in plan_of(forecasts)
+
+
+def test_risks_are_predicted_where_the_cases_lie(spark, hundred_readings, no_broadcasts):
+    assert moves_only_profiles(plan_of(catalog()["predict_stockout_risk"](spark, hundred_readings)))
