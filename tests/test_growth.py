@@ -166,3 +166,8 @@ def test_intervals_keep_no_copy_of_the_timeline_and_measure_spreads_once(spark,
 
 def test_risks_are_predicted_where_the_cases_lie(spark, hundred_readings, no_broadcasts):
     assert moves_only_profiles(plan_of(catalog()["predict_stockout_risk"](spark, hundred_readings)))
+
+
+def test_a_saved_model_is_applied_where_the_cases_lie(spark, hundred_readings, no_broadcasts):
+    forecasts = catalog()["forecast_bikes_next_hour"](spark, hundred_readings)
+    assert moves_only_profiles(plan_of(forecasts))
