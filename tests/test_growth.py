@@ -12,6 +12,7 @@ from docktide import partitioning, session
 from docktide.jobs import maintenance
 from docktide.models import intervals, next_hour
 from docktide.models.profiles import fit_profiles
+from docktide.models.regression import NormalEquations
 from docktide.operators.weather import WEATHER_COLUMNS
 from docktide.plans import catalog
 from docktide.plans.forecasting import CUTOFF
@@ -171,3 +172,17 @@ def test_risks_are_predicted_where_the_cases_lie(spark, hundred_readings, no_bro
 def test_a_saved_model_is_applied_where_the_cases_lie(spark, hundred_readings, no_broadcasts):
     forecasts = catalog()["forecast_bikes_next_hour"](spark, hundred_readings)
     assert moves_only_profiles(plan_of(forecasts))
+
+
+def test_a_first_model_is_trained_where_the_cases_lie(
+    spark, hundred_readings, no_broadcasts, monkeypatch
+):
+    plans, equations_of = [], NormalEquations.of
+
+    def noting(rows, *columns):
+        plans.append(plan_of(rows))
+        return equations_of(rows, *columns)
+
+    monkeypatch.setattr(NormalEquations, "of", noting)
+    assert catalog()["forecast_coming_hour"](spark, hundred_readings).count() == 10
+    assert [*map(moves_only_profiles, plans)] == [True]
