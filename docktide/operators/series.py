@@ -12,6 +12,7 @@ from docktide.functions.measures import is_closed, places
 from docktide.operators.flatten import with_weather_description
 from docktide.operators.hourly_values import STATION_ORDER, station_hours
 from docktide.operators.weather import hourly_conditions
+from docktide.partitioning import dealt_by
 from docktide.sources.schemas import NETWORK_HOUR_KEY, STATION_KEY
 
 
@@ -203,7 +204,7 @@ def turnover_per_weather(readings: DataFrame, codes: DataFrame, band_degrees: in
 
 def lagged_features(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Per station and hour: past bikes, calendar, weather, and the next hour's bikes as target."""
-    lagged = station_hours(readings).select(
+    lagged = station_hours(dealt_by(readings, STATION_KEY)).select(
         *STATION_KEY,
         "hour_match",
         "bikes",

@@ -13,6 +13,7 @@ from docktide.jobs import maintenance
 from docktide.models import intervals, next_hour
 from docktide.models.profiles import fit_profiles
 from docktide.models.regression import NormalEquations
+from docktide.operators.series import lagged_features
 from docktide.operators.weather import WEATHER_COLUMNS
 from docktide.plans import catalog
 from docktide.plans.forecasting import CUTOFF
@@ -186,3 +187,19 @@ def test_a_first_model_is_trained_where_the_cases_lie(
     monkeypatch.setattr(NormalEquations, "of", noting)
     assert catalog()["forecast_coming_hour"](spark, hundred_readings).count() == 10
     assert [*map(moves_only_profiles, plans)] == [True]
+
+
+def test_features_take_more_tasks_for_more_rows(spark, hundred_readings, small_tasks):
+    assert sized_shuffles(plan_of(lagged_features(read_readings(spark, hundred_readings)))) == [5]
+
+
+def test_readings_come_in_small_splits_whatever_the_session_says(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    rows = spark.range(800_000, numPartitions=4).selectExpr("xxhash64(id) AS station_id")
+    rows.write.parquet(str(tmp_path / "processed_readings.parquet"))
+    readings = read_readings(spark, str(tmp_path))
+    loads = readings.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(loads.select("count")) == [(200_000,)] * 4
+    assert readings.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
