@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators import availability, series
 from docktide.operators.hourly_values import station_hours
+from docktide.partitioning import dealt_by
 from docktide.sources.outputs import publish
+from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import read_readings
 from docktide.sources.warehouse import Warehouse
 
@@ -43,7 +45,7 @@ def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly series of bikes per station, with gaps of up to three hours bridged."""
-    return series.bridge_gaps(station_hours(read_readings(spark, data_dir)))
+    return series.bridge_gaps(station_hours(dealt_by(read_readings(spark, data_dir), STATION_KEY)))
 
 
 def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,3 +203,8 @@ def test_readings_come_in_small_splits_whatever_the_session_says(spark, set_conf
     assert rows_of(loads.select("count")) == [(200_000,)] * 4
     assert readings.sparkSession is spark
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_the_hourly_series_takes_one_shuffle_sized_by_rows(spark, hundred_readings, small_tasks):
+    plan = plan_of(catalog()["hourly_station_series"](spark, hundred_readings))
+    assert (shuffles(plan), sized_shuffles(plan)) == (1, [5])
