@@ -10,6 +10,7 @@ from docktide.models.next_hour import BikesModel, StockoutModel, coming_hour_cas
 from docktide.operators import series
 from docktide.operators.history_checks import end_of
 from docktide.operators.hourly_values import station_hours
+from docktide.partitioning import dealt_by
 from docktide.sources.outputs import publish
 from docktide.sources.schemas import STATION_KEY
 from docktide.sources.tables import read_readings
@@ -40,7 +41,8 @@ def baseline_forecast_errors(
 
 def smooth_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's running forecast and its error, by smoothing with a daily season."""
-    return baselines.seasonal_smoothing(station_hours(read_readings(spark, data_dir)))
+    readings = dealt_by(read_readings(spark, data_dir), STATION_KEY)
+    return baselines.seasonal_smoothing(station_hours(readings))
 
 
 def forecast_bikes_next_hour(

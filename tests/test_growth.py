@@ -208,3 +208,8 @@ def test_readings_come_in_small_splits_whatever_the_session_says(spark, set_conf
 def test_the_hourly_series_takes_one_shuffle_sized_by_rows(spark, hundred_readings, small_tasks):
     plan = plan_of(catalog()["hourly_station_series"](spark, hundred_readings))
     assert (shuffles(plan), sized_shuffles(plan)) == (1, [5])
+
+
+def test_smoothing_takes_one_shuffle_sized_by_rows(spark, hundred_readings, small_tasks):
+    plan = plan_of(catalog()["smooth_station_series"](spark, hundred_readings))
+    assert (shuffles(plan), sized_shuffles(plan)) == (1, [5])
