@@ -10,6 +10,7 @@ import pytest
 
 from docktide import partitioning, session
 from docktide.jobs import maintenance
+from docktide.jobs.transform import Transform
 from docktide.models import intervals, next_hour
 from docktide.models.profiles import fit_profiles
 from docktide.models.regression import NormalEquations
@@ -213,3 +214,12 @@ def test_the_hourly_series_takes_one_shuffle_sized_by_rows(spark, hundred_readin
 def test_smoothing_takes_one_shuffle_sized_by_rows(spark, hundred_readings, small_tasks):
     plan = plan_of(catalog()["smooth_station_series"](spark, hundred_readings))
     assert (shuffles(plan), sized_shuffles(plan)) == (1, [5])
+
+
+def test_enriched_rows_are_written_where_they_are_matched(spark, warehouse, writes, small_tasks):
+    times = [NOON - 2 * HOUR, NOON - 1.5 * HOUR, *(NOON + n * HOUR / 60 for n in range(15))]
+    Transform(warehouse).landed_runs(b.landed(spark, [file for at in times for file in b.run(at)]))
+    ((plan, count),) = writes
+    after_exploding, _ = plan.split("Generate posexplode(concat(")
+    assert (shuffles(after_exploding), count) == (0, 34)
+    assert [file_count(warehouse.history, hour) for hour in (10, 12)] == [1, 3]
