@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docktide.bundles import shuffle_bundled
+
 # About 200 MB of whole readings in a sort.
 ROWS_PER_TASK = 500_000
 
@@ -81,10 +83,20 @@ class Layout:
         self, rows: DataFrame, block: Column, lane: Column, order: Sequence[str] = ()
     ) -> DataFrame:
         """Shuffle ``rows`` to their ``TASK``. An ``order`` that joins alike rows shrinks them."""
-        task = F.coalesce(F.col("_first") + F.pmod(lane, "_width"), F.pmod(lane, self.tasks))
-        placed = rows.join(F.broadcast(self.places), block == F.col("_block"), "left")
-        placed = placed.select(task.alias(TASK), *rows.columns)
+        placed = self._with_task(rows, block, lane)
         if order:
             # Spark drops a sort that only projections separate from a shuffle, hence the explode.
             placed = placed.sortWithinPartitions(*order).withColumn(TASK, F.explode(F.array(TASK)))
         return placed.repartitionById(self.tasks, TASK)
+
+    def deal_bundled(
+        self, rows: DataFrame, block: Column, lane: Column, order: Sequence[str]
+    ) -> DataFrame:
+        """Like ``deal``, in fewer bytes, for rows that are neither grouped nor joined after it."""
+        placed = self._with_task(rows, block, lane).sortWithinPartitions(*order)
+        return shuffle_bundled(placed, self.tasks, TASK)
+
+    def _with_task(self, rows: DataFrame, block: Column, lane: Column) -> DataFrame:
+        task = F.coalesce(F.col("_first") + F.pmod(lane, "_width"), F.pmod(lane, self.tasks))
+        placed = rows.join(F.broadcast(self.places), block == F.col("_block"), "left")
+        return placed.select(task.alias(TASK), *rows.columns)

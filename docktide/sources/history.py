@@ -97,8 +97,8 @@ class History(FolderTable):
 
     def write(self, rows: DataFrame, superseding: Sequence[str]) -> None:
         places, block = _counted_places(rows), hour_block(*map(F.col, HOUR_FOLDERS))
-        dealt = Layout.of(places, block, "count").deal(
-            _shared_columns_first(rows), block, polling_lane("snapshot_id"), order=STATION_KEY
+        dealt = Layout.of(places, block, "count").deal_bundled(
+            rows, block, polling_lane("snapshot_id"), order=STATION_KEY
         )
         self._commit_dealt(dealt, places, superseding)
 
