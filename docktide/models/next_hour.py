@@ -68,10 +68,22 @@ def station_timeline(readings: DataFrame, with_weather: bool = True) -> DataFram
     return stored.withColumns(unknown | outcomes)
 
 
+def hourly_readings(timeline: DataFrame) -> DataFrame:
+    """A timeline as one reading per station and hour, still in its buckets of whole stations."""
+    return timeline.selectExpr(
+        *STATION_KEY,
+        "hour_match",
+        "'' AS snapshot_id",
+        "bikes AS num_bikes_available",
+        *conditions(),
+    )
+
+
 def coming_hour_cases(readings: DataFrame) -> DataFrame:
     """Per station, the case for the hour after its last one, in which the weather carries on.
 
-    Each task keeps only the stations' last two hours, so the history is scanned but not shuffled.
+    Each task shuffles only its stations' last two hours. That saves little where a split holds few
+    hours of many stations, whereas ``hourly_readings`` need no shuffle at all.
     """
     recency = F.dense_rank().over(Window.partitionBy(STATION_ORDER).orderBy(F.desc("hour_match")))
     recent = with_valid_count(readings).withColumn("recency", recency).where("recency <= 2")

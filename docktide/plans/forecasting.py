@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.models import baselines, clustering, day_ahead, intervals, rebalancing, selection
-from docktide.models.next_hour import BikesModel, StockoutModel, coming_hour_cases, station_timeline
+from docktide.models.next_hour import (
+    BikesModel,
+    StockoutModel,
+    coming_hour_cases,
+    hourly_readings,
+    station_timeline,
+)
 from docktide.operators import series
 from docktide.operators.history_checks import end_of
 from docktide.operators.hourly_values import station_hours
@@ -111,7 +117,8 @@ def forecast_coming_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         model = BikesModel.load(spark, warehouse.model_path(NEXT_HOUR_MODEL))
     except FileNotFoundError:
-        model = BikesModel.fit(station_timeline(readings))
+        timeline = station_timeline(readings)
+        model, readings = BikesModel.fit(timeline), hourly_readings(timeline)
         model.save(warehouse.model_path(NEXT_HOUR_MODEL))
     forecasts = model.predict(coming_hour_cases(readings)).selectExpr(
         *STATION_KEY, "target_hour", "previous_bikes AS bikes", "predicted_bikes"
