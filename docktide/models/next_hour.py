@@ -180,7 +180,10 @@ class StockoutModel(NextHourModel):
 
     @classmethod
     def fit(cls, timeline: DataFrame) -> Self:
-        profiles = checkpoint(fit_profiles(timeline, MEASURES))
+        # The estimator plans its input several times. In the timeline's buckets, no profile moves.
+        fitted = fit_profiles(timeline, MEASURES)
+        buckets = max(fitted.rdd.getNumPartitions(), 1)
+        profiles = materialize_by(fitted, STATION_KEY, buckets).hint("merge")
         rows = with_features(timeline.where("previous_bikes > 0"), profiles, training=True)
         return cls(profiles, fit_logistic(rows, list(RISK_FEATURES), "empty"))
 

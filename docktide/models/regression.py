@@ -9,8 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.session import materialize
-
 INTERCEPT = "intercept"
 
 # Just enough of a penalty to keep features that nearly repeat each other from exploding.
@@ -54,9 +52,11 @@ class NormalEquations:
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
-    """The weights, with an intercept, whose score is the log-odds of the 0/1 ``label``."""
-    stored = materialize(rows.select(*features, label))
-    cases = stored.select(F.array(*features).alias("values"), label, F.lit(1.0).alias("weight"))
+    """The weights, with an intercept, whose score is the log-odds of the 0/1 ``label``.
+
+    The estimator reads ``rows`` twice and then iterates on its own cache, so they aren't stored.
+    """
+    cases = rows.select(F.array(*features).alias("values"), label, F.lit(1.0).alias("weight"))
     # Two light, featureless rows, one of each outcome, keep rows of a single outcome trainable.
     prior = rows.sparkSession.range(2, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(features)), "id", F.lit(1e-3)
