@@ -18,10 +18,13 @@ from docktide.functions import clock, paths
 from docktide.operators import flatten
 from docktide.operators.runs import RUN_COLUMNS, entry_count, pair_runs
 from docktide.partitioning import TASK, Layout, hour_block, polling_lane
-from docktide.session import checkpoint
+from docktide.session import checkpoint, having_keys, materialize
 from docktide.sources.schemas import INFO_ENTRY, READINGS, SNAPSHOT_KEY, STATIONS, STATUS_ENTRY
 from docktide.sources.tables import Landed, union_all
 
+# What decides the task that a run or a document is sent to.
+PLACE = ["block", "lane"]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -66,8 +69,9 @@ def enrich_runs(
     timed = runs.select(*RUN_COLUMNS, *keep, hour_match.alias("hour_match"))
     timed = timed.where(clock.is_readable("collected_at"))
     if by_hours:
-        places = _placed_info(landed).select("info_file_id", "block", "lane").distinct()
-        timed = timed.join(places, "info_file_id")
+        # Being largest, the info documents place their runs.
+        places = _placed(landed, "info").select("info_file_id", *PLACE).distinct()
+        timed = materialize(timed.join(places, "info_file_id"))
 
     # Weather is the same for a whole run, so it is attached before the stations multiply the rows.
     forecasts = flatten.with_forecast_of_hour(
@@ -76,10 +80,10 @@ def enrich_runs(
         only_last=not matching.fan_out,
     )
     with_weather = flatten.with_weather_description(forecasts, codes)
-    with_status = _with_document(with_weather, landed, "status", _field_lists("status"))
     if by_hours:
-        documents = _with_placed_info(with_status, landed, _layout_of(timed, landed))
+        documents = _with_placed_lists(with_weather, landed, _status_places(timed, landed))
     else:
+        with_status = _with_document(with_weather, landed, "status", _field_lists("status"))
         documents = _with_document(with_status, landed, "info", _field_lists("info"))
     described = _described_entries(documents, matching.fan_out)
     return described.select(*READINGS.names, "position", "has_station", *keep)
@@ -112,32 +116,61 @@ def _field_lists(kind: str) -> Column:
     return F.struct(*(F.col(f"{STATIONS}.{name}").alias(name) for name in fields)).alias(kind)
 
 
-def _placed_info(landed: Landed) -> DataFrame:
-    """Info documents with their ``block`` and ``lane``. Being largest, they place their runs."""
+def _placed(landed: Landed, kind: str) -> DataFrame:
+    """Status or info documents with the ``PLACE`` that their own time and network give them."""
     stamp = F.coalesce(
         clock.stamp("metadata.collected_at"),
         paths.path_stamp("path"),
         F.date_format("landed_at", "yyyyMMdd'T'HHmmss'Z'"),
     )
-    return landed.info.withColumn("stamp", stamp).select(
-        F.col("file_id").alias("info_file_id"),
+    stamped = getattr(landed, kind).withColumn("stamp", stamp)
+    return stamped.select(
+        F.col("file_id").alias(f"{kind}_file_id"),
         hour_block(**paths.hour_folders("stamp")).alias("block"),
         polling_lane("stamp").alias("lane"),
         entry_count().alias("entries"),
-        _field_lists("info"),
+        _field_lists(kind),
     )
 
 
-def _layout_of(runs: DataFrame, landed: Landed) -> Layout:
-    status = _with_document(runs, landed, "status", entry_count().alias("entries"))
-    counts = union_all(kind.select("block", "entries") for kind in (status, _placed_info(landed)))
-    return Layout.of(counts, F.col("block"), "entries")
+def _with_own_place(status: DataFrame) -> DataFrame:
+    return status.withColumn("own_place", F.struct(*PLACE)).drop(*PLACE)
+
+
+def _is_apart() -> Column:
+    return F.col("own_place") != F.struct(*PLACE)
+
+
+def _status_places(runs: DataFrame, landed: Landed) -> DataFrame:
+    """Per run its ``PLACE``, its status ``entries``, and whether their document ``is_apart``."""
+    documents = _with_own_place(_placed(landed, "status"))
+    paired = runs.hint("shuffle_hash").join(documents, "status_file_id")
+    places = paired.select("status_file_id", *PLACE, "entries", _is_apart().alias("is_apart"))
+    return materialize(places)
+
+
+def _status_for(places: DataFrame, landed: Landed) -> DataFrame:
+    """Each status document in its own place, and in every other one where a run needs it."""
+    own = _placed(landed, "status")
+    wanted = places.where("is_apart").select("status_file_id", *PLACE)
+    if wanted.isEmpty():
+        return own
+    apart = _with_own_place(having_keys(own, wanted.select("status_file_id")))
+    moved = wanted.distinct().hint("shuffle_hash").join(apart, "status_file_id").where(_is_apart())
+    return own.unionByName(moved.drop("own_place"))
 
 
-def _with_placed_info(runs: DataFrame, landed: Landed, layout: Layout) -> DataFrame:
-    block, lane, key = F.col("block"), F.col("lane"), [TASK, "info_file_id"]
-    documents = layout.deal(_placed_info(landed), block, lane, order=["lane"]).select(*key, "info")
-    return layout.deal(runs, block, lane).hint("shuffle_hash").join(documents, key)
+def _with_placed_lists(runs: DataFrame, landed: Landed, places: DataFrame) -> DataFrame:
+    """Runs with their ``status`` and ``info`` lists, which go straight to the run's task."""
+    info = _placed(landed, "info")
+    counts = union_all(kind.select("block", "entries") for kind in (places, info))
+    layout, place = Layout.of(counts, F.col("block"), "entries"), [*map(F.col, PLACE)]
+    status = layout.deal(_status_for(places, landed).drop("entries"), *place, order=["lane"])
+    info = layout.deal(info, *place, order=["lane"]).select(TASK, "info_file_id", "info")
+    dealt = layout.deal(runs, *place).hint("shuffle_hash")
+    # After an inner join Spark would shuffle for the next one. A run without a list gives no rows.
+    with_status = dealt.join(status, [TASK, "status_file_id", *PLACE], "left")
+    return with_status.hint("shuffle_hash").join(info, [TASK, "info_file_id"])
 
 
 def _described_entries(documents: DataFrame, fan_out: bool) -> DataFrame:

@@ -14,6 +14,12 @@ class FaultyInput(Exception):
     """A job in strict mode met input that it would otherwise have set aside."""
 
 
+class Quarantine(FolderTable):
+    """Faulty input. It is mostly JSON text, of which Snappy leaves far more than zstd."""
+
+    write_options = {"compression": "zstd"}
+
+
 def new_version(root: str) -> str:
     """An unused folder under ``root`` that sorts after the earlier ones."""
     return f"{root}/version={unique_name()}"
@@ -51,6 +57,6 @@ def fail_on_faults(faulty: DataFrame, subject: str) -> None:
 def quarantine(faulty: DataFrame, root: str, key: Sequence[str], arrival: str) -> FolderTable:
     """Keep each faulty row once, in folders by its UTC day of ``arrival``."""
     dated = faulty.withColumn("day", clock.date_in(arrival, "UTC"))
-    table = FolderTable(faulty.sparkSession, root, dated.schema, ["day"], key)
+    table = Quarantine(faulty.sparkSession, root, dated.schema, ["day"], key)
     table.append_missing(dated)
     return table
